@@ -4,10 +4,6 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from fleetledger.functions.parsing import parse_text
-from fleetledger.functions.times import utc_instant
 
 
 class MissingColumnsError(ValueError):
@@ -46,23 +42,22 @@ class Dataset:
         Empty fields and absent optional columns are null. A job that needs fewer columns than
         the dataset requires names them in ``required``.
         """
-        names = rows.columns
-        renames = {old: new for old, new in self.aliases.items() if old in names and new not in names}
+        header = rows.columns
+        renames = {
+            alias: name
+            for alias, name in self.aliases.items()
+            if alias in header and name not in header
+        }
         if renames:
             rows = rows.withColumnsRenamed(renames)
         require_columns(rows, self.required if required is None else required, self.name)
 
-        types = dict(rows.dtypes)
-        present = {
-            name: F.col(name) if name in types else F.lit(None)
-            for name in (*self.columns, "uploaded_at")
-        }
-        uploaded_at = present["uploaded_at"]
-        if types.get("uploaded_at") == "timestamp_ntz":
-            uploaded_at = utc_instant(uploaded_at)
-        return rows.select(
-            *(parse_text(present[name]).alias(name) for name in self.columns),
-            uploaded_at.cast("timestamp").alias("uploaded_at"),
+        def value(name: str) -> str:
+            return name if name in rows.columns else "NULL"
+
+        return rows.selectExpr(
+            *(f"nullif(CAST({value(name)} AS string), '') AS {name}" for name in self.columns),
+            f"CAST({value('uploaded_at')} AS timestamp) AS uploaded_at",
         )
 
 

@@ -26,14 +26,13 @@ def two_places(total: ColumnOrName) -> Column:
     return F.round(total, 2).cast("double")
 
 
-def ratio_two_places(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """An exact ratio with two places, halves away from zero; null unless ``denominator`` > 0.
+def ratio_two_places(total: ColumnOrName, count: ColumnOrName) -> Column:
+    """An exact total over a whole number, with two places, halves away from zero; null over 0.
 
-    Dividing wide decimals keeps only six places, which would turn 1.0049996 into 1.01.
+    Spark divides its widest decimals to six places, which would turn 1.0049996 into 1.01. Twenty
+    whole digits leave eighteen places, enough to round the mean of 10^12 amounts correctly.
     """
-    top, bottom = as_column(numerator).cast(TOTAL), as_column(denominator).cast(TOTAL)
-    half = F.when(top < 0, -bottom).otherwise(bottom)
-    return F.when(bottom > 0, quotient(top * 200 + half, bottom * 2) / 100)
+    return two_places(F.try_divide(as_column(total).cast("decimal(26,6)"), count))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

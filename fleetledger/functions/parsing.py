@@ -1,55 +1,52 @@
 """Typed values from uploaded text. Whatever is unreadable becomes null and never fails a job.
 
 Spark's casts accept more than an upload may contain (``NaN``, non-ASCII digits, times without
-seconds), so a pattern decides what is readable and the cast only converts it.
+seconds), so a pattern decides what is readable and the cast only converts it. Each function takes
+the name of a text column.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetledger.functions import ColumnOrName, as_column
-from fleetledger.functions.times import since_epoch
-
 AMOUNT = "decimal(18,6)"
 
 _NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
-_INTEGER = r"^\s*+[+-]?\d++\s*+\z"
 _DECIMAL = rf"^\s*+{_NUMBER}\s*+\z"
 _SCIENTIFIC = rf"^\s*+{_NUMBER}[eE][+-]?\d++\s*+\z"
-_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-
-
-def parse_text(value: ColumnOrName) -> Column:
-    """Any value as untrimmed text; an empty field is null."""
-    text = as_column(value).cast("string")
-    return F.when(text != "", text)
+_DATE = r"^\d\d\d\d-\d\d-\d\d\z"
+_TIME = r"^\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_amount(value: ColumnOrName) -> Column:
+def parse_amount(text: str) -> Column:
     """A decimal number below 10^12 in size, held exactly to six places."""
-    text = as_column(value)
-    exact = text.try_cast(AMOUNT)
     # The size is checked first because an exact cast of 1e-999999999 would spell out every zero.
-    size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 1e-7, F.lit(0).cast(AMOUNT)).when(size < 1e13, exact)
-    return F.when(text.rlike(_DECIMAL), exact).when(text.rlike(_SCIENTIFIC), scientific)
+    return F.expr(f"""
+        try_cast(CASE
+            WHEN {text} RLIKE r'{_DECIMAL}' THEN {text}
+            WHEN {text} NOT RLIKE r'{_SCIENTIFIC}' THEN NULL
+            WHEN abs(try_cast({text} AS double)) < 1e-7 THEN '0'
+            WHEN abs(try_cast({text} AS double)) < 1e13 THEN {text}
+        END AS {AMOUNT})""")
 
 
-def parse_location_key(value: ColumnOrName) -> Column:
+def parse_location_key(text: str) -> Column:
     """A 32-bit integer; padding and any fraction are dropped, so ``007`` and ``7.9`` are 7."""
-    text = as_column(value)
-    whole_part = F.regexp_replace(text, r"(\d*+)\.\d*+", "0$1")
-    return F.when(text.rlike(_INTEGER), text).when(text.rlike(_DECIMAL), whole_part).try_cast("int")
+    return F.expr(rf"""
+        try_cast(CASE
+            WHEN {text} NOT RLIKE r'\D' THEN {text}
+            WHEN {text} RLIKE r'{_DECIMAL}' THEN regexp_replace({text}, r'(\d*+)\.\d*+', '0$1')
+        END AS int)""")
 
 
-def parse_epoch_seconds(value: ColumnOrName) -> Column:
+def parse_epoch_seconds(text: str) -> Column:
     """A real UTC time written exactly as ``yyyy-MM-dd HH:mm:ss``, in epoch seconds."""
-    text = as_column(value)
-    return F.when(text.rlike(_TIME), since_epoch(text.try_cast("timestamp_ntz")).cast("long"))
+    return F.expr(f"""
+        CASE WHEN {text} >= '0001' AND {text} RLIKE r'{_TIME}'
+            THEN CAST(try_cast({text} AS timestamp_ntz) - timestamp_ntz'1970-01-01' AS bigint)
+        END""")
 
 
-def parse_date(value: ColumnOrName) -> Column:
+def parse_date(text: str) -> Column:
     """A real date written exactly as ``yyyy-MM-dd``."""
-    text = as_column(value)
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return F.expr(f"""
+        CASE WHEN {text} >= '0001' AND {text} RLIKE r'{_DATE}' THEN try_cast({text} AS date) END""")

@@ -9,16 +9,6 @@ HOUR = 3600
 DAY = 24 * HOUR
 
 
-def since_epoch(wall_clock: ColumnOrName) -> Column:
-    """The interval from 1970 to a timestamp without time zone."""
-    return as_column(wall_clock) - F.expr("timestamp_ntz'1970-01-01 00:00:00'")
-
-
-def utc_instant(wall_clock: ColumnOrName) -> Column:
-    """The instant that a timestamp without time zone names in UTC."""
-    return F.timestamp_seconds(since_epoch(wall_clock).cast("decimal(18,6)"))
-
-
 def period_number(seconds: ColumnOrName, length: int) -> Column:
     """Which period of ``length`` seconds, counted from 1970, holds an epoch second."""
     return F.floor(as_column(seconds) / length)

@@ -15,6 +15,7 @@ from fleetledger.plans import marts
 from fleetledger.plans.facts import typed_rentals
 from fleetledger.sources.merge_table import Batch, MergeTable, by_date, by_hash, by_period
 from fleetledger.sources.storage import join
+from fleetledger.sources.workspace import side_by_side
 
 UPLOAD_SCHEMA = f"{RENTALS.text_schema}, uploaded_at timestamp"
 
@@ -51,8 +52,11 @@ class LatestRentals:
         return current_rows(uploads, "transaction_id")
 
     def apply(self, name: str, uploads: DataFrame) -> None:
-        self.without_id.merge(Batch(name), uploads.where(F.isnull("transaction_id")))
-        self.table.merge(Batch(name), self._latest(uploads))
+        side_by_side(
+            uploads.sparkSession,
+            lambda: self.table.merge(Batch(name), self._latest(uploads)),
+            lambda: self.without_id.merge(Batch(name), uploads.where(F.isnull("transaction_id"))),
+        )
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -1,18 +1,19 @@
 """Jobs that rebuild the stored marts from the uploads."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.datasets import LOCATIONS, RENTALS, USERS, VEHICLES, Dataset
 from fleetledger.plans import marts as plans
 from fleetledger.plans.facts import typed_rentals
-from fleetledger.sources.tables import StoredTable
+from fleetledger.sources.tables import StoredTable, file_per_folder
 from fleetledger.sources.uploads import read_uploads
-from fleetledger.sources.workspace import cached
+from fleetledger.sources.workspace import cached, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +80,7 @@ CITY_MART = Mart(
         "min_transaction double",
         names=("vehicle_location_metrics",),
         partition_by="city",
+        layout=file_per_folder,
     ),
     plans.city_vehicle_metrics,
     rental_keys=("transaction_id", "vehicle_id", "pickup_location"),
@@ -122,62 +124,58 @@ def read_inputs(
     }
 
 
-def build_each(
+def build_marts(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
     marts: Sequence[Mart],
     multiline: bool = False,
     replace: bool = True,
-) -> Iterator[Mart]:
-    """Store ``marts`` in turn, yielding each once it is complete.
+    on_stored: Callable[[Mart], None] | None = None,
+) -> None:
+    """Store ``marts`` side by side, passing each to ``on_stored`` once it is complete.
 
     All inputs are checked before the first write, and the rentals are parsed once for all marts.
     """
     rentals, dimensions = read_inputs(spark, input_dir, marts, multiline)
-    with cached(rentals) if len(marts) > 1 else nullcontext():
-        for mart in marts:
-            mart.table.write(mart.compute(rentals, dimensions), output_dir, replace)
-            log.info("stored %s in %s", mart.table.folder, output_dir)
-            yield mart
 
+    def store(mart: Mart) -> None:
+        mart.table.write(mart.compute(rentals, dimensions), output_dir, replace)
+        log.info("stored %s in %s", mart.table.folder, output_dir)
+        if on_stored:
+            on_stored(mart)
 
-def build_marts(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    marts: Sequence[Mart],
-    multiline: bool = False,
-    replace: bool = True,
-) -> DataFrame:
-    """Store ``marts`` and return the stored rows of the last one."""
-    *_, last = build_each(spark, input_dir, output_dir, marts, multiline, replace)
-    return last.table.read(spark, output_dir)
+    with cached(rentals) if len(marts) > 1 else nullcontext():
+        side_by_side(spark, *(partial(store, mart) for mart in marts))
 
 
 def location_job(
     spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
 ) -> DataFrame:
     """Replace the mart of figures per pickup location and vehicle type."""
-    return build_marts(spark, input_dir, output_dir, [LOCATION_MART], multiline)
+    build_marts(spark, input_dir, output_dir, [LOCATION_MART], multiline)
+    return LOCATION_MART.table.read(spark, output_dir)
 
 
 def user_job(
     spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
 ) -> DataFrame:
     """Replace the daily mart and the user mart, and return the latter."""
-    return build_marts(spark, input_dir, output_dir, [DAILY_MART, USER_MART], multiline)
+    build_marts(spark, input_dir, output_dir, [DAILY_MART, USER_MART], multiline)
+    return USER_MART.table.read(spark, output_dir)
 
 
 def daily_job(
     spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
 ) -> DataFrame:
     """Replace the daily mart alone."""
-    return build_marts(spark, input_dir, output_dir, [DAILY_MART], multiline)
+    build_marts(spark, input_dir, output_dir, [DAILY_MART], multiline)
+    return DAILY_MART.table.read(spark, output_dir)
 
 
 def city_job(
     spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
 ) -> DataFrame:
     """Write the city mart with a subfolder per city; fail if its folder exists."""
-    return build_marts(spark, input_dir, output_dir, [CITY_MART], multiline, replace=False)
+    build_marts(spark, input_dir, output_dir, [CITY_MART], multiline, replace=False)
+    return CITY_MART.table.read(spark, output_dir)

@@ -7,8 +7,9 @@ from fleetledger.datasets import LOCATIONS, RENTALS, USERS, VEHICLES
 from fleetledger.functions.times import month_start
 from fleetledger.jobs.marts import MEASURED_COLUMNS
 from fleetledger.plans import accounts, estimates, facts, files, quality
-from fleetledger.sources.tables import StoredTable
+from fleetledger.sources.tables import StoredTable, even_files
 from fleetledger.sources.uploads import read_uploads, read_whole_files
+from fleetledger.sources.workspace import side_by_side
 
 _IDS = "transaction_id string, user_id string, vehicle_id string"
 
@@ -24,6 +25,7 @@ ENRICHED_RENTALS = StoredTable(
     "model string, user_city string, pickup_city string, pickup_state string, "
     "dropoff_city string, start_month date",
     partition_by="start_month",
+    layout=even_files,
 )
 INGESTED_RENTALS = StoredTable(
     "ingested_rentals", f"file_path string, record_number bigint, {RENTALS.text_schema}"
@@ -33,7 +35,6 @@ VALIDATED_RENTALS = StoredTable(
     "validated_rentals",
     f"{RENTALS.text_schema}, reasons string, status string",
     partition_by="status",
-    rebalance=False,
 )
 PROFILE_HISTORY = StoredTable(
     "user_profile_history",
@@ -45,22 +46,38 @@ VEHICLE_SKETCHES = StoredTable(
 )
 
 
-def _dimensions(spark: SparkSession, input_dir: str) -> list[DataFrame]:
-    return [read_uploads(spark, input_dir, dataset) for dataset in (VEHICLES, USERS, LOCATIONS)]
+def _dimensions(spark: SparkSession, input_dir: str, multiline: bool) -> list[DataFrame]:
+    datasets = (VEHICLES, USERS, LOCATIONS)
+    return [read_uploads(spark, input_dir, dataset, multiline=multiline) for dataset in datasets]
 
 
-def normalize_rentals(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def normalize_rentals(
+    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
+) -> DataFrame:
     """Replace the typed fact table. Only the amount and the two times must be present."""
-    uploads = read_uploads(spark, input_dir, RENTALS, MEASURED_COLUMNS)
+    uploads = read_uploads(spark, input_dir, RENTALS, MEASURED_COLUMNS, multiline)
     NORMALIZED_RENTALS.write(facts.normalized_rentals(uploads), output_dir)
     return NORMALIZED_RENTALS.read(spark, output_dir)
 
 
-def enrich_rentals(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Replace the wide table of labelled rentals, which has a subfolder per start month."""
-    rentals = facts.typed_rentals(read_uploads(spark, input_dir, RENTALS))
-    wide = facts.enriched_rentals(rentals, *_dimensions(spark, input_dir))
+def enrich_rentals(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    multiline: bool = False,
+    in_catalog: bool = True,
+) -> DataFrame:
+    """Replace and register the wide table of labelled rentals, with a subfolder per start month.
+
+    Without ``in_catalog``, the name ``enriched_rentals`` holds in this session alone.
+    """
+    rentals = facts.typed_rentals(read_uploads(spark, input_dir, RENTALS, multiline=multiline))
+    wide = facts.enriched_rentals(rentals, *_dimensions(spark, input_dir, multiline))
     ENRICHED_RENTALS.write(wide.withColumn("start_month", month_start("rental_date")), output_dir)
+    if in_catalog:
+        ENRICHED_RENTALS.register(spark, output_dir)
+    else:
+        ENRICHED_RENTALS.register_view(spark, output_dir)
     return ENRICHED_RENTALS.read(spark, output_dir).drop("start_month")
 
 
@@ -68,33 +85,42 @@ def ingest_rental_files(spark: SparkSession, input_dir: str, output_dir: str) ->
     """Store the rows of rental files with any usable header, and list the files set aside."""
     uploaded = read_whole_files(spark, input_dir).where(F.col("dataset") == RENTALS.name)
     rejected = files.check_headers(uploaded).where(~F.col("accepted"))
-    REJECTED_FILES.write(rejected.select("file_path", "missing_columns"), output_dir)
-    INGESTED_RENTALS.write(files.file_records(uploaded, RENTALS), output_dir)
+    side_by_side(
+        spark,
+        lambda: REJECTED_FILES.write(rejected.select("file_path", "missing_columns"), output_dir),
+        lambda: INGESTED_RENTALS.write(files.file_records(uploaded, RENTALS), output_dir),
+    )
     return INGESTED_RENTALS.read(spark, output_dir)
 
 
-def quarantine_rentals(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def quarantine_rentals(
+    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
+) -> DataFrame:
     """Split the rentals into ``status=accepted`` and ``status=quarantined``; return the latter.
 
     One write fills both folders, so together they always hold exactly the input.
     """
-    uploads = read_uploads(spark, input_dir, RENTALS)
-    checked = quality.rental_faults(uploads, *_dimensions(spark, input_dir))
+    uploads = read_uploads(spark, input_dir, RENTALS, multiline=multiline)
+    checked = quality.rental_faults(uploads, *_dimensions(spark, input_dir, multiline))
     status = F.when(F.isnull("reasons"), "accepted").otherwise("quarantined")
     VALIDATED_RENTALS.write(checked.withColumn("status", status), output_dir)
     stored = VALIDATED_RENTALS.read(spark, output_dir)
     return stored.where(F.col("status") == "quarantined").drop("status")
 
 
-def store_profile_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def store_profile_history(
+    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
+) -> DataFrame:
     """Replace the table of profile versions."""
-    users = read_uploads(spark, input_dir, USERS)
+    users = read_uploads(spark, input_dir, USERS, multiline=multiline)
     PROFILE_HISTORY.write(accounts.user_profile_history(users), output_dir)
     return PROFILE_HISTORY.read(spark, output_dir)
 
 
-def store_vehicle_sketches(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def store_vehicle_sketches(
+    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
+) -> DataFrame:
     """Replace the sketches that estimate distinct vehicles for any set of locations and months."""
-    rentals = facts.typed_rentals(read_uploads(spark, input_dir, RENTALS))
+    rentals = facts.typed_rentals(read_uploads(spark, input_dir, RENTALS, multiline=multiline))
     VEHICLE_SKETCHES.write(estimates.vehicle_sketches(rentals), output_dir)
     return VEHICLE_SKETCHES.read(spark, output_dir)

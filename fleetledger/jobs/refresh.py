@@ -2,13 +2,12 @@
 
 import logging
 import time
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.datasets import MissingColumnsError
-from fleetledger.jobs.marts import CITY_MART, CORE_MARTS, USER_MART, Mart, build_each
+from fleetledger.jobs.marts import CITY_MART, CORE_MARTS, USER_MART, Mart, build_marts
 from fleetledger.jobs.reports import run_report
 
 log = logging.getLogger(__name__)
@@ -29,21 +28,16 @@ def publish_marts(
     A mart that fails is tried again after each of the waits, on freshly listed input, and those
     already stored are kept. Missing columns fail at once, since waiting cannot mend them.
     """
-    pending = list(marts)
-    failures: Counter[Mart] = Counter()
-    while pending:
+    stored: set[Mart] = set()
+    for wait in (*retry_waits_s, None):
+        pending = [mart for mart in marts if mart not in stored]
         try:
-            for stored in build_each(spark, input_dir, output_dir, tuple(pending), multiline):
-                pending.remove(stored)
-        except MissingColumnsError:
-            raise
-        except Exception:
-            failed = pending[0]
-            if failures[failed] == len(retry_waits_s):
+            build_marts(spark, input_dir, output_dir, pending, multiline, on_stored=stored.add)
+            break
+        except Exception as error:
+            if wait is None or isinstance(error, MissingColumnsError):
                 raise
-            wait = retry_waits_s[failures[failed]]
-            failures[failed] += 1
-            log.warning("%s failed; retrying in %s s", failed.table.folder, wait, exc_info=True)
+            log.warning("building the marts failed; retrying in %s s", wait, exc_info=True)
             time.sleep(wait)
     for mart in marts:
         mart.table.register(spark, output_dir)

@@ -1,29 +1,60 @@
-"""Iterative graph algorithms. Each pass is stored, so a lost executor costs one pass at most."""
+"""Graph algorithms that work on blocks of bounded size, so that they need few passes.
 
-from pyspark.sql import DataFrame, Observation
+Each pass is stored in the shared folder, and a lost executor costs one pass at most. The functions
+that run in tasks are nested, so Spark ships them and executors need only NumPy and pandas.
+"""
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.projection import select_once
 from fleetledger.sources.workspace import materialize
 
-_STEPS_PER_PASS = 10
 
+def _block(blocks: int, *columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(blocks))
 
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+
+def connected_components(
+    links: DataFrame, left: str, right: str, block_edges: int = 500_000
+) -> DataFrame:
     """Map each linked ``node`` to the smallest node of its component, ``root``.
 
-    Roots themselves are left out. This is the alternating large-star and small-star method of
-    Kiveris et al. (2014), whose passes grow with the logarithm of a chain's length.
+    Roots themselves are left out. Every block of edges is first contracted to stars. Stars from
+    different blocks are then joined by the alternating large-star and small-star method of Kiveris
+    et al. (2014), whose passes grow with the logarithm of a chain's length.
     """
     pairs = links.where(F.col(left) != F.col(right))
     ends = [F.greatest(left, right).alias("node"), F.least(left, right).alias("root")]
     edges = materialize(pairs.select(*ends).distinct())
-    while not _only_stars(edges):
+    blocks = math.ceil(edges.count() / block_edges) or 1
+    edges = materialize(_contract_blocks(edges, blocks))
+    while blocks > 1 and not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)).distinct())
     return edges
 
 
+def _contract_blocks(edges: DataFrame, blocks: int) -> DataFrame:
+    def contract(block: pd.DataFrame) -> pd.DataFrame:
+        names, numbers = np.unique(block.to_numpy().ravel(), return_inverse=True)
+        ends, roots = numbers.reshape(-1, 2), np.arange(len(names))
+        while len(ends):
+            np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+            ends = ends[ends[:, 0] != ends[:, 1]]
+        stars = pd.DataFrame({"node": names, "root": names[roots]})
+        return stars[stars["node"] != stars["root"]]
+
+    return edges.groupBy(_block(blocks, "node", "root")).applyInPandas(contract, edges.schema)
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
@@ -50,38 +81,52 @@ def _only_stars(edges: DataFrame) -> bool:
     return edges.select(ends).groupBy("id").agg(unsettled).where("unsettled").isEmpty()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_nodes: int = 2000
+) -> DataFrame:
     """The ``score`` of each ``node`` of edges with ``source``, ``target`` and positive ``weight``.
 
-    Scores add up to 1, and their errors to at most ``tolerance``. A node without outgoing edges
-    passes its score evenly to all. That only scales the solution, so the steps let it drain away
-    and the scores are scaled once at the end, with no global sum in between.
+    Scores add up to 1, and their errors to at most ``tolerance``. This is block Jacobi iteration:
+    a pass sums what each node receives from other blocks of nodes, and then solves every block
+    exactly. A node without outgoing edges passes its score evenly to all. That only scales the
+    solution, so the passes let it drain away and the scores are scaled once at the end.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    shares = materialize(
-        lookup(edges, outflow, ["source"])
-        .select("source", "target", (F.col("weight") / F.col("outflow")).alias("share"))
-        # An empty loop keeps every node in each step, even if nothing leads to it.
-        .union(nodes.select("source", "source", F.lit(0.0)))
-    )
-    score = (1 - damping + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
-    previous = F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("previous")
-    receiver = F.col("target").alias("source")
-    checks = [
-        F.sum("score").alias("total"),
-        F.sum(F.abs(F.col("score") - F.col("previous"))).alias("change"),
-    ]
-
-    scores = nodes.withColumn("score", F.lit(1.0))
+    blocks = math.ceil(nodes.count() / block_nodes) or 1
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    links = materialize(lookup(edges, outflow, ["source"]).select("source", "target", share))
+
+    scores = nodes.withColumns({"score": F.lit(1.0), "change": F.lit(1.0)})
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            scores = shares.join(scores, "source").groupBy(receiver).agg(score, previous)
-        progress = Observation()
-        scores = materialize(scores.observe(progress, *checks))
-        total, change = progress.get["total"], progress.get["change"]
-        if total is None or 2 * change * damping / (1 - damping) <= tolerance * total:
+        scores = materialize(_rank_pass(links, scores, damping, blocks))
+        total, change = scores.agg(F.sum("score"), F.sum("change")).first()
+        if blocks == 1 or 2 * change * damping / (1 - damping) <= tolerance * total:
             scaled = F.col("score") / F.lit(total)
             return scores.select(F.col("source").alias("node"), scaled.alias("score"))
+
+
+def _rank_pass(links: DataFrame, scores: DataFrame, damping: float, blocks: int) -> DataFrame:
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        targets, nodes = pd.factorize(block["target"])
+        system = np.identity(len(nodes))
+        np.subtract.at(system, (targets, nodes.get_indexer(block["source"])), block["share"])
+        solution = np.linalg.solve(system, 1 - damping + np.bincount(targets, block["inflow"]))
+        change = np.abs(solution - np.bincount(targets, block["score"]))
+        return pd.DataFrame({"source": nodes, "score": solution, "change": change})
+
+    is_inner = _block(blocks, "source") == _block(blocks, "target")
+    inflow = (
+        lookup(links.where(~is_inner), scores, ["source"])
+        .groupBy(F.col("target").alias("source"))
+        .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+    )
+    nodes = scores.join(inflow, "source", "left").withColumn("target", F.col("source"))
+    return (
+        nodes.unionByName(links.where(is_inner), allowMissingColumns=True)
+        .fillna(0, ["score", "inflow", "share"])
+        .groupBy(_block(blocks, "target"))
+        .applyInPandas(solve, scores.schema)
+    )

@@ -1,19 +1,29 @@
 """Operators on spans of time: rows that last from ``start_s`` up to, but excluding, ``end_s``.
 
-None pairs spans with each other. Each counts starts and ends per second and sweeps over those
-counts, so the work stays near linear even if all spans of a key overlap.
+None pairs spans with each other. Each sweeps over starts and ends in time order, so the work stays
+near linear even if all spans of a key overlap. ``hot`` is a condition from ``skew.is_hot``.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetledger.functions.exact import or_zero
-from fleetledger.functions.times import midnight, month_number, month_start, utc_date
+from fleetledger.functions.times import (
+    DAY,
+    midnight,
+    month_number,
+    month_start,
+    period_number,
+    utc_date,
+)
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.projection import select_once
-from fleetledger.operators.running import after, before, running, time_slice
+from fleetledger.operators.running import after, before, hour_slice, running, through
+
+
+def reached(timeline: WindowSpec, end: str = "end_s") -> Column:
+    """The latest end among the spans that come earlier on a timeline; null for the first."""
+    return F.max(end).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def split_by_month(spans: DataFrame) -> DataFrame:
@@ -31,102 +41,114 @@ def split_by_month(spans: DataFrame) -> DataFrame:
 
 
 def covered_seconds_by_month(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and ``month_start``, the time ``covered_s`` that lies in at least one span."""
+    """Per key and ``month_start``, the time ``covered_s`` that lies in at least one span.
+
+    Only the longest span of each start matters, so a task sorts at most a month's seconds.
+    """
     group = [*keys, "month_start"]
     longest = split_by_month(spans).groupBy(*group, "start_s").agg(F.max("end_s").alias("end_s"))
-    earlier = Window.partitionBy(*group).orderBy("start_s")
-    reached = F.max("end_s").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    added = F.greatest(F.col("end_s") - F.greatest("start_s", reached), F.lit(0))
+    covered_until = reached(Window.partitionBy(*group).orderBy("start_s"))
+    added = F.greatest(F.col("end_s") - F.greatest("start_s", covered_until), F.lit(0))
     return longest.withColumn("added", added).groupBy(*group).agg(F.sum("added").alias("covered_s"))
 
 
-def _endpoint_counts(spans: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
-    """Per key and second ``at``, the weight of the spans ``opened`` and ``closed`` then."""
-    none = F.lit(0)
-    ends = F.stack(F.lit(2), "start_s", weight, none, "end_s", none, weight)
-    return (
-        spans.select(*keys, ends.alias("at", "opened", "closed"))
+def peak_concurrency(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: its ``spans``, the ``peak`` number open at once and its first second ``peak_s``.
+
+    Starts and ends are netted per second and swept day by day. Only each day's balance and highest
+    point are then put in order per key.
+    """
+    ends = F.stack(F.lit(2), "start_s", F.lit(1), "end_s", F.lit(-1)).alias("at", "change")
+    seconds = (
+        spans.select(*keys, ends)
         .groupBy(*keys, "at")
-        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+        .agg(F.count_if(F.col("change") > 0).alias("spans"), F.sum("change").alias("change"))
+        .withColumn("day", period_number("at", DAY))
     )
-
-
-def peak_concurrency(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: its ``spans``, the ``peak`` number open at once and its first second ``peak_s``."""
-    change = F.col("opened") - F.col("closed")
-    marks = _endpoint_counts(spans, keys, F.lit(1)).withColumn("slice", time_slice("at"))
-    level = F.sum(change).over(Window.partitionBy(*keys, "slice").orderBy("at"))
+    within_day = Window.partitionBy("day", *keys).orderBy("at")
     first_highest = F.min(F.struct((-F.col("level")).alias("depth"), "at")).alias("best")
-    slices = (
-        marks.withColumn("level", level)
-        .groupBy(*keys, "slice")
-        .agg(F.sum("opened").alias("spans"), F.sum(change).alias("net"), first_highest)
+    days = (
+        seconds.withColumn("level", F.sum("change").over(within_day))
+        .groupBy("day", *keys)
+        .agg(F.sum("spans").alias("spans"), F.sum("change").alias("net"), first_highest)
     )
-    carried = F.sum("net").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("net")
+    carried = F.sum("net").over(Window.partitionBy(*keys).orderBy("day")) - F.col("net")
     return (
-        slices.select(*keys, "spans", "best.at", (carried - F.col("best.depth")).alias("level"))
+        days.select(*keys, "spans", "best.at", (carried - F.col("best.depth")).alias("level"))
         .groupBy(*keys)
         .agg(F.sum("spans").alias("spans"), F.max("level").alias("peak"), first_highest)
         .select(*keys, "spans", "peak", F.col("best.at").alias("peak_s"))
     )
 
 
-def count_overlaps(spans: DataFrame, keys: Sequence[str], probe: Column | None = None) -> DataFrame:
-    """Add ``overlaps``: how many spans of the same key share time with this one, itself included.
+def overlap_candidates(spans: DataFrame, keys: Sequence[str], hot: Column) -> DataFrame:
+    """The spans that share time with another of their key, and all spans of hot keys.
 
-    With ``probe``, only the rows where it is true are returned and only the others are counted.
-    A span overlaps all that start before its end, except those that have ended by its start.
+    Most spans overlap nothing, which one sort shows. Leaving them out changes no other's count.
     """
-    spans = select_once(spans, "*")
-    weight = F.lit(1) if probe is None else (~probe).cast("int")
-    sweep = running(
-        _endpoint_counts(spans, keys, weight),
-        keys,
-        "at",
-        time_slice("at"),
-        opened_before=before(F.sum, "opened"),
-        closed_before=before(F.sum, "closed"),
+    timeline = Window.partitionBy(*keys, "_slice").orderBy("start_s")
+    meets_earlier = reached(timeline) > F.col("start_s")
+    meets_later = F.lead("start_s").over(timeline) < F.col("end_s")
+    return (
+        spans.withColumn("_slice", hour_slice("start_s", hot))
+        .withColumn("_kept", hot | meets_earlier | meets_later)
+        .where("_kept")
+        .drop("_slice", "_kept")
     )
-    sweep = select_once(
-        sweep,
-        *keys,
-        "at",
-        or_zero("opened_before").alias("begun"),
-        (or_zero("closed_before") + F.col("closed")).alias("ended"),
+
+
+def count_overlaps(
+    spans: DataFrame, keys: Sequence[str], hot: Column, probe: Column | None = None
+) -> DataFrame:
+    """Add ``overlaps`` to distinct rows: how many of the key's spans share time with this one.
+
+    A span overlaps all that start before its end, except those that have ended by its start. That
+    includes itself. With ``probe``, only the rows where it is true are returned, and only the
+    others are counted.
+    """
+    # Time is counted in half seconds, so that an end comes before a start of the same second.
+    ticks = F.explode(F.array(F.col("start_s") * 2 + 1, F.col("end_s") * 2))
+    is_end = F.col("_tick") == F.col("end_s") * 2
+    counted, returned = (F.lit(True), F.lit(True)) if probe is None else (~probe, probe)
+    swept = running(
+        spans.withColumn("_tick", ticks),
+        keys,
+        "_tick",
+        hour_slice(F.col("_tick") / 2, hot),
+        begun=through(F.sum, (counted & ~is_end).cast("int")),
+        ended=through(F.sum, (counted & is_end).cast("int")),
     )
-    asked = spans if probe is None else spans.where(probe)
-    for endpoint, count in (("start_s", "ended"), ("end_s", "begun")):
-        counts = sweep.select(*keys, F.col("at").alias(endpoint), count)
-        asked = lookup(asked, counts, [*keys, endpoint])
-    return asked.select(*spans.columns, (F.col("begun") - F.col("ended")).alias("overlaps"))
+    overlaps = F.sum(F.when(is_end, F.col("begun")).otherwise(-F.col("ended")))
+    return swept.where(returned).groupBy(*spans.columns).agg(overlaps.alias("overlaps"))
 
 
-def count_known_overlaps(spans: DataFrame, keys: Sequence[str], known_at: str) -> DataFrame:
-    """Like ``count_overlaps`` on distinct rows, counting only spans known no later than this one.
+def count_known_overlaps(
+    spans: DataFrame, keys: Sequence[str], known_at: str, hot: Column
+) -> DataFrame:
+    """Like ``count_overlaps``, counting only the spans known no later than this one.
 
-    The distinct ``known_at`` times are numbered and grouped into aligned blocks of 1, 2, 4, ...
+    A key's distinct ``known_at`` times are numbered and grouped into aligned blocks of 1, 2, 4, ...
     times. All times up to a span's own make up at most one block of each size, so the span adds
     up its overlaps within those. That costs one row per span and block size, never one per pair.
     """
-    spans = select_once(spans, "*")
     turns = running(
-        spans.select(known_at).distinct(),
-        [],
+        spans.select(*keys, known_at).distinct(),
+        keys,
         known_at,
-        time_slice(F.unix_seconds(known_at)),
+        hour_slice(F.unix_seconds(known_at), hot),
         turn=before(F.sum, F.lit(1)),
         later=after(F.sum, F.lit(1)),
-    ).fillna(0)
+    ).fillna(0, ["turn", "later"])
     levels = F.sequence(F.lit(0), F.length(F.bin(F.col("turn") + F.col("later") + 1)) - 1)
     own_block = F.expr("shiftright(turn, level)")
     last_whole_block = F.expr("shiftright(turn + 1, level) - 1")
     roles = F.stack(F.lit(2), own_block, F.lit(False), last_whole_block, F.lit(True))
     placed = (
-        lookup(spans, turns, [known_at])
+        lookup(spans, turns, [*keys, known_at])
         .withColumn("level", F.explode(levels))
         .select(*spans.columns, "level", roles.alias("block", "probe"))
         # An odd block is only ever needed as the second half of a block twice its size.
         .where(F.bit_get("block", F.lit(0)) == 0)
     )
-    counted = count_overlaps(placed, [*keys, "level", "block"], F.col("probe"))
+    counted = count_overlaps(placed, [*keys, "level", "block"], hot, F.col("probe"))
     return counted.groupBy(*spans.columns).agg(F.sum("overlaps").alias("overlaps"))

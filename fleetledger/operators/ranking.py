@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetledger.operators.projection import select_once
 from fleetledger.operators.running import after, before, magnitude_slice, running
 
 
@@ -36,7 +37,7 @@ def value_standings(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     """
     counts = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("equal"))
     standings = running(
-        counts,
+        select_once(counts, "*"),
         keys,
         value,
         magnitude_slice(value),

@@ -1,4 +1,4 @@
-"""Running aggregates that never put a whole key into one task.
+"""Running aggregates that never put a large key into one task.
 
 A plain window sorts all rows of a key in one task. Here the order is cut into slices: each slice
 is summarised, the few summaries of a key are accumulated, and every slice then continues from the
@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.functions import ColumnOrName, as_column
-from fleetledger.functions.times import DAY, period_number
-from fleetledger.operators.projection import select_once
+from fleetledger.functions.times import HOUR, period_number
 
 Aggregate = Callable[[str], Column]
 
@@ -42,9 +41,9 @@ def through(aggregate: Aggregate, value: ColumnOrName) -> Measure:
     return Measure(aggregate, value, inclusive=True)
 
 
-def time_slice(seconds: ColumnOrName) -> Column:
-    """Slices of 30 days, which hold at most 2.6 million distinct seconds."""
-    return period_number(seconds, 30 * DAY)
+def hour_slice(seconds: ColumnOrName, hot: Column) -> Column:
+    """Slices of one hour for the keys that are ``hot``; the others stay whole."""
+    return F.when(hot, period_number(seconds, HOUR))
 
 
 def magnitude_slice(value: ColumnOrName) -> Column:
@@ -58,14 +57,15 @@ def running(
 ) -> DataFrame:
     """Add one column per measure, accumulated per ``keys`` along the non-null column ``order``.
 
-    ``slice_of_order`` must never decrease as ``order`` grows. Callers group their rows by
-    ``keys`` and ``order`` first: that bounds a slice by its width, whatever the skew, and leaves
-    ``before`` and ``after`` without ties.
+    ``slice_of_order`` must never decrease as ``order`` grows, or else be null in all rows of a
+    key that needs no slicing. ``before`` and ``after`` need an ``order`` without ties.
     """
     values = (as_column(measure.value).alias(name) for name, measure in measures.items())
-    sliced = select_once(rows, "*", slice_of_order.alias("_slice"), *values)
-    summaries = sliced.groupBy(*keys, "_slice").agg(
-        *(measure.aggregate(name).alias(name) for name, measure in measures.items())
+    sliced = rows.select("*", slice_of_order.alias("_slice"), *values)
+    summaries = (
+        sliced.where(F.isnotnull("_slice"))
+        .groupBy(*keys, "_slice")
+        .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
     )
     carried = summaries.withColumns(
         {

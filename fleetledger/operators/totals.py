@@ -76,4 +76,4 @@ def total_hours() -> Column:
 
 
 def mean_hours() -> Column:
-    return ratio_two_places("rented_s", F.col("durations").cast(TOTAL) * HOUR)
+    return ratio_two_places("rented_s", F.col("durations") * HOUR)

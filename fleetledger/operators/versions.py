@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.operators.running import running, through, time_slice
+from fleetledger.operators.projection import select_once
+from fleetledger.operators.running import hour_slice, running, through
+from fleetledger.operators.skew import is_hot
 
 
 def greatest_rows(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -21,21 +23,48 @@ def current_rows(uploads: DataFrame, key: str) -> DataFrame:
     return current.select(*uploads.columns)
 
 
-def as_of_join(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    """Add to each event the key's latest version at or before it; nulls without one.
+def row_per_upload(uploads: DataFrame, key: str) -> DataFrame:
+    """Each non-null key's row in every upload that has it; the greatest, if there are several."""
+    upload = [key, "uploaded_at"]
+    return greatest_rows(uploads.dropna(subset=upload), upload, uploads.drop(*upload).columns)
 
-    Both sides have at most one row per ``key`` and timestamp ``time``. They are merged in time
-    order, so a key with many events and many versions never pairs them all.
+
+def as_of_join(
+    events: DataFrame, versions: DataFrame, key: str, time: str, short_history: int = 16
+) -> DataFrame:
+    """Add to each event its key's latest version at or before it, dropping events without one.
+
+    Neither side has a null ``key`` or timestamp ``time``, and versions are unique in the two. If
+    no key has more than ``short_history`` versions, events are joined to their key's periods of
+    validity. Otherwise both sides are merged in time order, so they are never all paired.
     """
-    attributes = [name for name in versions.columns if name not in (key, time)]
+    histories = versions.groupBy(key).count()
+    if histories.where(F.col("count") > short_history).isEmpty():
+        return _join_periods(events, versions, key, time)
+    return _merge_timelines(events, versions, key, time)
+
+
+def _join_periods(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+    until = F.lead(time).over(Window.partitionBy(key).orderBy(time)).alias("_until")
+    periods = select_once(versions, "*", until).withColumnsRenamed({key: "_key", time: "_since"})
+    at = F.col(time)
+    in_force = (at >= F.col("_since")) & (F.isnull("_until") | (at < F.col("_until")))
+    matched = events.join(periods, (F.col(key) == F.col("_key")) & in_force)
+    return matched.drop("_key", "_since", "_until")
+
+
+def _merge_timelines(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+    attributes = versions.drop(key, time).columns
     changes = versions.select(key, time, F.struct(time, *attributes).alias("version"))
-    merged = running(
-        events.unionByName(changes, allowMissingColumns=True),
+    # Only distinct moments are sorted, so any number of events may share one.
+    moments = events.select(key, time).distinct()
+    timeline = running(
+        moments.unionByName(changes, allowMissingColumns=True),
         [key],
         time,
-        time_slice(F.unix_seconds(time)),
+        hour_slice(F.unix_seconds(time), is_hot(events, key)),
         in_force=through(F.max, "version"),
     )
-    return merged.where(F.col("version").isNull()).select(
-        *events.columns, *(f"in_force.{name}" for name in attributes)
-    )
+    answered = timeline.where(F.isnull("version") & F.isnotnull("in_force"))
+    answers = select_once(answered, key, time, *(f"in_force.{name}" for name in attributes))
+    return events.join(answers, [key, time]).select(*events.columns, *attributes)

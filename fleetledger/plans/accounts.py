@@ -10,21 +10,21 @@ from fleetledger.functions.exact import or_zero
 from fleetledger.operators.graph import connected_components
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.projection import select_once
-from fleetledger.operators.running import after, before, running, time_slice
+from fleetledger.operators.running import after, before, hour_slice, running
+from fleetledger.operators.skew import is_hot
 from fleetledger.operators.totals import rental_totals
-from fleetledger.operators.versions import greatest_rows
+from fleetledger.operators.versions import row_per_upload
 
 _DETAILS = USERS.columns[1:]
 
 
 def user_profile_history(users: DataFrame) -> DataFrame:
     """One row per version of each profile, valid from its upload until the next change."""
-    uploads = greatest_rows(users.dropna(subset=["user_id"]), ["user_id", "uploaded_at"], _DETAILS)
-    timeline = (["user_id"], "uploaded_at", time_slice(F.unix_seconds("uploaded_at")))
+    slices = hour_slice(F.unix_seconds("uploaded_at"), is_hot(users, "user_id"))
+    timeline = (["user_id"], "uploaded_at", slices)
     details = F.struct(*_DETAILS)
-    compared = running(
-        uploads, *timeline, previous=before(F.max, F.struct("uploaded_at", details.alias("details")))
-    )
+    previous = before(F.max, F.struct("uploaded_at", details.alias("details")))
+    compared = running(row_per_upload(users, "user_id"), *timeline, previous=previous)
     changes = compared.where(~details.eqNullSafe(F.col("previous.details"))).drop("previous")
     versions = running(
         changes, *timeline, earlier=before(F.sum, F.lit(1)), valid_to=after(F.min, "uploaded_at")

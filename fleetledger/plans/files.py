@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fleetledger.datasets import DATASETS, Dataset
 from fleetledger.functions.csv_text import csv_fields, csv_header, csv_lines
-from fleetledger.functions.parsing import parse_text
 from fleetledger.operators.projection import select_once
 
 
@@ -46,15 +45,16 @@ def file_records(files: DataFrame, dataset: Dataset) -> DataFrame:
     """The numbered data lines of a dataset's accepted files, with columns taken by name."""
     own_files = files.where(F.col("dataset") == dataset.name)
     accepted = _with_header(own_files, "file_path", "csv_text").where(_missing(dataset) == "")
-    lines = accepted.withColumns({name: _position(dataset, name) for name in dataset.columns}).select(
-        "file_path", *dataset.columns, F.posexplode(csv_lines("csv_text")).alias("number", "line")
+    positions = (_position(dataset, name).alias(name) for name in dataset.columns)
+    lines = F.posexplode(csv_lines("csv_text")).alias("record_number", "line")
+    values = (
+        F.nullif(F.try_element_at("fields", name), F.lit("")).alias(name)
+        for name in dataset.columns
     )
     return (
-        lines.where(F.col("number") > 0)
+        accepted.select("file_path", "csv_text", *positions)
+        .select("file_path", *dataset.columns, lines)
+        .where(F.col("record_number") > 0)
         .withColumn("fields", csv_fields("line"))
-        .select(
-            "file_path",
-            F.col("number").cast("long").alias("record_number"),
-            *(parse_text(F.try_element_at("fields", name)).alias(name) for name in dataset.columns),
-        )
+        .select("file_path", F.col("record_number").cast("long"), *values)
     )

@@ -4,15 +4,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.functions.exact import or_zero
-from fleetledger.functions.times import HOUR, hours, period_number
+from fleetledger.functions.times import hours
 from fleetledger.operators.intervals import (
     count_overlaps,
     covered_seconds_by_month,
+    overlap_candidates,
     peak_concurrency,
 )
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.projection import select_once
 from fleetledger.operators.ranking import value_standings
+from fleetledger.operators.running import hour_slice
+from fleetledger.operators.skew import is_hot
 from fleetledger.operators.totals import rental_totals
 from fleetledger.operators.versions import current_rows
 from fleetledger.plans.facts import timed_rentals
@@ -66,8 +69,9 @@ def fleet_utilization(rentals: DataFrame) -> DataFrame:
 def double_bookings(rentals: DataFrame) -> DataFrame:
     """Bookings that overlap another of their vehicle. Rows with equal times are one booking."""
     bookings = timed_rentals(rentals, "vehicle_id").distinct()
+    hot = is_hot(rentals, "vehicle_id")
     return (
-        count_overlaps(bookings, ["vehicle_id"])
+        count_overlaps(overlap_candidates(bookings, ["vehicle_id"], hot), ["vehicle_id"], hot)
         .where(F.col("overlaps") > 1)
         .select(
             "vehicle_id",
@@ -92,8 +96,8 @@ def peak_concurrent_rentals(rentals: DataFrame) -> DataFrame:
 def vehicle_turnaround(rentals: DataFrame) -> DataFrame:
     """How long each vehicle idles between trips, and how often it is moved in between.
 
-    Trips are chained within their starting hour first, and the hours of a vehicle afterwards, so
-    a placeholder id with a large share of all trips is never sorted in one task.
+    The trips of a hot id, such as a placeholder, are chained within their starting hour first and
+    its hours afterwards, so they are never sorted in one task.
     """
     trips = timed_rentals(rentals, "vehicle_id", also=("pickup_location", "dropoff_location_id"))
     in_hour = Window.partitionBy("vehicle_id", "hour").orderBy(
@@ -103,7 +107,7 @@ def vehicle_turnaround(rentals: DataFrame) -> DataFrame:
     is_last = F.lead("start_s").over(in_hour).isNull()
     runs = (
         trips.distinct()
-        .withColumn("hour", period_number("start_s", HOUR))
+        .withColumn("hour", hour_slice("start_s", is_hot(rentals, "vehicle_id")))
         .select("*", is_first.alias("first"), is_last.alias("last"), *_to_next_trip(in_hour))
         .groupBy("vehicle_id", "hour")
         .agg(

@@ -70,7 +70,7 @@ def column_profile(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
         tally = cells.withColumn("rows", F.lit(1)).union(headings)
         tallies.append(tally.withColumn("table_name", F.lit(dataset.name)))
     unreadable = F.coalesce(
-        *(F.when(name == column, F.isnull(parse(value))) for column, parse in _PARSERS.items())
+        *(F.when(name == column, F.isnull(parse("value"))) for column, parse in _PARSERS.items())
     )
     return (
         reduce(DataFrame.union, tallies)

@@ -16,7 +16,7 @@ from fleetledger.functions.times import (
 )
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.projection import select_once
-from fleetledger.operators.versions import as_of_join, current_rows, greatest_rows
+from fleetledger.operators.versions import as_of_join, current_rows, row_per_upload
 from fleetledger.plans.facts import keyed_locations, rentals_with, timed_rentals
 
 _PLACES = ("country", "state", "city", "pickup_location")
@@ -185,31 +185,26 @@ def earned_revenue_by_day(rentals: DataFrame) -> DataFrame:
 
 def rate_realization(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Charged revenue against the list rate in force at each start, by vehicle type and month."""
-    charges = (
-        timed_rentals(rentals, "vehicle_id", "amount")
-        .groupBy("vehicle_id", F.timestamp_seconds("start_s").alias("at"))
-        .agg(
-            F.count("*").alias("rentals"),
-            F.sum("amount").alias("charged"),
-            F.sum(billed_days(F.col("end_s") - F.col("start_s"))).alias("days"),
-        )
+    charges = timed_rentals(rentals, "vehicle_id", "amount").select(
+        "vehicle_id",
+        F.timestamp_seconds("start_s").alias("at"),
+        month_start(utc_date("start_s")).alias("month_start"),
+        billed_days(F.col("end_s") - F.col("start_s")).cast("int").alias("days"),
+        "amount",
     )
-    upload = ["vehicle_id", "uploaded_at"]
-    listings = greatest_rows(
-        vehicles.dropna(subset=upload), upload, vehicles.drop(*upload).columns
-    ).select(
+    listings = row_per_upload(vehicles, "vehicle_id").select(
         "vehicle_id",
         F.col("uploaded_at").alias("at"),
         "vehicle_type",
         parse_amount("daily_rate").alias("rate"),
     )
-    charged, listed = F.sum("charged"), F.sum(F.col("rate") * F.col("days"))
+    charged, listed = F.sum("amount"), F.sum(F.col("rate") * F.col("days"))
     return (
         as_of_join(charges, listings, "vehicle_id", "at")
         .where(F.col("rate") > 0)
-        .groupBy("vehicle_type", month_start(utc_date(F.unix_seconds("at"))).alias("month_start"))
+        .groupBy("vehicle_type", "month_start")
         .agg(
-            F.sum("rentals").alias("rentals"),
+            F.count("*").alias("rentals"),
             charged.cast("double").alias("charged_revenue"),
             listed.cast("double").alias("list_revenue"),
             ratio(charged, listed).alias("realization"),

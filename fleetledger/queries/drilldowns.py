@@ -7,14 +7,7 @@ from fleetledger.datasets import LOCATIONS, RENTALS, USERS, VEHICLES
 from fleetledger.functions.exact import ratio, two_places
 from fleetledger.functions.parsing import parse_amount, parse_epoch_seconds, parse_location_key
 from fleetledger.functions.times import hours, midnights_crossed
-from fleetledger.jobs.marts import (
-    CITY_MART,
-    DAILY_MART,
-    DURATION_MART,
-    LOCATION_MART,
-    SITE_MART,
-    build_marts,
-)
+from fleetledger.jobs.marts import DAILY_MART, DURATION_MART, LOCATION_MART, SITE_MART, city_job
 from fleetledger.operators.ranking import number_within, top_k
 from fleetledger.operators.totals import amount_range, rental_totals
 from fleetledger.plans import marts, reports
@@ -214,12 +207,12 @@ def vehicle_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures per location as they come back from their Parquet folder."""
-    return build_marts(spark, data_dir, new_output_folder(spark), [SITE_MART])
+    return SITE_MART.table.read(spark, stage_marts(spark, data_dir, SITE_MART))
 
 
 def stored_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city mart as it comes back from its subfolders."""
-    return build_marts(spark, data_dir, new_output_folder(spark), [CITY_MART], replace=False)
+    return city_job(spark, data_dir, new_output_folder(spark))
 
 
 def registered_type_durations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,7 @@ def normalize_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rental with its current labels, also named ``enriched_rentals`` in the session."""
-    output_dir = new_output_folder(spark)
-    rows = publish.enrich_rentals(spark, data_dir, output_dir)
-    publish.ENRICHED_RENTALS.register_view(spark, output_dir)
-    return rows
+    return publish.enrich_rentals(spark, data_dir, new_output_folder(spark), in_catalog=False)
 
 
 def ingest_rental_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ from fleetledger.sources.workspace import cached
 
 PERIOD_S = 30 * DAY
 
+# The partition of the rows for which the partition expression is null.
+_UNPLACED = -1
+
 
 def by_period(seconds: str) -> str:
     """Partition by the 30-day period of a SQL expression in epoch seconds."""
@@ -42,9 +45,9 @@ def by_hash(spark: SparkSession, column: str) -> str:
     return f"pmod(xxhash64({column}), {spark.sparkContext.defaultParallelism})"
 
 
-def periods_from(second: int) -> range:
-    """The period that holds an epoch second, and all later ones."""
-    return range(second // PERIOD_S, 2**31)
+def by_span(start: str, end: str) -> str:
+    """Partition spans by the period of their start, keeping the few longer ones apart."""
+    return f"CASE WHEN {end} - {start} <= {PERIOD_S} THEN {by_period(start)} END"
 
 
 class Batch(NamedTuple):
@@ -65,7 +68,7 @@ class _Commit:
         return batch is not None and self.applied.get(batch.source, -1) >= batch.number
 
     def part_of_row(self) -> Column:
-        return F.coalesce(F.expr(self.partition), F.lit(-1)).alias("part")
+        return F.coalesce(F.expr(self.partition), F.lit(_UNPLACED)).alias("part")
 
 
 class MergeTable:
@@ -101,6 +104,13 @@ class MergeTable:
         """The partitions that ``rows`` belong in."""
         return {row.part for row in rows.select(self._latest().part_of_row()).distinct().collect()}
 
+    def partitions_meeting(self, spans: DataFrame, start: str, end: str) -> set[int]:
+        """The partitions of a ``by_span`` table that may hold spans which touch these."""
+        reach = spans.groupBy(F.expr(by_period(start))).agg(F.max(F.expr(by_period(end))))
+        periods = [range(first - 1, last + 1) for first, last in reach.collect()]
+        stored = map(int, self._latest().layers)
+        return {_UNPLACED, *(part for part in stored if any(part in near for near in periods))}
+
     def read(self, partitions: Container[int] | None = None) -> DataFrame:
         """The table as last committed, or only the given partitions of it."""
         settled, layered = [], []

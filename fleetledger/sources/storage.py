@@ -1,5 +1,7 @@
 """Small files and folders on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -48,10 +50,16 @@ class Folder:
         if self.has(name) or not self._files.rename(self._child(draft), target):
             raise FileExistsError(f"{join(self.path, name)} was written by another job")
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed when the application ends."""
-        if self.has(name):
-            raise FileExistsError(join(self.path, name))
-        self._files.mkdirs(self._child(name))
-        self._files.deleteOnExit(self._child(name))
-        return join(self.path, name)
+
+class ScratchFolder(Folder):
+    """A new folder inside ``parent``, removed when the application ends or on ``discard``."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, join(parent, f"fleetledger-scratch-{uuid4().hex}"))
+        self._own = self._to_path(self.path)
+        self._files.mkdirs(self._own)
+        self._files.deleteOnExit(self._own)
+
+    def discard(self) -> None:
+        self._files.cancelDeleteOnExit(self._own)
+        self._files.delete(self._own, True)

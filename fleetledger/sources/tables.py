@@ -1,5 +1,6 @@
 """Parquet tables that a job writes whole, their names in the catalog, and exported results."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,26 +10,36 @@ from fleetledger.sources.storage import Folder, join
 from fleetledger.sources.uploads import CSV_OPTIONS
 
 
+def file_per_folder(rows: DataFrame, column: str) -> DataFrame:
+    """Have each of many small subfolders written by one task, on all cores."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+
+
+def even_files(rows: DataFrame, column: str) -> DataFrame:
+    """Gather each subfolder's rows into files of even size; many tasks write a large one."""
+    return rows.hint("rebalance", column)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet folder inside an output folder, and the names that SQL knows it by.
 
     The schema is declared so that an empty table can be read, and so that a subfolder such as
-    ``city=007`` comes back as the text it was written from. ``rebalance`` spends a shuffle to
-    avoid a file per task and subfolder; a large subfolder is still written by many tasks.
+    ``city=007`` comes back as the text it was written from. A ``layout`` spends a shuffle to
+    avoid a file per task and subfolder.
     """
 
     folder: str
     schema: str
     names: tuple[str, ...] = ()
     partition_by: str | None = None
-    rebalance: bool = True
+    layout: Callable[[DataFrame, str], DataFrame] | None = None
 
     def write(self, rows: DataFrame, output_dir: str, replace: bool = True) -> None:
         """Store ``rows`` as the whole table. Without ``replace`` an existing one is an error."""
         partitions = [self.partition_by] if self.partition_by else []
-        if partitions and self.rebalance:
-            rows = rows.hint("rebalance", *partitions)
+        if self.layout:
+            rows = self.layout(rows, self.partition_by)
         writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", "static")
         writer.parquet(join(output_dir, self.folder), "overwrite" if replace else "errorifexists")
 

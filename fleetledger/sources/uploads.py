@@ -9,6 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from fleetledger.datasets import DATASETS, Dataset, require_columns
 from fleetledger.sources.storage import Folder, join
@@ -41,12 +42,21 @@ def read_uploads(
     """
     archive = f"{dataset.name}.parquet"
     if Folder(spark, data_dir).has(archive):
-        return dataset.conform(spark.read.parquet(join(data_dir, archive)), required)
+        return dataset.conform(_read_archive(spark, join(data_dir, archive)), required)
     reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False, multiLine=multiline)
     rows = reader.csv(join(data_dir, dataset.name))
     return dataset.conform(rows.withColumn("uploaded_at", F.col(_LANDING_TIME)), required)
 
 
+def _read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet rows, with times that were stored without a zone read as UTC in any session."""
+    schema = StructType()
+    for column in spark.read.parquet(path).schema:
+        zoneless = column.dataType == TimestampNTZType()
+        schema.add(column.name, TimestampType() if zoneless else column.dataType)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stream_uploads(
     spark: SparkSession, data_dir: str, dataset: Dataset, multiline: bool = False
 ) -> DataFrame:

@@ -1,13 +1,16 @@
-"""Intermediate data that survives the loss of an executor."""
+"""Intermediate data that survives the loss of an executor, and writes that run side by side."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.sources.storage import Folder, join
+from fleetledger.sources.storage import ScratchFolder, join
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,17 +30,29 @@ def new_output_folder(spark: SparkSession) -> str:
     return join(shared_folder(spark), f"fleetledger-output-{uuid4().hex}")
 
 
+def _store(rows: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    path = join(scratch.path, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for as long as the application runs.
 
     A Parquet table is used rather than ``checkpoint()`` because later plans can then prune its
     columns and choose joins by its true size.
     """
-    spark = rows.sparkSession
-    scratch = Folder(spark, shared_folder(spark)).make_temporary(f"fleetledger-{uuid4().hex}")
-    path = join(scratch, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession)))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for one block of code. A stream leaves nothing behind per batch."""
+    scratch = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _store(rows, scratch)
+    finally:
+        scratch.discard()
 
 
 @contextmanager
@@ -48,3 +63,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that one fills the cores another leaves idle.
+
+    All of them finish before their results are returned, or the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [run.result() for run in runs]

@@ -5,10 +5,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.operators.intervals import count_known_overlaps, count_overlaps
+from fleetledger.operators.intervals import count_known_overlaps, overlap_candidates
+from fleetledger.operators.skew import is_hot
 from fleetledger.plans.facts import timed_rentals, typed_rentals
-from fleetledger.sources.merge_table import Batch, MergeTable, by_period, periods_from
-from fleetledger.sources.workspace import cached
+from fleetledger.sources.merge_table import Batch, MergeTable, by_period, by_span
+from fleetledger.sources.workspace import cached, staged
 from fleetledger.streaming.base import MergingStreamJob
 
 _BOOKING = ["vehicle_id", "start_s", "end_s"]
@@ -31,34 +32,26 @@ class DoubleBookingAlerts(MergingStreamJob):
 
     @cached_property
     def bookings(self) -> MergeTable:
-        """A batch only looks at the bookings that end after its earliest start."""
-        return MergeTable(self.spark, self.path("bookings"), _BOOKING_SCHEMA, by_period("end_s"))
+        """Every booking as often as it was reported. A batch reads the periods around its own."""
+        partition = by_span("start_s", "end_s")
+        return MergeTable(self.spark, self.path("bookings"), _BOOKING_SCHEMA, partition)
 
     def stream(self) -> DataFrame:
         return timed_rentals(typed_rentals(self.uploads()), "vehicle_id", also=("uploaded_at",))
 
     def merge(self, batch: Batch, rows: DataFrame) -> None:
         with cached(rows):
-            bounds = rows.agg(F.min("start_s"), F.min(F.unix_micros("uploaded_at")))
-            earliest_start, earliest_upload = bounds.first()
-            if earliest_start is None:
-                return
+            stored = self.bookings.read(self.bookings.partitions_meeting(rows, "start_s", "end_s"))
             # The order among stored bookings no longer matters, so they share one time.
-            earlier = F.timestamp_micros(F.lit(earliest_upload - 1))
-            stored = self.bookings.read(periods_from(earliest_start))
-            known = (
-                rows.unionByName(stored.withColumn("uploaded_at", earlier))
-                .groupBy(*_BOOKING)
-                .agg(F.min("uploaded_at").alias("known_at"))
-            )
-            is_new = F.col("known_at") > earlier
-            clashes = F.col("overlaps") > 1
-            # Most bookings overlap nothing, and are spared the costlier count by time of arrival.
-            suspects = count_overlaps(known, ["vehicle_id"]).where(clashes).drop("overlaps")
-            with cached(known), cached(suspects):
-                counted = count_known_overlaps(suspects, ["vehicle_id"], "known_at")
-                self.alerts.merge(batch, counted.where(is_new & clashes))
-                self.bookings.merge(batch, known.where(is_new).select(*_BOOKING))
+            long_ago = F.expr("timestamp'0001-01-01 00:00:00Z'")
+            reports = rows.unionByName(stored.withColumn("uploaded_at", long_ago))
+            hot = is_hot(reports, "vehicle_id")
+            known = reports.groupBy(*_BOOKING).agg(F.min("uploaded_at").alias("known_at"))
+            with staged(overlap_candidates(known, ["vehicle_id"], hot)) as candidates:
+                counted = count_known_overlaps(candidates, ["vehicle_id"], "known_at", hot)
+                is_new = F.col("known_at") > long_ago
+                self.alerts.merge(batch, counted.where(is_new & (F.col("overlaps") > 1)))
+            self.bookings.merge(batch, rows.select(*_BOOKING))
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(

@@ -15,7 +15,7 @@ from fleetledger.plans import marts
 from fleetledger.plans.facts import rentals_with, typed_rentals
 from fleetledger.sources.merge_table import Batch, MergeTable, by_date, by_hash, by_period
 from fleetledger.sources.uploads import read_uploads
-from fleetledger.sources.workspace import cached
+from fleetledger.sources.workspace import cached, side_by_side
 from fleetledger.streaming.base import MergingStreamJob
 
 
@@ -141,8 +141,12 @@ class LocationDemand(MergingStreamJob):
                 F.lit(1).alias("rentals"),
                 F.col("amount").alias("revenue"),
             )
-            self.windows.merge(batch, _per_window(pickups))
-            self.too_late.merge(batch, rows.where(~on_time).select("late_text.*", "uploaded_at"))
+            late = rows.where(~on_time).select("late_text.*", "uploaded_at")
+            side_by_side(
+                self.spark,
+                lambda: self.windows.merge(batch, _per_window(pickups)),
+                lambda: self.too_late.merge(batch, late),
+            )
 
     def result(self) -> DataFrame:
         return self.windows.read().withColumn("revenue", F.col("revenue").cast("double"))

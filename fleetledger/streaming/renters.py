@@ -10,16 +10,10 @@ from fleetledger.datasets import USERS
 from fleetledger.functions.exact import TOTAL
 from fleetledger.functions.parsing import parse_date
 from fleetledger.functions.times import DAY, HOUR, midnight, period_number, utc_date
+from fleetledger.operators.intervals import reached
 from fleetledger.operators.projection import select_once
 from fleetledger.plans.facts import rentals_with, typed_rentals
-from fleetledger.sources.merge_table import (
-    PERIOD_S,
-    Batch,
-    MergeTable,
-    by_date,
-    by_period,
-    periods_from,
-)
+from fleetledger.sources.merge_table import PERIOD_S, Batch, MergeTable, by_date, by_span
 from fleetledger.sources.workspace import cached
 from fleetledger.streaming.base import MergingStreamJob
 
@@ -28,7 +22,7 @@ class UserSessions(MergingStreamJob):
     """Each user's bursts of rentals, which end after 72 quiet hours.
 
     A late rental may join two stored sessions, so no session is ever final. A batch rewrites only
-    the periods from its earliest start on.
+    the periods around its own starts.
     """
 
     name = "stream_user_sessions"
@@ -37,7 +31,7 @@ class UserSessions(MergingStreamJob):
     @cached_property
     def sessions(self) -> MergeTable:
         schema = f"user_id string, first_s bigint, last_s bigint, rentals bigint, spent {TOTAL}"
-        return MergeTable(self.spark, self.path("sessions"), schema, by_period("last_s"))
+        return MergeTable(self.spark, self.path("sessions"), schema, by_span("first_s", "last_s"))
 
     def stream(self) -> DataFrame:
         return rentals_with(typed_rentals(self.uploads()), "user_id", "start_s", also=("amount",))
@@ -54,17 +48,16 @@ class UserSessions(MergingStreamJob):
             F.col("amount").alias("spent"),
         )
         with cached(_per_session(singles)) as bursts:
-            earliest = bursts.agg(F.min("first_s")).first()[0]
-            if earliest is None:
-                return
-            reachable = periods_from(earliest - self.max_gap_s)
+            reachable = self.sessions.partitions_meeting(
+                bursts, f"first_s - {self.max_gap_s}", f"last_s + {self.max_gap_s}"
+            )
             pieces = self.sessions.read(reachable).unionByName(bursts)
             self.sessions.replace(batch, reachable, self._join_pieces(pieces))
 
     def _join_pieces(self, pieces: DataFrame) -> DataFrame:
         timeline = Window.partitionBy("user_id").orderBy("first_s")
-        reached = F.max("last_s").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        marked = pieces.withColumn("opens", F.col("first_s") > reached + self.max_gap_s)
+        quiet_s = F.col("first_s") - reached(timeline, "last_s")
+        marked = pieces.withColumn("opens", quiet_s > self.max_gap_s)
         return _per_session(marked.withColumn("session", F.count_if("opens").over(timeline)))
 
     def result(self) -> DataFrame:
