@@ -32,6 +32,11 @@ def month_number(date: ColumnOrName) -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
+def numbered_month(number: ColumnOrName) -> Column:
+    """The first day of the month with a ``month_number``."""
+    return F.add_months(F.expr("date'1970-01-01'"), as_column(number) - (1970 * 12 + 1))
+
+
 def hours(seconds: ColumnOrName) -> Column:
     return as_column(seconds).cast("double") / HOUR
 

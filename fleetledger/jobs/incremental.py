@@ -1,13 +1,14 @@
 """Tables that are kept up to date from new uploads alone.
 
-``apply`` takes a name for the batch and its rows from ``read_uploads``. Batches may come in any
-order, and one whose name was applied before, also by a run that was stopped, changes nothing.
+``apply`` takes a name for the batch, its rentals from ``read_uploads``, and the whole of each
+dataset in the job's ``dimensions``. Batches may come in any order, and one whose name was applied
+before, also by a run that was stopped, changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.datasets import RENTALS
+from fleetledger.datasets import RENTALS, USERS
 from fleetledger.functions.exact import TOTAL
 from fleetledger.operators.totals import TOTALS_SCHEMA, merge_totals
 from fleetledger.operators.versions import current_rows
@@ -35,12 +36,15 @@ class LatestRentals:
     around after 10,000, and ids without a number are spread by hash.
     """
 
+    name = "latest_rentals"
+    dimensions = ()
+
     def __init__(self, spark: SparkSession, output_dir: str, ids_per_partition: int = 100_000):
         number = r"try_cast(regexp_extract(transaction_id, '([0-9]+)$') AS bigint)"
         id_range = f"pmod({number} div {ids_per_partition}, {_ID_RANGES})"
         self.table = MergeTable(
             spark,
-            join(output_dir, "latest_rentals"),
+            join(output_dir, self.name),
             UPLOAD_SCHEMA,
             f"coalesce({id_range}, {by_hash(spark, 'transaction_id')})",
             self._latest,
@@ -51,11 +55,11 @@ class LatestRentals:
     def _latest(uploads: DataFrame) -> DataFrame:
         return current_rows(uploads, "transaction_id")
 
-    def apply(self, name: str, uploads: DataFrame) -> None:
+    def apply(self, batch: str, uploads: DataFrame) -> None:
         side_by_side(
             uploads.sparkSession,
-            lambda: self.table.merge(Batch(name), self._latest(uploads)),
-            lambda: self.without_id.merge(Batch(name), uploads.where(F.isnull("transaction_id"))),
+            lambda: self.table.merge(Batch(batch), self._latest(uploads)),
+            lambda: self.without_id.merge(Batch(batch), uploads.where(F.isnull("transaction_id"))),
         )
 
     def result(self) -> DataFrame:
@@ -65,11 +69,13 @@ class LatestRentals:
 class DailyMetrics:
     """The daily mart, with each date's latest upload. A late row counts on its start date."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, users: DataFrame):
-        self._users = users
+    name = "incremental_daily_metrics"
+    dimensions = (USERS,)
+
+    def __init__(self, spark: SparkSession, output_dir: str):
         self.table = MergeTable(
             spark,
-            join(output_dir, "incremental_daily_metrics"),
+            join(output_dir, self.name),
             f"rental_date date, daily_transaction_count bigint, daily_revenue {TOTAL}, "
             "last_uploaded_at timestamp",
             by_date("rental_date"),
@@ -84,10 +90,10 @@ class DailyMetrics:
             F.max("last_uploaded_at").alias("last_uploaded_at"),
         )
 
-    def apply(self, name: str, uploads: DataFrame) -> None:
+    def apply(self, batch: str, uploads: DataFrame, users: DataFrame) -> None:
         latest = F.max("uploaded_at").alias("last_uploaded_at")
-        totals = marts.daily_totals(typed_rentals(uploads), self._users, latest)
-        self.table.merge(Batch(name), totals)
+        totals = marts.daily_totals(typed_rentals(uploads), users, latest)
+        self.table.merge(Batch(batch), totals)
 
     def result(self) -> DataFrame:
         return marts.daily_figures(self.table.read())
@@ -101,19 +107,21 @@ class UserMetrics:
     batches rather than every night.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, users: DataFrame, max_layers: int = 8):
-        self._users = users
+    name = "incremental_user_metrics"
+    dimensions = (USERS,)
+
+    def __init__(self, spark: SparkSession, output_dir: str, max_layers: int = 8):
         self.table = MergeTable(
             spark,
-            join(output_dir, "incremental_user_metrics"),
+            join(output_dir, self.name),
             ", ".join([*(f"{name} string" for name in marts.PROFILE), TOTALS_SCHEMA]),
             by_hash(spark, "user_id"),
             lambda totals: merge_totals(totals, marts.PROFILE),
             max_layers,
         )
 
-    def apply(self, name: str, uploads: DataFrame) -> None:
-        self.table.merge(Batch(name), marts.user_totals(typed_rentals(uploads), self._users))
+    def apply(self, batch: str, uploads: DataFrame, users: DataFrame) -> None:
+        self.table.merge(Batch(batch), marts.user_totals(typed_rentals(uploads), users))
 
     def result(self) -> DataFrame:
         return marts.user_figures(self.table.read())

@@ -179,3 +179,11 @@ def city_job(
     """Write the city mart with a subfolder per city; fail if its folder exists."""
     build_marts(spark, input_dir, output_dir, [CITY_MART], multiline, replace=False)
     return CITY_MART.table.read(spark, output_dir)
+
+
+def site_job(
+    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
+) -> DataFrame:
+    """Replace the durations per vehicle type and the figures per location; return the latter."""
+    build_marts(spark, input_dir, output_dir, [DURATION_MART, SITE_MART], multiline)
+    return SITE_MART.table.read(spark, output_dir)

@@ -44,6 +44,15 @@ PROFILE_HISTORY = StoredTable(
 VEHICLE_SKETCHES = StoredTable(
     "vehicle_sketches", "pickup_location int, month_start date, rentals bigint, sketch binary"
 )
+PUBLISHED_TABLES = (
+    NORMALIZED_RENTALS,
+    ENRICHED_RENTALS,
+    INGESTED_RENTALS,
+    REJECTED_FILES,
+    VALIDATED_RENTALS,
+    PROFILE_HISTORY,
+    VEHICLE_SKETCHES,
+)
 
 
 def _dimensions(spark: SparkSession, input_dir: str, multiline: bool) -> list[DataFrame]:

@@ -1,8 +1,8 @@
 """The nightly workflows: rebuild marts, register them, and export a closing report."""
 
 import logging
-import time
 from collections.abc import Sequence
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +38,7 @@ def publish_marts(
             if wait is None or isinstance(error, MissingColumnsError):
                 raise
             log.warning("building the marts failed; retrying in %s s", wait, exc_info=True)
-            time.sleep(wait)
+            sleep(wait)
     for mart in marts:
         mart.table.register(spark, output_dir)
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.jobs.marts import (
-    ALL_MARTS,
     CITY_MART,
     CORE_MARTS,
     DAILY_MART,
@@ -17,7 +16,6 @@ from fleetledger.jobs.marts import (
 )
 from fleetledger.plans import reports as plans
 from fleetledger.plans.quality import mart_reconciliation
-from fleetledger.sources.storage import Folder
 from fleetledger.sources.tables import export_result
 
 
@@ -49,14 +47,6 @@ REPORTS = {
 }
 
 
-def open_marts(spark: SparkSession, output_dir: str) -> None:
-    """Name every mart found in an output folder in this session, for use without a metastore."""
-    folder = Folder(spark, output_dir)
-    for mart in ALL_MARTS:
-        if folder.has(mart.table.folder):
-            mart.table.register_view(spark, output_dir)
-
-
 def run_report(spark: SparkSession, name: str, output_dir: str) -> DataFrame:
     """Answer a standard report from its registered mart and save it as ``results/<name>``."""
     report = REPORTS[name]

@@ -3,9 +3,9 @@
 import math
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.exact import or_zero
@@ -18,6 +18,10 @@ _YEAR = 365.25
 _RECENT_DAYS = 56
 # History begins where this share of rentals has passed, so a mistyped year cannot lengthen it.
 _STRAY_SHARE = 0.005
+# A busy day is busier than this share of the days with rentals.
+_BUSY_SHARE = 0.9
+# No day counts as more busy days, so a mistyped amount or a mass resend cannot steer the fit.
+_MAX_BUSY_DAYS = 3
 # A location's own pattern outweighs the network's once it rests on this many rentals.
 _PRIOR_RENTALS = 40
 
@@ -40,44 +44,52 @@ def _calendar_features(history_days: int) -> list[Column]:
     if history_days >= _YEAR + _RECENT_DAYS:
         angle = day * (2 * math.pi / _YEAR)
         features += [day / _YEAR, F.sin(angle), F.cos(angle), F.sin(2 * angle), F.cos(2 * angle)]
-    return [feature.cast("double").alias(f"x{n}") for n, feature in enumerate(features)]
+    return [feature.cast("double") for feature in features]
 
 
 def _network_forecast(totals: DataFrame, measure: str, horizon_days: int) -> DataFrame:
     """The ``forecast`` of a measure over all locations, for each ``day`` of the horizon.
 
     A Poisson regression makes weekday, season and trend multiply. It weighs recent days more,
-    and gives way to the plain mean while history is shorter than two weeks.
+    and gives way to the plain mean while history is shorter than two weeks. Values are fitted as
+    multiples of a busy day, without which the fit diverges on a history with long closures.
     """
-    history = totals.where(F.col("day") < 0)
-    first_day, total = history.agg(
-        F.floor(F.percentile("day", _STRAY_SHARE, F.col("rentals"))), F.sum(measure).cast("double")
+    day, value = F.col("day"), F.col("value")
+    history = (
+        totals.where(day < 0)
+        .groupBy("day")
+        .agg(F.sum("rentals").alias("rentals"), F.sum(measure).cast("double").alias("value"))
+    )
+    first_day, busy_day, total = history.agg(
+        F.floor(F.percentile(day, _STRAY_SHARE, F.col("rentals"))),
+        F.percentile(F.when(value > 0, value), _BUSY_SHARE),
+        F.sum(value),
     ).first()
     days = totals.sparkSession.range(first_day or 0, horizon_days, numPartitions=1).select(
         F.col("id").cast("int").alias("day")
     )
-    if first_day is None or first_day > -14 or total <= 0:
+    if busy_day is None or first_day > -14:
         mean = total / -first_day if first_day else 0.0
-        return days.where(F.col("day") >= 0).withColumn("forecast", F.lit(mean))
+        return days.where(day >= 0).withColumn("forecast", F.lit(mean))
 
-    calendar = days.select("day", *_calendar_features(-first_day))
-    calendar = VectorAssembler(inputCols=calendar.columns[1:], outputCol="features").transform(calendar)
-    observed = history.groupBy("day").agg(F.sum(measure).cast("double").alias("value"))
+    features = array_to_vector(F.array(*_calendar_features(-first_day)))
+    calendar = days.withColumn("features", features)
     training = (
-        calendar.where(F.col("day") < 0)
-        .join(observed, "day", "left")
+        calendar.where(day < 0)
+        .join(history, "day", "left")
         .select(
             "features",
-            F.greatest("value", F.lit(0.0)).alias("label"),
-            F.pow(0.5, -F.col("day") / _YEAR).alias("weight"),
+            F.least(F.greatest(value / busy_day, F.lit(0)), F.lit(_MAX_BUSY_DAYS)).alias("label"),
+            F.pow(0.5, -day / _YEAR).alias("weight"),
         )
     )
     regression = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", predictionCol="forecast", regParam=1e-4, tol=1e-4
+        family="poisson", weightCol="weight", regParam=1e-4, tol=1e-4
     )
     with cached(training):
         model = regression.fit(training)
-    return model.transform(calendar.where(F.col("day") >= 0)).select("day", "forecast")
+    forecast = (F.col("prediction") * busy_day).alias("forecast")
+    return model.transform(calendar.where(day >= 0)).select("day", forecast)
 
 
 def _sum_within(measure: str, days: int) -> Column:
@@ -108,12 +120,14 @@ def location_demand_forecast(rentals: DataFrame, cutoff: date, horizon_days: int
     forecast: its long-run share, corrected for its recent level and for its weekly rhythm.
     """
     totals = _daily_totals(rentals, cutoff, "pickup_location")
-    history = totals.where(F.col("day") < 0)
+    busy_day = F.percentile("rentals", _BUSY_SHARE).over(Window.partitionBy("pickup_location"))
+    usual = F.least("rentals", busy_day * _MAX_BUSY_DAYS)
+    history = totals.where(F.col("day") < 0).withColumn("usual", usual)
     weekday = F.pmod("day", 7)
-    week = (or_zero(F.sum(F.when(weekday == n, F.col("rentals")))) for n in range(7))
+    week = (or_zero(F.sum(F.when(weekday == n, F.col("usual")))) for n in range(7))
     profile = F.struct(
-        F.sum("rentals").alias("rentals"),
-        _sum_within("rentals", _RECENT_DAYS).alias("recent"),
+        F.sum("usual").alias("rentals"),
+        _sum_within("usual", _RECENT_DAYS).alias("recent"),
         F.array(*week).alias("week"),
     )
     own, network = F.col("own"), F.col("network")

@@ -65,10 +65,9 @@ def rental_amount_model(rentals: DataFrame, vehicles: DataFrame, cutoff: date) -
     if charged.where(is_past).isEmpty():
         predicted = F.greatest(F.col("rate") * billed_days("duration_s"), F.lit(0.0))
     else:
+        hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="kinds", numFeatures=512)
         stages = [
-            FeatureHasher(
-                inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="kinds", numFeatures=512
-            ),
+            hasher.setCategoricalCols(_CATEGORIES),
             VectorAssembler(inputCols=[*features, "kinds"], outputCol="features"),
             GeneralizedLinearRegression(regParam=1e-3),
         ]

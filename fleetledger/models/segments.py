@@ -40,5 +40,5 @@ def user_segments(rentals: DataFrame, segments: int = 5, seed: int = 1) -> DataF
     if not axes:
         return renters.withColumn("segment", F.lit(0))
     points = renters.withColumn("features", array_to_vector(F.array(*axes)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

@@ -40,7 +40,7 @@ def connected_components(
 
 
 def _contract_blocks(edges: DataFrame, blocks: int) -> DataFrame:
-    def contract(block: pd.DataFrame) -> pd.DataFrame:
+    def to_stars(block: pd.DataFrame) -> pd.DataFrame:
         names, numbers = np.unique(block.to_numpy().ravel(), return_inverse=True)
         ends, roots = numbers.reshape(-1, 2), np.arange(len(names))
         while len(ends):
@@ -52,7 +52,7 @@ def _contract_blocks(edges: DataFrame, blocks: int) -> DataFrame:
         stars = pd.DataFrame({"node": names, "root": names[roots]})
         return stars[stars["node"] != stars["root"]]
 
-    return edges.groupBy(_block(blocks, "node", "root")).applyInPandas(contract, edges.schema)
+    return edges.groupBy(_block(blocks, "node", "root")).applyInPandas(to_stars, edges.schema)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -18,12 +18,16 @@ _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _MERGE_GROUPS = 256
 
 
+def _distinct_sketch(column: str) -> Column:
+    return F.hll_sketch_agg(column, _HLL_BITS).alias("sketch")
+
+
 def vehicle_sketches(rentals: DataFrame) -> DataFrame:
     """Per location and month: the number of rentals and a HyperLogLog sketch of their vehicles."""
     return (
         rentals_with(rentals, "pickup_location", "rental_date", "vehicle_id")
         .groupBy("pickup_location", month_start("rental_date").alias("month_start"))
-        .agg(F.count("*").alias("rentals"), F.hll_sketch_agg("vehicle_id", _HLL_BITS).alias("sketch"))
+        .agg(F.count("*").alias("rentals"), _distinct_sketch("vehicle_id"))
     )
 
 
@@ -40,7 +44,7 @@ def approx_active_users(rentals: DataFrame) -> DataFrame:
     days = (
         rentals_with(rentals, "pickup_location", "rental_date", "user_id")
         .groupBy("pickup_location", F.col("rental_date").alias("activity_date"))
-        .agg(F.count("*").alias("rentals"), F.hll_sketch_agg("user_id", _HLL_BITS).alias("sketch"))
+        .agg(F.count("*").alias("rentals"), _distinct_sketch("user_id"))
     )
     timeline = Window.partitionBy("pickup_location").orderBy(F.unix_date("activity_date"))
     trailing = F.hll_union_agg("sketch").over(timeline.rangeBetween(-29, 0))
@@ -80,7 +84,8 @@ def approx_frequent_renters(rentals: DataFrame, min_share: float = 0.0002) -> Da
         .groupBy("group")
         .agg(F.count("*").alias("rows"), _top_k("accumulate", "user_id", counters).alias("sketch"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row without rentals, where Spark's bare aggregate fails.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_rentals"), _top_k("combine", "sketch", counters).alias("sketch")
     )
     renters = F.inline(_top_k("estimate", "sketch", counters)).alias("user_id", "approx_rentals")

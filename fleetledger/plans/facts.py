@@ -37,6 +37,11 @@ def keyed_locations(locations: DataFrame) -> DataFrame:
     return locations.withColumn("location_id", parse_location_key("location_id"))
 
 
+def current_locations(locations: DataFrame) -> DataFrame:
+    """The current row of each location whose key is readable."""
+    return current_rows(keyed_locations(locations), "location_id")
+
+
 def rentals_with(rentals: DataFrame, *filled: str, also: tuple[str, ...] = ()) -> DataFrame:
     """Rentals that have all ``filled`` columns, reduced to those and the ``also`` columns."""
     return select_once(rentals, *filled, *also).dropna(subset=list(filled))
@@ -74,7 +79,7 @@ def enriched_rentals(
         hours("duration_s").alias("rental_duration_hours"),
         F.col("amount").cast("double").alias("total_amount"),
     )
-    sites = current_rows(keyed_locations(locations), "location_id")
+    sites = current_locations(locations)
     labels = [
         current_rows(vehicles, "vehicle_id").select("vehicle_id", "vehicle_type", "make", "model"),
         current_rows(users, "user_id").selectExpr("user_id", "city AS user_city"),

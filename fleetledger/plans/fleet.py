@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.functions.exact import or_zero
-from fleetledger.functions.times import hours
+from fleetledger.functions.times import hours, utc_date
 from fleetledger.operators.intervals import (
     count_overlaps,
     covered_seconds_by_month,
@@ -17,7 +17,7 @@ from fleetledger.operators.ranking import value_standings
 from fleetledger.operators.running import hour_slice
 from fleetledger.operators.skew import is_hot
 from fleetledger.operators.totals import rental_totals
-from fleetledger.operators.versions import current_rows
+from fleetledger.operators.versions import current_rows, greatest_rows
 from fleetledger.plans.facts import timed_rentals
 
 
@@ -54,6 +54,25 @@ def vehicle_metrics(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
+def fleet_on_hand(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The listed vehicles by type and by the location where their last rental ended.
+
+    The location is null for vehicles that were never rented or whose last drop-off is unknown.
+    """
+    trips = timed_rentals(rentals, "vehicle_id", also=("dropoff_location_id",))
+    last_trips = greatest_rows(trips, ["vehicle_id"], ["end_s", "dropoff_location_id"])
+    return (
+        current_rows(vehicles, "vehicle_id")
+        .join(last_trips, "vehicle_id", "left")
+        .groupBy(F.col("dropoff_location_id").alias("location_id"), "vehicle_type")
+        .agg(
+            F.count("*").alias("vehicles"),
+            F.count_if(F.isnull("end_s")).alias("never_rented"),
+            utc_date(F.min("end_s")).alias("longest_idle_since"),
+        )
+    )
+
+
 def fleet_utilization(rentals: DataFrame) -> DataFrame:
     """The share of each month that each vehicle was out; overlapping rentals count once."""
     covered = covered_seconds_by_month(timed_rentals(rentals, "vehicle_id"), ["vehicle_id"])

@@ -1,14 +1,15 @@
 """Demand at the locations, and how rentals move the fleet between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.exact import or_zero, ratio
 from fleetledger.functions.times import HOUR, hours, period_number, utc_date
+from fleetledger.operators.calendar import fill_quiet_days
 from fleetledger.operators.graph import connected_components, page_rank
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.totals import rental_totals
-from fleetledger.plans.facts import rentals_with, timed_rentals
+from fleetledger.plans.facts import current_locations, rentals_with, timed_rentals
 from fleetledger.sources.workspace import materialize
 
 ROUTE = ("pickup_location", "dropoff_location_id")
@@ -39,6 +40,26 @@ def demand_by_weekday_hour(rentals: DataFrame) -> DataFrame:
     )
 
 
+def demand_anomalies(rentals: DataFrame, weeks: int = 8, min_deviation: float = 3) -> DataFrame:
+    """Days on which a location's pickups are far from those of that weekday in recent weeks.
+
+    Quiet days count as zero, so a closed site or a lost upload shows as well as a rush. Counts
+    scatter by about their square root, which is the unit of ``deviation``; one is added under the
+    root so that a single pickup at a sleepy site is no anomaly.
+    """
+    dated = rentals_with(rentals, "pickup_location", "rental_date")
+    active = dated.groupBy("pickup_location", "rental_date").agg(F.count("*").alias("rentals"))
+    weekday = Window.partitionBy("pickup_location", F.weekday("rental_date")).orderBy("rental_date")
+    recent_mean = F.avg("rentals").over(weekday.rowsBetween(-weeks, -1))
+    expected = F.col("expected_rentals")
+    return (
+        fill_quiet_days(active, ["pickup_location"], "rental_date")
+        .withColumn("expected_rentals", F.when(F.row_number().over(weekday) > weeks, recent_mean))
+        .withColumn("deviation", (F.col("rentals") - expected) / F.sqrt(expected + 1))
+        .where(F.abs("deviation") >= min_deviation)
+    )
+
+
 def route_flows(rentals: DataFrame) -> DataFrame:
     """Rentals, revenue and duration per pair of pickup and drop-off location."""
     routes = rental_totals(rentals_with(rentals, *ROUTE, also=("amount", "duration_s")), ROUTE)
@@ -71,6 +92,41 @@ def location_vehicle_balance(rentals: DataFrame) -> DataFrame:
     return days.withColumn("net_vehicles", F.sum(gain).over(so_far))
 
 
+def rebalancing_plan(rentals: DataFrame, locations: DataFrame) -> DataFrame:
+    """Transfers within each state that undo what one-way rentals have moved, as far as possible.
+
+    A state's spare vehicles are laid along one line and its missing ones along another, largest
+    locations first. Each stretch between two locations' ends is one transfer, so there are fewer
+    transfers than locations, and locations are never paired up.
+    """
+    pickup, drop_off = map(F.col, ROUTE)
+    moves = F.stack(F.lit(2), pickup, F.lit(-1), drop_off, F.lit(1)).alias("location_id", "gain")
+    sites = current_locations(locations).select("location_id", "country", "state")
+    balances = (
+        timed_rentals(rentals, *ROUTE)
+        .where(pickup != drop_off)
+        .select(moves)
+        .groupBy("location_id")
+        .agg(F.sum("gain").alias("gain"))
+        .where(F.col("gain") != 0)
+        .join(sites.dropna(subset=["state"]), "location_id")
+    )
+    region, has_spare, size = ["country", "state"], F.col("gain") > 0, F.abs("gain")
+    line = Window.partitionBy(*region, has_spare).orderBy(size.desc(), "location_id")
+    backwards = Window.partitionBy(*region).orderBy(F.desc("reach"))
+
+    def next_to_end(side: Column) -> Column:
+        return F.last(F.when(side, F.col("location_id")), ignorenulls=True).over(backwards)
+
+    transfers = balances.withColumn("reach", F.sum(size).over(line)).select(
+        *region,
+        next_to_end(has_spare).alias("from_location"),
+        next_to_end(~has_spare).alias("to_location"),
+        (F.col("reach") - F.lead("reach", default=0).over(backwards)).alias("vehicles"),
+    )
+    return transfers.dropna(subset=["from_location", "to_location"]).where(F.col("vehicles") > 0)
+
+
 def _one_way_routes(rentals: DataFrame) -> DataFrame:
     """The graph of locations, with the number of one-way trips as each edge's weight."""
     trips = rentals_with(rentals, *ROUTE).toDF("source", "target")

@@ -150,10 +150,9 @@ def late_upload_report(rentals: DataFrame, late_after_hours: int = 48) -> DataFr
     """Per upload day: late and resent rentals, and how far back they change the daily figures."""
     upload_date = utc_date(F.unix_seconds("uploaded_at")).alias("upload_date")
     is_late = F.col("uploaded_at") > F.timestamp_seconds(F.col("end_s") + late_after_hours * HOUR)
+    details = is_late.alias("is_late"), "amount", "transaction_id", "rental_date"
     days = (
-        select_once(
-            rentals, upload_date, is_late.alias("is_late"), "amount", "transaction_id", "rental_date"
-        )
+        select_once(rentals, upload_date, *details)
         .groupBy("upload_date")
         .agg(
             F.count("*").alias("rows_uploaded"),

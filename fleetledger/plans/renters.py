@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.exact import TOTAL, or_zero, quotient, ratio
 from fleetledger.functions.parsing import parse_date
-from fleetledger.functions.times import month_number, month_start
+from fleetledger.functions.times import month_number, month_start, numbered_month
 from fleetledger.operators.projection import select_once
 from fleetledger.operators.ranking import value_standings
 from fleetledger.operators.versions import current_rows
@@ -32,6 +32,9 @@ def user_rental_frequency(rentals: DataFrame) -> DataFrame:
     date, location, rows = F.col("rental_date"), F.col("pickup_location"), F.col("rows")
     gap = F.datediff(date, F.lag(date).over(Window.partitionBy("user_id").orderBy(date)))
     preference = F.when(location.isNotNull(), F.struct((-rows).alias("rarity"), location))
+    # Sorting a user's few gaps is several times faster than keeping a median's state per user.
+    gaps = F.sort_array(F.collect_list("gap"))
+    lower, upper = (F.get(gaps, ((F.count("gap") - step) / 2).cast("int")) for step in (1, 0))
     return (
         tallies.withColumn("gap", gap)
         .groupBy("user_id")
@@ -41,7 +44,7 @@ def user_rental_frequency(rentals: DataFrame) -> DataFrame:
             F.min(date).alias("first_date"),
             F.max(date).alias("last_date"),
             F.avg("gap").alias("avg_gap_days"),
-            F.median("gap").alias("median_gap_days"),
+            ((lower + upper) / 2).alias("median_gap_days"),
             F.max("gap").alias("max_gap_days"),
             F.min(preference)["pickup_location"].alias("usual_location"),
         )
@@ -131,19 +134,49 @@ def spend_concentration(rentals: DataFrame) -> DataFrame:
     )
 
 
+def _active_months(rentals: DataFrame) -> DataFrame:
+    """Each user's set of numbered ``months`` with a rental, which the calendar keeps small."""
+    dated = rentals_with(rentals, "user_id", "rental_date")
+    return dated.groupBy("user_id").agg(F.collect_set(month_number("rental_date")).alias("months"))
+
+
+def monthly_renter_flow(rentals: DataFrame) -> DataFrame:
+    """Each month's renters as new, retained from the month before or returning after a pause.
+
+    Lapsed users rented in the month before but not in this one, so the number of renters changes
+    by the new and the returning less the lapsed.
+    """
+    month, months = F.col("month"), F.col("months")
+    flow = (
+        F.when(~F.array_contains(months, month), "lapsed")
+        .when(F.array_contains(months, month - 1), "retained")
+        .when(month == F.array_min(months), "new")
+        .otherwise("returning")
+    )
+    counts = (
+        F.count_if(F.col("flow") == name).alias(f"{name}_users")
+        for name in ("new", "retained", "returning", "lapsed")
+    )
+    following = F.transform(months, lambda active: active + 1)
+    flows = select_once(
+        _active_months(rentals)
+        .withColumn("month", F.explode(F.array_union(months, following)))
+        .withColumn("flow", flow)
+        .groupBy(numbered_month(month).alias("month_start"))
+        .agg(*counts),
+        "*",
+    )
+    # The last of these months comes after all rentals, so everyone would seem to lapse in it.
+    return flows.where(F.col("month_start") < flows.agg(F.max("month_start")).scalar())
+
+
 def signup_cohort_retention(rentals: DataFrame, users: DataFrame) -> DataFrame:
     """The share of each monthly signup cohort that rents in that month and in each later one."""
     cohort = month_start(parse_date("signup_date")).alias("cohort_month")
     members = select_once(current_rows(users, "user_id"), "user_id", cohort).dropna()
-    # A user's set of months is bounded by the calendar, and arrives partitioned like the members.
-    activity = (
-        rentals_with(rentals, "user_id", "rental_date")
-        .groupBy("user_id")
-        .agg(F.collect_set(month_number("rental_date")).alias("months"))
-    )
     age = F.col("month") - month_number("cohort_month")
     active = (
-        members.join(activity, "user_id")
+        members.join(_active_months(rentals), "user_id")
         .withColumn("month", F.explode("months"))
         .where(age >= 0)
         .groupBy("cohort_month", age.alias("months_since_signup"))

@@ -14,10 +14,11 @@ from fleetledger.functions.times import (
     month_start,
     utc_date,
 )
+from fleetledger.operators.calendar import fill_quiet_days
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.projection import select_once
-from fleetledger.operators.versions import as_of_join, current_rows, row_per_upload
-from fleetledger.plans.facts import keyed_locations, rentals_with, timed_rentals
+from fleetledger.operators.versions import as_of_join, row_per_upload
+from fleetledger.plans.facts import current_locations, rentals_with, timed_rentals
 
 _PLACES = ("country", "state", "city", "pickup_location")
 _LEVELS = ("total", "country", "state", "city", "location")
@@ -41,8 +42,7 @@ def revenue_rollup(rentals: DataFrame, locations: DataFrame) -> DataFrame:
         )
         .agg(is_user.alias("is_user"), F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     )
-    sites = current_rows(keyed_locations(locations), "location_id")
-    sites = sites.withColumnRenamed("location_id", "pickup_location").select(*_PLACES)
+    sites = current_locations(locations).withColumnRenamed("location_id", "pickup_location")
 
     # The number of levels, from the total down, at which the previous visit has counted already.
     tour = Window.partitionBy("user_id", "vehicle_id").orderBy(*_PLACES)
@@ -50,7 +50,7 @@ def revenue_rollup(rentals: DataFrame, locations: DataFrame) -> DataFrame:
     for depth, place in enumerate(_PLACES, start=1):
         shared_levels = shared_levels.when(~F.lag(place).over(tour).eqNullSafe(F.col(place)), depth)
     firsts = (
-        lookup(visits, sites, ["pickup_location"])
+        lookup(visits, sites.select(*_PLACES), ["pickup_location"])
         .withColumn("shared_levels", shared_levels)
         .groupBy(*_PLACES, "shared_levels")
         .agg(
@@ -87,23 +87,8 @@ def _location_revenue(rentals: DataFrame, period: Column) -> DataFrame:
 
 def location_rolling_revenue(rentals: DataFrame) -> DataFrame:
     """A gap-free daily series per location, with 7-day, 28-day and year-to-date revenue."""
-    active = _location_revenue(rentals, F.col("rental_date").alias("active_date"))
-    following = F.lead("active_date").over(
-        Window.partitionBy("pickup_location").orderBy("active_date")
-    )
-    is_active = F.col("offset") == 0
-    days = (
-        active.withColumn("quiet_days", or_zero(F.datediff(following, "active_date") - 1))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "quiet_days")))
-        .select(
-            "pickup_location",
-            F.date_add("active_date", "offset").alias("rental_date"),
-            *(
-                F.when(is_active, F.col(name)).otherwise(0).alias(name)
-                for name in ("rentals", "exact_revenue")
-            ),
-        )
-    )
+    active = _location_revenue(rentals, F.col("rental_date"))
+    days = fill_quiet_days(active, ["pickup_location"], "rental_date")
     timeline = Window.partitionBy("pickup_location").orderBy(F.unix_date("rental_date"))
     year = Window.partitionBy("pickup_location", F.year("rental_date")).orderBy("rental_date")
     windows = {
@@ -183,26 +168,30 @@ def earned_revenue_by_day(rentals: DataFrame) -> DataFrame:
     )
 
 
-def rate_realization(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Charged revenue against the list rate in force at each start, by vehicle type and month."""
-    charges = timed_rentals(rentals, "vehicle_id", "amount").select(
-        "vehicle_id",
-        F.timestamp_seconds("start_s").alias("at"),
-        month_start(utc_date("start_s")).alias("month_start"),
-        billed_days(F.col("end_s") - F.col("start_s")).cast("int").alias("days"),
-        "amount",
-    )
+def _with_list_prices(rentals: DataFrame, vehicles: DataFrame, *also: str) -> DataFrame:
+    """Charged rentals with the ``vehicle_type`` and positive ``list_price`` at their start."""
+    charges = timed_rentals(rentals, "vehicle_id", "amount", also=also)
+    charges = charges.withColumn("start_time", F.timestamp_seconds("start_s"))
     listings = row_per_upload(vehicles, "vehicle_id").select(
         "vehicle_id",
-        F.col("uploaded_at").alias("at"),
+        F.col("uploaded_at").alias("start_time"),
         "vehicle_type",
         parse_amount("daily_rate").alias("rate"),
     )
-    charged, listed = F.sum("amount"), F.sum(F.col("rate") * F.col("days"))
+    days = billed_days(F.col("end_s") - F.col("start_s")).cast("int")
     return (
-        as_of_join(charges, listings, "vehicle_id", "at")
+        as_of_join(charges, listings, "vehicle_id", "start_time")
         .where(F.col("rate") > 0)
-        .groupBy("vehicle_type", "month_start")
+        .withColumn("list_price", F.col("rate") * days)
+    )
+
+
+def rate_realization(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Charged revenue against the list rate in force at each start, by vehicle type and month."""
+    charged, listed = F.sum("amount"), F.sum("list_price")
+    return (
+        _with_list_prices(rentals, vehicles)
+        .groupBy("vehicle_type", month_start(utc_date("start_s")).alias("month_start"))
         .agg(
             F.count("*").alias("rentals"),
             charged.cast("double").alias("charged_revenue"),
@@ -210,3 +199,23 @@ def rate_realization(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
             ratio(charged, listed).alias("realization"),
         )
     )
+
+
+def suspect_charges(rentals: DataFrame, vehicles: DataFrame, max_markup: int = 4) -> DataFrame:
+    """Charges for billing to review: refunds, free rentals and multiples of the list price."""
+    amount = F.col("amount")
+    reason = (
+        F.when(amount < 0, "refund")
+        .when(amount == 0, "free")
+        .when(amount > F.col("list_price") * max_markup, "overcharge")
+    )
+    charges = _with_list_prices(rentals, vehicles, "transaction_id").select(
+        "transaction_id",
+        "vehicle_id",
+        "vehicle_type",
+        "start_time",
+        amount.cast("double").alias("total_amount"),
+        F.col("list_price").cast("double"),
+        reason.alias("reason"),
+    )
+    return charges.dropna(subset=["reason"])

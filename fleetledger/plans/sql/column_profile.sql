@@ -10,8 +10,14 @@ WITH cells AS (
     UNION ALL
     SELECT 'locations', column_name, text FROM location_rows
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (uploaded_at))))
+),
+text_columns AS (
+    SELECT DISTINCT table_name, column_name FROM information_schema.columns
+    WHERE table_name IN ('rental_transactions', 'vehicles', 'users', 'locations')
+      AND column_name <> 'uploaded_at'
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(text) AS null_count,
+SELECT table_name, column_name, count(cells.column_name) AS row_count,
+       row_count - count(text) AS null_count,
        count(DISTINCT text) AS distinct_count,
        count(text) FILTER (CASE
            WHEN column_name IN ('total_amount', 'daily_rate')
@@ -23,5 +29,5 @@ SELECT table_name, column_name, count(*) AS row_count, count(*) - count(text) AS
            WHEN column_name = 'signup_date'
                THEN text || ' 00:00:00' NOT IN (SELECT text FROM times) END) AS unreadable_count,
        max(length(text))::INTEGER AS max_length
-FROM cells
+FROM text_columns LEFT JOIN cells USING (table_name, column_name)
 GROUP BY 1, 2

@@ -6,7 +6,8 @@ WITH files AS (
 records AS (
     SELECT file_path, record_number,
            [if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
-                FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+                FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]
+               AS fields
     FROM (SELECT file_path, unnest(lines) AS line, unnest(range(len(lines))) AS record_number
           FROM files)
 ),

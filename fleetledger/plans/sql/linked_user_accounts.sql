@@ -4,7 +4,9 @@ WITH RECURSIVE holders AS (
                             'abcdefghijklmnopqrstuvwxyz'), '') AS address
     FROM user_rows WHERE user_id IS NOT NULL
 ),
-links AS (SELECT a.user_id AS here, b.user_id AS there FROM holders a JOIN holders b USING (address)),
+links AS (
+    SELECT a.user_id AS here, b.user_id AS there FROM holders a JOIN holders b USING (address)
+),
 reach(user_id, other) AS (
     SELECT user_id, user_id FROM holders
     UNION

@@ -56,6 +56,19 @@ sites AS (
     FROM location_rows l JOIN location_keys k ON k.text = l.location_id
 ),
 
+-- The reports of each transaction in order. One without an id is its own latest version.
+rental_versions AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY transaction_id ORDER BY uploaded_at,
+               raw.user_id NULLS FIRST, raw.vehicle_id NULLS FIRST,
+               raw.pickup_location NULLS FIRST, raw.dropoff_location_id NULLS FIRST,
+               raw.rental_start_time NULLS FIRST, raw.rental_end_time NULLS FIRST,
+               raw.total_amount NULLS FIRST) AS version,
+           transaction_id IS NULL OR version = count(*) OVER (PARTITION BY transaction_id)
+               AS is_latest
+    FROM rentals
+),
+
 -- Each key's row from its latest upload.
 current_vehicles AS (
     SELECT * FROM vehicle_rows WHERE vehicle_id IS NOT NULL
@@ -78,8 +91,8 @@ location_figures AS (
     SELECT pickup_location, vehicle_type,
            round(sum(amount), 2) AS total_revenue,
            count(*) AS total_transactions,
-           round((trunc(sum(amount) * 1000)::HUGEINT // nullif(count(amount), 0))::BIGINT * 0.001, 2)
-               AS avg_transaction,
+           round((trunc(sum(amount) * 1000)::HUGEINT // nullif(count(amount), 0))::BIGINT
+                 * 0.001, 2) AS avg_transaction,
            max(amount) AS max_transaction,
            min(amount) AS min_transaction,
            count(DISTINCT r.vehicle_id) AS unique_vehicles_used,
@@ -97,8 +110,8 @@ user_mart AS (
     SELECT r.user_id, first_name, last_name, email,
            count(*) AS total_transactions,
            round(sum(amount), 2) AS total_spent,
-           round((trunc(sum(amount) * 1000)::HUGEINT // nullif(count(amount), 0))::BIGINT * 0.001, 2)
-               AS avg_transaction_value,
+           round((trunc(sum(amount) * 1000)::HUGEINT // nullif(count(amount), 0))::BIGINT
+                 * 0.001, 2) AS avg_transaction_value,
            max(amount) AS max_transaction,
            min(amount) AS min_transaction,
            round((sum(seconds) * 1000 // 3600)::BIGINT * 0.001, 2) AS total_rental_hours

@@ -2,10 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.datasets import DATASETS, LOCATIONS, USERS, VEHICLES
+from fleetledger.datasets import DATASETS, LOCATIONS, RENTALS, USERS, VEHICLES
 from fleetledger.jobs.marts import CORE_MARTS, DURATION_MART, SITE_MART
 from fleetledger.jobs.reports import reconcile_marts
-from fleetledger.plans import accounts, estimates, files, fleet, network, quality, renters, revenue
+from fleetledger.models import segments
+from fleetledger.plans import (
+    accounts,
+    corrections,
+    estimates,
+    files,
+    fleet,
+    network,
+    quality,
+    renters,
+    revenue,
+)
 from fleetledger.queries import compute_mart, read_rentals, stage_marts
 from fleetledger.sources.uploads import read_uploads, read_whole_files
 
@@ -26,6 +37,12 @@ def vehicle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.vehicle_metrics(read_rentals(spark, data_dir), vehicles)
 
 
+def fleet_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed vehicles by type and by where they were last returned."""
+    vehicles = read_uploads(spark, data_dir, VEHICLES)
+    return fleet.fleet_on_hand(read_rentals(spark, data_dir), vehicles)
+
+
 def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month that each vehicle was out on rent."""
     return fleet.fleet_utilization(read_rentals(spark, data_dir))
@@ -51,6 +68,11 @@ def demand_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.demand_by_weekday_hour(read_rentals(spark, data_dir))
 
 
+def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with far more or fewer pickups than a location usually has."""
+    return network.demand_anomalies(read_rentals(spark, data_dir))
+
+
 def route_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals, revenue and duration per pair of pickup and drop-off location."""
     return network.route_flows(read_rentals(spark, data_dir))
@@ -61,6 +83,12 @@ def location_vehicle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.location_vehicle_balance(read_rentals(spark, data_dir))
 
 
+def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers from locations with spare vehicles to those in their state that lack some."""
+    locations = read_uploads(spark, data_dir, LOCATIONS)
+    return network.rebalancing_plan(read_rentals(spark, data_dir), locations)
+
+
 def location_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where one-way rentals carry the fleet in the long run."""
     return network.location_flow_rank(read_rentals(spark, data_dir))
@@ -98,6 +126,28 @@ def rate_realization(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.rate_realization(read_rentals(spark, data_dir), vehicles)
 
 
+def suspect_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds, free rentals and charges of over four times the list price."""
+    vehicles = read_uploads(spark, data_dir, VEHICLES)
+    return revenue.suspect_charges(read_rentals(spark, data_dir), vehicles)
+
+
+def rental_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that were corrected, and how."""
+    return corrections.rental_corrections(read_uploads(spark, data_dir, RENTALS))
+
+
+def net_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rentals and revenue with and without resent and superseded reports."""
+    return corrections.net_daily_metrics(read_uploads(spark, data_dir, RENTALS))
+
+
+def net_location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location mart without anything that repeated rows add to it."""
+    tables = (read_uploads(spark, data_dir, dataset) for dataset in (RENTALS, VEHICLES, LOCATIONS))
+    return corrections.net_location_metrics(*tables)
+
+
 def user_rental_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's active days, the gaps between them and the usual location."""
     return renters.user_rental_frequency(read_rentals(spark, data_dir))
@@ -113,6 +163,16 @@ def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return renters.spend_concentration(read_rentals(spark, data_dir))
 
 
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of renters, by how often, how long and at what price they rent."""
+    return segments.user_segments(read_rentals(spark, data_dir))
+
+
+def monthly_renter_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, returning and lapsed renters per month."""
+    return renters.monthly_renter_flow(read_rentals(spark, data_dir))
+
+
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each signup cohort that rents in each later month."""
     users = read_uploads(spark, data_dir, USERS)

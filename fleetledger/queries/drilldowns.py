@@ -40,7 +40,7 @@ def location_keys_as_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_keys_as_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed vehicle's key as the text that it is joined on, whatever type it was stored in."""
+    """Each listed vehicle's key as the text that it is joined on, whatever its stored type."""
     return read_uploads(spark, data_dir, VEHICLES).select("vehicle_id", "vehicle_type")
 
 

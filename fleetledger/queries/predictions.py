@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.datasets import VEHICLES
-from fleetledger.models import forecast, pricing, retention, segments
+from fleetledger.models import forecast, pricing, retention
 from fleetledger.queries import read_rentals
 from fleetledger.sources.uploads import read_uploads
 
@@ -38,8 +38,3 @@ def rental_amount_model(
 def user_return_model(spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER) -> DataFrame:
     """Each renter's probability of renting again in the next quarter."""
     return retention.user_return_model(read_rentals(spark, data_dir), cutoff)
-
-
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of renters, by how often, how long and at what price they rent."""
-    return segments.user_segments(read_rentals(spark, data_dir))

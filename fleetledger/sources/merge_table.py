@@ -174,7 +174,7 @@ class MergeTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema)
+            nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in self._schema)
             return self._spark.range(0).select(*nulls).limit(0)
         paths = [join(self._folder.path, folder) for folder in folders]
         return self._spark.read.schema(self._schema).parquet(*paths)

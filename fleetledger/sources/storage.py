@@ -45,10 +45,14 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._child(name)
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file, which must not take the place of another."""
+        target = self._child(new_name)
         self._files.mkdirs(target.getParent())
-        if self.has(name) or not self._files.rename(self._child(draft), target):
-            raise FileExistsError(f"{join(self.path, name)} was written by another job")
+        if self.has(new_name) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"{join(self.path, new_name)} was written by another job")
 
 
 class ScratchFolder(Folder):

@@ -1,5 +1,6 @@
 """Parquet tables that a job writes whole, their names in the catalog, and exported results."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -79,6 +80,8 @@ def _release_name(spark: SparkSession, name: str) -> None:
 
 def export_result(result: DataFrame, output_dir: str, name: str) -> str:
     """Replace ``results/<name>`` with header CSV files, whose names follow the rows' order."""
+    if not re.fullmatch(r"\w[\w.-]*", name):
+        raise ValueError(f"a result needs a plain folder name, not {name!r}")
     path = join(output_dir, "results", name)
     result.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
     return path

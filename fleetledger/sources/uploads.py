@@ -38,7 +38,7 @@ def read_uploads(
 
     A CSV file whose header disagrees with the others fails the read, where Spark by default
     would take its fields by position. ``multiline`` allows line breaks inside quoted fields, at
-    the price of one task per file.
+    the price of one task per file; in a file with CRLF line ends, Spark reads them as LF.
     """
     archive = f"{dataset.name}.parquet"
     if Folder(spark, data_dir).has(archive):

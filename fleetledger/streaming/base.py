@@ -15,13 +15,14 @@ class StreamJob(ABC):
     """A stream from ``input_dir`` into the folder ``name`` of ``output_dir``.
 
     That folder also holds the checkpoint, so starting the job again resumes it. The checkpoint
-    and the tables beside it must be kept, moved or discarded together.
+    and the tables beside it must be kept, moved or discarded together. Reading the ``result``
+    needs no ``input_dir``.
     """
 
     name: str
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
+        self, spark: SparkSession, input_dir: str | None, output_dir: str, multiline: bool = False
     ):
         self.spark = spark
         self.input_dir = input_dir

@@ -19,6 +19,11 @@ class RentalIngest(StreamJob):
     """Append every uploaded rental, typed, to a Parquet fact table exactly once."""
 
     name = "stream_rentals"
+    schema = (
+        "transaction_id string, user_id string, vehicle_id string, pickup_location int, "
+        "dropoff_location_id int, start_time timestamp, end_time timestamp, total_amount double, "
+        "rental_duration_hours double, rental_date date"
+    )
 
     def stream(self) -> DataFrame:
         return typed_rentals(self.uploads()).select(
@@ -36,7 +41,7 @@ class RentalIngest(StreamJob):
         return self.stream().writeStream.format("parquet").option("path", self.path("rentals"))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.stream().schema).parquet(self.path("rentals"))
+        return self.spark.read.schema(self.schema).parquet(self.path("rentals"))
 
 
 class ResendFilter(MergingStreamJob):
