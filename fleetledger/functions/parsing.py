@@ -40,9 +40,13 @@ def parse_location_key(text: str) -> Column:
 
 def parse_epoch_seconds(text: str) -> Column:
     """A real UTC time written exactly as ``yyyy-MM-dd HH:mm:ss``, in epoch seconds."""
+    # Spark settles the inner case while planning. Its first branch is merely the faster one.
     return F.expr(f"""
-        CASE WHEN {text} >= '0001' AND {text} RLIKE r'{_TIME}'
-            THEN CAST(try_cast({text} AS timestamp_ntz) - timestamp_ntz'1970-01-01' AS bigint)
+        CASE WHEN {text} >= '0001' AND {text} RLIKE r'{_TIME}' THEN
+            CASE WHEN current_timezone() IN ('UTC', 'Etc/UTC', 'GMT')
+                THEN unix_seconds(try_cast({text} AS timestamp_ltz))
+                ELSE CAST(try_cast({text} AS timestamp_ntz) - timestamp_ntz'1970-01-01' AS bigint)
+            END
         END""")
 
 

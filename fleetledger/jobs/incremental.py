@@ -14,7 +14,7 @@ from fleetledger.operators.totals import TOTALS_SCHEMA, merge_totals
 from fleetledger.operators.versions import current_rows
 from fleetledger.plans import marts
 from fleetledger.plans.facts import typed_rentals
-from fleetledger.sources.merge_table import Batch, MergeTable, by_date, by_hash, by_period
+from fleetledger.sources.merge_table import Batch, MergeTable, by_hash, by_period
 from fleetledger.sources.storage import join
 from fleetledger.sources.workspace import side_by_side
 
@@ -78,8 +78,7 @@ class DailyMetrics:
             join(output_dir, self.name),
             f"rental_date date, daily_transaction_count bigint, daily_revenue {TOTAL}, "
             "last_uploaded_at timestamp",
-            by_date("rental_date"),
-            self._add_up,
+            combine=self._add_up,
         )
 
     @staticmethod

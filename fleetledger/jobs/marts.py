@@ -114,14 +114,17 @@ def read_inputs(
 ) -> tuple[DataFrame, dict[Dataset, DataFrame]]:
     """The typed rentals and the dimensions that ``marts`` need, with their columns checked."""
     keys = sorted({key for mart in marts for key in mart.rental_keys})
-    uploads = read_uploads(spark, input_dir, RENTALS, [*keys, *MEASURED_COLUMNS], multiline)
+    needed = dict.fromkeys(dataset for mart in marts for dataset in mart.dimensions)
+    read = partial(read_uploads, spark, input_dir, multiline=multiline)
+    uploads, *dimensions = side_by_side(
+        spark,
+        partial(read, RENTALS, [*keys, *MEASURED_COLUMNS]),
+        *(partial(read, dataset) for dataset in needed),
+    )
     rentals = typed_rentals(uploads).select(
         *keys, "start_s", "end_s", "duration_s", "rental_date", "amount"
     )
-    needed = dict.fromkeys(dataset for mart in marts for dataset in mart.dimensions)
-    return rentals, {
-        dataset: read_uploads(spark, input_dir, dataset, multiline=multiline) for dataset in needed
-    }
+    return rentals, dict(zip(needed, dimensions, strict=True))
 
 
 def build_marts(

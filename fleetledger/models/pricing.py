@@ -23,25 +23,40 @@ _DAY_STEPS = (1, 3, 6, 7, 14, 28)
 _LARGEST_AMOUNT = 1e12
 
 
+def _charged(rentals: DataFrame) -> DataFrame:
+    details = ("transaction_id", "vehicle_id", "pickup_location", "dropoff_location_id")
+    timed = timed_rentals(rentals, "amount", "duration_s", "rental_date", also=details)
+    return timed.where(F.col("amount") > 0)
+
+
+def _describe(charged: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Add the vehicle's details and the quantities that a price depends on."""
+    return lookup(charged, fleet, ["vehicle_id"]).withColumns(
+        {
+            "log_hours": F.log1p(hours("duration_s")),
+            "log_days": F.log(billed_days("duration_s")),
+            "log_rate": F.log("rate"),
+            "one_way": (F.col("pickup_location") != F.col("dropoff_location_id")).cast("double"),
+            "season": F.dayofyear("rental_date") * (2 * math.pi / 365.25),
+        }
+    )
+
+
 def _features() -> dict[str, Column]:
-    length, days = hours("duration_s"), billed_days("duration_s")
-    rate = F.when(F.col("rate") > 0, F.col("rate"))
-    one_way = (F.col("pickup_location") != F.col("dropoff_location_id")).cast("double")
-    season = F.dayofyear("rental_date") * (2 * math.pi / 365.25)
-    features = {
-        **{f"hours_to_{step}": F.log1p(F.least(length, F.lit(step))) for step in _HOUR_STEPS},
-        **{f"days_from_{step}": F.log(F.greatest(days, F.lit(step))) for step in _DAY_STEPS},
-        "log_rate": F.log(rate),
-        "no_rate": rate.isNull(),
-        "one_way": one_way,
+    log_rate, one_way = F.col("log_rate"), F.col("one_way")
+    values = [
+        *(F.least("log_hours", F.lit(math.log1p(step))) for step in _HOUR_STEPS),
+        *(F.greatest("log_days", F.lit(math.log(step))) for step in _DAY_STEPS),
+        or_zero(log_rate),
+        log_rate.isNull(),
+        or_zero(one_way),
         # A flat fee weighs less on a dearer rental.
-        "one_way_by_length": one_way * F.log1p(length),
-        "one_way_by_rate": one_way * F.log(rate),
-        "weekend": F.weekday("rental_date") >= 4,
-        "season_sin": F.sin(season),
-        "season_cos": F.cos(season),
-    }
-    return {name: or_zero(value.cast("double")) for name, value in features.items()}
+        or_zero(one_way * F.col("log_hours")),
+        or_zero(one_way * log_rate),
+        F.sin("season"),
+        F.cos("season"),
+    ]
+    return {f"x{number}": value for number, value in enumerate(values)}
 
 
 def rental_amount_model(rentals: DataFrame, vehicles: DataFrame, cutoff: date) -> DataFrame:
@@ -51,28 +66,25 @@ def rental_amount_model(rentals: DataFrame, vehicles: DataFrame, cutoff: date) -
     amount. That also keeps tenfold typing errors from dominating, and trains in a single pass.
     Without earlier rentals to learn from, the prediction is the list price.
     """
-    details = ("transaction_id", "vehicle_id", "pickup_location", "dropoff_location_id")
-    charged = timed_rentals(rentals, "amount", "duration_s", "rental_date", also=details)
-    charged = charged.where(F.col("amount") > 0)
     fleet = current_rows(vehicles, "vehicle_id").select(
         "vehicle_id", "vehicle_type", parse_amount("daily_rate").cast("double").alias("rate")
     )
-    features = _features()
-    described = lookup(charged, fleet, ["vehicle_id"]).withColumns(features)
     is_past = F.col("rental_date") < cutoff
-    later = described.where(~is_past)
+    past = _charged(rentals).where(is_past)
+    later = _describe(_charged(rentals.where(~is_past)), fleet)
 
-    if charged.where(is_past).isEmpty():
+    if past.isEmpty():
         predicted = F.greatest(F.col("rate") * billed_days("duration_s"), F.lit(0.0))
     else:
+        features = _features()
         hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="kinds", numFeatures=512)
         stages = [
             hasher.setCategoricalCols(_CATEGORIES),
             VectorAssembler(inputCols=[*features, "kinds"], outputCol="features"),
             GeneralizedLinearRegression(regParam=1e-3),
         ]
-        training = described.where(is_past).withColumn("label", F.log("amount"))
-        later = Pipeline(stages=stages).fit(training).transform(later)
+        training = _describe(past, fleet).withColumns({**features, "label": F.log("amount")})
+        later = Pipeline(stages=stages).fit(training).transform(later.withColumns(features))
         predicted = F.least(F.exp("prediction"), F.lit(_LARGEST_AMOUNT))
     return later.select(
         "transaction_id",

@@ -1,7 +1,7 @@
 """Operators on spans of time: rows that last from ``start_s`` up to, but excluding, ``end_s``.
 
 None pairs spans with each other. Each sweeps over starts and ends in time order, so the work stays
-near linear even if all spans of a key overlap. ``hot`` is a condition from ``skew.is_hot``.
+near linear even if all spans of a key overlap.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,8 @@ from fleetledger.functions.times import (
     utc_date,
 )
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.running import after, before, hour_slice, running, through
+from fleetledger.operators.running import after, before, running, through
+from fleetledger.operators.skew import HotKeys
 
 
 def reached(timeline: WindowSpec, end: str = "end_s") -> Column:
@@ -81,7 +82,7 @@ def peak_concurrency(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def overlap_candidates(spans: DataFrame, keys: Sequence[str], hot: Column) -> DataFrame:
+def overlap_candidates(spans: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """The spans that share time with another of their key, and all spans of hot keys.
 
     Most spans overlap nothing, which one sort shows. Leaving them out changes no other's count.
@@ -90,15 +91,15 @@ def overlap_candidates(spans: DataFrame, keys: Sequence[str], hot: Column) -> Da
     meets_earlier = reached(timeline) > F.col("start_s")
     meets_later = F.lead("start_s").over(timeline) < F.col("end_s")
     return (
-        spans.withColumn("_slice", hour_slice("start_s", hot))
-        .withColumn("_kept", hot | meets_earlier | meets_later)
+        spans.withColumn("_slice", hot.hour_slice("start_s"))
+        .withColumn("_kept", hot.is_hot() | meets_earlier | meets_later)
         .where("_kept")
         .drop("_slice", "_kept")
     )
 
 
 def count_overlaps(
-    spans: DataFrame, keys: Sequence[str], hot: Column, probe: Column | None = None
+    spans: DataFrame, keys: Sequence[str], hot: HotKeys, probe: Column | None = None
 ) -> DataFrame:
     """Add ``overlaps`` to distinct rows: how many of the key's spans share time with this one.
 
@@ -114,7 +115,7 @@ def count_overlaps(
         spans.withColumn("_tick", ticks),
         keys,
         "_tick",
-        hour_slice(F.col("_tick") / 2, hot),
+        hot,
         begun=through(F.sum, (counted & ~is_end).cast("int")),
         ended=through(F.sum, (counted & is_end).cast("int")),
     )
@@ -123,7 +124,7 @@ def count_overlaps(
 
 
 def count_known_overlaps(
-    spans: DataFrame, keys: Sequence[str], known_at: str, hot: Column
+    spans: DataFrame, keys: Sequence[str], known_at: str, hot: HotKeys
 ) -> DataFrame:
     """Like ``count_overlaps``, counting only the spans known no later than this one.
 
@@ -135,7 +136,7 @@ def count_known_overlaps(
         spans.select(*keys, known_at).distinct(),
         keys,
         known_at,
-        hour_slice(F.unix_seconds(known_at), hot),
+        hot,
         turn=before(F.sum, F.lit(1)),
         later=after(F.sum, F.lit(1)),
     ).fillna(0, ["turn", "later"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.projection import select_once
+from fleetledger.operators.skew import HotKeys
 
 
 def lookup(
@@ -20,6 +21,29 @@ def lookup(
     return rows.join(select_once(dimension, "*"), list(keys), how)
 
 
+def salted_left_join(
+    rows: DataFrame, dimension: DataFrame, hot: HotKeys, salts: int = 1024
+) -> DataFrame:
+    """A left join on ``hot.column`` to a dimension in which the hot keys have very many rows.
+
+    Spark cannot split the right side of a left join. So a hot key's dimension rows are dealt out
+    over ``salts`` groups, and its few ``rows`` are sent to each. ``hot`` must have been found in
+    the dimension, so that each of its keys has a match.
+    """
+    if not hot:
+        return rows.join(dimension, hot.column, "left")
+    groups = F.when(hot.is_hot(), salts).otherwise(1)
+    dealt = dimension.withColumns(
+        {"_salt": F.pmod(F.hash(*dimension.columns), groups), "_matched": F.lit(True)}
+    )
+    return (
+        rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), groups - 1)))
+        .join(dealt, [hot.column, "_salt"], "left")
+        .where(F.col("_matched") | (groups == 1))
+        .drop("_salt", "_matched")
+    )
+
+
 def count_copies(dimension: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of ``columns``, each with its number of rows in ``copies``."""
     return dimension.groupBy(*columns).agg(F.count("*").alias("copies"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.operators.projection import select_once
-from fleetledger.operators.running import after, before, magnitude_slice, running
+from fleetledger.operators.running import after, before, running_in_slices
 
 
 def _best_first(measure: str, ties: Sequence[str]) -> list[Column]:
@@ -30,17 +30,23 @@ def number_within(
     return rows.withColumn("place", F.row_number().over(window))
 
 
+def _magnitude(value: str) -> Column:
+    """Slices that each span 0.1% in size; all decimals together need fewer than 200,000."""
+    number = F.col(value).cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 1000)
+
+
 def value_standings(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """For each distinct non-null number in a group: the rows ``below``, ``equal`` and ``above``.
 
     This gives exact ranks and quantiles over groups of any size, without sorting one in a task.
     """
     counts = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    standings = running(
+    standings = running_in_slices(
         select_once(counts, "*"),
         keys,
         value,
-        magnitude_slice(value),
+        _magnitude(value),
         below=before(F.sum, "equal"),
         above=after(F.sum, "equal"),
     )

@@ -5,14 +5,14 @@ is summarised, the few summaries of a key are accumulated, and every slice then
 value carried into it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetledger.functions import ColumnOrName, as_column
-from fleetledger.functions.times import HOUR, period_number
+from fleetledger.operators.skew import HotKeys
 
 Aggregate = Callable[[str], Column]
 
@@ -41,53 +41,53 @@ def through(aggregate: Aggregate, value: ColumnOrName) -> Measure:
     return Measure(aggregate, value, inclusive=True)
 
 
-def hour_slice(seconds: ColumnOrName, hot: Column) -> Column:
-    """Slices of one hour for the keys that are ``hot``; the others stay whole."""
-    return F.when(hot, period_number(seconds, HOUR))
-
+def running(
+    rows: DataFrame, keys: Sequence[str], time: str, hot: HotKeys, **measures: Measure
+) -> DataFrame:
+    """Add one column per measure, accumulated per ``keys`` along the non-null column ``time``.
 
-def magnitude_slice(value: ColumnOrName) -> Column:
-    """Slices that each span 0.1% in size; all decimals together need fewer than 200,000."""
-    number = as_column(value).cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 1000)
+    ``before`` and ``after`` need times without ties. Hot keys are sliced by the hour.
+    """
+    if hot:
+        return running_in_slices(rows, keys, time, hot.hour_slice(time), **measures)
+    return _accumulate(_with_values(rows, measures), keys, time, measures)
 
 
-def running(
-    rows: DataFrame, keys: Sequence[str], order: str, slice_of_order: Column, **measures: Measure
+def running_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: str, slices: Column, **measures: Measure
 ) -> DataFrame:
-    """Add one column per measure, accumulated per ``keys`` along the non-null column ``order``.
+    """Like ``running``, along any ``order``.
 
-    ``slice_of_order`` must never decrease as ``order`` grows, or else be null in all rows of a
-    key that needs no slicing. ``before`` and ``after`` need an ``order`` without ties.
+    ``slices`` must never decrease as ``order`` grows, or else be null in all rows of a key.
     """
-    values = (as_column(measure.value).alias(name) for name, measure in measures.items())
-    sliced = rows.select("*", slice_of_order.alias("_slice"), *values)
+    sliced = _with_values(rows, measures).withColumn("_slice", slices)
     summaries = (
         sliced.where(F.isnotnull("_slice"))
         .groupBy(*keys, "_slice")
         .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
     )
-    carried = summaries.withColumns(
-        {
-            name: measure.aggregate(name).over(_window(keys, "_slice", measure.descending, False))
-            for name, measure in measures.items()
-        }
-    )
+    exclusive = {name: measure._replace(inclusive=False) for name, measure in measures.items()}
+    carried = _accumulate(summaries, keys, "_slice", exclusive)
     # A carried row has no order, so it comes first in its slice in either direction.
-    accumulated = sliced.unionByName(carried, allowMissingColumns=True).withColumns(
-        {
-            name: measure.aggregate(name).over(
-                _window([*keys, "_slice"], order, measure.descending, measure.inclusive)
-            )
-            for name, measure in measures.items()
-        }
-    )
-    return accumulated.where(F.col(order).isNotNull()).drop("_slice")
+    seeded = sliced.unionByName(carried, allowMissingColumns=True)
+    accumulated = _accumulate(seeded, [*keys, "_slice"], order, measures)
+    return accumulated.where(F.isnotnull(order)).drop("_slice")
+
+
+def _with_values(rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    return rows.withColumns({name: as_column(measure.value) for name, measure in measures.items()})
 
 
-def _window(keys: Sequence[str], order: str, descending: bool, inclusive: bool) -> WindowSpec:
-    direction = F.desc_nulls_first if descending else F.asc_nulls_first
-    window = Window.partitionBy(*keys).orderBy(direction(order))
-    if inclusive:
-        return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _accumulate(
+    rows: DataFrame, keys: Sequence[str], order: str, measures: Mapping[str, Measure]
+) -> DataFrame:
+    def window(measure: Measure) -> WindowSpec:
+        direction = F.desc_nulls_first if measure.descending else F.asc_nulls_first
+        ordered = Window.partitionBy(*keys).orderBy(direction(order))
+        if measure.inclusive:
+            return ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+    return rows.withColumns(
+        {name: measure.aggregate(name).over(window(measure)) for name, measure in measures.items()}
+    )

@@ -1,22 +1,42 @@
-"""Finding the keys that hold too many rows to be sorted in one task."""
+"""Finding the keys that hold too many rows for one task."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS = 20_000
+from fleetledger.functions.times import HOUR, period_number
 
 _COUNTED_SHARE = 0.01
 # Any further key holds less than a ten-thousandth of the rows, so it is no hot spot.
 _MOST_HOT_KEYS = 10_000
 
 
-def is_hot(rows: DataFrame, key: str, min_rows: int = HOT_ROWS) -> Column:
-    """A condition that holds for the non-null keys with about ``min_rows`` rows or more.
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of a key column whose rows are to be spread over many tasks.
 
-    It is estimated from a scan of the key column. Operators use it only to choose how a key's
-    rows are spread over tasks: they process every row, with the same result, either way.
+    They only decide where rows are processed. An operator takes every row, and gives the same
+    result, whether or not a key was found to be hot.
     """
-    counts = rows.select(key).sample(_COUNTED_SHARE, seed=0).dropna().groupBy(key).count()
+
+    column: str
+    values: tuple = ()
+
+    def __bool__(self) -> bool:
+        return bool(self.values)
+
+    def is_hot(self) -> Column:
+        return F.col(self.column).isin(*self.values) if self else F.lit(False)
+
+    def hour_slice(self, time: str) -> Column:
+        """The hour of a timestamp or epoch second for a hot key, and null for any other."""
+        return F.when(self.is_hot(), period_number(F.col(time).cast("long"), HOUR))
+
+
+def find_hot_keys(rows: DataFrame, column: str, min_rows: int = 20_000) -> HotKeys:
+    """The non-null keys with about ``min_rows`` rows or more, estimated from that column alone."""
+    counts = rows.select(column).sample(_COUNTED_SHARE, seed=0).dropna().groupBy(column).count()
     crowded = counts.where(F.col("count") >= min_rows * _COUNTED_SHARE)
-    keys = [row[key] for row in crowded.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
-    return F.col(key).isin(keys) if keys else F.lit(False)
+    hottest = crowded.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    return HotKeys(column, tuple(row[column] for row in hottest))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.operators.projection import select_once
-from fleetledger.operators.running import hour_slice, running, through
-from fleetledger.operators.skew import is_hot
+from fleetledger.operators.running import running, through
+from fleetledger.operators.skew import find_hot_keys
 
 
 def greatest_rows(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -62,7 +62,7 @@ def _merge_timelines(events: DataFrame, versions: DataFrame, key: str, time: str
         moments.unionByName(changes, allowMissingColumns=True),
         [key],
         time,
-        hour_slice(F.unix_seconds(time), is_hot(events, key)),
+        find_hot_keys(events, key),
         in_force=through(F.max, "version"),
     )
     answered = timeline.where(F.isnull("version") & F.isnotnull("in_force"))

@@ -10,8 +10,8 @@ from fleetledger.functions.exact import or_zero
 from fleetledger.operators.graph import connected_components
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.projection import select_once
-from fleetledger.operators.running import after, before, hour_slice, running
-from fleetledger.operators.skew import is_hot
+from fleetledger.operators.running import after, before, running
+from fleetledger.operators.skew import find_hot_keys
 from fleetledger.operators.totals import rental_totals
 from fleetledger.operators.versions import row_per_upload
 
@@ -20,8 +20,7 @@ _DETAILS = USERS.columns[1:]
 
 def user_profile_history(users: DataFrame) -> DataFrame:
     """One row per version of each profile, valid from its upload until the next change."""
-    slices = hour_slice(F.unix_seconds("uploaded_at"), is_hot(users, "user_id"))
-    timeline = (["user_id"], "uploaded_at", slices)
+    timeline = (["user_id"], "uploaded_at", find_hot_keys(users, "user_id"))
     details = F.struct(*_DETAILS)
     previous = before(F.max, F.struct("uploaded_at", details.alias("details")))
     compared = running(row_per_upload(users, "user_id"), *timeline, previous=previous)

@@ -11,48 +11,55 @@ from fleetledger.functions.csv_text import csv_fields, csv_header, csv_lines
 from fleetledger.operators.projection import select_once
 
 
-def _position(dataset: Dataset, column: str) -> Column:
-    """Where the ``header`` first names a column or an alias of it, from 1; null if nowhere."""
-    names = [column, *(alias for alias, name in dataset.aliases.items() if name == column)]
-    found = F.array(*(F.array_position("header", name) for name in names))
-    return F.array_min(F.array_remove(found, 0)).cast("int")
-
-
-def _missing(dataset: Dataset) -> Column:
-    """The required columns that the ``header`` lacks, sorted and joined by commas."""
-    absent = (F.when(F.isnull(_position(dataset, name)), name) for name in sorted(dataset.required))
-    return F.concat_ws(",", *absent)
+def _usual_name(name: Column) -> Column:
+    renamed = (
+        F.when((name == alias) & (F.col("dataset") == dataset.name), usual)
+        for dataset in DATASETS
+        for alias, usual in dataset.aliases.items()
+    )
+    return F.coalesce(*renamed, name)
 
 
 def _with_header(files: DataFrame, *columns: str) -> DataFrame:
-    first_lines = files.withColumn("header", csv_header("csv_text"))
-    return select_once(first_lines, *columns, csv_fields("header").alias("header"))
+    """Files with their ``header`` in the usual names, and the required ones ``missing`` from it."""
+    header = F.transform(csv_fields("first_line"), _usual_name).alias("header")
+    required = F.coalesce(
+        *(
+            F.when(F.col("dataset") == dataset.name, F.lit(sorted(dataset.required)))
+            for dataset in DATASETS
+        ),
+        F.array(),
+    )
+    first_lines = files.withColumn("first_line", csv_header("csv_text"))
+    headed = select_once(first_lines, "file_path", "dataset", *columns, header)
+    return headed.withColumn("missing", F.array_except(required, "header"))
 
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Whether each file has the columns that its dataset requires, and which it lacks."""
-    missing = F.coalesce(
-        *(F.when(F.col("dataset") == dataset.name, _missing(dataset)) for dataset in DATASETS)
-    )
-    return (
-        _with_header(files, "file_path", "dataset")
-        .select("file_path", "dataset", F.nullif(missing, F.lit("")).alias("missing_columns"))
-        .withColumn("accepted", F.isnull("missing_columns"))
+    accepted = F.size("missing") == 0
+    return _with_header(files).select(
+        "file_path",
+        "dataset",
+        F.when(~accepted, F.array_join("missing", ",")).alias("missing_columns"),
+        accepted.alias("accepted"),
     )
 
 
 def file_records(files: DataFrame, dataset: Dataset) -> DataFrame:
-    """The numbered data lines of a dataset's accepted files, with columns taken by name."""
-    own_files = files.where(F.col("dataset") == dataset.name)
-    accepted = _with_header(own_files, "file_path", "csv_text").where(_missing(dataset) == "")
-    positions = (_position(dataset, name).alias(name) for name in dataset.columns)
-    lines = F.posexplode(csv_lines("csv_text")).alias("record_number", "line")
-    values = (
-        F.nullif(F.try_element_at("fields", name), F.lit("")).alias(name)
-        for name in dataset.columns
+    """The numbered data lines of a dataset's accepted files, with columns taken by name.
+
+    Of repeated names the first counts. A column is null where a line or the header lacks it.
+    """
+    own_files = _with_header(files.where(F.col("dataset") == dataset.name), "csv_text")
+    positions = (
+        (F.array_position("header", name) - 1).cast("int").alias(name) for name in dataset.columns
     )
+    lines = F.posexplode_outer("lines").alias("record_number", "line")
+    values = (F.nullif(F.get("fields", name), F.lit("")).alias(name) for name in dataset.columns)
     return (
-        accepted.select("file_path", "csv_text", *positions)
+        own_files.where(F.size("missing") == 0)
+        .select("file_path", *positions, csv_lines("csv_text").alias("lines"))
         .select("file_path", *dataset.columns, lines)
         .where(F.col("record_number") > 0)
         .withColumn("fields", csv_fields("line"))

@@ -14,8 +14,7 @@ from fleetledger.operators.intervals import (
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.projection import select_once
 from fleetledger.operators.ranking import value_standings
-from fleetledger.operators.running import hour_slice
-from fleetledger.operators.skew import is_hot
+from fleetledger.operators.skew import find_hot_keys
 from fleetledger.operators.totals import rental_totals
 from fleetledger.operators.versions import current_rows, greatest_rows
 from fleetledger.plans.facts import timed_rentals
@@ -88,7 +87,7 @@ def fleet_utilization(rentals: DataFrame) -> DataFrame:
 def double_bookings(rentals: DataFrame) -> DataFrame:
     """Bookings that overlap another of their vehicle. Rows with equal times are one booking."""
     bookings = timed_rentals(rentals, "vehicle_id").distinct()
-    hot = is_hot(rentals, "vehicle_id")
+    hot = find_hot_keys(rentals, "vehicle_id")
     return (
         count_overlaps(overlap_candidates(bookings, ["vehicle_id"], hot), ["vehicle_id"], hot)
         .where(F.col("overlaps") > 1)
@@ -126,7 +125,7 @@ def vehicle_turnaround(rentals: DataFrame) -> DataFrame:
     is_last = F.lead("start_s").over(in_hour).isNull()
     runs = (
         trips.distinct()
-        .withColumn("hour", hour_slice("start_s", is_hot(rentals, "vehicle_id")))
+        .withColumn("hour", find_hot_keys(rentals, "vehicle_id").hour_slice("start_s"))
         .select("*", is_first.alias("first"), is_last.alias("last"), *_to_next_trip(in_hour))
         .groupBy("vehicle_id", "hour")
         .agg(

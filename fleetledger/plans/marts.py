@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.exact import ratio, ratio_two_places
 from fleetledger.functions.times import midnights_crossed
-from fleetledger.operators.joins import count_copies, lookup
+from fleetledger.operators.joins import count_copies, lookup, salted_left_join
 from fleetledger.operators.projection import select_once
+from fleetledger.operators.skew import find_hot_keys
 from fleetledger.operators.totals import (
     amount_range,
     mean_amount,
@@ -36,7 +37,8 @@ def with_vehicle_types(totals: DataFrame, vehicles: DataFrame, how: str = "left"
 
 def with_profiles(totals: DataFrame, users: DataFrame) -> DataFrame:
     """Give totals by ``user_id`` each listed name and email, counted once per listing."""
-    return repeat_totals(totals.join(count_copies(users, *PROFILE), "user_id", "left"))
+    profiles = count_copies(users, *PROFILE)
+    return repeat_totals(salted_left_join(totals, profiles, find_hot_keys(users, "user_id")))
 
 
 def with_location_labels(figures: DataFrame, locations: DataFrame) -> DataFrame:

@@ -59,24 +59,28 @@ def column_profile(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
 
     Values are counted first, so each distinct text is parsed only once.
     """
-    name, value, rows = F.col("column_name"), F.col("value"), F.col("rows")
-    tallies = []
-    for dataset, table in tables.items():
-        cells = table.unpivot([], list(dataset.columns), "column_name", "value")
-        # A row that counts nothing keeps the columns of an empty table in the profile.
-        headings = table.sparkSession.range(1, numPartitions=1).select(
-            F.explode(F.lit(list(dataset.columns))), F.lit(None), F.lit(0)
-        )
-        tally = cells.withColumn("rows", F.lit(1)).union(headings)
-        tallies.append(tally.withColumn("table_name", F.lit(dataset.name)))
-    unreadable = F.coalesce(
-        *(F.when(name == column, F.isnull(parse("value"))) for column, parse in _PARSERS.items())
-    )
+    profiles = (_table_profile(dataset, table) for dataset, table in tables.items())
+    return reduce(DataFrame.union, profiles)
+
+
+def _table_profile(dataset: Dataset, table: DataFrame) -> DataFrame:
+    position, value, rows = F.col("position"), F.col("value"), F.col("rows")
+    # An empty row that counts nothing keeps the columns of an empty table in the profile.
+    no_row = table.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
+    unreadable = F.lit(False)
+    for number, name in enumerate(dataset.columns):
+        if name in _PARSERS:
+            unreadable |= (position == number) & F.isnull(_PARSERS[name]("value"))
     return (
-        reduce(DataFrame.union, tallies)
-        .groupBy("table_name", "column_name", "value")
+        table.withColumn("rows", F.lit(1))
+        .unionByName(no_row, allowMissingColumns=True)
+        .select(rows, F.posexplode(F.array(*dataset.columns)).alias("position", "value"))
+        .groupBy(position, value)
         .agg(F.sum(rows).alias("rows"))
-        .groupBy("table_name", "column_name")
+        .groupBy(
+            F.lit(dataset.name).alias("table_name"),
+            F.lit(list(dataset.columns))[position].alias("column_name"),
+        )
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(value.isNull(), rows)).alias("null_count"),

@@ -89,20 +89,19 @@ def location_rolling_revenue(rentals: DataFrame) -> DataFrame:
     """A gap-free daily series per location, with 7-day, 28-day and year-to-date revenue."""
     active = _location_revenue(rentals, F.col("rental_date"))
     days = fill_quiet_days(active, ["pickup_location"], "rental_date")
-    timeline = Window.partitionBy("pickup_location").orderBy(F.unix_date("rental_date"))
+    timeline = Window.partitionBy("pickup_location").orderBy("rental_date")
     year = Window.partitionBy("pickup_location", F.year("rental_date")).orderBy("rental_date")
-    windows = {
-        "revenue_7d": timeline.rangeBetween(-6, 0),
-        "revenue_28d": timeline.rangeBetween(-27, 0),
-        "revenue_ytd": year,
+    figures = {
+        "revenue": F.col("exact_revenue"),
+        "revenue_7d": F.col("so_far") - F.lag("so_far", 7, 0).over(timeline),
+        "revenue_28d": F.col("so_far") - F.lag("so_far", 28, 0).over(timeline),
+        "revenue_ytd": F.sum("exact_revenue").over(year),
     }
-    total = F.sum("exact_revenue")
-    return days.select(
+    return days.withColumn("so_far", F.sum("exact_revenue").over(timeline)).select(
         "pickup_location",
         "rental_date",
         "rentals",
-        F.col("exact_revenue").cast("double").alias("revenue"),
-        *(total.over(window).cast("double").alias(name) for name, window in windows.items()),
+        *(figure.cast("double").alias(name) for name, figure in figures.items()),
     )
 
 

@@ -26,6 +26,7 @@ from fleetledger.sources.workspace import cached
 
 PERIOD_S = 30 * DAY
 
+_UNDIVIDED = "0"
 # The partition of the rows for which the partition expression is null.
 _UNPLACED = -1
 
@@ -63,6 +64,7 @@ class _Commit:
     version: int = 0
     applied: dict[str, int] = field(default_factory=dict)
     layers: dict[str, list[str]] = field(default_factory=dict)
+    written: list[int] = field(default_factory=list)
 
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.applied.get(batch.source, -1) >= batch.number
@@ -86,7 +88,7 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        partition: str = "0",
+        partition: str = _UNDIVIDED,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         max_layers: int | None = None,
     ):
@@ -97,9 +99,6 @@ class MergeTable:
         self._combine = combine
         self._max_layers = max_layers or (1 if combine else 32)
 
-    def includes(self, batch: Batch) -> bool:
-        return self._latest().includes(batch)
-
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` belong in."""
         return {row.part for row in rows.select(self._latest().part_of_row()).distinct().collect()}
@@ -111,6 +110,10 @@ class MergeTable:
         stored = map(int, self._latest().layers)
         return {_UNPLACED, *(part for part in stored if any(part in near for near in periods))}
 
+    def last_written(self) -> set[int]:
+        """The partitions that the latest batch added rows to."""
+        return set(self._latest().written)
+
     def read(self, partitions: Container[int] | None = None) -> DataFrame:
         """The table as last committed, or only the given partitions of it."""
         settled, layered = [], []
@@ -129,13 +132,17 @@ class MergeTable:
         if commit.includes(batch):
             return
         full = {int(p) for p, folders in commit.layers.items() if len(folders) >= self._max_layers}
-        if not full:
-            self.replace(batch, (), rows)
-            return
-        with cached(rows):
-            rewritten = full & self.partitions_of(rows)
-            merged = self.read(rewritten).unionByName(rows)
-            self.replace(batch, rewritten, self._combine(merged) if self._combine else merged)
+        if not full or commit.partition == _UNDIVIDED:
+            self._rewrite(batch, full, rows)
+        else:
+            with cached(rows):
+                self._rewrite(batch, full & self.partitions_of(rows), rows)
+
+    def _rewrite(self, batch: Batch | None, partitions: set[int], rows: DataFrame) -> None:
+        if partitions:
+            rows = self.read(partitions).unionByName(rows)
+            rows = self._combine(rows) if self._combine else rows
+        self.replace(batch, partitions, rows)
 
     def replace(self, batch: Batch | None, partitions: Container[int], rows: DataFrame) -> None:
         """Drop ``partitions`` and add ``rows`` in one commit, unless ``batch`` is included."""
@@ -147,8 +154,9 @@ class MergeTable:
         placed.write.partitionBy("part").parquet(join(self._folder.path, write))
 
         commit.layers = {p: kept for p, kept in commit.layers.items() if int(p) not in partitions}
-        for name in self._part_folders(write):
-            commit.layers.setdefault(name.removeprefix("part="), []).append(join(write, name))
+        commit.written = [int(name.removeprefix("part=")) for name in self._part_folders(write)]
+        for part in commit.written:
+            commit.layers.setdefault(str(part), []).append(join(write, f"part={part}"))
         if batch is not None:
             commit.applied[batch.source] = batch.number
         commit.version += 1

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from fleetledger.datasets import DATASETS, Dataset, require_columns
 from fleetledger.sources.storage import Folder, join
@@ -49,11 +49,11 @@ def read_uploads(
 
 
 def _read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet rows, with times that were stored without a zone read as UTC in any session."""
+    """Parquet rows, with ``uploaded_at`` read as UTC even where it was stored without a zone."""
     schema = StructType()
     for column in spark.read.parquet(path).schema:
-        zoneless = column.dataType == TimestampNTZType()
-        schema.add(column.name, TimestampType() if zoneless else column.dataType)
+        is_upload_time = column.name == "uploaded_at"
+        schema.add(column.name, TimestampType() if is_upload_time else column.dataType)
     return spark.read.schema(schema).parquet(path)
 
 

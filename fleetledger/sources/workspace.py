@@ -46,15 +46,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for one block of code. A stream leaves nothing behind per batch."""
-    scratch = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+def scratch_folder(spark: SparkSession) -> Iterator[ScratchFolder]:
+    """A new folder in the shared one, for one block of code."""
+    scratch = ScratchFolder(spark, shared_folder(spark))
     try:
-        yield _store(rows, scratch)
+        yield scratch
     finally:
         scratch.discard()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for one block of code. A stream leaves nothing behind per batch."""
+    with scratch_folder(rows.sparkSession) as scratch:
+        yield _store(rows, scratch)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Lineage stays, so lost blocks are computed again."""

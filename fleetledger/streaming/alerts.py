@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.intervals import count_known_overlaps, overlap_candidates
-from fleetledger.operators.skew import is_hot
+from fleetledger.operators.skew import find_hot_keys
 from fleetledger.plans.facts import timed_rentals, typed_rentals
 from fleetledger.sources.merge_table import Batch, MergeTable, by_period, by_span
 from fleetledger.sources.workspace import cached, staged
@@ -45,7 +45,7 @@ class DoubleBookingAlerts(MergingStreamJob):
             # The order among stored bookings no longer matters, so they share one time.
             long_ago = F.expr("timestamp'0001-01-01 00:00:00Z'")
             reports = rows.unionByName(stored.withColumn("uploaded_at", long_ago))
-            hot = is_hot(reports, "vehicle_id")
+            hot = find_hot_keys(reports, "vehicle_id")
             known = reports.groupBy(*_BOOKING).agg(F.min("uploaded_at").alias("known_at"))
             with staged(overlap_candidates(known, ["vehicle_id"], hot)) as candidates:
                 counted = count_known_overlaps(candidates, ["vehicle_id"], "known_at", hot)

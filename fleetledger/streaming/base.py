@@ -66,6 +66,6 @@ class MergingStreamJob(StreamJob):
     def merge(self, batch: Batch, rows: DataFrame) -> None:
         """Store one batch.
 
-        A job with several tables commits its result first and the tables that it consults last,
-        so that a replay always sees those as they were before the batch.
+        A stop may come between two tables' commits. So a table that the result needs as it was
+        before the batch is committed after the result, and one that must include it, before.
         """

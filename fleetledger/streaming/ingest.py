@@ -11,7 +11,6 @@ from fleetledger.functions.parsing import parse_epoch_seconds
 from fleetledger.functions.times import hours
 from fleetledger.plans.facts import IDS, typed_rentals
 from fleetledger.sources.merge_table import Batch, MergeTable, by_period
-from fleetledger.sources.workspace import cached
 from fleetledger.streaming.base import MergingStreamJob, StreamJob
 
 
@@ -59,17 +58,17 @@ class ResendFilter(MergingStreamJob):
         return self.uploads()
 
     def merge(self, batch: Batch, rows: DataFrame) -> None:
-        arrived = (
-            rows.groupBy(*RENTALS.columns)
-            .agg(F.min("uploaded_at").alias("first_uploaded_at"))
-            .withColumn("start_s", parse_epoch_seconds("rental_start_time"))
+        arrived = rows.withColumn("start_s", parse_epoch_seconds("rental_start_time"))
+        passed = self.reports.read(self.reports.partitions_of(arrived))
+        copies = (
+            arrived.unionByName(passed, allowMissingColumns=True)
+            .groupBy(*RENTALS.columns, "start_s")
+            .agg(
+                F.count("first_uploaded_at").alias("passed"),
+                F.min("uploaded_at").alias("first_uploaded_at"),
+            )
         )
-        # Within a struct, null equals null.
-        text = F.struct(*RENTALS.columns).alias("text")
-        with cached(arrived):
-            passed = self.reports.read(self.reports.partitions_of(arrived)).select(text)
-            fresh = arrived.select("*", text).join(passed, "text", "left_anti").drop("text")
-            self.reports.merge(batch, fresh)
+        self.reports.merge(batch, copies.where(F.col("passed") == 0).drop("passed"))
 
     def result(self) -> DataFrame:
         return self.reports.read().drop("start_s")

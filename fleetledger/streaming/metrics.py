@@ -13,7 +13,7 @@ from fleetledger.jobs.incremental import side_table
 from fleetledger.operators.totals import TOTALS_SCHEMA, merge_totals, rental_totals
 from fleetledger.plans import marts
 from fleetledger.plans.facts import rentals_with, typed_rentals
-from fleetledger.sources.merge_table import Batch, MergeTable, by_date, by_hash, by_period
+from fleetledger.sources.merge_table import Batch, MergeTable, by_hash, by_period
 from fleetledger.sources.uploads import read_uploads
 from fleetledger.sources.workspace import cached, side_by_side
 from fleetledger.streaming.base import MergingStreamJob
@@ -27,7 +27,7 @@ class LiveDailyMetrics(MergingStreamJob):
     @cached_property
     def days(self) -> MergeTable:
         schema = f"rental_date date, daily_transaction_count bigint, daily_revenue {TOTAL}"
-        return MergeTable(self.spark, self.path("days"), schema, by_date("rental_date"), _newest)
+        return MergeTable(self.spark, self.path("days"), schema, combine=_newest)
 
     def stream(self) -> DataFrame:
         return (
@@ -82,16 +82,17 @@ class LiveLocationMetrics(MergingStreamJob):
         return typed_rentals(self.uploads()).select(*self._PAIR, "amount", "duration_s")
 
     def merge(self, batch: Batch, rows: DataFrame) -> None:
-        # Within a struct, the null location equals itself.
-        pair = F.struct(*self._PAIR).alias("pair")
-        seen = self.pairs.read().select(pair, F.lit(True).alias("seen"))
-        is_new = F.isnull("seen") & F.isnotnull("vehicle_id")
-        arrived = rental_totals(rows, self._PAIR).select("*", pair).join(seen, "pair", "left")
+        mentions = rows.withColumn("is_rental", F.lit(True)).unionByName(
+            self.pairs.read(), allowMissingColumns=True
+        )
+        unseen = F.bool_and(F.isnotnull("is_rental") & F.isnotnull("vehicle_id"))
+        per_pair = rental_totals(
+            mentions, self._PAIR, unseen.cast("long").alias("vehicles"), counted="is_rental"
+        )
         vehicles = read_uploads(self.spark, self.input_dir, VEHICLES, multiline=self.multiline)
-        with cached(arrived.drop("pair")) as marked:
-            counted = marked.withColumn("vehicles", is_new.cast("long"))
-            self.totals.merge(batch, _per_vehicle_type(marts.with_vehicle_types(counted, vehicles)))
-            self.pairs.merge(batch, marked.where(is_new).select(*self._PAIR))
+        with cached(per_pair.where(F.col("rentals") > 0)) as arrived:
+            self.totals.merge(batch, _per_vehicle_type(marts.with_vehicle_types(arrived, vehicles)))
+            self.pairs.merge(batch, arrived.where(F.col("vehicles") > 0).select(*self._PAIR))
 
     def result(self) -> DataFrame:
         figures = marts.location_figures()
@@ -126,27 +127,22 @@ class LocationDemand(MergingStreamJob):
     def stream(self) -> DataFrame:
         rentals = typed_rentals(self.uploads(), F.struct(*RENTALS.columns).alias("text"))
         also = ("amount", "uploaded_at", "text")
-        deadline = F.timestamp_seconds(F.col("start_s") + self.max_delay_s)
-        late_text = F.when(F.col("uploaded_at") > deadline, F.col("text"))
-        placed = rentals_with(rentals, "pickup_location", "start_s", also=also)
-        return placed.withColumn("late_text", late_text).drop("text")
+        return rentals_with(rentals, "pickup_location", "start_s", also=also)
 
     def merge(self, batch: Batch, rows: DataFrame) -> None:
-        on_time = F.isnull("late_text")
+        is_late = F.col("uploaded_at") > F.timestamp_seconds(F.col("start_s") + self.max_delay_s)
         window = F.window(F.timestamp_seconds("start_s"), "24 hours", "6 hours")
-        with cached(rows):
-            pickups = rows.where(on_time).select(
-                "pickup_location",
-                window["start"].alias("window_start"),
-                F.lit(1).alias("rentals"),
-                F.col("amount").alias("revenue"),
-            )
-            late = rows.where(~on_time).select("late_text.*", "uploaded_at")
-            side_by_side(
-                self.spark,
-                lambda: self.windows.merge(batch, _per_window(pickups)),
-                lambda: self.too_late.merge(batch, late),
-            )
+        pickups = rows.where(~is_late).select(
+            "pickup_location",
+            window["start"].alias("window_start"),
+            F.lit(1).alias("rentals"),
+            F.col("amount").alias("revenue"),
+        )
+        side_by_side(
+            self.spark,
+            lambda: self.windows.merge(batch, _per_window(pickups)),
+            lambda: self.too_late.merge(batch, rows.where(is_late).select("text.*", "uploaded_at")),
+        )
 
     def result(self) -> DataFrame:
         return self.windows.read().withColumn("revenue", F.col("revenue").cast("double"))

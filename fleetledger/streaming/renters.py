@@ -14,7 +14,6 @@ from fleetledger.operators.intervals import reached
 from fleetledger.operators.projection import select_once
 from fleetledger.plans.facts import rentals_with, typed_rentals
 from fleetledger.sources.merge_table import PERIOD_S, Batch, MergeTable, by_date, by_span
-from fleetledger.sources.workspace import cached
 from fleetledger.streaming.base import MergingStreamJob
 
 
@@ -47,12 +46,11 @@ class UserSessions(MergingStreamJob):
             F.lit(1).alias("rentals"),
             F.col("amount").alias("spent"),
         )
-        with cached(_per_session(singles)) as bursts:
-            reachable = self.sessions.partitions_meeting(
-                bursts, f"first_s - {self.max_gap_s}", f"last_s + {self.max_gap_s}"
-            )
-            pieces = self.sessions.read(reachable).unionByName(bursts)
-            self.sessions.replace(batch, reachable, self._join_pieces(pieces))
+        reachable = self.sessions.partitions_meeting(
+            rows, f"start_s - {self.max_gap_s}", f"start_s + {self.max_gap_s}"
+        )
+        pieces = self.sessions.read(reachable).unionByName(_per_session(singles))
+        self.sessions.replace(batch, reachable, self._join_pieces(pieces))
 
     def _join_pieces(self, pieces: DataFrame) -> DataFrame:
         timeline = Window.partitionBy("user_id").orderBy("first_s")
@@ -83,8 +81,8 @@ def _per_session(pieces: DataFrame) -> DataFrame:
 class SignupConversion(MergingStreamJob):
     """The rentals of each signup's first 30 days, whichever of the two is uploaded first.
 
-    Both streams are remembered as one row per user and day. A batch adds the matches of its new
-    signups with all rentals, and of its rentals with the earlier signups.
+    Both streams are stored as one row per user and day. The signups of the periods that a batch
+    can affect are then matched afresh, and take the place of those periods' results.
     """
 
     name = "stream_signup_conversion"
@@ -93,7 +91,7 @@ class SignupConversion(MergingStreamJob):
     @cached_property
     def conversions(self) -> MergeTable:
         schema = f"user_id string, day date, first_s bigint, rentals bigint, revenue {TOTAL}"
-        return MergeTable(self.spark, self.path("conversions"), schema, by_date("day"), _per_day)
+        return MergeTable(self.spark, self.path("conversions"), schema, by_date("day"))
 
     @cached_property
     def events(self) -> MergeTable:
@@ -118,18 +116,14 @@ class SignupConversion(MergingStreamJob):
         return events.withColumn("is_signup", F.isnull("rentals"))
 
     def merge(self, batch: Batch, rows: DataFrame) -> None:
-        with cached(_per_day(rows, "is_signup")) as arrived:
-            reach = math.ceil(self.window_days * DAY / PERIOD_S)
-            touched = self.events.partitions_of(arrived)
-            nearby = {part + step for part in touched for step in range(-reach, reach + 1)}
-            old_signups, old_rentals = _by_kind(self.events.read(nearby))
-            signups, new_rentals = _by_kind(arrived)
-            new_signups = signups.join(old_signups, ["user_id", "day"], "left_anti")
-
-            matches = self._match(new_signups, old_rentals.unionByName(new_rentals))
-            matches = matches.unionByName(self._match(old_signups, new_rentals))
-            self.conversions.merge(batch, _per_day(matches))
-            self.events.merge(batch, new_signups.unionByName(new_rentals))
+        self.events.merge(batch, _per_day(rows, "is_signup"))
+        reach = range(math.ceil(self.window_days * DAY / PERIOD_S) + 1)
+        affected = {period - step for period in self.events.last_written() for step in reach}
+        following = {period + step for period in affected for step in reach}
+
+        signups = self.events.read(affected).where("is_signup").select("user_id", "day").distinct()
+        rental_days = self.events.read(following).where("NOT is_signup")
+        self.conversions.replace(batch, affected, _per_day(self._match(signups, rental_days)))
 
     def _match(self, signups: DataFrame, rental_days: DataFrame) -> DataFrame:
         """The rental days within each signup's window, under the signup's ``day``.
@@ -161,7 +155,3 @@ def _per_day(events: DataFrame, *keys: str) -> DataFrame:
         F.sum("rentals").alias("rentals"),
         F.sum("revenue").alias("revenue"),
     )
-
-
-def _by_kind(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return events.where("is_signup"), events.where("NOT is_signup")

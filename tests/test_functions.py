@@ -60,6 +60,7 @@ def _apply(spark, function, texts) -> dict:
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 @pytest.mark.parametrize(
     ("parse", "readable", "unreadable"),
     [
@@ -74,8 +75,8 @@ def _apply(spark, function, texts) -> dict:
     ],
     ids=["amount", "location_key", "time", "date"],
 )
-def test_text_is_read_or_becomes_null(spark, configure, ansi, parse, readable, unreadable):
-    configure({"spark.sql.ansi.enabled": ansi})
+def test_text_is_read_or_becomes_null(spark, configure, ansi, zone, parse, readable, unreadable):
+    configure({"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": zone})
     expected = readable | dict.fromkeys(unreadable)
     assert _apply(spark, parse, expected) == expected
 

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger.operators import intervals
+from fleetledger.operators.joins import salted_left_join
 from fleetledger.operators.ranking import top_k, value_standings
-from fleetledger.operators.running import after, before, hour_slice, running, through
-from fleetledger.operators.skew import is_hot
+from fleetledger.operators.running import after, before, running, through
+from fleetledger.operators.skew import HotKeys, find_hot_keys
 from fleetledger.operators.versions import as_of_join, current_rows
 from tests.by_hand import grouped
 from tests.compare import assert_rows, rows_of
@@ -42,16 +43,21 @@ def spans(spark):
     return spark.createDataFrame(SPANS, "key string, start_s bigint, end_s bigint, known_s bigint")
 
 
-@pytest.fixture(params=["false", "key = 'a'"], ids=["whole", "split"])
-def hot(spark, request):
-    return F.expr(request.param)
+@pytest.fixture(params=[(), ("a",)], ids=["whole", "split"])
+def hot(request):
+    return HotKeys("key", request.param)
 
 
 def test_hot_keys_are_those_with_many_rows(spark):
     key = F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END")
     rows = spark.range(150_000).select(key.alias("key"))
-    assert rows_of(rows.where(is_hot(rows, "key")).distinct()) == [(-1,)]
-    assert rows.where(is_hot(rows, "key", min_rows=100_000)).isEmpty()
+    assert find_hot_keys(rows, "key") == HotKeys("key", (-1,))
+    assert not find_hot_keys(rows, "key", min_rows=100_000)
+
+
+def test_salting_leaves_a_left_join_as_it_is(spark, spans, hot):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), ("unlisted",), (None,)], "key string")
+    assert_rows(salted_left_join(rows, spans, hot), rows.join(spans, "key", "left"))
 
 
 def test_running_aggregates(spark, hot):
@@ -61,7 +67,7 @@ def test_running_aggregates(spark, hot):
         spark.createDataFrame(rows, "key string, at bigint, value bigint"),
         ["key"],
         "at",
-        hour_slice("at", hot),
+        hot,
         highest=before(F.max, "value"),
         total=through(F.sum, "value"),
         lowest=after(F.min, "value"),
