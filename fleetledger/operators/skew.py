@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from fleetledger.functions.times import HOUR, period_number
 
 _COUNTED_SHARE = 0.01
-# Any further key holds less than a ten-thousandth of the rows, so it is no hot spot.
-_MOST_HOT_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -29,14 +27,23 @@ class HotKeys:
     def is_hot(self) -> Column:
         return F.col(self.column).isin(*self.values) if self else F.lit(False)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Partition rows by the key if none is hot, so that all later steps share one shuffle."""
+        return rows if self else rows.repartition(self.column)
+
     def hour_slice(self, time: str) -> Column:
         """The hour of a timestamp or epoch second for a hot key, and null for any other."""
         return F.when(self.is_hot(), period_number(F.col(time).cast("long"), HOUR))
 
 
 def find_hot_keys(rows: DataFrame, column: str, min_rows: int = 20_000) -> HotKeys:
-    """The non-null keys with about ``min_rows`` rows or more, estimated from that column alone."""
-    counts = rows.select(column).sample(_COUNTED_SHARE, seed=0).dropna().groupBy(column).count()
+    """The non-null keys that have ``min_rows`` rows and would fill half a shuffle partition.
+
+    There are at most two per partition. Their sizes are estimated from the key column alone.
+    """
+    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(column).sample(_COUNTED_SHARE, seed=0).dropna().rollup(column).count()
     crowded = counts.where(F.col("count") >= min_rows * _COUNTED_SHARE)
-    hottest = crowded.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return HotKeys(column, tuple(row[column] for row in hottest))
+    sizes = dict(crowded.orderBy(F.desc("count")).take(most + 1))
+    total = sizes.pop(None, 0)
+    return HotKeys(column, tuple(key for key, size in sizes.items() if size * most >= total))

@@ -20,10 +20,12 @@ _DETAILS = USERS.columns[1:]
 
 def user_profile_history(users: DataFrame) -> DataFrame:
     """One row per version of each profile, valid from its upload until the next change."""
-    timeline = (["user_id"], "uploaded_at", find_hot_keys(users, "user_id"))
+    hot = find_hot_keys(users, "user_id")
+    uploads = row_per_upload(hot.gather(users.dropna(subset=["user_id"])), "user_id")
+    timeline = (["user_id"], "uploaded_at", hot)
     details = F.struct(*_DETAILS)
     previous = before(F.max, F.struct("uploaded_at", details.alias("details")))
-    compared = running(row_per_upload(users, "user_id"), *timeline, previous=previous)
+    compared = running(uploads, *timeline, previous=previous)
     changes = compared.where(~details.eqNullSafe(F.col("previous.details"))).drop("previous")
     versions = running(
         changes, *timeline, earlier=before(F.sum, F.lit(1)), valid_to=after(F.min, "uploaded_at")

@@ -74,7 +74,8 @@ def fleet_on_hand(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def fleet_utilization(rentals: DataFrame) -> DataFrame:
     """The share of each month that each vehicle was out; overlapping rentals count once."""
-    covered = covered_seconds_by_month(timed_rentals(rentals, "vehicle_id"), ["vehicle_id"])
+    trips = find_hot_keys(rentals, "vehicle_id").gather(timed_rentals(rentals, "vehicle_id"))
+    covered = covered_seconds_by_month(trips, ["vehicle_id"])
     month_hours = F.dayofmonth(F.last_day("month_start")) * 24
     return covered.select(
         "vehicle_id",
@@ -86,8 +87,8 @@ def fleet_utilization(rentals: DataFrame) -> DataFrame:
 
 def double_bookings(rentals: DataFrame) -> DataFrame:
     """Bookings that overlap another of their vehicle. Rows with equal times are one booking."""
-    bookings = timed_rentals(rentals, "vehicle_id").distinct()
     hot = find_hot_keys(rentals, "vehicle_id")
+    bookings = hot.gather(timed_rentals(rentals, "vehicle_id")).distinct()
     return (
         count_overlaps(overlap_candidates(bookings, ["vehicle_id"], hot), ["vehicle_id"], hot)
         .where(F.col("overlaps") > 1)
@@ -117,6 +118,7 @@ def vehicle_turnaround(rentals: DataFrame) -> DataFrame:
     The trips of a hot id, such as a placeholder, are chained within their starting hour first and
     its hours afterwards, so they are never sorted in one task.
     """
+    hot = find_hot_keys(rentals, "vehicle_id")
     trips = timed_rentals(rentals, "vehicle_id", also=("pickup_location", "dropoff_location_id"))
     in_hour = Window.partitionBy("vehicle_id", "hour").orderBy(
         *map(F.asc_nulls_last, ["start_s", "end_s", "pickup_location", "dropoff_location_id"])
@@ -124,8 +126,9 @@ def vehicle_turnaround(rentals: DataFrame) -> DataFrame:
     is_first = F.lag("start_s").over(in_hour).isNull()
     is_last = F.lead("start_s").over(in_hour).isNull()
     runs = (
-        trips.distinct()
-        .withColumn("hour", find_hot_keys(rentals, "vehicle_id").hour_slice("start_s"))
+        hot.gather(trips)
+        .distinct()
+        .withColumn("hour", hot.hour_slice("start_s"))
         .select("*", is_first.alias("first"), is_last.alias("last"), *_to_next_trip(in_hour))
         .groupBy("vehicle_id", "hour")
         .agg(

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from fleetledger.functions.times import DAY
 from fleetledger.sources.storage import Folder, join
-from fleetledger.sources.workspace import cached
+from fleetledger.sources.workspace import staged
 
 PERIOD_S = 30 * DAY
 
@@ -73,6 +73,10 @@ class _Commit:
         return F.coalesce(F.expr(self.partition), F.lit(_UNPLACED)).alias("part")
 
 
+def _commit_file(version: int) -> str:
+    return f"commits/{version:08d}.json"
+
+
 class MergeTable:
     """Rows of ``schema``, divided by the integer SQL expression ``partition``.
 
@@ -98,6 +102,8 @@ class MergeTable:
         self._partition = partition
         self._combine = combine
         self._max_layers = max_layers or (1 if combine else 32)
+        versions = (int(name.removesuffix(".json")) for name in self._folder.names("commits"))
+        self._version = max(versions, default=0)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` belong in."""
@@ -135,8 +141,8 @@ class MergeTable:
         if not full or commit.partition == _UNDIVIDED:
             self._rewrite(batch, full, rows)
         else:
-            with cached(rows):
-                self._rewrite(batch, full & self.partitions_of(rows), rows)
+            with staged(rows) as arrived:
+                self._rewrite(batch, full & self.partitions_of(arrived), arrived)
 
     def _rewrite(self, batch: Batch | None, partitions: set[int], rows: DataFrame) -> None:
         if partitions:
@@ -161,7 +167,7 @@ class MergeTable:
             commit.applied[batch.source] = batch.number
         commit.version += 1
         self._folder.publish_text(
-            f"commits/{commit.version:08d}.json", json.dumps(asdict(commit)), join(write, "_commit")
+            _commit_file(commit.version), json.dumps(asdict(commit)), join(write, "_commit")
         )
 
     def superseded_folders(self) -> list[str]:
@@ -175,10 +181,11 @@ class MergeTable:
         return [name for name in self._folder.names(write) if name.startswith("part=")]
 
     def _latest(self) -> _Commit:
-        names = self._folder.names("commits")
-        if not names:
+        while self._folder.has(_commit_file(self._version + 1)):
+            self._version += 1
+        if not self._version:
             return _Commit(self._partition)
-        return _Commit(**json.loads(self._folder.read_text(join("commits", names[-1]))))
+        return _Commit(**json.loads(self._folder.read_text(_commit_file(self._version))))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:

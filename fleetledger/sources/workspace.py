@@ -1,4 +1,4 @@
-"""Intermediate data that survives the loss of an executor, and writes that run side by side."""
+"""What a running job needs: intermediate data that survives a lost executor, and concurrency."""
 
 import tempfile
 from collections.abc import Callable, Iterator
@@ -72,6 +72,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for one block of code. A stream that is started in it keeps the value."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle.
 

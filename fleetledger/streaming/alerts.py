@@ -46,7 +46,8 @@ class DoubleBookingAlerts(MergingStreamJob):
             long_ago = F.expr("timestamp'0001-01-01 00:00:00Z'")
             reports = rows.unionByName(stored.withColumn("uploaded_at", long_ago))
             hot = find_hot_keys(reports, "vehicle_id")
-            known = reports.groupBy(*_BOOKING).agg(F.min("uploaded_at").alias("known_at"))
+            first_report = F.min("uploaded_at").alias("known_at")
+            known = hot.gather(reports).groupBy(*_BOOKING).agg(first_report)
             with staged(overlap_candidates(known, ["vehicle_id"], hot)) as candidates:
                 counted = count_known_overlaps(candidates, ["vehicle_id"], "known_at", hot)
                 is_new = F.col("known_at") > long_ago

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetledger.datasets import RENTALS, VEHICLES
 from fleetledger.functions.exact import TOTAL
@@ -15,7 +15,7 @@ from fleetledger.plans import marts
 from fleetledger.plans.facts import rentals_with, typed_rentals
 from fleetledger.sources.merge_table import Batch, MergeTable, by_hash, by_period
 from fleetledger.sources.uploads import read_uploads
-from fleetledger.sources.workspace import cached, side_by_side
+from fleetledger.sources.workspace import session_setting, side_by_side, staged
 from fleetledger.streaming.base import MergingStreamJob
 
 
@@ -42,6 +42,11 @@ class LiveDailyMetrics(MergingStreamJob):
     def writer(self) -> DataStreamWriter:
         return super().writer().outputMode("update")
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        # A stream keeps a state store per shuffle partition, and a few hold all dates.
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", "2"):
+            return super().start(every)
+
     def merge(self, batch: Batch, rows: DataFrame) -> None:
         # A replayed batch must run again for Spark to save its state, and does no harm here.
         self.days.merge(None, rows)
@@ -90,7 +95,7 @@ class LiveLocationMetrics(MergingStreamJob):
             mentions, self._PAIR, unseen.cast("long").alias("vehicles"), counted="is_rental"
         )
         vehicles = read_uploads(self.spark, self.input_dir, VEHICLES, multiline=self.multiline)
-        with cached(per_pair.where(F.col("rentals") > 0)) as arrived:
+        with staged(per_pair.where(F.col("rentals") > 0)) as arrived:
             self.totals.merge(batch, _per_vehicle_type(marts.with_vehicle_types(arrived, vehicles)))
             self.pairs.merge(batch, arrived.where(F.col("vehicles") > 0).select(*self._PAIR))
 

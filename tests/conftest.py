@@ -72,6 +72,11 @@ def mixed_dir(tmp_path_factory, test_data) -> str:
     return tables.write_archives(tmp_path_factory.mktemp("mixed"), mixed)
 
 
+@pytest.fixture(scope="session")
+def skewed_dir(tmp_path_factory) -> str:
+    return tables.write_archives(tmp_path_factory.mktemp("skewed"), tables.skewed())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return tables.write_archives(tmp_path_factory.mktemp("empty"), dict.fromkeys(tables.ODD, []))

@@ -149,3 +149,14 @@ ODD = {
     **_odd_dimensions(random.Random(2)),
     "raw_files": _odd_files(),
 }
+
+
+def skewed() -> Tables:
+    """The odd tables with a hot user, and a hot vehicle whose rate changes every other day."""
+    days = [datetime(2024, 1, 1) + timedelta(days=2 * number) for number in range(180)]
+    added = {
+        RENTALS.name: [row for row in ODD[RENTALS.name] if row[2] == "V1" and row[1] != "U5"] * 200,
+        "vehicles": [("V1", "Van", None, None, None, str(day.day), day) for day in days],
+        "users": [("U5", f"Desk {day.month}", None, None, None, None, day) for day in days] * 200,
+    }
+    return {name: rows + added.get(name, []) for name, rows in ODD.items()}

@@ -50,6 +50,13 @@ def test_analyses_neither_pair_nor_gather_rentals(spark, odd_dir, explain, query
     assert not re.search("Python|Pandas|Broadcast|Cartesian|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [analyses.double_bookings, analyses.fleet_utilization, analyses.vehicle_turnaround]
+)
+def test_one_shuffle_is_enough_without_hot_keys(spark, odd_dir, explain, query):
+    assert explain(query(spark, odd_dir)).count("Exchange") == 1
+
+
 def test_scans_read_only_the_columns_in_use(spark, odd_dir, explain):
     plan = explain(compute_mart(spark, odd_dir, DAILY_MART))
     rentals, users = re.findall("ReadSchema: struct<(.*)>", plan)

@@ -16,7 +16,8 @@ from tests.compare import assert_rows, rows_of
 from tests.tables import ODD, write_csv
 
 # Made-up text that a careless CSV reader or writer would change.
-AWKWARD = [" padded ", " ", "a,b", '"', '""', 'say "hi"', "back\\slash\\", "#1", "null", "é\t🚗"]
+QUOTES = ['"', '""', 'say "hi"', '"a","b"', '\\"', '\x00"']
+AWKWARD = [*QUOTES, " padded ", " ", "a,b", "back\\slash\\", "#1", "null", "\x00", "é\t\U0001f697"]
 LINE_BREAKS = ["two\nlines", "two\r\nlines", "return\r", "\n"]
 
 

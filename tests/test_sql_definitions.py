@@ -4,9 +4,12 @@ from importlib.resources import files
 
 import pytest
 
+from fleetledger.datasets import RENTALS, USERS
 from fleetledger.jobs.marts import ALL_MARTS
+from fleetledger.operators.skew import find_hot_keys
 from fleetledger.plans.definitions import plan_sql, query_sql
 from fleetledger.queries import analyses, compute_mart, drilldowns, reports, tables
+from fleetledger.sources.uploads import read_uploads
 from tests.compare import assert_matches_sql
 
 
@@ -32,6 +35,25 @@ def test_query_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), plan_sql(query.__name__), empty_dir)
 
 
+def test_skewed_tables_have_hot_keys(spark, skewed_dir):
+    assert find_hot_keys(read_uploads(spark, skewed_dir, RENTALS), "vehicle_id").values == ("V1",)
+    assert find_hot_keys(read_uploads(spark, skewed_dir, USERS), "user_id").values == ("U5",)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        analyses.double_bookings,
+        analyses.vehicle_turnaround,
+        analyses.rate_realization,
+        reports.top_spending_users,
+        tables.user_profile_history,
+    ],
+)
+def test_query_with_hot_keys(spark, skewed_dir, query):
+    assert_matches_sql(query(spark, skewed_dir), plan_sql(query.__name__), skewed_dir)
+
+
 @pytest.mark.parametrize("query", _stated_queries("fleetledger.queries", drilldowns))
 def test_drilldown(spark, odd_dir, query):
     assert_matches_sql(query(spark, odd_dir), query_sql(query.__name__), odd_dir)
