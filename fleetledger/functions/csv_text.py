@@ -15,7 +15,8 @@ _QUOTED = r'(?s)^".*"\z'
 
 def csv_lines(text: ColumnOrName) -> Column:
     """The non-blank lines of a file whose lines end in LF or CRLF."""
-    return F.filter(F.split(text, r"\r?\n"), lambda line: line.rlike(r"\S"))
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.filter(lines, lambda line: line.rlike(r"\S"))
 
 
 def csv_header(text: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """Checking and reading uploaded CSV files whose headers differ.
 
-``files`` holds one file per row, as ``read_whole_files`` gives them. Nothing here shuffles.
+``files`` holds one file per row, as ``read_whole_files`` gives them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +50,7 @@ def file_records(files: DataFrame, dataset: Dataset) -> DataFrame:
     """The numbered data lines of a dataset's accepted files, with columns taken by name.
 
     Of repeated names the first counts. A column is null where a line or the header lacks it.
+    Lines are dealt out evenly before they are parsed, so one long file holds nothing up.
     """
     own_files = _with_header(files.where(F.col("dataset") == dataset.name), "csv_text")
     positions = (
@@ -62,6 +63,7 @@ def file_records(files: DataFrame, dataset: Dataset) -> DataFrame:
         .select("file_path", *positions, csv_lines("csv_text").alias("lines"))
         .select("file_path", *dataset.columns, lines)
         .where(F.col("record_number") > 0)
+        .hint("rebalance")
         .withColumn("fields", csv_fields("line"))
         .select("file_path", F.col("record_number").cast("long"), *values)
     )

@@ -38,8 +38,11 @@ def read_uploads(
     """All rows of a dataset as text, with ``uploaded_at``; see ``Dataset.conform``.
 
     A CSV file whose header disagrees with the others fails the read, where Spark by default
-    would take its fields by position. ``multiline`` allows line breaks inside quoted fields, at
-    the price of one task per file; in a file with CRLF line ends, Spark reads them as LF.
+    would take its fields by position.
+
+    ``multiline`` allows line breaks inside quoted fields; in a file with CRLF line ends, Spark
+    reads them as LF. It also parses much faster. But each file is then one task, and a quote that
+    is never closed swallows the lines after it.
     """
     archive = f"{dataset.name}.parquet"
     if Folder(spark, data_dir).has(archive):

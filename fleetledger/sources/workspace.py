@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.sources.storage import ScratchFolder, join
 
+_COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -65,7 +67,9 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Lineage stays, so lost blocks are computed again."""
-    rows.persist()
+    # Ids seldom repeat within a cached batch, so trying to compress them only costs time.
+    with session_setting(rows.sparkSession, _COMPRESS_CACHE, "false"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -14,8 +14,12 @@ from fleetledger.operators.intervals import reached
 from fleetledger.operators.projection import select_once
 from fleetledger.plans.facts import rentals_with, typed_rentals
 from fleetledger.sources.merge_table import PERIOD_S, Batch, MergeTable, by_date, by_span
+from fleetledger.sources.workspace import side_by_side
 from fleetledger.streaming.base import MergingStreamJob
 
+_USER_DAY = ["user_id", "day"]
+_DAY_SCHEMA = f"user_id string, day date, first_s bigint, rentals bigint, revenue {TOTAL}"
+
 
 class UserSessions(MergingStreamJob):
     """Each user's bursts of rentals, which end after 72 quiet hours.
@@ -81,8 +85,8 @@ def _per_session(pieces: DataFrame) -> DataFrame:
 class SignupConversion(MergingStreamJob):
     """The rentals of each signup's first 30 days, whichever of the two is uploaded first.
 
-    Both streams are stored as one row per user and day. The signups of the periods that a batch
-    can affect are then matched afresh, and take the place of those periods' results.
+    Both streams are stored by user and day. The signups of the periods that a batch can affect
+    are then matched afresh. A profile that is merely uploaded again affects none.
     """
 
     name = "stream_signup_conversion"
@@ -90,16 +94,16 @@ class SignupConversion(MergingStreamJob):
 
     @cached_property
     def conversions(self) -> MergeTable:
-        schema = f"user_id string, day date, first_s bigint, rentals bigint, revenue {TOTAL}"
-        return MergeTable(self.spark, self.path("conversions"), schema, by_date("day"))
+        return MergeTable(self.spark, self.path("conversions"), _DAY_SCHEMA, by_date("day"))
 
     @cached_property
-    def events(self) -> MergeTable:
-        schema = (
-            "user_id string, day date, is_signup boolean, "
-            f"first_s bigint, rentals bigint, revenue {TOTAL}"
-        )
-        return MergeTable(self.spark, self.path("events"), schema, by_date("day"))
+    def rental_days(self) -> MergeTable:
+        return MergeTable(self.spark, self.path("rental_days"), _DAY_SCHEMA, by_date("day"))
+
+    @cached_property
+    def signups(self) -> MergeTable:
+        schema = "user_id string, day date"
+        return MergeTable(self.spark, self.path("signups"), schema, by_date("day"))
 
     def stream(self) -> DataFrame:
         signup_day = parse_date("signup_date").alias("day")
@@ -112,18 +116,25 @@ class SignupConversion(MergingStreamJob):
             F.lit(1).alias("rentals"),
             F.col("amount").alias("revenue"),
         )
-        events = starts.unionByName(signups, allowMissingColumns=True)
-        return events.withColumn("is_signup", F.isnull("rentals"))
+        return starts.unionByName(signups, allowMissingColumns=True)
 
     def merge(self, batch: Batch, rows: DataFrame) -> None:
-        self.events.merge(batch, _per_day(rows, "is_signup"))
+        is_signup = F.isnull("rentals")
+        reported = rows.where(is_signup).select(*_USER_DAY).distinct()
+        new_signups = reported.join(self.signups.read(), _USER_DAY, "left_anti")
+        side_by_side(
+            self.spark,
+            lambda: self.signups.merge(batch, new_signups),
+            lambda: self.rental_days.merge(batch, _per_day(rows.where(~is_signup))),
+        )
+
         reach = range(math.ceil(self.window_days * DAY / PERIOD_S) + 1)
-        affected = {period - step for period in self.events.last_written() for step in reach}
+        affected = self.signups.last_written() | {
+            period - step for period in self.rental_days.last_written() for step in reach
+        }
         following = {period + step for period in affected for step in reach}
-
-        signups = self.events.read(affected).where("is_signup").select("user_id", "day").distinct()
-        rental_days = self.events.read(following).where("NOT is_signup")
-        self.conversions.replace(batch, affected, _per_day(self._match(signups, rental_days)))
+        matches = self._match(self.signups.read(affected), self.rental_days.read(following))
+        self.conversions.replace(batch, affected, _per_day(matches))
 
     def _match(self, signups: DataFrame, rental_days: DataFrame) -> DataFrame:
         """The rental days within each signup's window, under the signup's ``day``.
@@ -149,8 +160,8 @@ class SignupConversion(MergingStreamJob):
         )
 
 
-def _per_day(events: DataFrame, *keys: str) -> DataFrame:
-    return events.groupBy("user_id", "day", *keys).agg(
+def _per_day(rentals: DataFrame) -> DataFrame:
+    return rentals.groupBy(*_USER_DAY).agg(
         F.min("first_s").alias("first_s"),
         F.sum("rentals").alias("rentals"),
         F.sum("revenue").alias("revenue"),

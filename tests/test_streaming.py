@@ -115,6 +115,20 @@ def test_signup_conversion(replay):
     assert_rows(replay(renters.SignupConversion).result(), expected)
 
 
+@pytest.mark.parametrize("job_type", [renters.UserSessions, renters.SignupConversion])
+def test_a_batch_leaves_results_of_distant_periods_as_stored(spark, tmp_path, job_type):
+    job = job_type(spark, str(tmp_path), str(tmp_path / "output"))
+    stored_files = []
+    for day in (datetime(2024, 1, 5), datetime(2024, 11, 5)):
+        rental = ("T1", "U1", "V1", "1", "1", str(day), None, "20", day)
+        profile = ("U1", None, None, None, "2024-01-01", None, day)
+        write_archives(tmp_path, {RENTALS.name: [rental], USERS.name: [profile]})
+        job.start().awaitTermination()
+        stored_files.append(set(job.result().inputFiles()))
+    assert stored_files[0]
+    assert stored_files[0] <= stored_files[1]
+
+
 def test_double_booking_alerts(replay):
     timed = [row for row in ROWS if row.vehicle_id and row.is_timed]
     reports = grouped(timed, lambda row: (row.vehicle_id, row.start, row.end))
