@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.catalog import INCREMENTAL_JOBS, STREAM_JOBS, open_tables
 from fleetledger.datasets import RENTALS, MissingColumnsError
 from fleetledger.jobs import marts, publish, refresh, reports
-from fleetledger.queries import analyses, drilldowns, predictions
+from fleetledger.queries import analyses, drilldowns, predictions, tables
 from fleetledger.sources.tables import export_result
 from fleetledger.sources.uploads import read_uploads
 
@@ -52,7 +52,7 @@ def _queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-ANALYSES = _queries_of(analyses, drilldowns)
+ANALYSES = _queries_of(analyses, tables, drilldowns)
 PREDICTIONS = _queries_of(predictions)
 
 
@@ -66,6 +66,11 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     publish.ingest_rental_files(spark, options.input, options.output)
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn files with differing headers into a Parquet input folder for the other commands."""
+    publish.archive_uploads(spark, options.input, options.output)
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge one batch of uploads into a stored table, unless it was merged before."""
     job = MERGES[options.name](spark, options.output)
@@ -137,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command(_job, list(JOBS))
     command(_ingest)
+    command(_archive)
     merge = command(_merge, list(MERGES))
     merge.add_argument("--batch", required=True, help="a name that no other batch has")
     merge.add_argument("--dimensions", help="folder with all users, if the input folder has none")

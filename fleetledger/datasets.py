@@ -32,10 +32,18 @@ class Dataset:
     required: tuple[str, ...]
     aliases: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def archive(self) -> str:
+        return f"{self.name}.parquet"
+
     @property
     def text_schema(self) -> str:
         return ", ".join(f"{name} string" for name in self.columns)
 
+    @property
+    def upload_schema(self) -> str:
+        return f"{self.text_schema}, uploaded_at timestamp"
+
     def conform(self, rows: DataFrame, required: Iterable[str] | None = None) -> DataFrame:
         """Bring uploaded rows into one shape: the text columns in order, then ``uploaded_at``.
 

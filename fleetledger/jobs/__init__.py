@@ -1 +1 @@
-"""Batch jobs. Each reads an input folder, writes into an output folder and is safe to rerun."""
+"""Batch jobs. Each reads an input folder and writes into an output folder."""

@@ -18,14 +18,12 @@ from fleetledger.sources.merge_table import Batch, MergeTable, by_hash, by_perio
 from fleetledger.sources.storage import join
 from fleetledger.sources.workspace import side_by_side
 
-UPLOAD_SCHEMA = f"{RENTALS.text_schema}, uploaded_at timestamp"
-
 _ID_RANGES = 10_000
 
 
 def side_table(spark: SparkSession, path: str) -> MergeTable:
     """A folder for uploaded rentals that a job sets aside unchanged."""
-    return MergeTable(spark, path, UPLOAD_SCHEMA, by_period("unix_seconds(uploaded_at)"))
+    return MergeTable(spark, path, RENTALS.upload_schema, by_period("unix_seconds(uploaded_at)"))
 
 
 class LatestRentals:
@@ -45,7 +43,7 @@ class LatestRentals:
         self.table = MergeTable(
             spark,
             join(output_dir, self.name),
-            UPLOAD_SCHEMA,
+            RENTALS.upload_schema,
             f"coalesce({id_range}, {by_hash(spark, 'transaction_id')})",
             self._latest,
         )

@@ -1,9 +1,11 @@
 """Jobs that publish row-level tables and summaries next to the marts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.datasets import LOCATIONS, RENTALS, USERS, VEHICLES
+from fleetledger.datasets import DATASETS, LOCATIONS, RENTALS, USERS, VEHICLES, Dataset
 from fleetledger.functions.times import month_start
 from fleetledger.jobs.marts import MEASURED_COLUMNS
 from fleetledger.plans import accounts, estimates, facts, files, quality
@@ -90,18 +92,39 @@ def enrich_rentals(
     return ENRICHED_RENTALS.read(spark, output_dir).drop("start_month")
 
 
+def _list_rejected(uploaded: DataFrame, output_dir: str) -> None:
+    rejected = files.check_headers(uploaded).where(~F.col("accepted"))
+    REJECTED_FILES.write(rejected.select("file_path", "missing_columns"), output_dir)
+
+
 def ingest_rental_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store the rows of rental files with any usable header, and list the files set aside."""
     uploaded = read_whole_files(spark, input_dir).where(F.col("dataset") == RENTALS.name)
-    rejected = files.check_headers(uploaded).where(~F.col("accepted"))
+    records = files.file_records(uploaded, RENTALS).drop("uploaded_at")
     side_by_side(
         spark,
-        lambda: REJECTED_FILES.write(rejected.select("file_path", "missing_columns"), output_dir),
-        lambda: INGESTED_RENTALS.write(files.file_records(uploaded, RENTALS), output_dir),
+        partial(INGESTED_RENTALS.write, records, output_dir),
+        partial(_list_rejected, uploaded, output_dir),
     )
     return INGESTED_RENTALS.read(spark, output_dir)
 
 
+def archive_uploads(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Turn all datasets' files, whatever their headers, into an input folder for the other jobs.
+
+    An existing archive may be the only copy of its uploads, so the job fails rather than replace
+    one. Files that lack required columns are listed in ``rejected_files``.
+    """
+    uploaded = read_whole_files(spark, input_dir)
+
+    def archive(dataset: Dataset) -> None:
+        rows = files.file_records(uploaded, dataset).select(*dataset.columns, "uploaded_at")
+        StoredTable(dataset.archive, dataset.upload_schema).write(rows, output_dir, replace=False)
+
+    side_by_side(spark, *(partial(archive, dataset) for dataset in DATASETS))
+    _list_rejected(uploaded, output_dir)
+
+
 def quarantine_rentals(
     spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
 ) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.times import hours, month_start
-from fleetledger.operators.projection import select_once
 from fleetledger.plans.facts import rentals_with
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
@@ -53,21 +52,20 @@ def approx_active_users(rentals: DataFrame) -> DataFrame:
 
 def approx_rental_percentiles(rentals: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of amounts and of hours per pickup location."""
-    measures = select_once(
-        rentals,
-        "pickup_location",
-        F.col("amount").cast("double"),
-        hours("duration_s").alias("hours"),
-    )
-    estimates = F.percentile_approx("value", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
+    measures = {"amount": F.col("amount").cast("double"), "hours": hours("duration_s")}
+
+    def summary(measure: str) -> Column:
+        estimates = F.percentile_approx(measure, list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
+        named = (estimates[index].alias(name) for index, name in enumerate(_PERCENTILES))
+        return F.struct(F.count(measure).alias("value_count"), *named).alias(measure)
+
     return (
-        measures.unpivot("pickup_location", ["amount", "hours"], "measure_name", "value")
-        .dropna(subset=["value"])
-        .groupBy("pickup_location", "measure_name")
-        .agg(
-            F.count("*").alias("value_count"),
-            *(estimates[index].alias(name) for index, name in enumerate(_PERCENTILES)),
-        )
+        rentals.withColumns(measures)
+        .groupBy("pickup_location")
+        .agg(*map(summary, measures))
+        .unpivot("pickup_location", list(measures), "measure_name", "summary")
+        .select("pickup_location", "measure_name", "summary.*")
+        .where(F.col("value_count") > 0)
     )
 
 

@@ -52,18 +52,20 @@ def file_records(files: DataFrame, dataset: Dataset) -> DataFrame:
     Of repeated names the first counts. A column is null where a line or the header lacks it.
     Lines are dealt out evenly before they are parsed, so one long file holds nothing up.
     """
-    own_files = _with_header(files.where(F.col("dataset") == dataset.name), "csv_text")
+    own_files = files.where(F.col("dataset") == dataset.name)
+    origin = ("file_path", "uploaded_at")
     positions = (
         (F.array_position("header", name) - 1).cast("int").alias(name) for name in dataset.columns
     )
     lines = F.posexplode_outer("lines").alias("record_number", "line")
     values = (F.nullif(F.get("fields", name), F.lit("")).alias(name) for name in dataset.columns)
     return (
-        own_files.where(F.size("missing") == 0)
-        .select("file_path", *positions, csv_lines("csv_text").alias("lines"))
-        .select("file_path", *dataset.columns, lines)
+        _with_header(own_files, "csv_text", "uploaded_at")
+        .where(F.size("missing") == 0)
+        .select(*origin, *positions, csv_lines("csv_text").alias("lines"))
+        .select(*origin, *dataset.columns, lines)
         .where(F.col("record_number") > 0)
         .hint("rebalance")
         .withColumn("fields", csv_fields("line"))
-        .select("file_path", F.col("record_number").cast("long"), *values)
+        .select(*origin, F.col("record_number").cast("long"), *values)
     )

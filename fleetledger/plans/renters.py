@@ -82,8 +82,9 @@ def user_rfm_scores(rentals: DataFrame, grades: int = 5) -> DataFrame:
     scale = standings.agg(F.struct(F.max(value_of["recency"]).alias("latest_day"), *thresholds))
 
     def score(name: str) -> Column:
-        reached = F.filter(f"scale.{name}", lambda lowest: F.col(name) >= lowest)
-        return F.size(reached).alias(f"{name}_score")
+        lowest = F.col(f"scale.{name}")
+        reached = (F.when(F.col(name) >= lowest[n - 1], n) for n in range(grades, 0, -1))
+        return F.coalesce(*reached).alias(f"{name}_score")
 
     return renters.withColumn("scale", scale.scalar()).select(
         "user_id",

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.jobs import publish
+from fleetledger.jobs.marts import DAILY_MART
 from fleetledger.plans import estimates
+from fleetledger.queries import compute_mart
 from fleetledger.sources.workspace import new_output_folder
 
 
@@ -22,6 +24,13 @@ def ingest_rental_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.ingest_rental_files(spark, data_dir, new_output_folder(spark))
 
 
+def unread_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart of the small files that have not been read yet, built from their archives."""
+    archive_dir = new_output_folder(spark)
+    publish.archive_uploads(spark, data_dir, archive_dir)
+    return compute_mart(spark, archive_dir, DAILY_MART)
+
+
 def quarantine_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rentals with faults, and the reasons."""
     return publish.quarantine_rentals(spark, data_dir, new_output_folder(spark))

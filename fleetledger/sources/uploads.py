@@ -44,9 +44,8 @@ def read_uploads(
     reads them as LF. It also parses much faster. But each file is then one task, and a quote that
     is never closed swallows the lines after it.
     """
-    archive = f"{dataset.name}.parquet"
-    if Folder(spark, data_dir).has(archive):
-        return dataset.conform(_read_archive(spark, join(data_dir, archive)), required)
+    if Folder(spark, data_dir).has(dataset.archive):
+        return dataset.conform(_read_archive(spark, join(data_dir, dataset.archive)), required)
     reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False, multiLine=multiline)
     rows = reader.csv(join(data_dir, dataset.name))
     return dataset.conform(rows.withColumn("uploaded_at", F.col(_LANDING_TIME)), required)
@@ -68,27 +67,25 @@ def stream_uploads(
 
     The schema is declared, so CSV files must have the dataset's columns in their usual order.
     """
-    schema = dataset.text_schema
-    archive = f"{dataset.name}.parquet"
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    if Folder(spark, data_dir).has(archive):
-        reader = reader.schema(f"{schema}, uploaded_at timestamp")
-        return dataset.conform(reader.parquet(join(data_dir, archive)))
-    reader = reader.schema(schema).options(**CSV_OPTIONS, enforceSchema=False, multiLine=multiline)
-    rows = reader.csv(join(data_dir, dataset.name))
+    if Folder(spark, data_dir).has(dataset.archive):
+        reader = reader.schema(dataset.upload_schema)
+        return dataset.conform(reader.parquet(join(data_dir, dataset.archive)))
+    reader = reader.options(**CSV_OPTIONS, enforceSchema=False, multiLine=multiline)
+    rows = reader.schema(dataset.text_schema).csv(join(data_dir, dataset.name))
     return dataset.conform(rows.withColumn("uploaded_at", F.col(_LANDING_TIME)))
 
 
 def read_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Small CSV files, one per row, as ``file_path``, ``dataset`` and ``csv_text``.
+    """Small CSV files, one per row, as ``file_path``, ``dataset``, ``csv_text`` and upload time.
 
     They come from the archive ``raw_files.parquet`` or else from the dataset folders.
     """
-    columns = ("file_path", "dataset", "csv_text")
+    columns = ("file_path", "dataset", "csv_text", "uploaded_at")
     folder = Folder(spark, data_dir)
     if folder.has(_FILE_ARCHIVE):
-        files = spark.read.parquet(join(data_dir, _FILE_ARCHIVE))
+        files = _read_archive(spark, join(data_dir, _FILE_ARCHIVE))
         return require_columns(files, columns, _FILE_ARCHIVE).select(*columns)
     paths = [join(data_dir, dataset.name) for dataset in DATASETS if folder.has(dataset.name)]
     if not paths:
@@ -97,4 +94,5 @@ def read_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_path"),
         F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("dataset"),
         F.col("value").alias("csv_text"),
+        F.col(_LANDING_TIME).alias("uploaded_at"),
     )

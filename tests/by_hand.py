@@ -43,17 +43,20 @@ def read_time(text: str | None) -> datetime | None:
     return time if str(time) == text else None
 
 
-def _read_key(text: str | None) -> int | None:
+def read_key(text: str | None) -> int | None:
     if not re.fullmatch(rf"\s*{_NUMBER}\s*", text or "", re.ASCII):
         return None
     key = int(Decimal(text))
     return key if -(2**31) <= key < 2**31 else None
 
 
-def _read_amount(text: str | None) -> Decimal | None:
+def read_amount(text: str | None) -> Decimal | None:
     if not re.fullmatch(rf"\s*{_NUMBER}([eE][+-]?\d+)?\s*", text or "", re.ASCII):
         return None
-    amount = Decimal(text).quantize(Decimal("1e-6"), ROUND_HALF_UP)
+    # Decimal takes no exponents of many digits, so those sizes are settled first.
+    if abs(float(text)) >= 1e13:
+        return None
+    amount = Decimal(text if float(text) else 0).quantize(Decimal("1e-6"), ROUND_HALF_UP)
     return amount if abs(amount) < 10**12 else None
 
 
@@ -61,7 +64,7 @@ def read_rentals(rows: Iterable[tuple]) -> list[Rental]:
     rentals = []
     for *fields, uploaded_at in rows:
         text = tuple(field or None for field in fields)
-        values = *map(_read_key, text[3:5]), *map(read_time, text[5:7]), _read_amount(text[7])
+        values = *map(read_key, text[3:5]), *map(read_time, text[5:7]), read_amount(text[7])
         rentals.append(Rental(*text[:3], *values, uploaded_at, text))
     return rentals
 

@@ -1,12 +1,14 @@
 """Column expressions: what text is readable, and how figures are rounded."""
 
-from datetime import date
+import random
+from datetime import UTC, date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetledger.functions import csv_text, exact, parsing, times
+from tests import by_hand
 
 # The malformed values in these tables are made up for the test.
 AMOUNTS = {
@@ -81,6 +83,37 @@ def test_text_is_read_or_becomes_null(spark, configure, ansi, zone, parse, reada
     assert _apply(spark, parse, expected) == expected
 
 
+def _mistyped(texts) -> set[str]:
+    """Made-up typing errors: characters that are added, dropped or replaced."""
+    pick, mistyped = random.Random(8), set()
+    for text in pick.choices(list(texts), k=8000):
+        for _ in range(pick.choice([1, 1, 2])):
+            at = pick.randrange(len(text) + 1)
+            typed = pick.choice(["", *"0123569+-.,:eETZ \t\v\f٣"])
+            text = text[:at] + typed + text[at + pick.randrange(2) :]
+        mistyped.add(text)
+    return mistyped
+
+
+def _read_seconds(text: str) -> float | None:
+    time = by_hand.read_time(text)
+    return time and time.replace(tzinfo=UTC).timestamp()
+
+
+@pytest.mark.parametrize(
+    ("parse", "read", "examples"),
+    [
+        (parsing.parse_amount, by_hand.read_amount, AMOUNTS),
+        (parsing.parse_location_key, by_hand.read_key, KEYS),
+        (parsing.parse_epoch_seconds, _read_seconds, TIMES),
+    ],
+    ids=["amount", "location_key", "time"],
+)
+def test_mistyped_text_is_read_as_by_hand(spark, parse, read, examples):
+    texts = _mistyped(examples)
+    assert _apply(spark, parse, texts) == {text: read(text) for text in texts}
+
+
 def test_means_are_rounded_once_with_halves_away_from_zero(spark):
     cases = [
         ("2.01", 2, 1.01),

@@ -5,13 +5,16 @@ from collections import Counter
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
-from fleetledger.datasets import MissingColumnsError
+from fleetledger.datasets import DATASETS, MissingColumnsError
 from fleetledger.jobs import marts, publish, refresh, reports
+from fleetledger.plans.definitions import plan_sql
+from fleetledger.queries.tables import unread_daily_metrics
 from fleetledger.sources.tables import StoredTable
+from fleetledger.sources.uploads import read_uploads
 from tests.by_hand import read_rentals
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.example import FILES, SUMMARY, saved_lines, write_example
-from tests.tables import ODD
+from tests.tables import ODD, write_csv
 
 CORE_TABLES = {
     "vlm_vehicle_location_metrics",
@@ -175,3 +178,19 @@ def test_ingest_takes_any_usable_header_and_lists_the_rest(spark, tmp_path, exam
     [(path, missing)] = rows_of(publish.REJECTED_FILES.read(spark, str(output)))
     assert path.endswith("short.csv")
     assert missing == "pickup_location,total_amount"
+
+
+def test_archives_of_files_with_any_header_feed_the_marts(spark, tmp_path, odd_dir, output):
+    for dataset in DATASETS:
+        rows = [row[:-1] for row in ODD[dataset.name]]
+        write_csv(tmp_path / "input", dataset.name, rows[::2])
+        backwards = [row[::-1] for row in rows[1::2]]
+        folder = write_csv(tmp_path / "input", dataset.name, backwards, dataset.columns[::-1])
+
+    publish.archive_uploads(spark, folder, str(output))
+    for dataset in DATASETS:
+        archived, uploaded = (read_uploads(spark, path, dataset) for path in (str(output), odd_dir))
+        assert_rows(archived.drop("uploaded_at"), uploaded.drop("uploaded_at"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        publish.archive_uploads(spark, folder, str(output))
+    assert_matches_sql(unread_daily_metrics(spark, folder), plan_sql("daily_metrics"), odd_dir)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from threading import Event
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,12 @@ def test_staged_rows_live_in_the_shared_folder_for_their_block(spark):
     assert Path(spark.conf.get("spark.checkpoint.dir")).exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
 def test_side_by_side_finishes_all_actions_before_it_fails(spark):
     failed, finished = Event(), Event()
 

@@ -70,6 +70,21 @@ def test_daily_metrics(replay):
     assert_rows(replay(metrics.LiveDailyMetrics).result(), expected)
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
+    rows = ODD[RENTALS.name]
+    job = metrics.LiveDailyMetrics(spark, write_csv(tmp_path, RENTALS.name, []), str(tmp_path))
+    query = job.start(every="1 second")
+    try:
+        for landed in (1, 2):
+            write_csv(tmp_path / "uploading", RENTALS.name, rows)
+            for file in (tmp_path / "uploading" / RENTALS.name).iterdir():
+                file.rename(tmp_path / RENTALS.name / file.name)
+            query.processAllAvailable()
+            assert sum(day[1] for day in job.result().collect()) == landed * len(rows)
+    finally:
+        query.stop()
+
+
 def test_location_metrics(spark, odd_dir, replay):
     live = replay(metrics.LiveLocationMetrics).result()
     assert_rows(live, compute_mart(spark, odd_dir, LOCATION_MART).select(*live.columns).distinct())
