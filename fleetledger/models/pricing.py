@@ -29,9 +29,9 @@ def _charged(rentals: DataFrame) -> DataFrame:
     return timed.where(F.col("amount") > 0)
 
 
-def _describe(charged: DataFrame, fleet: DataFrame) -> DataFrame:
+def _describe(charged: DataFrame, fleet: DataFrame, rentals: DataFrame) -> DataFrame:
     """Add the vehicle's details and the quantities that a price depends on."""
-    return lookup(charged, fleet, ["vehicle_id"]).withColumns(
+    return lookup(charged, fleet, ["vehicle_id"], skewed_like=rentals).withColumns(
         {
             "log_hours": F.log1p(hours("duration_s")),
             "log_days": F.log(billed_days("duration_s")),
@@ -71,7 +71,7 @@ def rental_amount_model(rentals: DataFrame, vehicles: DataFrame, cutoff: date) -
     )
     is_past = F.col("rental_date") < cutoff
     past = _charged(rentals).where(is_past)
-    later = _describe(_charged(rentals.where(~is_past)), fleet)
+    later = _describe(_charged(rentals.where(~is_past)), fleet, rentals)
 
     if past.isEmpty():
         predicted = F.greatest(F.col("rate") * billed_days("duration_s"), F.lit(0.0))
@@ -83,8 +83,9 @@ def rental_amount_model(rentals: DataFrame, vehicles: DataFrame, cutoff: date) -
             VectorAssembler(inputCols=[*features, "kinds"], outputCol="features"),
             GeneralizedLinearRegression(regParam=1e-3),
         ]
-        training = _describe(past, fleet).withColumns({**features, "label": F.log("amount")})
-        later = Pipeline(stages=stages).fit(training).transform(later.withColumns(features))
+        training = _describe(past, fleet, rentals).withColumn("label", F.log("amount"))
+        model = Pipeline(stages=stages).fit(training.withColumns(features))
+        later = model.transform(later.withColumns(features))
         predicted = F.least(F.exp("prediction"), F.lit(_LARGEST_AMOUNT))
     return later.select(
         "transaction_id",

@@ -1,45 +1,70 @@
-"""Joins against dimensions of any size."""
+"""Joins against dimensions of any size. None forces a broadcast."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.projection import select_once
-from fleetledger.operators.skew import HotKeys
+from fleetledger.operators.skew import HotKeys, find_hot_keys
+
+_SALTS = 1024
+
+
+def _deal_out(rows: DataFrame, is_hot: Column, by: Column) -> DataFrame:
+    """Give each hot row one ``_salt``. A task that is run again must find the same ``by``."""
+    return rows.withColumn("_salt", F.when(is_hot, F.pmod(by, _SALTS)).otherwise(0))
+
+
+def _send_to_all(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """Repeat each hot row for every ``_salt``."""
+    last = F.when(is_hot, _SALTS - 1).otherwise(0)
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+
+
+def _spark_will_broadcast(dimension: DataFrame) -> bool:
+    estimate = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the columns of a dimension with one row per key to rows whose keys may be skewed.
+    """Add the columns of a dimension with few rows per key to rows whose keys may be skewed.
+
+    Spark broadcasts a small dimension. For a large one, adaptive execution splits a hot key, but
+    only if both sides come straight from a shuffle, so the dimension's partitioning is hidden.
 
-    Spark broadcasts the dimension if it finds it small enough. Otherwise adaptive execution
-    splits a hot key's rows over many tasks, but only if both sides come straight from a shuffle.
-    A dimension that was just grouped by the key does not, so its partitioning is hidden here.
+    Spark judges by compressed size, however, and so overlooks masses of identical rows. Where
+    there may be such copies, pass the table that the rows come from as ``skewed_like``: the hot
+    values of the first key are then looked up there, and salted along with null.
     """
-    return rows.join(select_once(dimension, "*"), list(keys), how)
+    dimension = select_once(dimension, "*")
+    if skewed_like is None or _spark_will_broadcast(dimension):
+        return rows.join(dimension, list(keys), how)
+    is_hot = find_hot_keys(skewed_like, keys[0]).is_hot()
+    # Copies of a row differ in nothing but the task that holds them.
+    dealt = _deal_out(rows, is_hot | F.isnull(keys[0]), F.spark_partition_id())
+    return dealt.join(_send_to_all(dimension, is_hot), [*keys, "_salt"], how).drop("_salt")
 
 
-def salted_left_join(
-    rows: DataFrame, dimension: DataFrame, hot: HotKeys, salts: int = 1024
-) -> DataFrame:
+def fan_out(rows: DataFrame, dimension: DataFrame, hot: HotKeys) -> DataFrame:
     """A left join on ``hot.column`` to a dimension in which the hot keys have very many rows.
 
-    Spark cannot split the right side of a left join. So a hot key's dimension rows are dealt out
-    over ``salts`` groups, and its few ``rows`` are sent to each. ``hot`` must have been found in
-    the dimension, so that each of its keys has a match.
+    Spark cannot split the right side of a left join, so it is salted. ``hot`` must have been
+    found in the dimension, so that each of its keys has a match.
     """
     if not hot:
         return rows.join(dimension, hot.column, "left")
-    groups = F.when(hot.is_hot(), salts).otherwise(1)
-    dealt = dimension.withColumns(
-        {"_salt": F.pmod(F.hash(*dimension.columns), groups), "_matched": F.lit(True)}
-    )
+    dealt = _deal_out(dimension, hot.is_hot(), F.hash(*dimension.columns))
     return (
-        rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), groups - 1)))
-        .join(dealt, [hot.column, "_salt"], "left")
-        .where(F.col("_matched") | (groups == 1))
+        _send_to_all(rows, hot.is_hot())
+        .join(dealt.withColumn("_matched", F.lit(True)), [hot.column, "_salt"], "left")
+        .where(F.col("_matched") | ~hot.is_hot().eqNullSafe(True))
         .drop("_salt", "_matched")
     )
 

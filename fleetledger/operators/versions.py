@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.operators.projection import select_once
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.running import running, through
 from fleetledger.operators.skew import find_hot_keys
 
@@ -45,12 +45,12 @@ def as_of_join(
 
 
 def _join_periods(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    until = F.lead(time).over(Window.partitionBy(key).orderBy(time)).alias("_until")
-    periods = select_once(versions, "*", until).withColumnsRenamed({key: "_key", time: "_since"})
+    until = F.lead(time).over(Window.partitionBy(key).orderBy(time))
+    periods = versions.withColumn("_until", until).withColumnRenamed(time, "_since")
     at = F.col(time)
     in_force = (at >= F.col("_since")) & (F.isnull("_until") | (at < F.col("_until")))
-    matched = events.join(periods, (F.col(key) == F.col("_key")) & in_force)
-    return matched.drop("_key", "_since", "_until")
+    matched = lookup(events, periods, [key], "inner", skewed_like=events).where(in_force)
+    return matched.drop("_since", "_until")
 
 
 def _merge_timelines(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
@@ -66,5 +66,5 @@ def _merge_timelines(events: DataFrame, versions: DataFrame, key: str, time: str
         in_force=through(F.max, "version"),
     )
     answered = timeline.where(F.isnull("version") & F.isnotnull("in_force"))
-    answers = select_once(answered, key, time, *(f"in_force.{name}" for name in attributes))
-    return events.join(answers, [key, time]).select(*events.columns, *attributes)
+    answers = answered.select(key, time, *(f"in_force.{name}" for name in attributes))
+    return lookup(events, answers, [key, time], "inner", skewed_like=events)

@@ -54,7 +54,7 @@ def linked_user_accounts(rentals: DataFrame, users: DataFrame) -> DataFrame:
         .where(F.col("first_id") != F.col("last_id"))
         .drop("last_id")
     )
-    links = lookup(holders, shared, ["address"], "inner")
+    links = lookup(holders, shared, ["address"], "inner", skewed_like=holders)
     roots = connected_components(links, "user_id", "first_id").withColumnRenamed("node", "user_id")
 
     members = select_once(

@@ -91,5 +91,5 @@ def enriched_rentals(
     wide = figures
     for dimension in labels:
         key, *added = dimension.columns
-        wide = lookup(wide, dimension, [key]).select(*wide.columns, *added)
+        wide = lookup(wide, dimension, [key], skewed_like=rentals).select(*wide.columns, *added)
     return wide

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.exact import ratio, ratio_two_places
 from fleetledger.functions.times import midnights_crossed
-from fleetledger.operators.joins import count_copies, lookup, salted_left_join
+from fleetledger.operators.joins import count_copies, fan_out, lookup
 from fleetledger.operators.projection import select_once
 from fleetledger.operators.skew import find_hot_keys
 from fleetledger.operators.totals import (
@@ -38,7 +38,7 @@ def with_vehicle_types(totals: DataFrame, vehicles: DataFrame, how: str = "left"
 def with_profiles(totals: DataFrame, users: DataFrame) -> DataFrame:
     """Give totals by ``user_id`` each listed name and email, counted once per listing."""
     profiles = count_copies(users, *PROFILE)
-    return repeat_totals(salted_left_join(totals, profiles, find_hot_keys(users, "user_id")))
+    return repeat_totals(fan_out(totals, profiles, find_hot_keys(users, "user_id")))
 
 
 def with_location_labels(figures: DataFrame, locations: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def daily_totals(rentals: DataFrame, users: DataFrame, *extra: Column) -> DataFr
     repeated = count_copies(users, "user_id").where(F.col("copies") > 1)
     copies = F.coalesce("copies", F.lit(1))
     return (
-        lookup(rentals, repeated, ["user_id"])
+        lookup(rentals, repeated, ["user_id"], skewed_like=rentals)
         .groupBy("rental_date")
         .agg(
             F.sum(copies).alias("daily_transaction_count"),

@@ -35,7 +35,7 @@ def rental_faults(
     uploads: DataFrame, vehicles: DataFrame, users: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """Every rental's text with ``reasons``, its faults joined by commas; null if it has none."""
-    rows = typed_rentals(uploads, F.struct(*RENTALS.columns).alias("text"))
+    rows = rentals = typed_rentals(uploads, F.struct(*RENTALS.columns).alias("text"))
     listed_keys = {
         "user": users.select("user_id"),
         "vehicle": vehicles.select("vehicle_id"),
@@ -48,7 +48,8 @@ def rental_faults(
         "order": F.col("duration_s") < 0,
     }
     for reason, keys in listed_keys.items():
-        rows = lookup(rows, keys.distinct().withColumn(f"has_{reason}", F.lit(True)), keys.columns)
+        listed = keys.distinct().withColumn(f"has_{reason}", F.lit(True))
+        rows = lookup(rows, listed, keys.columns, skewed_like=rentals)
         faults[reason] = F.isnull(f"has_{reason}")
     reasons = F.concat_ws(",", *(F.when(found, reason) for reason, found in faults.items()))
     return rows.select("text.*", F.nullif(reasons, F.lit("")).alias("reasons"))

@@ -171,7 +171,9 @@ def daily_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def rental_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rentals in the order in which they start, undated ones last."""
     timeline = _per_rental(spark, data_dir, F.col("start_s"))
-    return timeline.orderBy(F.asc_nulls_last("start_s"), F.asc_nulls_last("transaction_id"))
+    order = map(F.asc_nulls_last, ["start_s", "transaction_id"])
+    # The last key lets several tasks share the copies of one row.
+    return timeline.orderBy(*order, F.spark_partition_id())
 
 
 def largest_charges(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

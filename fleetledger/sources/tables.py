@@ -5,11 +5,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger.sources.storage import Folder, join
 from fleetledger.sources.uploads import CSV_OPTIONS
 
+_WRITE_LANES = 16
+
 
 def file_per_folder(rows: DataFrame, column: str) -> DataFrame:
     """Have each of many small subfolders written by one task, on all cores."""
@@ -17,8 +20,13 @@ def file_per_folder(rows: DataFrame, column: str) -> DataFrame:
 
 
 def even_files(rows: DataFrame, column: str) -> DataFrame:
-    """Gather each subfolder's rows into files of even size; many tasks write a large one."""
-    return rows.hint("rebalance", column)
+    """Gather each subfolder's rows into a few files, or more for a large one.
+
+    Spark splits a large subfolder by its compressed size. Lanes also divide masses of identical
+    rows, which compress to almost nothing.
+    """
+    lanes = F.pmod(F.spark_partition_id(), _WRITE_LANES)
+    return rows.withColumn("_lane", lanes).hint("rebalance", column, "_lane").drop("_lane")
 
 
 @dataclass(frozen=True)

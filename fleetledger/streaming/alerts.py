@@ -32,7 +32,7 @@ class DoubleBookingAlerts(MergingStreamJob):
 
     @cached_property
     def bookings(self) -> MergeTable:
-        """Every booking as often as it was reported. A batch reads the periods around its own."""
+        """The bookings of every batch. A later one reads only the periods around its own."""
         partition = by_span("start_s", "end_s")
         return MergeTable(self.spark, self.path("bookings"), _BOOKING_SCHEMA, partition)
 
@@ -52,7 +52,7 @@ class DoubleBookingAlerts(MergingStreamJob):
                 counted = count_known_overlaps(candidates, ["vehicle_id"], "known_at", hot)
                 is_new = F.col("known_at") > long_ago
                 self.alerts.merge(batch, counted.where(is_new & (F.col("overlaps") > 1)))
-            self.bookings.merge(batch, rows.select(*_BOOKING))
+            self.bookings.merge(batch, rows.select(*_BOOKING).distinct())
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger.operators import intervals
-from fleetledger.operators.joins import salted_left_join
+from fleetledger.operators.joins import fan_out
 from fleetledger.operators.ranking import top_k, value_standings
 from fleetledger.operators.running import after, before, running, through
 from fleetledger.operators.skew import HotKeys, find_hot_keys
@@ -57,7 +57,7 @@ def test_hot_keys_are_those_with_many_rows(spark):
 
 def test_salting_leaves_a_left_join_as_it_is(spark, spans, hot):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), ("unlisted",), (None,)], "key string")
-    assert_rows(salted_left_join(rows, spans, hot), rows.join(spans, "key", "left"))
+    assert_rows(fan_out(rows, spans, hot), rows.join(spans, "key", "left"))
 
 
 def test_running_aggregates(spark, hot):

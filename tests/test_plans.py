@@ -9,6 +9,7 @@ from fleetledger.jobs.marts import ALL_MARTS, DAILY_MART, LOCATION_MART
 from fleetledger.operators.joins import count_copies, lookup
 from fleetledger.plans import reports
 from fleetledger.queries import analyses, compute_mart
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -86,3 +87,17 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure, explain):
     joined = lookup(rows, count_copies(spark.range(1000).toDF("key"), "key"), ["key"])
     assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in explain(joined)
+
+
+@pytest.mark.parametrize("copied_key", ["0", "NULL"])
+def test_lookup_spreads_copies_of_a_row(spark, configure, copied_key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(90_000, numPartitions=16).selectExpr(f"if(id % 3 = 0, {copied_key}, id) key")
+    dimension = count_copies(spark.range(1000).toDF("key"), "key")
+
+    joined = lookup(rows, dimension, ["key"], skewed_like=rows)
+    sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size["count"] for size in sizes) < 10_000
+    plain = rows.join(dimension, "key", "left")
+    assert_rows(joined.groupBy("copies").count(), plain.groupBy("copies").count())

@@ -46,11 +46,16 @@ def test_skewed_tables_have_hot_keys(spark, skewed_dir):
         analyses.double_bookings,
         analyses.vehicle_turnaround,
         analyses.rate_realization,
+        analyses.linked_user_accounts,
+        reports.daily_trend,
         reports.top_spending_users,
+        tables.enriched_rentals,
+        tables.quarantine_rentals,
         tables.user_profile_history,
     ],
 )
-def test_query_with_hot_keys(spark, skewed_dir, query):
+def test_query_with_hot_keys(spark, configure, skewed_dir, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(query(spark, skewed_dir), plan_sql(query.__name__), skewed_dir)
 
 
