@@ -176,5 +176,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         spark.catalog.setCurrentDatabase(options.database)
     try:
         options.action(spark, options)
-    except (MissingColumnsError, AnalysisException) as error:
+    except (MissingColumnsError, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(str(error)) from error

@@ -31,6 +31,7 @@ class Dataset:
     columns: tuple[str, ...]
     required: tuple[str, ...]
     aliases: Mapping[str, str] = field(default_factory=dict)
+    other_folders: tuple[str, ...] = ()
 
     @property
     def archive(self) -> str:
@@ -95,6 +96,7 @@ RENTALS = Dataset(
         "start_time": "rental_start_time",
         "end_time": "rental_end_time",
     },
+    other_folders=("transactions",),
 )
 VEHICLES = Dataset(
     "vehicles",

@@ -45,7 +45,10 @@ def linked_user_accounts(rentals: DataFrame, users: DataFrame) -> DataFrame:
     Every account is linked only to the smallest account of each of its addresses, so a
     placeholder address costs one link per account rather than one per pair.
     """
-    address = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
+    email = F.trim("email")
+    ascii_lower = F.translate(email, string.ascii_uppercase, string.ascii_lowercase)
+    # Translating is slow, and few addresses need it.
+    address = F.when(email.rlike("[A-Z]"), ascii_lower).otherwise(email)
     accounts = users.dropna(subset=["user_id"])
     holders = select_once(accounts, "user_id", address.alias("address")).where("address != ''")
     shared = (

@@ -6,6 +6,7 @@ archive is used where both exist.
 """
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ _LANDING_TIME = "_metadata.file_modification_time"
 _FILE_ARCHIVE = "raw_files.parquet"
 
 
+def _csv_folder(folder: Folder, dataset: Dataset) -> str:
+    """The first of a dataset's folder names that exists, or else its usual one."""
+    return next(filter(folder.has, (dataset.name, *dataset.other_folders)), dataset.name)
+
+
 def read_uploads(
     spark: SparkSession,
     data_dir: str,
@@ -44,10 +50,11 @@ def read_uploads(
     reads them as LF. It also parses much faster. But each file is then one task, and a quote that
     is never closed swallows the lines after it.
     """
-    if Folder(spark, data_dir).has(dataset.archive):
+    folder = Folder(spark, data_dir)
+    if folder.has(dataset.archive):
         return dataset.conform(_read_archive(spark, join(data_dir, dataset.archive)), required)
     reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False, multiLine=multiline)
-    rows = reader.csv(join(data_dir, dataset.name))
+    rows = reader.csv(join(data_dir, _csv_folder(folder, dataset)))
     return dataset.conform(rows.withColumn("uploaded_at", F.col(_LANDING_TIME)), required)
 
 
@@ -69,11 +76,12 @@ def stream_uploads(
     """
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    if Folder(spark, data_dir).has(dataset.archive):
+    folder = Folder(spark, data_dir)
+    if folder.has(dataset.archive):
         reader = reader.schema(dataset.upload_schema)
         return dataset.conform(reader.parquet(join(data_dir, dataset.archive)))
     reader = reader.options(**CSV_OPTIONS, enforceSchema=False, multiLine=multiline)
-    rows = reader.schema(dataset.text_schema).csv(join(data_dir, dataset.name))
+    rows = reader.schema(dataset.text_schema).csv(join(data_dir, _csv_folder(folder, dataset)))
     return dataset.conform(rows.withColumn("uploaded_at", F.col(_LANDING_TIME)))
 
 
@@ -87,12 +95,16 @@ def read_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
     if folder.has(_FILE_ARCHIVE):
         files = _read_archive(spark, join(data_dir, _FILE_ARCHIVE))
         return require_columns(files, columns, _FILE_ARCHIVE).select(*columns)
-    paths = [join(data_dir, dataset.name) for dataset in DATASETS if folder.has(dataset.name)]
-    if not paths:
+    tables = [
+        spark.read.text(join(data_dir, name), wholetext=True).select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.lit(dataset.name).alias("dataset"),
+            F.col("value").alias("csv_text"),
+            F.col(_LANDING_TIME).alias("uploaded_at"),
+        )
+        for dataset in DATASETS
+        if folder.has(name := _csv_folder(folder, dataset))
+    ]
+    if not tables:
         raise FileNotFoundError(f"{data_dir} holds no uploaded files")
-    return spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("dataset"),
-        F.col("value").alias("csv_text"),
-        F.col(_LANDING_TIME).alias("uploaded_at"),
-    )
+    return reduce(DataFrame.union, tables)

@@ -53,9 +53,9 @@ def test_exported_text_comes_back_unchanged(spark, tmp_path):
     assert_rows(read_result(spark, path, result.schema), result)
 
 
-def test_other_header_names_and_absent_optional_columns(spark, tmp_path):
+def test_other_folder_and_header_names_and_absent_optional_columns(spark, tmp_path):
     header = "end_time start_time pickup_location_id total_amount vehicle_id user_id".split()
-    folder = write_csv(tmp_path, RENTALS.name, [("b", "a", "7", "", "V1", "U1")], header)
+    folder = write_csv(tmp_path, "transactions", [("b", "a", "7", "", "V1", "U1")], header)
     uploads = read_uploads(spark, folder, RENTALS).drop("uploaded_at")
     assert rows_of(uploads) == [(None, "U1", "V1", "7", None, "a", "b", None)]
 
