@@ -1,75 +1,47 @@
-"""Graph algorithms that work on blocks of bounded size, so that they need few passes.
+"""Graph algorithms as passes of joins and sums, the same at every size.
 
-Each pass is stored in the shared folder, and a lost executor costs one pass at most. The functions
-that run in tasks are nested, so Spark ships them and executors need only NumPy and pandas.
+Each pass is stored in the shared folder, so a lost executor costs one pass at most.
 """
 
-import math
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.operators.groups import with_totals
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.projection import select_once
 from fleetledger.sources.workspace import materialize
 
 
-def _block(blocks: int, *columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(blocks))
-
-
-def connected_components(
-    links: DataFrame, left: str, right: str, block_edges: int = 500_000
-) -> DataFrame:
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Map each linked ``node`` to the smallest node of its component, ``root``.
 
-    Roots themselves are left out. Every block of edges is first contracted to stars. Stars from
-    different blocks are then joined by the alternating large-star and small-star method of Kiveris
-    et al. (2014), whose passes grow with the logarithm of a chain's length.
+    Roots themselves are left out. This is the alternating large-star and small-star method of
+    Kiveris et al. (2014), whose passes grow with the logarithm of a chain's length.
     """
     pairs = links.where(F.col(left) != F.col(right))
     ends = [F.greatest(left, right).alias("node"), F.least(left, right).alias("root")]
     edges = materialize(pairs.select(*ends).distinct())
-    blocks = math.ceil(edges.count() / block_edges) or 1
-    edges = materialize(_contract_blocks(edges, blocks))
-    while blocks > 1 and not _only_stars(edges):
+    while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)).distinct())
     return edges
 
 
-def _contract_blocks(edges: DataFrame, blocks: int) -> DataFrame:
-    def to_stars(block: pd.DataFrame) -> pd.DataFrame:
-        names, numbers = np.unique(block.to_numpy().ravel(), return_inverse=True)
-        ends, roots = numbers.reshape(-1, 2), np.arange(len(names))
-        while len(ends):
-            np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-            ends = roots[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        stars = pd.DataFrame({"node": names, "root": names[roots]})
-        return stars[stars["node"] != stars["root"]]
-
-    return edges.groupBy(_block(blocks, "node", "root")).applyInPandas(to_stars, edges.schema)
-
-
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge down to that end's own lowest neighbour."""
-    onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = lookup(edges, onward, ["root"])
-    return select_once(moved, "node", F.coalesce("lowest", "root").alias("root"))
+    both_ways = edges.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("hub", "node"))
+    return (
+        with_totals(both_ways, ["hub"], "node", lowest=(F.min, "node"))
+        .where(F.col("node") > F.col("hub"))
+        .select("node", F.least("hub", "lowest").alias("root"))
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and its other lower neighbours, to its lowest neighbour."""
     attached = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return lookup(edges, _lowest_neighbours(edges), ["node"]).select(
+    return with_totals(edges, ["node"], "root", lowest=(F.min, "root")).select(
         attached.alias("node"), F.col("lowest").alias("root")
     )
 
@@ -82,51 +54,72 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_nodes: int = 2000
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, steps_per_pass: int = 10
 ) -> DataFrame:
     """The ``score`` of each ``node`` of edges with ``source``, ``target`` and positive ``weight``.
 
-    Scores add up to 1, and their errors to at most ``tolerance``. This is block Jacobi iteration:
-    a pass sums what each node receives from other blocks of nodes, and then solves every block
-    exactly. A node without outgoing edges passes its score evenly to all. That only scales the
-    solution, so the passes let it drain away and the scores are scaled once at the end.
+    Scores add up to 1, and their errors to at most ``tolerance``. A pass takes several steps of
+    power iteration, and the next one starts from the blend of those steps that changes least.
+    A node without outgoing edges passes its score evenly to all. That only scales the solution,
+    so the steps let it drain away and the scores are scaled once at the end.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    blocks = math.ceil(nodes.count() / block_nodes) or 1
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = materialize(lookup(edges, outflow, ["source"]).select("source", "target", share))
-
-    scores = nodes.withColumns({"score": F.lit(1.0), "change": F.lit(1.0)})
-    while True:
-        scores = materialize(_rank_pass(links, scores, damping, blocks))
-        total, change = scores.agg(F.sum("score"), F.sum("change")).first()
-        if blocks == 1 or 2 * change * damping / (1 - damping) <= tolerance * total:
-            scaled = F.col("score") / F.lit(total)
-            return scores.select(F.col("source").alias("node"), scaled.alias("score"))
-
-
-def _rank_pass(links: DataFrame, scores: DataFrame, damping: float, blocks: int) -> DataFrame:
-    def solve(block: pd.DataFrame) -> pd.DataFrame:
-        targets, nodes = pd.factorize(block["target"])
-        system = np.identity(len(nodes))
-        np.subtract.at(system, (targets, nodes.get_indexer(block["source"])), block["share"])
-        solution = np.linalg.solve(system, 1 - damping + np.bincount(targets, block["inflow"]))
-        change = np.abs(solution - np.bincount(targets, block["score"]))
-        return pd.DataFrame({"source": nodes, "score": solution, "change": change})
-
-    is_inner = _block(blocks, "source") == _block(blocks, "target")
-    inflow = (
-        lookup(links.where(~is_inner), scores, ["source"])
-        .groupBy(F.col("target").alias("source"))
-        .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+    shares = with_totals(edges, ["source"], "target", outflow=(F.sum, "weight")).select(
+        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
-    nodes = scores.join(inflow, "source", "left").withColumn("target", F.col("source"))
+    # A loop without a share carries a node's earlier scores through a step.
+    loops = nodes.withColumn("target", F.col("source"))
+    links = materialize(shares.unionByName(loops, allowMissingColumns=True))
+    scores = links.where(F.isnull("share")).select("source", F.lit(1.0).alias("score"))
+
+    total, settled = 1.0, links.isEmpty()
+    while not settled:
+        for _ in range(steps_per_pass):
+            scores = _step(links, scores)
+        steps = materialize(scores)
+        score, total, change = _best_blend(steps)
+        scores = steps.select("source", score.alias("score"))
+        settled = 2 * change * damping / (1 - damping) <= tolerance * total
+    return scores.select(F.col("source").alias("node"), (F.col("score") / total).alias("score"))
+
+
+def _step(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add a column with the scores that follow from those in the last column."""
+    earlier = scores.columns[1:]
+    received = F.coalesce(F.sum(F.col("share") * F.col(earlier[-1])), F.lit(0.0))
     return (
-        nodes.unionByName(links.where(is_inner), allowMissingColumns=True)
-        .fillna(0, ["score", "inflow", "share"])
-        .groupBy(_block(blocks, "target"))
-        .applyInPandas(solve, scores.schema)
+        lookup(links, scores, ["source"], "inner")
+        .groupBy(F.col("target").alias("source"))
+        .agg(
+            *(F.max(F.when(F.isnull("share"), F.col(name))).alias(name) for name in earlier),
+            (1 - damping + received).alias(f"step_{len(earlier)}"),
+        )
     )
+
+
+def _best_blend(steps: DataFrame) -> tuple[Column, float, float]:
+    """Reduced rank extrapolation: a blend of the steps, its sum, and its absolute last change.
+
+    The last step is taken alone if it changes less, so a pass is never worse than plain iteration.
+    """
+    scores = [F.col(name) for name in steps.columns[1:]]
+    changes = [later - earlier for earlier, later in zip(scores, scores[1:])]
+    products = steps.select("*", F.posexplode(F.array(*changes))).groupBy("pos")
+    sums = products.agg(*(F.sum(F.col("col") * change) for change in changes))
+    gram = np.array(sorted(sums.collect()))[:, 1:]
+    scale = np.sqrt(gram.diagonal()) + 1e-100
+    ridge = 1e-14 * np.identity(len(changes))
+    solution = np.linalg.solve(gram / np.outer(scale, scale) + ridge, 1 / scale) / scale
+    choices = [solution / solution.sum(), np.identity(len(changes))[-1]]
+
+    def blend(weights: np.ndarray, columns: Sequence[Column]) -> Column:
+        return sum(float(weight) * column for weight, column in zip(weights, columns))
+
+    outcomes = steps.agg(
+        *(F.array(F.sum(F.abs(blend(w, changes))), F.sum(blend(w, scores[1:]))) for w in choices)
+    ).first()
+    best = 0 if outcomes[0][0] < outcomes[1][0] else 1
+    change, total = outcomes[best]
+    return blend(choices[best], scores[1:]), total, change

@@ -24,6 +24,7 @@ class Measure(NamedTuple):
     value: ColumnOrName
     descending: bool = False
     inclusive: bool = False
+    ties_only: bool = False
 
 
 def before(aggregate: Aggregate, value: ColumnOrName) -> Measure:
@@ -41,6 +42,11 @@ def through(aggregate: Aggregate, value: ColumnOrName) -> Measure:
     return Measure(aggregate, value, inclusive=True)
 
 
+def tied(aggregate: Aggregate, value: ColumnOrName) -> Measure:
+    """Over the row itself and those that tie with it."""
+    return Measure(aggregate, value, inclusive=True, ties_only=True)
+
+
 def running(
     rows: DataFrame, keys: Sequence[str], time: str, hot: HotKeys, **measures: Measure
 ) -> DataFrame:
@@ -85,7 +91,8 @@ def _accumulate(
         direction = F.desc_nulls_first if measure.descending else F.asc_nulls_first
         ordered = Window.partitionBy(*keys).orderBy(direction(order))
         if measure.inclusive:
-            return ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+            start = Window.currentRow if measure.ties_only else Window.unboundedPreceding
+            return ordered.rangeBetween(start, Window.currentRow)
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     return rows.withColumns(

@@ -38,13 +38,17 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft: str) -> None:
-        """Make a new file appear whole or not at all, by renaming a ``draft`` of it."""
-        stream = self._files.create(self._child(draft), False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new file."""
+        stream = self._files.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str, draft: str) -> None:
+        """Make a new file appear whole or not at all, by renaming a ``draft`` of it."""
+        self.write_bytes(draft, text.encode())
         self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:

@@ -1,4 +1,4 @@
-"""The graph algorithms against brute-force versions, in one block and in several."""
+"""The graph algorithms against brute-force versions."""
 
 import random
 from collections import Counter
@@ -27,27 +27,27 @@ def _scores_by_hand(weights: dict[tuple, int], damping: float) -> dict:
     return scores
 
 
-@pytest.mark.parametrize("block_edges", [1000, 25])
-def test_components_of_chains_stars_and_loops(spark, block_edges):
+def test_components_of_chains_stars_and_loops(spark):
     names = [f"n{number}" for number in range(80)] + ["Ａ", "\U0001f697"]
     random.Random(5).shuffle(names)
     chain, star, pair = names[:50], names[50:80], names[80:]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
     frame = spark.createDataFrame([*map(tuple, links), ("alone", "alone"), ("x", None)], ["a", "b"])
     expected = [(node, min(part)) for part in (chain, star, pair) for node in sorted(part)[1:]]
-    assert_rows(connected_components(frame, "a", "b", block_edges), expected)
+    assert_rows(connected_components(frame, "a", "b"), expected)
 
 
-def test_page_rank_over_several_blocks(spark):
+@pytest.mark.parametrize("sources, targets, trips", [(40, 50, 200), (1, 2, 3)])
+def test_page_rank_meets_its_tolerance(spark, sources, targets, trips):
     pick = random.Random(6)
-    weights = Counter((pick.randrange(9), pick.randrange(12)) for _ in range(60))
+    weights = Counter((pick.randrange(sources), pick.randrange(targets)) for _ in range(trips))
     edges = spark.createDataFrame(
         [(*edge, weight) for edge, weight in weights.items()], "source int, target int, weight int"
     )
-    scores = dict(rows_of(page_rank(edges, damping=0.3, tolerance=1e-4, block_nodes=6)))
-    expected = _scores_by_hand(weights, damping=0.3)
+    scores = dict(rows_of(page_rank(edges)))
+    expected = _scores_by_hand(weights, damping=0.85)
     assert scores.keys() == expected.keys()
-    assert sum(abs(scores[node] - expected[node]) for node in expected) <= 1e-4
+    assert sum(abs(scores[node] - expected[node]) for node in expected) <= 1e-9
 
 
 def test_location_flow_rank(spark, odd_dir):
