@@ -18,7 +18,7 @@ from fleetledger.llm.documents import text_of, with_fields
 from fleetledger.llm.tasks import map_values
 
 _HASH_BITS = 16
-_GEAR = np.array([xxh32_intdigest(bytes([byte])) >> _HASH_BITS for byte in range(256)], np.uint16)
+GEAR = np.array([xxh32_intdigest(bytes([byte])) >> _HASH_BITS for byte in range(256)], np.uint16)
 _LENGTH_MASK = 0xFFFF
 _DIGEST_MASK = 2**63 - 1 - _LENGTH_MASK
 
@@ -71,7 +71,7 @@ def _fingerprint(content: bytes, chunk_bytes: int) -> list[int]:
 def split_chunks(content: bytes, target: int) -> Iterator[bytes]:
     """The chunks of ``content``, in order."""
     # The rolling hash `(hash << 1) + gear[byte]` at every byte, by doubling the bytes covered.
-    hashes = _GEAR.take(np.frombuffer(content, np.uint8))
+    hashes = GEAR.take(np.frombuffer(content, np.uint8))
     for covered in (1, 2, 4, 8):
         hashes[covered:] += hashes[:-covered] << covered
     odds = 2**_HASH_BITS // target
