@@ -3,25 +3,25 @@
 import math
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.exact import or_zero
+from fleetledger.operators.running import after, running_in_slices
 from fleetledger.plans.facts import rentals_with
-from fleetledger.sources.workspace import cached, materialize
+from fleetledger.sources.workspace import materialize, staged
 
 BASELINE_DAYS = 28
 
 _YEAR = 365.25
 _RECENT_DAYS = 56
-# History begins where this share of rentals has passed, so a mistyped year cannot lengthen it.
-_STRAY_SHARE = 0.005
-# A busy day is busier than this share of the days with rentals.
-_BUSY_SHARE = 0.9
-# No day counts as more busy days, so a mistyped amount or a mass resend cannot steer the fit.
-_MAX_BUSY_DAYS = 3
+# The loss is quadratic within this many typical errors, and linear beyond.
+_HUBER_ERRORS = 4
+_MIN_TYPICAL_ERROR = 0.05
+_FITTING_STEPS = 8
+# The days of a silence this long weigh half. A longer one is a closure or follows a mistyped date.
+_SILENCE_DAYS = 28
 # A location's own pattern outweighs the network's once it rests on this many rentals.
 _PRIOR_RENTALS = 40
 
@@ -35,61 +35,78 @@ def _daily_totals(rentals: DataFrame, cutoff: date, *keys: str) -> DataFrame:
     )
 
 
-def _calendar_features(history_days: int) -> list[Column]:
-    """Weekdays, then the recent level, then trend and season, as far as history supports them."""
+def _calendar_features() -> list[tuple[Column, float]]:
+    """Level, weekdays, recent level, trend and season, each with the size of a credible effect."""
     day = F.col("day")
-    features = [F.pmod(day, 7) == weekday for weekday in range(1, 7)]
-    if history_days >= 2 * _RECENT_DAYS:
-        features.append(day >= -_RECENT_DAYS)
-    if history_days >= _YEAR + _RECENT_DAYS:
-        angle = day * (2 * math.pi / _YEAR)
-        features += [day / _YEAR, F.sin(angle), F.cos(angle), F.sin(2 * angle), F.cos(2 * angle)]
-    return [feature.cast("double") for feature in features]
+    angle = day * (2 * math.pi / _YEAR)
+    features = [
+        (F.lit(1), 10.0),
+        *((F.pmod(day, 7) == weekday, 0.3) for weekday in range(7)),
+        (day >= -_RECENT_DAYS, 0.1),
+        (5 * F.tanh(day / (5 * _YEAR)), 0.3),
+        *((wave(angle * cycles), 0.3 / cycles**2) for cycles in (1, 2) for wave in (F.sin, F.cos)),
+    ]
+    return [(feature.cast("double"), credible) for feature, credible in features]
+
+
+def _history(totals: DataFrame, measure: str) -> DataFrame:
+    """Every ``day`` from the first rental to the cutoff, with its ``value`` and its ``weight``."""
+    past = totals.where(F.col("day") < 0)
+    active = past.groupBy("day").agg(F.sum(measure).cast("double").alias("value"))
+    linked = running_in_slices(active, [], "day", F.shiftright("day", 10), next=after(F.min, "day"))
+    quiet_days, is_active = or_zero("next") - F.col("day") - 1, F.col("offset") == 0
+    day = F.col("day") + F.col("offset")
+    evidence = F.when(is_active, 1).otherwise(1 / (1 + (quiet_days / _SILENCE_DAYS) ** 2))
+    return linked.withColumn("offset", F.explode(F.sequence(F.lit(0), quiet_days))).select(
+        day.alias("day"),
+        F.when(is_active, F.col("value")).otherwise(0).alias("value"),
+        (evidence * F.pow(0.5, -day / _YEAR)).alias("weight"),
+    )
 
 
 def _network_forecast(totals: DataFrame, measure: str, horizon_days: int) -> DataFrame:
     """The ``forecast`` of a measure over all locations, for each ``day`` of the horizon.
 
-    A Poisson regression makes weekday, season and trend multiply. It weighs recent days more,
-    and gives way to the plain mean while history is shorter than two weeks. Values are fitted as
-    multiples of a busy day, without which the fit diverges on a history with long closures.
+    One quasi-Poisson regression on all days makes weekday, season and trend multiply. A day's
+    weight halves with each year of age. A ridge penalty holds back the effects that a short history
+    cannot show, and Huber's loss keeps a mistyped amount or a mass resend from steering the fit.
     """
-    day, value = F.col("day"), F.col("value")
-    history = (
-        totals.where(day < 0)
-        .groupBy("day")
-        .agg(F.sum("rentals").alias("rentals"), F.sum(measure).cast("double").alias("value"))
-    )
-    first_day, busy_day, total = history.agg(
-        F.floor(F.percentile(day, _STRAY_SHARE, F.col("rentals"))),
-        F.percentile(F.when(value > 0, value), _BUSY_SHARE),
-        F.sum(value),
-    ).first()
-    days = totals.sparkSession.range(first_day or 0, horizon_days, numPartitions=1).select(
-        F.col("id").cast("int").alias("day")
-    )
-    if busy_day is None or first_day > -14:
-        mean = total / -first_day if first_day else 0.0
-        return days.where(day >= 0).withColumn("forecast", F.lit(mean))
-
-    features = array_to_vector(F.array(*_calendar_features(-first_day)))
-    calendar = days.withColumn("features", features)
-    training = (
-        calendar.where(day < 0)
-        .join(history, "day", "left")
-        .select(
-            "features",
-            F.least(F.greatest(value / busy_day, F.lit(0)), F.lit(_MAX_BUSY_DAYS)).alias("label"),
-            F.pow(0.5, -day / _YEAR).alias("weight"),
-        )
-    )
-    regression = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=1e-4, tol=1e-4
-    )
-    with cached(training):
-        model = regression.fit(training)
-    forecast = (F.col("prediction") * busy_day).alias("forecast")
-    return model.transform(calendar.where(day >= 0)).select("day", forecast)
+    features, credible = zip(*_calendar_features())
+    with staged(_history(totals, measure).withColumn("x", F.array(*features))) as history:
+        [level] = history.agg(F.median(F.nullif(F.abs("value"), F.lit(0)))).first()
+        effects = _fit(history, level, np.array(credible)) if level else np.zeros(len(features))
+    days = totals.sparkSession.range(horizon_days, numPartitions=1).selectExpr("int(id) AS day")
+    forecast = (level or 0.0) * _expected(effects)
+    return days.withColumn("x", F.array(*features)).select("day", forecast.alias("forecast"))
+
+
+def _expected(effects: np.ndarray) -> Column:
+    numbers = ", ".join(f"{effect:.17e}" for effect in effects)
+    terms = f"zip_with(x, array({numbers}), (feature, effect) -> feature * effect)"
+    return F.exp(F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)"))
+
+
+def _fit(history: DataFrame, level: float, credible: np.ndarray) -> np.ndarray:
+    """Fisher scoring, on values as multiples of ``level``. Spark sums each step's equations."""
+    effects, typical_error = np.zeros(len(credible)), 0.5
+    weight, mean, feature, pull = map(F.col, ["weight", "mean", "feature", "pull"])
+    error = (F.col("value") / level - mean) / F.sqrt(mean)
+    sums = [
+        F.sum(weight * F.abs(pull)) / (F.sum(weight) + 1e-9),
+        F.sum(weight * F.sqrt(mean) * pull * feature),
+        *(F.sum(weight * mean * feature * F.col("x")[n]) for n in range(len(credible))),
+    ]
+    for _ in range(_FITTING_STEPS):
+        limit = F.lit(_HUBER_ERRORS * typical_error)
+        slope_of_loss = F.signum(error) * F.least(F.abs(error), limit)
+        fitted = history.withColumn("mean", _expected(effects)).withColumn("pull", slope_of_loss)
+        equations = fitted.select("*", F.posexplode("x").alias("n", "feature")).groupBy("n")
+        rows = np.array(sorted(equations.agg(*sums).collect()))
+        typical_error = max(float(rows[0, 1]), _MIN_TYPICAL_ERROR)
+        penalty = (typical_error / credible) ** 2
+        step = np.linalg.solve(rows[:, 3:] + np.diag(penalty), rows[:, 2] - penalty * effects)
+        effects += step / max(1, np.abs(step).max())
+    return effects
 
 
 def _sum_within(measure: str, days: int) -> Column:
@@ -120,14 +137,12 @@ def location_demand_forecast(rentals: DataFrame, cutoff: date, horizon_days: int
     forecast: its long-run share, corrected for its recent level and for its weekly rhythm.
     """
     totals = _daily_totals(rentals, cutoff, "pickup_location")
-    busy_day = F.percentile("rentals", _BUSY_SHARE).over(Window.partitionBy("pickup_location"))
-    usual = F.least("rentals", busy_day * _MAX_BUSY_DAYS)
-    history = totals.where(F.col("day") < 0).withColumn("usual", usual)
+    history = totals.where(F.col("day") < 0)
     weekday = F.pmod("day", 7)
-    week = (or_zero(F.sum(F.when(weekday == n, F.col("usual")))) for n in range(7))
+    week = (or_zero(F.sum(F.when(weekday == n, F.col("rentals")))) for n in range(7))
     profile = F.struct(
-        F.sum("usual").alias("rentals"),
-        _sum_within("usual", _RECENT_DAYS).alias("recent"),
+        F.sum("rentals").alias("rentals"),
+        _sum_within("rentals", _RECENT_DAYS).alias("recent"),
         F.array(*week).alias("week"),
     )
     own, network = F.col("own"), F.col("network")
