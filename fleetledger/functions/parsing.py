@@ -5,6 +5,8 @@ seconds), so a pattern decides what is readable and the cast only converts it. E
 the name of a text column.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,3 +56,11 @@ def parse_date(text: str) -> Column:
     """A real date written exactly as ``yyyy-MM-dd``."""
     return F.expr(f"""
         CASE WHEN {text} >= '0001' AND {text} RLIKE r'{_DATE}' THEN try_cast({text} AS date) END""")
+
+
+def loose_text(text: str) -> Column:
+    """A text without surrounding spaces and with its ASCII letters in upper case."""
+    trimmed = F.trim(text)
+    # Translating is slow, and only text with other characters needs it.
+    translated = F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(F.length(text) == F.octet_length(text), F.upper(trimmed)).otherwise(translated)

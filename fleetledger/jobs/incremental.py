@@ -14,7 +14,7 @@ from fleetledger.operators.totals import TOTALS_SCHEMA, merge_totals
 from fleetledger.operators.versions import current_rows
 from fleetledger.plans import marts
 from fleetledger.plans.facts import typed_rentals
-from fleetledger.sources.merge_table import Batch, MergeTable, by_hash, by_period
+from fleetledger.sources.merge_table import BUCKETS, Batch, MergeTable, by_hash, by_period
 from fleetledger.sources.storage import join
 from fleetledger.sources.workspace import side_by_side
 
@@ -29,9 +29,10 @@ def side_table(spark: SparkSession, path: str) -> MergeTable:
 class LatestRentals:
     """The latest version of each transaction, which absorbs corrections and resent rows.
 
-    Transaction numbers are issued in sequence, so partitions are ranges of them and a batch
-    rewrites only the recent ones. Choose ``ids_per_partition`` near a day's volume. Ranges wrap
-    around after 10,000, and ids without a number are spread by hash.
+    A batch writes only its own transactions, which reads prefer to older versions. Numbers are
+    issued in sequence, so partitions are ranges of them, and only the recent ones ever have to be
+    compacted. Choose ``ids_per_partition`` near a day's volume. Ranges wrap around after 10,000,
+    and ids without a number are spread by hash.
     """
 
     name = "latest_rentals"
@@ -44,8 +45,9 @@ class LatestRentals:
             spark,
             join(output_dir, self.name),
             RENTALS.upload_schema,
-            f"coalesce({id_range}, {by_hash(spark, 'transaction_id')})",
+            f"coalesce({id_range}, {by_hash('transaction_id', BUCKETS)})",
             self._latest,
+            ["transaction_id"],
         )
         self.without_id = side_table(spark, join(output_dir, "rentals_without_id"))
 
@@ -77,6 +79,7 @@ class DailyMetrics:
             f"rental_date date, daily_transaction_count bigint, daily_revenue {TOTAL}, "
             "last_uploaded_at timestamp",
             combine=self._add_up,
+            max_layers=1,
         )
 
     @staticmethod
@@ -88,9 +91,8 @@ class DailyMetrics:
         )
 
     def apply(self, batch: str, uploads: DataFrame, users: DataFrame) -> None:
-        latest = F.max("uploaded_at").alias("last_uploaded_at")
-        totals = marts.daily_totals(typed_rentals(uploads), users, latest)
-        self.table.merge(Batch(batch), totals)
+        totals = marts.daily_totals(typed_rentals(uploads), users, "uploaded_at")
+        self.table.merge(Batch(batch), totals.withColumnRenamed("uploaded_at", "last_uploaded_at"))
 
     def result(self) -> DataFrame:
         return marts.daily_figures(self.table.read())
@@ -100,20 +102,23 @@ class UserMetrics:
     """The user mart, stored as exact totals so that means and rounding equal a full rebuild.
 
     A night's renters are few, but lie all over the mart. Their totals are therefore written as a
-    layer that reads add to the stored ones, and the mart is rewritten once in ``max_layers``
-    batches rather than every night.
+    layer, and a read adds up the layers for those users alone. The mart is rewritten once in
+    ``max_layers`` batches rather than every night.
     """
 
     name = "incremental_user_metrics"
     dimensions = (USERS,)
 
-    def __init__(self, spark: SparkSession, output_dir: str, max_layers: int = 8):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, max_layers: int = 32, buckets: int = BUCKETS
+    ):
         self.table = MergeTable(
             spark,
             join(output_dir, self.name),
             ", ".join([*(f"{name} string" for name in marts.PROFILE), TOTALS_SCHEMA]),
-            by_hash(spark, "user_id"),
+            by_hash("user_id", buckets),
             lambda totals: merge_totals(totals, marts.PROFILE),
+            ["user_id"],
             max_layers,
         )
 

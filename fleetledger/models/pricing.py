@@ -13,6 +13,7 @@ from fleetledger.functions.exact import or_zero
 from fleetledger.functions.parsing import parse_amount
 from fleetledger.functions.times import billed_days, hours
 from fleetledger.operators.joins import lookup
+from fleetledger.operators.skew import HotKeys, find_hot_keys
 from fleetledger.operators.versions import current_rows
 from fleetledger.plans.facts import timed_rentals
 
@@ -29,9 +30,9 @@ def _charged(rentals: DataFrame) -> DataFrame:
     return timed.where(F.col("amount") > 0)
 
 
-def _describe(charged: DataFrame, fleet: DataFrame, rentals: DataFrame) -> DataFrame:
+def _describe(charged: DataFrame, fleet: DataFrame, hot: HotKeys) -> DataFrame:
     """Add the vehicle's details and the quantities that a price depends on."""
-    return lookup(charged, fleet, ["vehicle_id"], skewed_like=rentals).withColumns(
+    return lookup(charged, fleet, ["vehicle_id"], hot=hot).withColumns(
         {
             "log_hours": F.log1p(hours("duration_s")),
             "log_days": F.log(billed_days("duration_s")),
@@ -71,7 +72,8 @@ def rental_amount_model(rentals: DataFrame, vehicles: DataFrame, cutoff: date) -
     )
     is_past = F.col("rental_date") < cutoff
     past = _charged(rentals).where(is_past)
-    later = _describe(_charged(rentals.where(~is_past)), fleet, rentals)
+    hot = find_hot_keys(rentals, "vehicle_id")
+    later = _describe(_charged(rentals.where(~is_past)), fleet, hot)
 
     if past.isEmpty():
         predicted = F.greatest(F.col("rate") * billed_days("duration_s"), F.lit(0.0))
@@ -83,7 +85,7 @@ def rental_amount_model(rentals: DataFrame, vehicles: DataFrame, cutoff: date) -
             VectorAssembler(inputCols=[*features, "kinds"], outputCol="features"),
             GeneralizedLinearRegression(regParam=1e-3),
         ]
-        training = _describe(past, fleet, rentals).withColumn("label", F.log("amount"))
+        training = _describe(past, fleet, hot).withColumn("label", F.log("amount"))
         model = Pipeline(stages=stages).fit(training.withColumns(features))
         later = model.transform(later.withColumns(features))
         predicted = F.least(F.exp("prediction"), F.lit(_LARGEST_AMOUNT))

@@ -2,18 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.exact import or_zero
 
 
-def fill_quiet_days(days: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
+def fill_quiet_days(
+    days: DataFrame, keys: Sequence[str], date: str, until: Column | None = None
+) -> DataFrame:
     """Add a row of zeros for each date that a key lacks between its first and its last.
 
-    ``days`` has one row per key and non-null date, and all its other columns are figures.
+    ``days`` has one row per key and non-null date, and all its other columns are figures. With
+    ``until``, which is evaluated on a key's last row, its series goes on through that date.
     """
     following = F.lead(date).over(Window.partitionBy(*keys).orderBy(date))
+    if until is not None:
+        following = F.coalesce(following, F.date_add(until, 1))
     figures = (
         F.when(F.col("_offset") == 0, F.col(name)).otherwise(0).alias(name)
         for name in days.drop(*keys, date).columns

@@ -77,7 +77,7 @@ def page_rank(
     total, settled = 1.0, links.isEmpty()
     while not settled:
         for _ in range(steps_per_pass):
-            scores = _step(links, scores)
+            scores = _step(links, scores, damping)
         steps = materialize(scores)
         score, total, change = _best_blend(steps)
         scores = steps.select("source", score.alias("score"))
@@ -85,7 +85,7 @@ def page_rank(
     return scores.select(F.col("source").alias("node"), (F.col("score") / total).alias("score"))
 
 
-def _step(links: DataFrame, scores: DataFrame) -> DataFrame:
+def _step(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
     """Add a column with the scores that follow from those in the last column."""
     earlier = scores.columns[1:]
     received = F.coalesce(F.sum(F.col("share") * F.col(earlier[-1])), F.lit(0.0))

@@ -145,7 +145,7 @@ def count_known_overlaps(
     last_whole_block = F.expr("shiftright(turn + 1, level) - 1")
     roles = F.stack(F.lit(2), own_block, F.lit(False), last_whole_block, F.lit(True))
     placed = (
-        lookup(spans, turns, [*keys, known_at])
+        lookup(spans, turns, [*keys, known_at], hot=hot or None)
         .withColumn("level", F.explode(levels))
         .select(*spans.columns, "level", roles.alias("block", "probe"))
         # An odd block is only ever needed as the second half of a block twice its size.

@@ -22,9 +22,11 @@ def _send_to_all(rows: DataFrame, is_hot: Column) -> DataFrame:
     return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
 
-def _spark_will_broadcast(dimension: DataFrame) -> bool:
-    estimate = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
+def salted(rows: DataFrame, dimension: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt`` that spreads the rows of hot and null keys over many tasks."""
+    # Copies of a row differ in nothing but the task that holds them.
+    dealt = _deal_out(rows, hot.is_hot() | F.isnull(hot.column), F.spark_partition_id())
+    return dealt, _send_to_all(dimension, hot.is_hot())
 
 
 def lookup(
@@ -32,7 +34,7 @@ def lookup(
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    skewed_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the columns of a dimension with few rows per key to rows whose keys may be skewed.
 
@@ -40,16 +42,13 @@ def lookup(
     only if both sides come straight from a shuffle, so the dimension's partitioning is hidden.
 
     Spark judges by compressed size, however, and so overlooks masses of identical rows. Where
-    there may be such copies, pass the table that the rows come from as ``skewed_like``: the hot
-    values of the first key are then looked up there, and salted along with null.
+    there may be such copies, pass the ``hot`` keys of the rows, which are then salted.
     """
     dimension = select_once(dimension, "*")
-    if skewed_like is None or _spark_will_broadcast(dimension):
+    if hot is None:
         return rows.join(dimension, list(keys), how)
-    is_hot = find_hot_keys(skewed_like, keys[0]).is_hot()
-    # Copies of a row differ in nothing but the task that holds them.
-    dealt = _deal_out(rows, is_hot | F.isnull(keys[0]), F.spark_partition_id())
-    return dealt.join(_send_to_all(dimension, is_hot), [*keys, "_salt"], how).drop("_salt")
+    dealt, repeated = salted(rows, dimension, hot)
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def fan_out(rows: DataFrame, dimension: DataFrame, hot: HotKeys) -> DataFrame:
@@ -60,7 +59,7 @@ def fan_out(rows: DataFrame, dimension: DataFrame, hot: HotKeys) -> DataFrame:
     """
     if not hot:
         return rows.join(dimension, hot.column, "left")
-    dealt = _deal_out(dimension, hot.is_hot(), F.hash(*dimension.columns))
+    dealt = _deal_out(dimension, hot.is_hot(), F.hash(F.spark_partition_id(), *dimension.columns))
     return (
         _send_to_all(rows, hot.is_hot())
         .join(dealt.withColumn("_matched", F.lit(True)), [hot.column, "_salt"], "left")

@@ -1,5 +1,6 @@
 """Finding the keys that hold too many rows for one task."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,9 +42,21 @@ def find_hot_keys(rows: DataFrame, column: str, min_rows: int = 20_000) -> HotKe
 
     There are at most two per partition. Their sizes are estimated from the key column alone.
     """
+    return find_all_hot_keys(rows, [column], min_rows)[column]
+
+
+def find_all_hot_keys(
+    rows: DataFrame, columns: Sequence[str], min_rows: int = 20_000
+) -> dict[str, HotKeys]:
+    """Like ``find_hot_keys``, for several columns in one scan."""
     most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(column).sample(_COUNTED_SHARE, seed=0).dropna().rollup(column).count()
+    counted = rows.select(*columns).sample(_COUNTED_SHARE, seed=0).dropna("all")
+    counts = counted.groupingSets([[], *([name] for name in columns)], *columns).count()
     crowded = counts.where(F.col("count") >= min_rows * _COUNTED_SHARE)
-    sizes = dict(crowded.orderBy(F.desc("count")).take(most + 1))
-    total = sizes.pop(None, 0)
-    return HotKeys(column, tuple(key for key, size in sizes.items() if size * most >= total))
+    # The largest count is that of all rows.
+    largest = crowded.orderBy(F.desc("count")).take(len(columns) * most + 1)
+    hot = [row for row in largest if row["count"] * most >= largest[0]["count"]]
+    return {
+        name: HotKeys(name, tuple(row[name] for row in hot if row[name] is not None))
+        for name in columns
+    }

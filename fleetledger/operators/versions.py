@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import lookup
-from fleetledger.operators.running import running, through
-from fleetledger.operators.skew import find_hot_keys
+from fleetledger.operators.joins import salted
+from fleetledger.operators.skew import HotKeys
 
 
 def greatest_rows(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -29,42 +28,24 @@ def row_per_upload(uploads: DataFrame, key: str) -> DataFrame:
     return greatest_rows(uploads.dropna(subset=upload), upload, uploads.drop(*upload).columns)
 
 
-def as_of_join(
-    events: DataFrame, versions: DataFrame, key: str, time: str, short_history: int = 16
-) -> DataFrame:
-    """Add to each event its key's latest version at or before it, dropping events without one.
+def as_of_join(events: DataFrame, versions: DataFrame, time: str, hot: HotKeys) -> DataFrame:
+    """Add to each event its key's latest version at or before ``time``, or nulls without one.
 
-    Neither side has a null ``key`` or timestamp ``time``, and versions are unique in the two. If
-    no key has more than ``short_history`` versions, events are joined to their key's periods of
-    validity. Otherwise both sides are merged in time order, so they are never all paired.
+    The key is ``hot.column``. Versions are unique in key and time, and have neither null. Both
+    sides are merged in time order in one shuffle, so they are never paired. A hot key's events
+    are dealt over many tasks, each of which gets all its versions.
     """
-    histories = versions.groupBy(key).count()
-    if histories.where(F.col("count") > short_history).isEmpty():
-        return _join_periods(events, versions, key, time)
-    return _merge_timelines(events, versions, key, time)
-
-
-def _join_periods(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    until = F.lead(time).over(Window.partitionBy(key).orderBy(time))
-    periods = versions.withColumn("_until", until).withColumnRenamed(time, "_since")
-    at = F.col(time)
-    in_force = (at >= F.col("_since")) & (F.isnull("_until") | (at < F.col("_until")))
-    matched = lookup(events, periods, [key], "inner", skewed_like=events).where(in_force)
-    return matched.drop("_since", "_until")
-
-
-def _merge_timelines(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    attributes = versions.drop(key, time).columns
-    changes = versions.select(key, time, F.struct(time, *attributes).alias("version"))
-    # Only distinct moments are sorted, so any number of events may share one.
-    moments = events.select(key, time).distinct()
-    timeline = running(
-        moments.unionByName(changes, allowMissingColumns=True),
-        [key],
-        time,
-        find_hot_keys(events, key),
-        in_force=through(F.max, "version"),
+    attributes = versions.drop(hot.column, time).columns
+    changes = versions.select(hot.column, time, F.struct(*attributes).alias("_version"))
+    timeline = DataFrame.unionByName(*salted(events, changes, hot), allowMissingColumns=True)
+    is_event = F.isnull("_version")
+    so_far = (
+        Window.partitionBy(hot.column, "_salt")
+        .orderBy(F.asc_nulls_first(time), is_event)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        timeline.withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
+        .where(is_event)
+        .select(*events.columns, "_in_force.*")
     )
-    answered = timeline.where(F.isnull("version") & F.isnotnull("in_force"))
-    answers = answered.select(key, time, *(f"in_force.{name}" for name in attributes))
-    return lookup(events, answers, [key, time], "inner", skewed_like=events)

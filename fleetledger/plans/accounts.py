@@ -1,14 +1,13 @@
 """What repeated uploads of user profiles say about the accounts."""
 
-import string
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.datasets import USERS
 from fleetledger.functions.exact import or_zero
+from fleetledger.functions.parsing import loose_text
 from fleetledger.operators.graph import connected_components
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.groups import with_totals
 from fleetledger.operators.projection import select_once
 from fleetledger.operators.running import after, before, running
 from fleetledger.operators.skew import find_hot_keys
@@ -45,19 +44,10 @@ def linked_user_accounts(rentals: DataFrame, users: DataFrame) -> DataFrame:
     Every account is linked only to the smallest account of each of its addresses, so a
     placeholder address costs one link per account rather than one per pair.
     """
-    email = F.trim("email")
-    ascii_lower = F.translate(email, string.ascii_uppercase, string.ascii_lowercase)
-    # Translating is slow, and few addresses need it.
-    address = F.when(email.rlike("[A-Z]"), ascii_lower).otherwise(email)
     accounts = users.dropna(subset=["user_id"])
-    holders = select_once(accounts, "user_id", address.alias("address")).where("address != ''")
-    shared = (
-        holders.groupBy("address")
-        .agg(F.min("user_id").alias("first_id"), F.max("user_id").alias("last_id"))
-        .where(F.col("first_id") != F.col("last_id"))
-        .drop("last_id")
-    )
-    links = lookup(holders, shared, ["address"], "inner", skewed_like=holders)
+    addresses = select_once(accounts, "user_id", loose_text("email").alias("address"))
+    holders = addresses.where("address != ''").distinct()
+    links = with_totals(holders, ["address"], "user_id", first_id=(F.min, "user_id"))
     roots = connected_components(links, "user_id", "first_id").withColumnRenamed("node", "user_id")
 
     members = select_once(
@@ -70,9 +60,11 @@ def linked_user_accounts(rentals: DataFrame, users: DataFrame) -> DataFrame:
         "rentals",
         "revenue",
     )
-    groups = members.groupBy("group_id").agg(
-        F.count("*").alias("group_size"),
-        or_zero(F.sum("rentals")).alias("group_rentals"),
-        F.sum("revenue").cast("double").alias("group_spent"),
+    totals = {"size": (F.sum, F.lit(1)), "rented": (F.sum, "rentals"), "spent": (F.sum, "revenue")}
+    return with_totals(members, ["group_id"], "user_id", **totals).select(
+        "user_id",
+        "group_id",
+        F.col("size").alias("group_size"),
+        or_zero("rented").alias("group_rentals"),
+        F.col("spent").cast("double").alias("group_spent"),
     )
-    return lookup(members, groups, ["group_id"]).select("user_id", *groups.columns)

@@ -3,14 +3,14 @@
 The marts count resent rows and corrections as rentals of their own. These plans show by how much.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.datasets import RENTALS
 from fleetledger.functions.exact import or_zero
 from fleetledger.functions.parsing import parse_amount, parse_epoch_seconds
-from fleetledger.functions.times import hours
-from fleetledger.operators.versions import current_rows
+from fleetledger.functions.times import hours, month_start, utc_date
+from fleetledger.operators.versions import current_rows, greatest_rows
 from fleetledger.plans.facts import current_locations, typed_rentals
 from fleetledger.plans.marts import vehicle_location_metrics
 
@@ -25,17 +25,33 @@ def latest_reports(uploads: DataFrame) -> DataFrame:
 
 def net_daily_metrics(uploads: DataFrame) -> DataFrame:
     """Rentals and revenue per start date: gross over all reports, and net over the latest ones."""
-    gross = typed_rentals(uploads, F.lit(False).alias("is_net"))
-    net = typed_rentals(latest_reports(uploads), F.lit(True).alias("is_net"))
+    rentals = typed_rentals(uploads, F.struct("uploaded_at", *_DETAILS).alias("report"))
+    has_id, amount = F.isnotnull("transaction_id"), F.col("amount")
+    # One scan and one shuffle give each date's totals and each transaction's latest report.
+    keys = ("rental_date", "transaction_id")
+    groups = rentals.groupingSets([[key] for key in keys], *keys)
+    grouped = groups.agg(
+        (F.grouping("transaction_id") == 1).alias("is_date"),
+        F.count("*").alias("rows"),
+        F.sum(amount).alias("revenue"),
+        F.count_if(~has_id).alias("unmatched_rows"),
+        F.sum(F.when(~has_id, amount)).alias("unmatched_revenue"),
+        F.max(F.struct("report", "rental_date", "amount")).alias("latest"),
+    )
 
-    def figures(kind: str, counts: Column) -> list[Column]:
-        revenue = or_zero(F.sum(F.when(counts, F.col("amount")))).cast("double")
-        return [F.count_if(counts).alias(f"{kind}_rentals"), revenue.alias(f"{kind}_revenue")]
+    def pick(of_date: str, of_transaction: Column | int) -> Column:
+        return F.when(F.col("is_date"), F.col(of_date)).otherwise(of_transaction)
 
+    net_revenue = F.sum(pick("unmatched_revenue", F.col("latest.amount")))
     return (
-        gross.unionByName(net)
-        .groupBy("rental_date")
-        .agg(*figures("gross", ~F.col("is_net")), *figures("net", F.col("is_net")))
+        grouped.where(F.col("is_date") | has_id)
+        .groupBy(pick("rental_date", F.col("latest.rental_date")).alias("rental_date"))
+        .agg(
+            F.sum(pick("rows", 0)).alias("gross_rentals"),
+            or_zero(F.sum(pick("revenue", 0))).cast("double").alias("gross_revenue"),
+            F.sum(pick("unmatched_rows", 1)).alias("net_rentals"),
+            or_zero(net_revenue).cast("double").alias("net_revenue"),
+        )
     )
 
 
@@ -83,3 +99,45 @@ def rental_corrections(uploads: DataFrame) -> DataFrame:
         )
         .where(F.col("changed_columns") != "")
     )
+
+
+def revenue_restatements(uploads: DataFrame) -> DataFrame:
+    """How each month's close of the books changes the rentals and revenue of every rental month.
+
+    A close knows the uploads up to the end of its month, and counts each transaction at its latest
+    version; reports without an id count once per distinct text. No close is computed afresh: a
+    version adds itself at the close that learns of it, and takes back the version before it.
+    """
+    unnamed = F.when(F.isnull("transaction_id"), F.struct(*_DETAILS))
+    reports = uploads.withColumns(
+        {"unnamed": unnamed, "close_month": month_start(utc_date(F.unix_seconds("uploaded_at")))}
+    )
+    rental = ["transaction_id", "unnamed"]
+    versions = greatest_rows(reports, [*rental, "close_month"], ["uploaded_at", *_DETAILS])
+    entry = F.struct(
+        month_start(utc_date(parse_epoch_seconds("rental_start_time"))).alias("rental_month"),
+        or_zero(parse_amount("total_amount")).alias("amount"),
+    )
+    postings = F.stack(F.lit(2), "booked", F.lit(1), "reversed", F.lit(-1)).alias("entry", "sign")
+    own_closes = Window.partitionBy(*rental).orderBy("close_month")
+    changes = (
+        versions.select(*rental, "close_month", entry.alias("booked"))
+        .withColumn("reversed", F.lag("booked").over(own_closes))
+        .select("close_month", postings)
+        .where(F.isnotnull("entry"))
+        .groupBy("close_month", "entry.rental_month")
+        .agg(
+            F.sum("sign").alias("added"),
+            F.sum(F.col("sign") * F.col("entry.amount")).alias("earned"),
+        )
+        .where((F.col("added") != 0) | (F.col("earned") != 0))
+    )
+    so_far = Window.partitionBy("rental_month").orderBy("close_month")
+    return changes.select(
+        "close_month",
+        "rental_month",
+        F.sum("added").over(so_far).alias("rentals"),
+        F.sum("earned").over(so_far).cast("double").alias("revenue"),
+        F.col("added").alias("rentals_change"),
+        F.col("earned").cast("double").alias("revenue_change"),
+    )

@@ -7,6 +7,7 @@ from fleetledger.functions.parsing import parse_amount, parse_epoch_seconds, par
 from fleetledger.functions.times import hours, utc_date
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.projection import select_once
+from fleetledger.operators.skew import find_all_hot_keys
 from fleetledger.operators.versions import current_rows
 
 IDS = ("transaction_id", "user_id", "vehicle_id")
@@ -88,8 +89,8 @@ def enriched_rentals(
         ),
         sites.selectExpr("location_id AS dropoff_location_id", "city AS dropoff_city"),
     ]
-    wide = figures
+    wide, hot = figures, find_all_hot_keys(rentals, [dimension.columns[0] for dimension in labels])
     for dimension in labels:
         key, *added = dimension.columns
-        wide = lookup(wide, dimension, [key], skewed_like=rentals).select(*wide.columns, *added)
+        wide = lookup(wide, dimension, [key], hot=hot[key]).select(*wide.columns, *added)
     return wide

@@ -28,6 +28,9 @@ def vehicle_metrics(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         F.max("rental_date").alias("last_rental_date"),
     )
+    # Idle vehicles have no rank, and their own ids spread them over the join. Uploaded text is
+    # never empty, so the empty text gives the null type a key that can be joined.
+    peers = F.coalesce(F.when(F.isnull("revenue"), F.col("vehicle_id")), "vehicle_type", F.lit(""))
     listed = select_once(
         current_rows(vehicles, "vehicle_id").join(totals, "vehicle_id", "left"),
         "vehicle_id",
@@ -39,8 +42,7 @@ def vehicle_metrics(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
         F.col("revenue").alias("total_revenue"),
         hours("rented_s").alias("total_rental_hours"),
         "last_rental_date",
-        # Uploaded text is never empty, so this gives the null type a key that can be joined.
-        F.coalesce("vehicle_type", F.lit("")).alias("peers"),
+        peers.alias("peers"),
     )
     ranks = value_standings(listed, ["peers"], "total_revenue").select(
         "peers", "total_revenue", (F.col("above") + 1).alias("revenue_rank")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.exact import ratio, ratio_two_places
 from fleetledger.functions.times import midnights_crossed
-from fleetledger.operators.joins import count_copies, fan_out, lookup
+from fleetledger.operators.joins import count_copies, fan_out
+from fleetledger.operators.key_filter import MAY_MATCH, mark_possible_matches
 from fleetledger.operators.projection import select_once
 from fleetledger.operators.skew import find_hot_keys
 from fleetledger.operators.totals import (
@@ -32,7 +33,8 @@ PROFILE = ("user_id", "first_name", "last_name", "email")
 def with_vehicle_types(totals: DataFrame, vehicles: DataFrame, how: str = "left") -> DataFrame:
     """Give totals by ``vehicle_id`` each listed ``vehicle_type``, counted once per listing."""
     types = count_copies(vehicles, "vehicle_id", "vehicle_type")
-    return repeat_totals(totals.join(types, "vehicle_id", how))
+    typed = fan_out(totals, types, find_hot_keys(vehicles, "vehicle_id"))
+    return repeat_totals(typed.dropna(subset=["copies"]) if how == "inner" else typed)
 
 
 def with_profiles(totals: DataFrame, users: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def with_location_labels(figures: DataFrame, locations: DataFrame) -> DataFrame:
     labels = keyed_locations(locations).select(
         F.col("location_id").alias("pickup_location"), *LOCATION_LABELS
     )
-    return figures.join(labels, "pickup_location", "left")
+    return fan_out(figures, labels, find_hot_keys(labels, "pickup_location"))
 
 
 def location_figures() -> list[Column]:
@@ -105,17 +107,27 @@ def user_metrics(rentals: DataFrame, users: DataFrame) -> DataFrame:
     return user_figures(user_totals(rentals, users))
 
 
-def daily_totals(rentals: DataFrame, users: DataFrame, *extra: Column) -> DataFrame:
-    """The exact totals behind the daily mart. Only users listed repeatedly need to be joined."""
-    repeated = count_copies(users, "user_id").where(F.col("copies") > 1)
+def daily_totals(rentals: DataFrame, users: DataFrame, *highest: str) -> DataFrame:
+    """The exact totals behind the daily mart, and the highest value of each of ``highest``.
+
+    Only users who are listed repeatedly change a total. A filter of their ids picks out their
+    rentals at the scan, and all others are added up by date before anything is shuffled.
+    """
+    repeated = count_copies(users, "user_id").dropna().where(F.col("copies") > 1)
+    maxima = [F.max(name).alias(name) for name in highest]
+    subtotals = (
+        mark_possible_matches(rentals, repeated.select("user_id"))
+        .groupBy("rental_date", F.when(F.col(MAY_MATCH), F.col("user_id")).alias("user_id"))
+        .agg(F.count("*").alias("rentals"), F.sum("amount").alias("revenue"), *maxima)
+    )
     copies = F.coalesce("copies", F.lit(1))
     return (
-        lookup(rentals, repeated, ["user_id"], skewed_like=rentals)
+        subtotals.join(repeated, "user_id", "left")
         .groupBy("rental_date")
         .agg(
-            F.sum(copies).alias("daily_transaction_count"),
-            F.sum(F.col("amount") * copies).alias("daily_revenue"),
-            *extra,
+            F.sum(F.col("rentals") * copies).alias("daily_transaction_count"),
+            F.sum(F.col("revenue") * copies).alias("daily_revenue"),
+            *maxima,
         )
     )
 

@@ -43,17 +43,20 @@ def demand_by_weekday_hour(rentals: DataFrame) -> DataFrame:
 def demand_anomalies(rentals: DataFrame, weeks: int = 8, min_deviation: float = 3) -> DataFrame:
     """Days on which a location's pickups are far from those of that weekday in recent weeks.
 
-    Quiet days count as zero, so a closed site or a lost upload shows as well as a rush. Counts
-    scatter by about their square root, which is the unit of ``deviation``; one is added under the
-    root so that a single pickup at a sleepy site is no anomaly.
+    Quiet days count as zero, up to the latest date of any location, so a closed site or a lost
+    upload shows as well as a rush. Counts scatter by about their square root, which is the unit of
+    ``deviation``; one is added under the root so that a single pickup at a sleepy site is no
+    anomaly.
     """
     dated = rentals_with(rentals, "pickup_location", "rental_date")
     active = dated.groupBy("pickup_location", "rental_date").agg(F.count("*").alias("rentals"))
     weekday = Window.partitionBy("pickup_location", F.weekday("rental_date")).orderBy("rental_date")
     recent_mean = F.avg("rentals").over(weekday.rowsBetween(-weeks, -1))
     expected = F.col("expected_rentals")
+    # After so many silent weeks no pickup is expected, so later days cannot be unusual.
+    until = F.least(active.agg(F.max("rental_date")).scalar(), F.date_add("rental_date", 7 * weeks))
     return (
-        fill_quiet_days(active, ["pickup_location"], "rental_date")
+        fill_quiet_days(active, ["pickup_location"], "rental_date", until)
         .withColumn("expected_rentals", F.when(F.row_number().over(weekday) > weeks, recent_mean))
         .withColumn("deviation", (F.col("rentals") - expected) / F.sqrt(expected + 1))
         .where(F.abs("deviation") >= min_deviation)

@@ -17,6 +17,7 @@ from fleetledger.functions.parsing import (
 from fleetledger.functions.times import HOUR, utc_date
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.projection import select_once
+from fleetledger.operators.skew import find_all_hot_keys
 from fleetledger.plans.facts import keyed_locations, typed_rentals
 
 _PARSERS = {
@@ -47,9 +48,10 @@ def rental_faults(
         "end": F.isnull("end_s"),
         "order": F.col("duration_s") < 0,
     }
+    hot = find_all_hot_keys(rentals, [keys.columns[0] for keys in listed_keys.values()])
     for reason, keys in listed_keys.items():
         listed = keys.distinct().withColumn(f"has_{reason}", F.lit(True))
-        rows = lookup(rows, listed, keys.columns, skewed_like=rentals)
+        rows = lookup(rows, listed, keys.columns, hot=hot[keys.columns[0]])
         faults[reason] = F.isnull(f"has_{reason}")
     reasons = F.concat_ws(",", *(F.when(found, reason) for reason, found in faults.items()))
     return rows.select("text.*", F.nullif(reasons, F.lit("")).alias("reasons"))

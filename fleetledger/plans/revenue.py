@@ -17,6 +17,7 @@ from fleetledger.functions.times import (
 from fleetledger.operators.calendar import fill_quiet_days
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.projection import select_once
+from fleetledger.operators.skew import HotKeys, find_hot_keys
 from fleetledger.operators.versions import as_of_join, row_per_upload
 from fleetledger.plans.facts import current_locations, rentals_with, timed_rentals
 
@@ -167,9 +168,8 @@ def earned_revenue_by_day(rentals: DataFrame) -> DataFrame:
     )
 
 
-def _with_list_prices(rentals: DataFrame, vehicles: DataFrame, *also: str) -> DataFrame:
-    """Charged rentals with the ``vehicle_type`` and positive ``list_price`` at their start."""
-    charges = timed_rentals(rentals, "vehicle_id", "amount", also=also)
+def _with_list_prices(charges: DataFrame, vehicles: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add the ``vehicle_type`` at each start, and the ``list_price`` if there is a positive one."""
     charges = charges.withColumn("start_time", F.timestamp_seconds("start_s"))
     listings = row_per_upload(vehicles, "vehicle_id").select(
         "vehicle_id",
@@ -178,18 +178,17 @@ def _with_list_prices(rentals: DataFrame, vehicles: DataFrame, *also: str) -> Da
         parse_amount("daily_rate").alias("rate"),
     )
     days = billed_days(F.col("end_s") - F.col("start_s")).cast("int")
-    return (
-        as_of_join(charges, listings, "vehicle_id", "start_time")
-        .where(F.col("rate") > 0)
-        .withColumn("list_price", F.col("rate") * days)
-    )
+    price = F.when((F.col("rate") > 0) & (days > 0), F.col("rate") * days)
+    return as_of_join(charges, listings, "start_time", hot).withColumn("list_price", price)
 
 
 def rate_realization(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Charged revenue against the list rate in force at each start, by vehicle type and month."""
     charged, listed = F.sum("amount"), F.sum("list_price")
+    charges = timed_rentals(rentals, "vehicle_id", "amount")
     return (
-        _with_list_prices(rentals, vehicles)
+        _with_list_prices(charges, vehicles, find_hot_keys(rentals, "vehicle_id"))
+        .dropna(subset=["list_price"])
         .groupBy("vehicle_type", month_start(utc_date("start_s")).alias("month_start"))
         .agg(
             F.count("*").alias("rentals"),
@@ -201,14 +200,19 @@ def rate_realization(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def suspect_charges(rentals: DataFrame, vehicles: DataFrame, max_markup: int = 4) -> DataFrame:
-    """Charges for billing to review: refunds, free rentals and multiples of the list price."""
+    """Charges for billing to review: refunds, free rentals and multiples of the list price.
+
+    Refunds and free rentals appear even if their vehicle, times or list price are unknown.
+    """
     amount = F.col("amount")
     reason = (
         F.when(amount < 0, "refund")
         .when(amount == 0, "free")
         .when(amount > F.col("list_price") * max_markup, "overcharge")
     )
-    charges = _with_list_prices(rentals, vehicles, "transaction_id").select(
+    details = ("transaction_id", "vehicle_id", "start_s", "end_s")
+    charged = rentals_with(rentals, "amount", also=details)
+    charges = _with_list_prices(charged, vehicles, find_hot_keys(rentals, "vehicle_id")).select(
         "transaction_id",
         "vehicle_id",
         "vehicle_type",

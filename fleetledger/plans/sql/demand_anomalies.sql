@@ -5,9 +5,9 @@ WITH counts AS (
 ),
 calendar AS (
     SELECT pickup_location,
-           min(rental_date) + unnest(range(max(rental_date) - min(rental_date) + 1))::INTEGER
+           min(rental_date) + unnest(range(max(latest) - min(rental_date) + 1))::INTEGER
                AS rental_date
-    FROM counts GROUP BY pickup_location
+    FROM counts, (SELECT max(rental_date) AS latest FROM counts) GROUP BY pickup_location
 ),
 days AS (
     SELECT pickup_location, rental_date, coalesce(rentals, 0) AS rentals

@@ -5,13 +5,15 @@ WITH listings AS (
         ORDER BY vehicle_type DESC, make DESC, model DESC, year DESC, daily_rate DESC)
 ),
 charges AS (
-    SELECT r.*, vehicle_type, rate::DECIMAL(38, 6) * ((seconds + 86399) // 86400) AS price
-    FROM timed_rentals r
-    ASOF JOIN listings l ON r.vehicle_id = l.vehicle_id AND r.start_time >= l.listed_at
+    SELECT r.*, vehicle_type,
+           CASE WHEN rate > 0 AND seconds > 0
+                THEN rate::DECIMAL(38, 6) * ((seconds + 86399) // 86400) END AS price
+    FROM rentals r
+    ASOF LEFT JOIN listings l ON r.vehicle_id = l.vehicle_id AND r.start_time >= l.listed_at
 )
 SELECT transaction_id, vehicle_id, vehicle_type, start_time, amount::DOUBLE AS total_amount,
        price::DOUBLE AS list_price,
        CASE WHEN amount < 0 THEN 'refund' WHEN amount = 0 THEN 'free' ELSE 'overcharge' END
            AS reason
 FROM charges
-WHERE price > 0 AND (amount <= 0 OR amount > 4 * price)
+WHERE amount <= 0 OR amount > 4 * price

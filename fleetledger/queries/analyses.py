@@ -211,6 +211,11 @@ def approx_frequent_renters(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_frequent_renters(read_rentals(spark, data_dir))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's close restates the rentals and revenue of the months already reported."""
+    return corrections.revenue_restatements(read_uploads(spark, data_dir, RENTALS))
+
+
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and repeated dimension keys, with the rentals that they affect."""
     vehicles = read_uploads(spark, data_dir, VEHICLES)

@@ -11,8 +11,8 @@ One job writes to a table at a time. Nothing is ever deleted; see ``superseded_f
 """
 
 import json
-from collections.abc import Callable, Container
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Container, Sequence
+from dataclasses import asdict, dataclass, field, fields
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger.functions.times import DAY
+from fleetledger.operators.key_filter import possible_matches, split_by_keys
 from fleetledger.sources.storage import Folder, join
+from fleetledger.sources.tables import even_files
 from fleetledger.sources.workspace import staged
 
 PERIOD_S = 30 * DAY
+BUCKETS = 8
 
 _UNDIVIDED = "0"
 # The partition of the rows for which the partition expression is null.
@@ -41,9 +44,9 @@ def by_date(column: str) -> str:
     return by_period(f"unix_date({column}) * {DAY}L")
 
 
-def by_hash(spark: SparkSession, column: str) -> str:
-    """Partition into as many buckets as the cluster that creates the table has cores."""
-    return f"pmod(xxhash64({column}), {spark.sparkContext.defaultParallelism})"
+def by_hash(column: str, buckets: int) -> str:
+    """Partition into so many buckets. A large one is still written and read by many tasks."""
+    return f"pmod(xxhash64({column}), {buckets})"
 
 
 def by_span(start: str, end: str) -> str:
@@ -64,7 +67,6 @@ class _Commit:
     version: int = 0
     applied: dict[str, int] = field(default_factory=dict)
     layers: dict[str, list[str]] = field(default_factory=dict)
-    written: list[int] = field(default_factory=list)
 
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.applied.get(batch.source, -1) >= batch.number
@@ -80,11 +82,13 @@ def _commit_file(version: int) -> str:
 class MergeTable:
     """Rows of ``schema``, divided by the integer SQL expression ``partition``.
 
-    A table keeps the partitioning that it was created with. ``combine`` reduces rows to one per
-    key, and must give the same result however they are split; without it, rows are only added.
-    A partition takes up to ``max_layers`` batches side by side, which reads combine, before the
-    next batch that touches it rewrites it. One layer suits batches that touch few partitions;
-    more keep the writes small where every batch touches all of them.
+    A table keeps the partitioning that it was created with. A batch writes only its own rows, as a
+    layer of each partition that it touches. A partition that has ``max_layers`` layers is instead
+    rewritten as one.
+
+    ``combine`` reduces the rows that share ``keys``, and must give the same result however they
+    are split; without it, rows are only added. A read combines just the keys of a partition's
+    later layers, and passes the rest of its first layer through without a shuffle.
     """
 
     def __init__(
@@ -94,14 +98,18 @@ class MergeTable:
         schema: str,
         partition: str = _UNDIVIDED,
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        max_layers: int | None = None,
+        keys: Sequence[str] = (),
+        max_layers: int = 32,
     ):
+        if combine and max_layers > 1 and not keys:
+            raise ValueError("a table that combines several layers needs their keys")
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._partition = partition
         self._combine = combine
-        self._max_layers = max_layers or (1 if combine else 32)
+        self._keys = keys
+        self._max_layers = max_layers
         versions = (int(name.removesuffix(".json")) for name in self._folder.names("commits"))
         self._version = max(versions, default=0)
 
@@ -116,18 +124,31 @@ class MergeTable:
         stored = map(int, self._latest().layers)
         return {_UNPLACED, *(part for part in stored if any(part in near for near in periods))}
 
-    def last_written(self) -> set[int]:
-        """The partitions that the latest batch added rows to."""
-        return set(self._latest().written)
+    def read(
+        self, partitions: Container[int] | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The table as last committed, or only the given partitions of it.
+
+        With ``near``, rows are narrowed at the scan to those that have one of its combinations of
+        values, and a few others. Its columns must be among the table's ``keys``, if it has any.
+        """
+
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self._scan(folders)
+            return possible_matches(rows, near) if folders and near is not None else rows
 
-    def read(self, partitions: Container[int] | None = None) -> DataFrame:
-        """The table as last committed, or only the given partitions of it."""
-        settled, layered = [], []
+        settled, first, later = [], [], []
         for part, folders in self._latest().layers.items():
-            if partitions is None or int(part) in partitions:
-                (layered if self._combine and len(folders) > 1 else settled).extend(folders)
-        rows = self._scan(settled)
-        return rows.unionByName(self._combine(self._scan(layered))) if layered else rows
+            if partitions is not None and int(part) not in partitions:
+                continue
+            if self._combine and len(folders) > 1:
+                first, later = first + folders[:1], later + folders[1:]
+            else:
+                settled += folders
+        if not later:
+            return scan(settled)
+        changed, unchanged = split_by_keys(scan(first), self._scan(later).select(*self._keys))
+        return unchanged.union(scan(settled)).unionByName(self._combine(changed.union(scan(later))))
 
     def merge(self, batch: Batch | None, rows: DataFrame) -> None:
         """Merge rows with distinct keys, unless the table includes ``batch`` already.
@@ -156,13 +177,12 @@ class MergeTable:
         if commit.includes(batch):
             return
         write = f"data/{commit.version + 1:08d}-{uuid4().hex[:12]}"
-        placed = rows.to(self._schema).select("*", commit.part_of_row()).hint("rebalance", "part")
+        placed = even_files(rows.to(self._schema).select("*", commit.part_of_row()), "part")
         placed.write.partitionBy("part").parquet(join(self._folder.path, write))
 
         commit.layers = {p: kept for p, kept in commit.layers.items() if int(p) not in partitions}
-        commit.written = [int(name.removeprefix("part=")) for name in self._part_folders(write)]
-        for part in commit.written:
-            commit.layers.setdefault(str(part), []).append(join(write, f"part={part}"))
+        for name in self._part_folders(write):
+            commit.layers.setdefault(name.removeprefix("part="), []).append(join(write, name))
         if batch is not None:
             commit.applied[batch.source] = batch.number
         commit.version += 1
@@ -185,7 +205,8 @@ class MergeTable:
             self._version += 1
         if not self._version:
             return _Commit(self._partition)
-        return _Commit(**json.loads(self._folder.read_text(_commit_file(self._version))))
+        stored = json.loads(self._folder.read_text(_commit_file(self._version)))
+        return _Commit(*(stored[each.name] for each in fields(_Commit)))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:

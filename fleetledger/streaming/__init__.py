@@ -2,5 +2,6 @@
 
 A rental may be uploaded months after it ended and must still count, so no watermark can expire
 state. State that grows with the rentals therefore lives in stored tables, partitioned by time,
-where a batch reads only the periods that it touches and a restart loads nothing.
+where a batch reads only the periods that it touches, shuffles and writes only its own keys, and a
+restart loads nothing.
 """

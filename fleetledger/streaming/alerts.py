@@ -9,7 +9,7 @@ from fleetledger.operators.intervals import count_known_overlaps, overlap_candid
 from fleetledger.operators.skew import find_hot_keys
 from fleetledger.plans.facts import timed_rentals, typed_rentals
 from fleetledger.sources.merge_table import Batch, MergeTable, by_period, by_span
-from fleetledger.sources.workspace import cached, staged
+from fleetledger.sources.workspace import staged
 from fleetledger.streaming.base import MergingStreamJob
 
 _BOOKING = ["vehicle_id", "start_s", "end_s"]
@@ -19,7 +19,8 @@ _BOOKING_SCHEMA = "vehicle_id string, start_s bigint, end_s bigint"
 class DoubleBookingAlerts(MergingStreamJob):
     """One alert per booking that overlaps another of its vehicle known by the time it arrives.
 
-    Batches must hold whole uploads and come in upload order; an alert then never changes.
+    Batches must hold whole uploads and come in upload order; an alert then never changes. So
+    limit their size only if each upload is one file.
     """
 
     name = "stream_double_booking_alerts"
@@ -40,19 +41,18 @@ class DoubleBookingAlerts(MergingStreamJob):
         return timed_rentals(typed_rentals(self.uploads()), "vehicle_id", also=("uploaded_at",))
 
     def merge(self, batch: Batch, rows: DataFrame) -> None:
-        with cached(rows):
-            stored = self.bookings.read(self.bookings.partitions_meeting(rows, "start_s", "end_s"))
-            # The order among stored bookings no longer matters, so they share one time.
-            long_ago = F.expr("timestamp'0001-01-01 00:00:00Z'")
-            reports = rows.unionByName(stored.withColumn("uploaded_at", long_ago))
-            hot = find_hot_keys(reports, "vehicle_id")
-            first_report = F.min("uploaded_at").alias("known_at")
-            known = hot.gather(reports).groupBy(*_BOOKING).agg(first_report)
-            with staged(overlap_candidates(known, ["vehicle_id"], hot)) as candidates:
-                counted = count_known_overlaps(candidates, ["vehicle_id"], "known_at", hot)
-                is_new = F.col("known_at") > long_ago
-                self.alerts.merge(batch, counted.where(is_new & (F.col("overlaps") > 1)))
-            self.bookings.merge(batch, rows.select(*_BOOKING).distinct())
+        periods = self.bookings.partitions_meeting(rows, "start_s", "end_s")
+        stored = self.bookings.read(periods, near=rows.select("vehicle_id"))
+        # The order among stored bookings no longer matters, so they share one time.
+        long_ago = F.expr("timestamp'0001-01-01 00:00:00Z'")
+        reports = rows.unionByName(stored.withColumn("uploaded_at", long_ago))
+        hot = find_hot_keys(reports, "vehicle_id")
+        known = hot.gather(reports).groupBy(*_BOOKING).agg(F.min("uploaded_at").alias("known_at"))
+        with staged(overlap_candidates(known, ["vehicle_id"], hot)) as candidates:
+            counted = count_known_overlaps(candidates, ["vehicle_id"], "known_at", hot)
+            is_new = F.col("known_at") > long_ago
+            self.alerts.merge(batch, counted.where(is_new & (F.col("overlaps") > 1)))
+        self.bookings.merge(batch, rows.select(*_BOOKING).distinct())
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(

@@ -59,7 +59,7 @@ class ResendFilter(MergingStreamJob):
 
     def merge(self, batch: Batch, rows: DataFrame) -> None:
         arrived = rows.withColumn("start_s", parse_epoch_seconds("rental_start_time"))
-        passed = self.reports.read(self.reports.partitions_of(arrived))
+        passed = self.reports.read(self.reports.partitions_of(arrived), rows.drop("uploaded_at"))
         copies = (
             arrived.unionByName(passed, allowMissingColumns=True)
             .groupBy(*RENTALS.columns, "start_s")

@@ -13,11 +13,14 @@ from fleetledger.jobs.incremental import side_table
 from fleetledger.operators.totals import TOTALS_SCHEMA, merge_totals, rental_totals
 from fleetledger.plans import marts
 from fleetledger.plans.facts import rentals_with, typed_rentals
-from fleetledger.sources.merge_table import Batch, MergeTable, by_hash, by_period
+from fleetledger.sources.merge_table import BUCKETS, Batch, MergeTable, by_hash, by_period
 from fleetledger.sources.uploads import read_uploads
 from fleetledger.sources.workspace import session_setting, side_by_side, staged
 from fleetledger.streaming.base import MergingStreamJob
 
+_TYPE_AT_SITE = ("pickup_location", "vehicle_type")
+_WINDOW = ("pickup_location", "window_start")
+
 
 class LiveDailyMetrics(MergingStreamJob):
     """Rentals and revenue per start date. Spark's own state suffices: it has a row per date."""
@@ -27,7 +30,7 @@ class LiveDailyMetrics(MergingStreamJob):
     @cached_property
     def days(self) -> MergeTable:
         schema = f"rental_date date, daily_transaction_count bigint, daily_revenue {TOTAL}"
-        return MergeTable(self.spark, self.path("days"), schema, combine=_newest)
+        return MergeTable(self.spark, self.path("days"), schema, combine=_newest, max_layers=1)
 
     def stream(self) -> DataFrame:
         return (
@@ -71,30 +74,33 @@ class LiveLocationMetrics(MergingStreamJob):
     """
 
     name = "stream_vehicle_location_metrics"
+    buckets = BUCKETS
     _PAIR = ["pickup_location", "vehicle_id"]
 
     @cached_property
     def totals(self) -> MergeTable:
         schema = f"pickup_location int, vehicle_type string, {TOTALS_SCHEMA}, vehicles bigint"
-        return MergeTable(self.spark, self.path("totals"), schema, combine=_per_vehicle_type)
+        path = self.path("totals")
+        return MergeTable(self.spark, path, schema, combine=_per_vehicle_type, keys=_TYPE_AT_SITE)
 
     @cached_property
     def pairs(self) -> MergeTable:
         schema = "pickup_location int, vehicle_id string"
-        return MergeTable(self.spark, self.path("pairs"), schema, by_hash(self.spark, "vehicle_id"))
+        partition = by_hash("vehicle_id", self.buckets)
+        return MergeTable(self.spark, self.path("pairs"), schema, partition)
 
     def stream(self) -> DataFrame:
         return typed_rentals(self.uploads()).select(*self._PAIR, "amount", "duration_s")
 
     def merge(self, batch: Batch, rows: DataFrame) -> None:
         mentions = rows.withColumn("is_rental", F.lit(True)).unionByName(
-            self.pairs.read(), allowMissingColumns=True
+            self.pairs.read(near=rows.select(*self._PAIR)), allowMissingColumns=True
         )
         unseen = F.bool_and(F.isnotnull("is_rental") & F.isnotnull("vehicle_id"))
         per_pair = rental_totals(
             mentions, self._PAIR, unseen.cast("long").alias("vehicles"), counted="is_rental"
         )
-        vehicles = read_uploads(self.spark, self.input_dir, VEHICLES, multiline=self.multiline)
+        vehicles = read_uploads(self.spark, self.input_dir, VEHICLES)
         with staged(per_pair.where(F.col("rentals") > 0)) as arrived:
             self.totals.merge(batch, _per_vehicle_type(marts.with_vehicle_types(arrived, vehicles)))
             self.pairs.merge(batch, arrived.where(F.col("vehicles") > 0).select(*self._PAIR))
@@ -106,7 +112,7 @@ class LiveLocationMetrics(MergingStreamJob):
 
 def _per_vehicle_type(totals: DataFrame) -> DataFrame:
     vehicles = F.sum("vehicles").alias("vehicles")
-    return merge_totals(totals, ["pickup_location", "vehicle_type"], vehicles)
+    return merge_totals(totals, _TYPE_AT_SITE, vehicles)
 
 
 class LocationDemand(MergingStreamJob):
@@ -123,7 +129,7 @@ class LocationDemand(MergingStreamJob):
     def windows(self) -> MergeTable:
         schema = f"pickup_location int, window_start timestamp, rentals bigint, revenue {TOTAL}"
         partition = by_period("unix_seconds(window_start)")
-        return MergeTable(self.spark, self.path("windows"), schema, partition, _per_window)
+        return MergeTable(self.spark, self.path("windows"), schema, partition, _per_window, _WINDOW)
 
     @cached_property
     def too_late(self) -> MergeTable:
@@ -154,6 +160,6 @@ class LocationDemand(MergingStreamJob):
 
 
 def _per_window(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("pickup_location", "window_start").agg(
+    return rows.groupBy(*_WINDOW).agg(
         F.sum("rentals").alias("rentals"), F.sum("revenue").alias("revenue")
     )

@@ -14,9 +14,10 @@ from fleetledger.operators.intervals import reached
 from fleetledger.operators.projection import select_once
 from fleetledger.plans.facts import rentals_with, typed_rentals
 from fleetledger.sources.merge_table import PERIOD_S, Batch, MergeTable, by_date, by_span
-from fleetledger.sources.workspace import side_by_side
+from fleetledger.sources.workspace import side_by_side, staged
 from fleetledger.streaming.base import MergingStreamJob
 
+_SPAN = ["user_id", "first_s", "last_s"]
 _USER_DAY = ["user_id", "day"]
 _DAY_SCHEMA = f"user_id string, day date, first_s bigint, rentals bigint, revenue {TOTAL}"
 
@@ -24,8 +25,8 @@ _DAY_SCHEMA = f"user_id string, day date, first_s bigint, rentals bigint, revenu
 class UserSessions(MergingStreamJob):
     """Each user's bursts of rentals, which end after 72 quiet hours.
 
-    A late rental may join two stored sessions, so no session is ever final. A batch rewrites only
-    the periods around its own starts.
+    A late rental may join two stored sessions, so no session is ever final. A batch stores only
+    the difference that it makes: its new sessions, and with negated figures those they replace.
     """
 
     name = "stream_user_sessions"
@@ -34,7 +35,8 @@ class UserSessions(MergingStreamJob):
     @cached_property
     def sessions(self) -> MergeTable:
         schema = f"user_id string, first_s bigint, last_s bigint, rentals bigint, spent {TOTAL}"
-        return MergeTable(self.spark, self.path("sessions"), schema, by_span("first_s", "last_s"))
+        partition = by_span("first_s", "last_s")
+        return MergeTable(self.spark, self.path("sessions"), schema, partition, _netted, _SPAN)
 
     def stream(self) -> DataFrame:
         return rentals_with(typed_rentals(self.uploads()), "user_id", "start_s", also=("amount",))
@@ -53,8 +55,10 @@ class UserSessions(MergingStreamJob):
         reachable = self.sessions.partitions_meeting(
             rows, f"start_s - {self.max_gap_s}", f"start_s + {self.max_gap_s}"
         )
-        pieces = self.sessions.read(reachable).unionByName(_per_session(singles))
-        self.sessions.replace(batch, reachable, self._join_pieces(pieces))
+        with staged(self.sessions.read(reachable, near=rows.select("user_id"))) as stored:
+            joined = self._join_pieces(stored.unionByName(_per_session(singles)))
+            withdrawn = stored.withColumns({name: -F.col(name) for name in ("rentals", "spent")})
+            self.sessions.merge(batch, _netted(joined.unionByName(withdrawn)))
 
     def _join_pieces(self, pieces: DataFrame) -> DataFrame:
         timeline = Window.partitionBy("user_id").orderBy("first_s")
@@ -82,11 +86,17 @@ def _per_session(pieces: DataFrame) -> DataFrame:
     return sessions.drop("session")
 
 
+def _netted(sessions: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("rentals", "spent"))
+    return sessions.groupBy(*_SPAN).agg(*sums).where(F.col("rentals") != 0)
+
+
 class SignupConversion(MergingStreamJob):
     """The rentals of each signup's first 30 days, whichever of the two is uploaded first.
 
-    Both streams are stored by user and day. The signups of the periods that a batch can affect
-    are then matched afresh. A profile that is merely uploaded again affects none.
+    Both streams are stored by user and day. A batch adds the matches of its rentals with all
+    signups, and of its new signups with earlier rentals. A profile that is merely uploaded again
+    adds none.
     """
 
     name = "stream_signup_conversion"
@@ -94,7 +104,8 @@ class SignupConversion(MergingStreamJob):
 
     @cached_property
     def conversions(self) -> MergeTable:
-        return MergeTable(self.spark, self.path("conversions"), _DAY_SCHEMA, by_date("day"))
+        path = self.path("conversions")
+        return MergeTable(self.spark, path, _DAY_SCHEMA, by_date("day"), _per_day, _USER_DAY)
 
     @cached_property
     def rental_days(self) -> MergeTable:
@@ -121,20 +132,24 @@ class SignupConversion(MergingStreamJob):
     def merge(self, batch: Batch, rows: DataFrame) -> None:
         is_signup = F.isnull("rentals")
         reported = rows.where(is_signup).select(*_USER_DAY).distinct()
-        new_signups = reported.join(self.signups.read(), _USER_DAY, "left_anti")
-        side_by_side(
-            self.spark,
-            lambda: self.signups.merge(batch, new_signups),
-            lambda: self.rental_days.merge(batch, _per_day(rows.where(~is_signup))),
-        )
-
+        rented = _per_day(rows.where(~is_signup))
+        signup_periods = self.signups.partitions_of(rows.where(is_signup))
+        rental_periods = self.rental_days.partitions_of(rows.where(~is_signup))
         reach = range(math.ceil(self.window_days * DAY / PERIOD_S) + 1)
-        affected = self.signups.last_written() | {
-            period - step for period in self.rental_days.last_written() for step in reach
-        }
-        following = {period + step for period in affected for step in reach}
-        matches = self._match(self.signups.read(affected), self.rental_days.read(following))
-        self.conversions.replace(batch, affected, _per_day(matches))
+        preceding = {period - step for period in rental_periods for step in reach}
+        following = {period + step for period in signup_periods for step in reach}
+
+        known = self.signups.read(signup_periods, near=reported)
+        with staged(reported.join(known, _USER_DAY, "left_anti")) as new_signups:
+            signups = self.signups.read(preceding, near=rows.select("user_id")).union(new_signups)
+            earlier = self.rental_days.read(following, near=new_signups.select("user_id"))
+            matches = self._match(signups, rented).unionByName(self._match(new_signups, earlier))
+            self.conversions.merge(batch, _per_day(matches))
+            side_by_side(
+                self.spark,
+                lambda: self.signups.merge(batch, new_signups),
+                lambda: self.rental_days.merge(batch, rented),
+            )
 
     def _match(self, signups: DataFrame, rental_days: DataFrame) -> DataFrame:
         """The rental days within each signup's window, under the signup's ``day``.

@@ -56,6 +56,8 @@ def catalog(spark, tmp_path):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

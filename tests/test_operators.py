@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger.operators import intervals
+from fleetledger.operators.groups import with_totals
 from fleetledger.operators.joins import fan_out
+from fleetledger.operators.key_filter import possible_matches
 from fleetledger.operators.ranking import top_k, value_standings
 from fleetledger.operators.running import after, before, running, through
 from fleetledger.operators.skew import HotKeys, find_hot_keys
@@ -136,9 +138,8 @@ def test_current_row_is_the_greatest_of_the_latest_upload(spark):
     assert rows_of(current_rows(uploads, "key")) == [("k", "9", None, 2)]
 
 
-@pytest.mark.parametrize("short_history", [0, 1000], ids=["merged", "joined"])
-def test_as_of_join(spark, short_history):
-    events = [(key, start) for key, start, _, _ in SPANS] * 2
+def test_as_of_join(spark, hot):
+    events = [(key, start) for key, start, _, _ in SPANS] * 2 + [(None, 0)]
     versions = {(key, end): known or None for key, _, end, known in SPANS[:60] if key != "f"}
 
     def timed(rows: list[tuple], schema: str):
@@ -147,13 +148,26 @@ def test_as_of_join(spark, short_history):
     joined = as_of_join(
         timed(events, "key string, at bigint"),
         timed([(*key, rate) for key, rate in versions.items()], "key string, at bigint, rate int"),
-        "key",
         "at",
-        short_history,
+        hot,
     )
-    expected = [
-        (key, datetime(1970, 1, 1) + timedelta(seconds=at), versions[max(earlier)])
-        for key, at in events
-        if (earlier := [version for version in versions if version[0] == key and version[1] <= at])
-    ]
+    expected = []
+    for key, at in events:
+        latest = max((each for each in versions if each[0] == key and each[1] <= at), default=None)
+        expected.append((key, datetime(1970, 1, 1) + timedelta(seconds=at), versions.get(latest)))
     assert_rows(joined, expected)
+
+
+def test_group_totals(spans):
+    groups = grouped(SPANS, lambda span: span[0])
+    expected = [(*span, len(groups[span[0]]), min(groups[span[0]])[1]) for span in SPANS]
+    totals = {"spans": (F.sum, F.lit(1)), "first_s": (F.min, "start_s")}
+    assert_rows(with_totals(spans, ["key"], "start_s", **totals), expected)
+
+
+def test_key_filter_keeps_every_match_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
+    keys = rows.where("key IS NULL OR key % 10 = 0")
+    passed = possible_matches(rows, keys)
+    assert keys.exceptAll(passed).isEmpty()
+    assert passed.count() < 20_050

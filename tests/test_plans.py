@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fleetledger.jobs.marts import ALL_MARTS, DAILY_MART, LOCATION_MART
+from fleetledger.jobs.marts import ALL_MARTS, DAILY_MART, LOCATION_MART, read_inputs
 from fleetledger.operators.joins import count_copies, lookup
+from fleetledger.operators.skew import find_hot_keys
 from fleetledger.plans import reports
 from fleetledger.queries import analyses, compute_mart
 from tests.compare import assert_rows
@@ -28,9 +29,13 @@ def explain(capsys, configure):
 
 @pytest.mark.parametrize("mart", ALL_MARTS, ids=lambda mart: mart.table.folder)
 def test_marts_scan_rentals_once_and_stay_in_the_jvm(spark, odd_dir, explain, mart):
-    plan = explain(compute_mart(spark, odd_dir, mart))
+    rentals, dimensions = read_inputs(spark, odd_dir, [mart])
+    # A job that read these rentals while the plan is built would fail.
+    unreadable = rentals.where("assert_true(amount > 1e13) IS NULL")
+    plan = explain(mart.compute(unreadable, dimensions))
     assert plan.count("rental_transactions.parquet") == 1
-    assert not re.search("Python|Pandas|Broadcast|Cartesian|SinglePartition", plan)
+    assert not re.search("Python|Pandas|Cartesian|SinglePartition", plan)
+    assert plan.count("BroadcastExchange") == len(re.findall(r"BroadcastHashJoin .*\[_word#", plan))
 
 
 @pytest.mark.parametrize(
@@ -60,9 +65,9 @@ def test_one_shuffle_is_enough_without_hot_keys(spark, odd_dir, explain, query):
 
 def test_scans_read_only_the_columns_in_use(spark, odd_dir, explain):
     plan = explain(compute_mart(spark, odd_dir, DAILY_MART))
-    rentals, users = re.findall("ReadSchema: struct<(.*)>", plan)
+    rentals, *users = re.findall("ReadSchema: struct<(.*)>", plan)
     assert rentals == "user_id:string,rental_start_time:string,total_amount:string"
-    assert users == "user_id:string"
+    assert set(users) == {"user_id:string"}
 
 
 def test_filters_do_not_parse_text_again(spark, odd_dir, explain):
@@ -96,7 +101,7 @@ def test_lookup_spreads_copies_of_a_row(spark, configure, copied_key):
     rows = spark.range(90_000, numPartitions=16).selectExpr(f"if(id % 3 = 0, {copied_key}, id) key")
     dimension = count_copies(spark.range(1000).toDF("key"), "key")
 
-    joined = lookup(rows, dimension, ["key"], skewed_like=rows)
+    joined = lookup(rows, dimension, ["key"], hot=find_hot_keys(rows, "key"))
     sizes = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(size["count"] for size in sizes) < 10_000
     plain = rows.join(dimension, "key", "left")
