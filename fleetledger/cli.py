@@ -5,18 +5,17 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from pathlib import Path
 from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.catalog import INCREMENTAL_JOBS, STREAM_JOBS, open_tables
-from fleetledger.datasets import RENTALS, MissingColumnsError
-from fleetledger.jobs import marts, publish, refresh, reports
+from fleetledger.datasets import RENTALS, InputError
+from fleetledger.jobs import crawl, marts, publish, refresh, reports
 from fleetledger.queries import analyses, drilldowns, predictions, tables
 from fleetledger.sources.tables import export_result
-from fleetledger.sources.uploads import read_uploads
+from fleetledger.sources.uploads import read_uploads, rejected_uploads
 
 # Jobs run unattended. ``--conf`` overrides these.
 SESSION_DEFAULTS = {
@@ -36,6 +35,7 @@ JOBS = {
     "normalize_rentals": publish.normalize_rentals,
     "enriched_rentals": publish.enrich_rentals,
     "quarantine_rentals": publish.quarantine_rentals,
+    "repair_rentals": publish.repair_rentals,
     "user_profile_history": publish.store_profile_history,
     "vehicle_sketches": publish.store_vehicle_sketches,
 }
@@ -58,7 +58,7 @@ PREDICTIONS = _queries_of(predictions)
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild stored tables from all uploads."""
-    JOBS[options.name](spark, options.input, options.output, options.multiline)
+    JOBS[options.name](spark, options.input, options.output)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,9 +74,9 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge one batch of uploads into a stored table, unless it was merged before."""
     job = MERGES[options.name](spark, options.output)
-    uploads = read_uploads(spark, options.input, RENTALS, multiline=options.multiline)
+    uploads = read_uploads(spark, options.input, RENTALS)
     dimensions = (
-        read_uploads(spark, options.dimensions or options.input, dataset, None, options.multiline)
+        read_uploads(spark, options.dimensions or options.input, dataset)
         for dataset in job.dimensions
     )
     job.apply(options.batch, uploads, *dimensions)
@@ -84,8 +84,27 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the input folder, resuming where the last run stopped."""
-    job = STREAMS[options.name](spark, options.input, options.output, options.multiline)
-    job.start(options.every).awaitTermination()
+    job = STREAMS[options.name](spark, options.input, options.output, options.max_batch_bytes)
+    query, finished, reported = job.start(options.every), False, -1
+    while not finished:
+        finished = query.awaitTermination(10)
+        for progress in query.recentProgress:
+            if progress.batchId > reported and progress.observedMetrics:
+                reported = progress.batchId
+                for rejected in progress.observedMetrics.values():
+                    for file in rejected["files"]:
+                        logging.getLogger(__name__).warning("set aside %s", file)
+
+
+def _rejected(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save the list of the CSV files that streams set aside, with the fault of each."""
+    print(export_result(rejected_uploads(spark, options.input), options.output, "rejected_uploads"))
+
+
+def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Register Parquet folders with the schemas found in them, and save a list of their columns."""
+    columns = crawl.describe_tables(spark, crawl.crawl(spark, dict(options.table)))
+    print(export_result(columns, options.output, "crawled_columns"))
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,10 +117,12 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Save and show the result of a query on the stored tables."""
+    """Save and show the result of each of one or more queries on the stored tables."""
     open_tables(spark, options.output)
-    statement = options.query or options.file.read_text()
-    reports.run_sql(spark, statement, options.output, options.save_as).show(truncate=False)
+    crawl.crawl(spark, dict(options.table), in_catalog=False)
+    run = reports.run_sql_file if options.file else reports.run_sql_script
+    for result in run(spark, options.file or options.query, options.output, options.save_as):
+        result.show(truncate=False)
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -140,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
         arguments.add_argument("output", help="folder of the stored tables and results")
         return arguments
 
-    job = command(_job, list(JOBS))
+    command(_job, list(JOBS))
     command(_ingest)
     command(_archive)
     merge = command(_merge, list(MERGES))
@@ -148,15 +169,19 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--dimensions", help="folder with all users, if the input folder has none")
     stream = command(_stream, list(STREAMS))
     stream.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
-    for reader in (job, merge, stream):
-        reader.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
+    stream.add_argument("--max-batch-bytes", type=int, help="divide a backlog into such batches")
+    command(_rejected)
 
     command(_report, list(reports.REPORTS), reads_uploads=False)
     sql = command(_sql, reads_uploads=False)
     source = sql.add_mutually_exclusive_group(required=True)
-    source.add_argument("--query", help="the statement")
-    source.add_argument("--file", type=Path, help="a local file with the statement")
+    source.add_argument("--query", help="statements, separated by semicolons")
+    source.add_argument("--file", help="a file with the statements")
     sql.add_argument("--save-as", default="ad_hoc", help="name of the result's folder")
+    for reader in (sql, command(_crawl, reads_uploads=False)):
+        reader.add_argument(
+            "--table", action="append", default=[], type=_setting, metavar="NAME=FOLDER"
+        )
     command(_analyze, list(ANALYSES))
     predict = command(_predict, list(PREDICTIONS))
     predict.add_argument("--cutoff", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
@@ -176,5 +201,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         spark.catalog.setCurrentDatabase(options.database)
     try:
         options.action(spark, options)
-    except (MissingColumnsError, FileNotFoundError, AnalysisException) as error:
+    except (InputError, reports.StatementError, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(str(error)) from error

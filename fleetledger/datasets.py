@@ -6,20 +6,27 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 
-class MissingColumnsError(ValueError):
+class InputError(ValueError):
+    """The uploads cannot be read in full until somebody mends them."""
+
+
+class MissingColumnsError(InputError):
     """A table lacks columns that a job needs."""
 
-    def __init__(self, table: str, missing: Iterable[str]):
+    def __init__(self, table: str, missing: Iterable[str], origin: str = ""):
         self.table = table
         self.missing = sorted(missing)
-        super().__init__(f"{table} lacks required columns: {', '.join(self.missing)}")
+        place = f" (in {origin})" if origin else ""
+        super().__init__(f"{table} lacks required columns: {', '.join(self.missing)}{place}")
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> DataFrame:
+def require_columns(
+    rows: DataFrame, names: Iterable[str], table: str, origin: str = ""
+) -> DataFrame:
     """Return ``rows`` if it has all ``names``, case included. Extra columns are allowed."""
     missing = set(names) - set(rows.columns)
     if missing:
-        raise MissingColumnsError(table, missing)
+        raise MissingColumnsError(table, missing, origin)
     return rows
 
 
@@ -33,6 +40,10 @@ class Dataset:
     aliases: Mapping[str, str] = field(default_factory=dict)
     other_folders: tuple[str, ...] = ()
 
+    @property
+    def folders(self) -> tuple[str, ...]:
+        return self.name, *self.other_folders
+
     @property
     def archive(self) -> str:
         return f"{self.name}.parquet"
@@ -45,11 +56,13 @@ class Dataset:
     def upload_schema(self) -> str:
         return f"{self.text_schema}, uploaded_at timestamp"
 
-    def conform(self, rows: DataFrame, required: Iterable[str] | None = None) -> DataFrame:
+    def conform(
+        self, rows: DataFrame, required: Iterable[str] | None = None, origin: str = ""
+    ) -> DataFrame:
         """Bring uploaded rows into one shape: the text columns in order, then ``uploaded_at``.
 
         Empty fields and absent optional columns are null. A job that needs fewer columns than
-        the dataset requires names them in ``required``.
+        the dataset requires names them in ``required``. An error mentions the file ``origin``.
         """
         header = rows.columns
         renames = {
@@ -59,7 +72,7 @@ class Dataset:
         }
         if renames:
             rows = rows.withColumnsRenamed(renames)
-        require_columns(rows, self.required if required is None else required, self.name)
+        require_columns(rows, self.required if required is None else required, self.name, origin)
 
         def value(name: str) -> str:
             return name if name in rows.columns else "NULL"

@@ -12,6 +12,29 @@ _FIRST_FILLED_LINE = r"(?dm)^([^\S\n]*+\S.*?)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _QUOTED = r'(?s)^".*"\z'
 
+_IN_QUOTES = r'"[^"]*+(?:""[^"]*+)*+"(?![^,\r\n])'
+# Text after a closing quote is harmless as long as the quotes are on one line.
+_QUOTES_THEN_TEXT = r'"[^"\r\n]*+(?:""[^"\r\n]*+)*+"[^,\r\n]++'
+_FIELD = rf'(?>{_IN_QUOTES}|{_QUOTES_THEN_TEXT}|(?!")[^,\r\n]*+)'
+_STRICT_FIELD = rf'(?>{_IN_QUOTES}|[^",]*+)'
+
+
+def has_open_quote(value: ColumnOrName) -> Column:
+    """Whether a field of a line or file begins with a quote that is not closed at its end."""
+    text = as_column(value)
+    return text.contains('"') & ~text.rlike(rf"^{_FIELD}(?:[,\r\n]{_FIELD})*+\z")
+
+
+def is_strictly_quoted(line: ColumnOrName) -> Column:
+    """Whether all quotes of a line enclose a whole field, or are doubled inside one."""
+    return as_column(line).rlike(rf"^{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")
+
+
+def csv_records(text: ColumnOrName) -> Column:
+    """The non-blank records of a file without open quotes. Quoted line breaks stay inside them."""
+    record = rf"(?<![^\r\n])(?=[^\S\r\n]*+\S){_FIELD}(?:,{_FIELD})*+"
+    return F.regexp_extract_all(text, F.lit(record), 0)
+
 
 def csv_lines(text: ColumnOrName) -> Column:
     """The non-blank lines of a file whose lines end in LF or CRLF."""

@@ -13,7 +13,7 @@ from fleetledger.plans import marts as plans
 from fleetledger.plans.facts import typed_rentals
 from fleetledger.sources.tables import StoredTable, file_per_folder
 from fleetledger.sources.uploads import read_uploads
-from fleetledger.sources.workspace import cached, side_by_side
+from fleetledger.sources.workspace import side_by_side, staged
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +24,14 @@ MEASURED_COLUMNS = ("rental_start_time", "rental_end_time", "total_amount")
 class Mart:
     """A stored table, and the plan that computes it from the rentals and ``dimensions``.
 
-    ``rental_keys`` are the rental columns that it needs besides the times and the amount.
+    ``rental_keys`` are the rental columns that it needs besides the times and the amount, and
+    ``measures`` the typed columns that it reads.
     """
 
     table: StoredTable
     plan: Callable[..., DataFrame]
     rental_keys: tuple[str, ...]
+    measures: tuple[str, ...]
     dimensions: tuple[Dataset, ...] = ()
 
     def compute(self, rentals: DataFrame, dimensions: Mapping[Dataset, DataFrame]) -> DataFrame:
@@ -48,6 +50,7 @@ LOCATION_MART = Mart(
     ),
     plans.vehicle_location_metrics,
     rental_keys=("vehicle_id", "pickup_location"),
+    measures=("amount", "duration_s"),
     dimensions=(VEHICLES, LOCATIONS),
 )
 USER_MART = Mart(
@@ -60,6 +63,7 @@ USER_MART = Mart(
     ),
     plans.user_metrics,
     rental_keys=("user_id",),
+    measures=("amount", "duration_s"),
     dimensions=(USERS,),
 )
 DAILY_MART = Mart(
@@ -70,6 +74,7 @@ DAILY_MART = Mart(
     ),
     plans.daily_metrics,
     rental_keys=("user_id",),
+    measures=("amount", "rental_date"),
     dimensions=(USERS,),
 )
 CITY_MART = Mart(
@@ -81,9 +86,11 @@ CITY_MART = Mart(
         names=("vehicle_location_metrics",),
         partition_by="city",
         layout=file_per_folder,
+        free_text=True,
     ),
     plans.city_vehicle_metrics,
     rental_keys=("transaction_id", "vehicle_id", "pickup_location"),
+    measures=("amount", "duration_s"),
     dimensions=(VEHICLES, LOCATIONS),
 )
 SITE_MART = Mart(
@@ -95,6 +102,7 @@ SITE_MART = Mart(
     ),
     plans.location_metrics,
     rental_keys=("vehicle_id", "pickup_location"),
+    measures=("amount", "duration_s", "start_s", "end_s"),
 )
 DURATION_MART = Mart(
     StoredTable(
@@ -103,6 +111,7 @@ DURATION_MART = Mart(
     ),
     plans.vehicle_type_duration,
     rental_keys=("vehicle_id",),
+    measures=("amount", "duration_s"),
     dimensions=(VEHICLES,),
 )
 CORE_MARTS = (LOCATION_MART, USER_MART, DAILY_MART)
@@ -110,20 +119,19 @@ ALL_MARTS = (*CORE_MARTS, CITY_MART, SITE_MART, DURATION_MART)
 
 
 def read_inputs(
-    spark: SparkSession, input_dir: str, marts: Sequence[Mart], multiline: bool = False
+    spark: SparkSession, input_dir: str, marts: Sequence[Mart]
 ) -> tuple[DataFrame, dict[Dataset, DataFrame]]:
     """The typed rentals and the dimensions that ``marts`` need, with their columns checked."""
     keys = sorted({key for mart in marts for key in mart.rental_keys})
     needed = dict.fromkeys(dataset for mart in marts for dataset in mart.dimensions)
-    read = partial(read_uploads, spark, input_dir, multiline=multiline)
+    read = partial(read_uploads, spark, input_dir)
     uploads, *dimensions = side_by_side(
         spark,
         partial(read, RENTALS, [*keys, *MEASURED_COLUMNS]),
         *(partial(read, dataset) for dataset in needed),
     )
-    rentals = typed_rentals(uploads).select(
-        *keys, "start_s", "end_s", "duration_s", "rental_date", "amount"
-    )
+    measures = sorted({"amount"}.union(*(mart.measures for mart in marts)))
+    rentals = typed_rentals(uploads).select(*keys, *measures)
     return rentals, dict(zip(needed, dimensions, strict=True))
 
 
@@ -132,61 +140,51 @@ def build_marts(
     input_dir: str,
     output_dir: str,
     marts: Sequence[Mart],
-    multiline: bool = False,
     replace: bool = True,
     on_stored: Callable[[Mart], None] | None = None,
 ) -> None:
     """Store ``marts`` side by side, passing each to ``on_stored`` once it is complete.
 
-    All inputs are checked before the first write, and the rentals are parsed once for all marts.
+    All inputs are checked before the first write. For several marts, the rentals are parsed once
+    and the columns in use are staged as Parquet in the shared folder.
     """
-    rentals, dimensions = read_inputs(spark, input_dir, marts, multiline)
+    rentals, dimensions = read_inputs(spark, input_dir, marts)
 
-    def store(mart: Mart) -> None:
+    def store(mart: Mart, rentals: DataFrame) -> None:
         mart.table.write(mart.compute(rentals, dimensions), output_dir, replace)
         log.info("stored %s in %s", mart.table.folder, output_dir)
         if on_stored:
             on_stored(mart)
 
-    with cached(rentals) if len(marts) > 1 else nullcontext():
-        side_by_side(spark, *(partial(store, mart) for mart in marts))
+    with staged(rentals) if len(marts) > 1 else nullcontext(rentals) as shared:
+        side_by_side(spark, *(partial(store, mart, shared) for mart in marts))
 
 
-def location_job(
-    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
-) -> DataFrame:
+def location_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Replace the mart of figures per pickup location and vehicle type."""
-    build_marts(spark, input_dir, output_dir, [LOCATION_MART], multiline)
+    build_marts(spark, input_dir, output_dir, [LOCATION_MART])
     return LOCATION_MART.table.read(spark, output_dir)
 
 
-def user_job(
-    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
-) -> DataFrame:
+def user_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Replace the daily mart and the user mart, and return the latter."""
-    build_marts(spark, input_dir, output_dir, [DAILY_MART, USER_MART], multiline)
+    build_marts(spark, input_dir, output_dir, [DAILY_MART, USER_MART])
     return USER_MART.table.read(spark, output_dir)
 
 
-def daily_job(
-    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
-) -> DataFrame:
+def daily_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Replace the daily mart alone."""
-    build_marts(spark, input_dir, output_dir, [DAILY_MART], multiline)
+    build_marts(spark, input_dir, output_dir, [DAILY_MART])
     return DAILY_MART.table.read(spark, output_dir)
 
 
-def city_job(
-    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
-) -> DataFrame:
+def city_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the city mart with a subfolder per city; fail if its folder exists."""
-    build_marts(spark, input_dir, output_dir, [CITY_MART], multiline, replace=False)
+    build_marts(spark, input_dir, output_dir, [CITY_MART], replace=False)
     return CITY_MART.table.read(spark, output_dir)
 
 
-def site_job(
-    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
-) -> DataFrame:
+def site_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Replace the durations per vehicle type and the figures per location; return the latter."""
-    build_marts(spark, input_dir, output_dir, [DURATION_MART, SITE_MART], multiline)
+    build_marts(spark, input_dir, output_dir, [DURATION_MART, SITE_MART])
     return SITE_MART.table.read(spark, output_dir)

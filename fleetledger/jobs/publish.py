@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fleetledger.datasets import DATASETS, LOCATIONS, RENTALS, USERS, VEHICLES, Dataset
 from fleetledger.functions.times import month_start
 from fleetledger.jobs.marts import MEASURED_COLUMNS
-from fleetledger.plans import accounts, estimates, facts, files, quality
+from fleetledger.plans import accounts, estimates, facts, files, quality, repairs
+from fleetledger.sources.storage import Folder
 from fleetledger.sources.tables import StoredTable, even_files
-from fleetledger.sources.uploads import read_uploads, read_whole_files
+from fleetledger.sources.uploads import find_source, read_uploads, read_whole_files
 from fleetledger.sources.workspace import side_by_side
 
 _IDS = "transaction_id string, user_id string, vehicle_id string"
@@ -46,6 +47,7 @@ PROFILE_HISTORY = StoredTable(
 VEHICLE_SKETCHES = StoredTable(
     "vehicle_sketches", "pickup_location int, month_start date, rentals bigint, sketch binary"
 )
+REPAIRED_RENTALS = StoredTable(RENTALS.archive, f"{RENTALS.upload_schema}, repaired_columns string")
 PUBLISHED_TABLES = (
     NORMALIZED_RENTALS,
     ENRICHED_RENTALS,
@@ -57,33 +59,27 @@ PUBLISHED_TABLES = (
 )
 
 
-def _dimensions(spark: SparkSession, input_dir: str, multiline: bool) -> list[DataFrame]:
+def _dimensions(spark: SparkSession, input_dir: str) -> list[DataFrame]:
     datasets = (VEHICLES, USERS, LOCATIONS)
-    return [read_uploads(spark, input_dir, dataset, multiline=multiline) for dataset in datasets]
+    return [read_uploads(spark, input_dir, dataset) for dataset in datasets]
 
 
-def normalize_rentals(
-    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
-) -> DataFrame:
+def normalize_rentals(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Replace the typed fact table. Only the amount and the two times must be present."""
-    uploads = read_uploads(spark, input_dir, RENTALS, MEASURED_COLUMNS, multiline)
+    uploads = read_uploads(spark, input_dir, RENTALS, MEASURED_COLUMNS)
     NORMALIZED_RENTALS.write(facts.normalized_rentals(uploads), output_dir)
     return NORMALIZED_RENTALS.read(spark, output_dir)
 
 
 def enrich_rentals(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    multiline: bool = False,
-    in_catalog: bool = True,
+    spark: SparkSession, input_dir: str, output_dir: str, in_catalog: bool = True
 ) -> DataFrame:
     """Replace and register the wide table of labelled rentals, with a subfolder per start month.
 
     Without ``in_catalog``, the name ``enriched_rentals`` holds in this session alone.
     """
-    rentals = facts.typed_rentals(read_uploads(spark, input_dir, RENTALS, multiline=multiline))
-    wide = facts.enriched_rentals(rentals, *_dimensions(spark, input_dir, multiline))
+    rentals = facts.typed_rentals(read_uploads(spark, input_dir, RENTALS))
+    wide = facts.enriched_rentals(rentals, *_dimensions(spark, input_dir))
     ENRICHED_RENTALS.write(wide.withColumn("start_month", month_start("rental_date")), output_dir)
     if in_catalog:
         ENRICHED_RENTALS.register(spark, output_dir)
@@ -125,34 +121,51 @@ def archive_uploads(spark: SparkSession, input_dir: str, output_dir: str) -> Non
     _list_rejected(uploaded, output_dir)
 
 
-def quarantine_rentals(
-    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
-) -> DataFrame:
+def quarantine_rentals(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Split the rentals into ``status=accepted`` and ``status=quarantined``; return the latter.
 
     One write fills both folders, so together they always hold exactly the input.
     """
-    uploads = read_uploads(spark, input_dir, RENTALS, multiline=multiline)
-    checked = quality.rental_faults(uploads, *_dimensions(spark, input_dir, multiline))
+    uploads = read_uploads(spark, input_dir, RENTALS)
+    checked = quality.rental_faults(uploads, *_dimensions(spark, input_dir))
     status = F.when(F.isnull("reasons"), "accepted").otherwise("quarantined")
     VALIDATED_RENTALS.write(checked.withColumn("status", status), output_dir)
     stored = VALIDATED_RENTALS.read(spark, output_dir)
     return stored.where(F.col("status") == "quarantined").drop("status")
 
 
-def store_profile_history(
-    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
-) -> DataFrame:
+def repair_rentals(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Make ``output_dir`` an input folder with all rentals, mended where possible; return them.
+
+    The dimensions are copied along, so that every other job can read the folder. The raw input
+    stays as it is.
+    """
+    if Folder(spark, input_dir).path == Folder(spark, output_dir).path:
+        raise ValueError("repaired rentals need another folder than the raw ones")
+    copied = [VEHICLES, USERS, *([LOCATIONS] if find_source(spark, input_dir, LOCATIONS) else [])]
+    uploads = {dataset: read_uploads(spark, input_dir, dataset) for dataset in (RENTALS, *copied)}
+    repaired = repairs.repaired_rentals(uploads[RENTALS], uploads[VEHICLES], uploads[USERS])
+
+    def copy(dataset: Dataset) -> None:
+        StoredTable(dataset.archive, dataset.upload_schema).write(uploads[dataset], output_dir)
+
+    side_by_side(
+        spark,
+        partial(REPAIRED_RENTALS.write, repaired, output_dir),
+        *(partial(copy, dataset) for dataset in copied),
+    )
+    return REPAIRED_RENTALS.read(spark, output_dir).drop("uploaded_at")
+
+
+def store_profile_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Replace the table of profile versions."""
-    users = read_uploads(spark, input_dir, USERS, multiline=multiline)
+    users = read_uploads(spark, input_dir, USERS)
     PROFILE_HISTORY.write(accounts.user_profile_history(users), output_dir)
     return PROFILE_HISTORY.read(spark, output_dir)
 
 
-def store_vehicle_sketches(
-    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
-) -> DataFrame:
+def store_vehicle_sketches(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Replace the sketches that estimate distinct vehicles for any set of locations and months."""
-    rentals = facts.typed_rentals(read_uploads(spark, input_dir, RENTALS, multiline=multiline))
+    rentals = facts.typed_rentals(read_uploads(spark, input_dir, RENTALS))
     VEHICLE_SKETCHES.write(estimates.vehicle_sketches(rentals), output_dir)
     return VEHICLE_SKETCHES.read(spark, output_dir)

@@ -6,7 +6,7 @@ from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.datasets import MissingColumnsError
+from fleetledger.datasets import InputError
 from fleetledger.jobs.marts import CITY_MART, CORE_MARTS, USER_MART, Mart, build_marts
 from fleetledger.jobs.reports import run_report
 
@@ -20,22 +20,21 @@ def publish_marts(
     input_dir: str,
     output_dir: str,
     marts: Sequence[Mart],
-    multiline: bool = False,
     retry_waits_s: Sequence[float] = RETRY_WAITS_S,
 ) -> None:
     """Rebuild ``marts`` and, only once all are stored, register them in the current database.
 
     A mart that fails is tried again after each of the waits, on freshly listed input, and those
-    already stored are kept. Missing columns fail at once, since waiting cannot mend them.
+    already stored are kept. Unusable input fails at once, since waiting cannot mend it.
     """
     stored: set[Mart] = set()
     for wait in (*retry_waits_s, None):
         pending = [mart for mart in marts if mart not in stored]
         try:
-            build_marts(spark, input_dir, output_dir, pending, multiline, on_stored=stored.add)
+            build_marts(spark, input_dir, output_dir, pending, on_stored=stored.add)
             break
         except Exception as error:
-            if wait is None or isinstance(error, MissingColumnsError):
+            if wait is None or isinstance(error, InputError):
                 raise
             log.warning("building the marts failed; retrying in %s s", wait, exc_info=True)
             sleep(wait)
@@ -43,17 +42,13 @@ def publish_marts(
         mart.table.register(spark, output_dir)
 
 
-def refresh_marts(
-    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
-) -> DataFrame:
+def refresh_marts(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish the location, user and daily marts, then export the top locations by revenue."""
-    publish_marts(spark, input_dir, output_dir, CORE_MARTS, multiline)
+    publish_marts(spark, input_dir, output_dir, CORE_MARTS)
     return run_report(spark, "revenue_summary", output_dir)
 
 
-def refresh_revenue_by_city(
-    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
-) -> DataFrame:
+def refresh_revenue_by_city(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish the city and user marts, then export the revenue of every city."""
-    publish_marts(spark, input_dir, output_dir, (CITY_MART, USER_MART), multiline)
+    publish_marts(spark, input_dir, output_dir, (CITY_MART, USER_MART))
     return run_report(spark, "revenue_by_city", output_dir)

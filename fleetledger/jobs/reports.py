@@ -1,8 +1,11 @@
 """Running reports and analysts' SQL on the registered marts, and saving the results."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.jobs.marts import (
@@ -16,7 +19,19 @@ from fleetledger.jobs.marts import (
 )
 from fleetledger.plans import reports as plans
 from fleetledger.plans.quality import mart_reconciliation
-from fleetledger.sources.tables import export_result
+from fleetledger.sources.storage import Folder
+from fleetledger.sources.tables import export_result, read_result
+
+_SQL_PIECE = re.compile(
+    r"""--[^\n]* | /\* | \b[rR](?:'[^']*'|"[^"]*") | '(?:\\.|[^'\\])*+' | "(?:\\.|[^"\\])*+"
+      | `[^`]*` | \w+ | \S""",
+    re.DOTALL | re.VERBOSE,
+)
+_COMMENT_BRACKET = re.compile(r"/\*|\*/")
+
+
+class StatementError(ValueError):
+    """A statement of a SQL file failed. The results of those before it are saved."""
 
 
 @dataclass(frozen=True)
@@ -51,18 +66,63 @@ def run_report(spark: SparkSession, name: str, output_dir: str) -> DataFrame:
     """Answer a standard report from its registered mart and save it as ``results/<name>``."""
     report = REPORTS[name]
     result = report.plan(spark.table(report.table))
+    # A report has a row per day or location at most, and one file keeps their order.
+    return read_result(spark, export_result(result.coalesce(1), output_dir, name), result.schema)
+
+
+def split_statements(text: str) -> list[str]:
+    """Cut SQL at the semicolons outside comments and quotes. Comments alone are no statement."""
+    statements, start, at, depth = [], None, 0, 0
+    while piece := (_COMMENT_BRACKET if depth else _SQL_PIECE).search(text, at):
+        at = piece.end()
+        if piece[0] in ("/*", "*/"):
+            depth += 1 if piece[0] == "/*" else -1
+        elif piece[0] == ";":
+            statements += [] if start is None else [text[start : piece.start()]]
+            start = None
+        elif start is None and not piece[0].startswith("--"):
+            start = piece.start()
+    if depth:
+        raise StatementError(f"statement {len(statements) + 1} has a comment that is not closed")
+    return statements if start is None else [*statements, text[start:]]
+
+
+def _query(spark: SparkSession, statement: str) -> DataFrame:
+    """The parentheses make Spark reject any statement that is no query, such as ``DROP TABLE``."""
+    return spark.sql(f"({statement}\n)")
+
+
+def run_sql(spark: SparkSession, statement: str, output_dir: str, name: str) -> DataFrame:
+    """Answer one query over the registered tables and save it as ``results/<name>``."""
+    statements = split_statements(statement)
+    if len(statements) != 1:
+        raise StatementError(f"expected one statement, but found {len(statements)}")
+    result = _query(spark, statements[0])
     export_result(result, output_dir, name)
     return result
 
 
-def run_sql(spark: SparkSession, statement: str, output_dir: str, name: str) -> DataFrame:
-    """Answer a query over the registered marts and save it as ``results/<name>``.
+def run_sql_script(spark: SparkSession, text: str, output_dir: str, name: str) -> list[DataFrame]:
+    """Answer the queries of a SQL file in order, and return their results as they were saved.
 
-    The parentheses make Spark reject any statement that is not a query, such as ``DROP TABLE``.
+    They are saved as ``results/<name>-1`` and so on, or as ``results/<name>`` if there is only one.
     """
-    result = spark.sql(f"(\n{statement.strip().rstrip(';')}\n)")
-    export_result(result, output_dir, name)
-    return result
+    statements, saved = split_statements(text), []
+    for number, statement in enumerate(statements, 1):
+        try:
+            result = _query(spark, statement)
+            path = export_result(result, output_dir, f"{name}-{number}" if statements[1:] else name)
+        except (PySparkException, Py4JJavaError) as error:
+            raise StatementError(f"statement {number} failed: {statement}\n{error}") from error
+        saved.append(read_result(spark, path, result.schema))
+    return saved
+
+
+def run_sql_file(spark: SparkSession, path: str, output_dir: str, name: str) -> list[DataFrame]:
+    """Like ``run_sql_script``, for a file on any file system that Spark can reach."""
+    folder, _, file = str(path).rpartition("/")
+    text = Folder(spark, folder or ".").read_text(file).removeprefix("\ufeff")
+    return run_sql_script(spark, text, output_dir, name)
 
 
 def reconcile_marts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,9 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.datasets import DATASETS, Dataset
-from fleetledger.functions.csv_text import csv_fields, csv_header, csv_lines
+from fleetledger.functions.csv_text import (
+    csv_fields,
+    csv_header,
+    csv_lines,
+    csv_records,
+    has_open_quote,
+)
 from fleetledger.operators.projection import select_once
 
+_ORIGIN = ("file_path", "uploaded_at")
+
 
 def _usual_name(name: Column) -> Column:
     renamed = (
@@ -53,19 +61,38 @@ def file_records(files: DataFrame, dataset: Dataset) -> DataFrame:
     Lines are dealt out evenly before they are parsed, so one long file holds nothing up.
     """
     own_files = files.where(F.col("dataset") == dataset.name)
-    origin = ("file_path", "uploaded_at")
+    accepted = _with_header(own_files, "csv_text", "uploaded_at").where(F.size("missing") == 0)
+    lines = _data_records(accepted, dataset, csv_lines("csv_text")).hint("rebalance")
+    return _parsed(lines, dataset)
+
+
+def file_faults(files: DataFrame) -> DataFrame:
+    """Files with their ``header``, and the ``fault`` that makes them unusable, if any."""
+    missing = F.concat(F.lit("missing columns: "), F.array_join("missing", ","))
+    fault = F.when(F.size("missing") > 0, missing).when(has_open_quote("csv_text"), "open quote")
+    return _with_header(files, "csv_text", "uploaded_at").withColumn("fault", fault)
+
+
+def usable_records(files: DataFrame, dataset: Dataset) -> DataFrame:
+    """The uploaded rows in those of ``file_faults`` that have none, with columns taken by name."""
+    records = _data_records(files.where(F.isnull("fault")), dataset, csv_records("csv_text"))
+    return _parsed(records, dataset).select(*dataset.columns, "uploaded_at")
+
+
+def _data_records(files: DataFrame, dataset: Dataset, records: Column) -> DataFrame:
+    """Each ``record`` after the header, with the position of each column under its name."""
     positions = (
         (F.array_position("header", name) - 1).cast("int").alias(name) for name in dataset.columns
     )
-    lines = F.posexplode_outer("lines").alias("record_number", "line")
-    values = (F.nullif(F.get("fields", name), F.lit("")).alias(name) for name in dataset.columns)
+    numbered = F.posexplode_outer("records").alias("record_number", "record")
     return (
-        _with_header(own_files, "csv_text", "uploaded_at")
-        .where(F.size("missing") == 0)
-        .select(*origin, *positions, csv_lines("csv_text").alias("lines"))
-        .select(*origin, *dataset.columns, lines)
+        files.select(*_ORIGIN, *positions, records.alias("records"))
+        .select(*_ORIGIN, *dataset.columns, numbered)
         .where(F.col("record_number") > 0)
-        .hint("rebalance")
-        .withColumn("fields", csv_fields("line"))
-        .select(*origin, F.col("record_number").cast("long"), *values)
     )
+
+
+def _parsed(records: DataFrame, dataset: Dataset) -> DataFrame:
+    values = (F.nullif(F.get("fields", name), F.lit("")).alias(name) for name in dataset.columns)
+    split = records.withColumn("fields", csv_fields("record"))
+    return split.select(*_ORIGIN, F.col("record_number").cast("long"), *values)

@@ -7,11 +7,13 @@ from fleetledger.datasets import LOCATIONS, RENTALS, USERS, VEHICLES
 from fleetledger.functions.exact import ratio, two_places
 from fleetledger.functions.parsing import parse_amount, parse_epoch_seconds, parse_location_key
 from fleetledger.functions.times import hours, midnights_crossed
+from fleetledger.jobs.crawl import crawl
 from fleetledger.jobs.marts import DAILY_MART, DURATION_MART, LOCATION_MART, SITE_MART, city_job
 from fleetledger.operators.ranking import number_within, top_k
 from fleetledger.operators.totals import amount_range, rental_totals
 from fleetledger.plans import marts, reports
 from fleetledger.queries import compute_mart, read_rentals, stage_marts
+from fleetledger.sources.storage import join
 from fleetledger.sources.tables import export_result, read_result
 from fleetledger.sources.uploads import read_uploads
 from fleetledger.sources.workspace import new_output_folder
@@ -218,9 +220,10 @@ def stored_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registered_type_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The durations per vehicle type as SQL sees them under their table name."""
-    stage_marts(spark, data_dir, DURATION_MART)
-    return spark.table(DURATION_MART.table.folder)
+    """The durations per vehicle type as SQL sees them once their stored folder is crawled."""
+    folder = join(stage_marts(spark, data_dir, DURATION_MART), DURATION_MART.table.folder)
+    [name] = crawl(spark, {"crawled_type_durations": folder}, in_catalog=False)
+    return spark.table(name)
 
 
 def exported_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

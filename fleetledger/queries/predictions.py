@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.datasets import VEHICLES
-from fleetledger.models import forecast, pricing, retention
+from fleetledger.models import forecast, preferences, pricing, retention
 from fleetledger.queries import read_rentals
 from fleetledger.sources.uploads import read_uploads
 
@@ -38,3 +38,11 @@ def rental_amount_model(
 def user_return_model(spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER) -> DataFrame:
     """Each renter's probability of renting again in the next quarter."""
     return retention.user_return_model(read_rentals(spark, data_dir), cutoff)
+
+
+def vehicle_type_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER
+) -> DataFrame:
+    """The vehicle type to offer each renter next, beside the one that they rented next."""
+    vehicles = read_uploads(spark, data_dir, VEHICLES)
+    return preferences.vehicle_type_recommendations(read_rentals(spark, data_dir), vehicles, cutoff)

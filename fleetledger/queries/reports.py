@@ -1,9 +1,13 @@
 """The standard reports, each answered from a freshly stored mart and saved beside it."""
 
+from functools import partial, reduce
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetledger.jobs.marts import CORE_MARTS
-from fleetledger.jobs.reports import REPORTS, run_report, run_sql
+from fleetledger.jobs.reports import REPORTS, run_report, run_sql, run_sql_script
 from fleetledger.queries import stage_marts
 
 MART_OVERVIEW = """
@@ -25,6 +29,12 @@ FROM figures
 GROUP BY breakdown, label
 """
 
+_STANDARD_COLUMNS = """
+    statement_number pickup_location location_name city state vehicle_type user_id first_name
+    last_name rental_date total_revenue total_transactions total_rental_hours total_spent
+    daily_transaction_count daily_revenue
+""".split()
+
 
 def _answer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return run_report(spark, name, stage_marts(spark, data_dir, REPORTS[name].mart))
@@ -93,3 +103,15 @@ def most_rented_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_over_marts(spark: SparkSession, data_dir: str, statement: str = MART_OVERVIEW) -> DataFrame:
     """An analyst's SQL over the three core marts; by default, an overview of their totals."""
     return run_sql(spark, statement, stage_marts(spark, data_dir, *CORE_MARTS), "ad_hoc")
+
+
+def standard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the file ``standard_reports.sql``, and return all its saved results as one table.
+
+    A row has the ``statement_number`` of its result, and null in the columns that the result lacks.
+    """
+    script = files("fleetledger.queries").joinpath("standard_reports.sql").read_text()
+    saved = run_sql_script(spark, script, stage_marts(spark, data_dir, *CORE_MARTS), "standard")
+    numbered = (rows.withColumn("statement_number", F.lit(n)) for n, rows in enumerate(saved, 1))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    return stacked.select(*_STANDARD_COLUMNS)

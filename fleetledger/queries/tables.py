@@ -36,6 +36,11 @@ def quarantine_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.quarantine_rentals(spark, data_dir, new_output_folder(spark))
 
 
+def repair_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rental with its misformatted values mended, and the names of the changed columns."""
+    return publish.repair_rentals(spark, data_dir, new_output_folder(spark))
+
+
 def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each user profile, with their periods of validity."""
     return publish.store_profile_history(spark, data_dir, new_output_folder(spark))

@@ -52,7 +52,7 @@ class Folder:
         self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename a file, which must not take the place of another."""
+        """Rename a file or folder, which must not take the place of another."""
         target = self._child(new_name)
         self._files.mkdirs(target.getParent())
         if self.has(new_name) or not self._files.rename(self._child(name), target):
@@ -63,7 +63,8 @@ class ScratchFolder(Folder):
     """A new folder inside ``parent``, removed when the application ends or on ``discard``."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, join(parent, f"fleetledger-scratch-{uuid4().hex}"))
+        self.name = f"fleetledger-scratch-{uuid4().hex}"
+        super().__init__(spark, join(parent, self.name))
         self._own = self._to_path(self.path)
         self._files.mkdirs(self._own)
         self._files.deleteOnExit(self._own)

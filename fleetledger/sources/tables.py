@@ -1,17 +1,28 @@
 """Parquet tables that a job writes whole, their names in the catalog, and exported results."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from fleetledger.sources.storage import Folder, join
-from fleetledger.sources.uploads import CSV_OPTIONS
+from fleetledger.sources.csv_files import CSV_OPTIONS
+from fleetledger.sources.storage import Folder, ScratchFolder, join
+
+REPLACED = "_replaced"
 
 _WRITE_LANES = 16
+# How the types that CSV lacks are written.
+_AS_TEXT = {
+    **dict.fromkeys(["array", "map", "struct", "variant"], "to_json({}, map('timeZone', 'UTC'))"),
+    **dict.fromkeys(["interval", "void"], "string({})"),
+    "binary": "hex({})",
+}
 
 
 def file_per_folder(rows: DataFrame, column: str) -> DataFrame:
@@ -29,13 +40,39 @@ def even_files(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("_lane", lanes).hint("rebalance", column, "_lane").drop("_lane")
 
 
+@contextmanager
+def successor_of(spark: SparkSession, output_dir: str, name: str) -> Iterator[str]:
+    """A new path that takes the place of ``output_dir/name`` once the block has written it.
+
+    If the block fails, the stored folder stays as it is. Otherwise that moves to ``_replaced/``,
+    where it can be restored from until a retention job removes it.
+    """
+    output, scratch = Folder(spark, output_dir), ScratchFolder(spark, output_dir)
+    try:
+        yield join(scratch.path, "new")
+        if output.has(name):
+            version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+            output.move(name, join(REPLACED, name, version))
+        output.move(join(scratch.name, "new"), name)
+    finally:
+        scratch.discard()
+
+
+def _folder_name(column: str) -> Column:
+    """Plain text as it is. Any other keeps some plain characters, and a digest makes it unique."""
+    text = F.col(column)
+    readable = F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), F.lit(32))
+    encoded = F.concat(readable, F.lit("~"), F.left(F.sha2(text, 256), F.lit(32)))
+    return F.when(text.rlike(r"^[A-Za-z][A-Za-z -]{0,62}[A-Za-z]\z"), text).otherwise(encoded)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet folder inside an output folder, and the names that SQL knows it by.
 
-    The schema is declared so that an empty table can be read, and so that a subfolder such as
-    ``city=007`` comes back as the text it was written from. A ``layout`` spends a shuffle to
-    avoid a file per task and subfolder.
+    The schema is declared so that an empty table can be read. A ``layout`` spends a shuffle to
+    avoid a file per task and subfolder. Not every text can be a folder's name, so a column that is
+    ``free_text`` stays in the rows, and its subfolders form the further column ``<name>_folder``.
     """
 
     folder: str
@@ -43,19 +80,33 @@ class StoredTable:
     names: tuple[str, ...] = ()
     partition_by: str | None = None
     layout: Callable[[DataFrame, str], DataFrame] | None = None
+    free_text: bool = False
+
+    @property
+    def _partitions(self) -> list[str]:
+        if not self.partition_by:
+            return []
+        return [f"{self.partition_by}_folder" if self.free_text else self.partition_by]
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {self._partitions[0]} string" if self.free_text else self.schema
 
     def write(self, rows: DataFrame, output_dir: str, replace: bool = True) -> None:
         """Store ``rows`` as the whole table. Without ``replace`` an existing one is an error."""
-        partitions = [self.partition_by] if self.partition_by else []
         if self.layout:
             rows = self.layout(rows, self.partition_by)
-        writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", "static")
-        writer.parquet(join(output_dir, self.folder), "overwrite" if replace else "errorifexists")
+        if self.free_text:
+            rows = rows.withColumn(self._partitions[0], _folder_name(self.partition_by))
+        writer = rows.write.partitionBy(*self._partitions)
+        if not replace:
+            return writer.parquet(join(output_dir, self.folder))
+        with successor_of(rows.sparkSession, output_dir, self.folder) as path:
+            writer.parquet(path)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
-        schema = StructType.fromDDL(self.schema)
-        rows = spark.read.schema(schema).parquet(join(output_dir, self.folder))
-        return rows.select(*schema.names)
+        rows = spark.read.schema(self._stored_schema).parquet(join(output_dir, self.folder))
+        return rows.select(*StructType.fromDDL(self.schema).names)
 
     def register_view(self, spark: SparkSession, output_dir: str) -> None:
         """Name the table in this session alone, leaving the shared catalog as it is."""
@@ -64,17 +115,29 @@ class StoredTable:
             rows.createOrReplaceTempView(name)
 
     def register(self, spark: SparkSession, output_dir: str) -> None:
-        """Name the table in the catalog's current database, as an external table."""
-        location = Folder(spark, join(output_dir, self.folder)).path
-        layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        """Name the table in the catalog's current database."""
+        path = join(output_dir, self.folder)
         for name in self.names or (self.folder,):
-            _release_name(spark, name)
-            spark.sql(
-                f"CREATE TABLE {name} ({self.schema}) USING parquet {layout} LOCATION :location",
-                args={"location": location},
-            )
-            if self.partition_by:
-                spark.catalog.recoverPartitions(name)
+            register_folder(spark, name, path, self._stored_schema, self._partitions)
+
+
+def quoted(name: str) -> str:
+    """Any name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def register_folder(
+    spark: SparkSession, name: str, path: str, schema: str, partitions: Sequence[str]
+) -> None:
+    """Make a Parquet folder an external table, in place of an earlier one with that name."""
+    _release_name(spark, name)
+    layout = f"PARTITIONED BY ({', '.join(map(quoted, partitions))})" if partitions else ""
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:name) ({schema}) USING parquet {layout} LOCATION :location",
+        args={"name": name, "location": Folder(spark, path).path},
+    )
+    if partitions:
+        spark.catalog.recoverPartitions(name)
 
 
 def _release_name(spark: SparkSession, name: str) -> None:
@@ -87,13 +150,28 @@ def _release_name(spark: SparkSession, name: str) -> None:
 
 
 def export_result(result: DataFrame, output_dir: str, name: str) -> str:
-    """Replace ``results/<name>`` with header CSV files, whose names follow the rows' order."""
+    """Replace ``results/<name>`` with header CSV files, whose names follow the rows' order.
+
+    Nested values are written as JSON, and binary ones as hexadecimal digits.
+    """
     if not re.fullmatch(r"\w[\w.-]*", name):
         raise ValueError(f"a result needs a plain folder name, not {name!r}")
-    path = join(output_dir, "results", name)
-    result.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
-    return path
+    numbered = result.toDF(*(f"_{place}" for place in range(len(result.columns))))
+    flat = numbered.selectExpr(*map(_as_csv_value, numbered.schema)).toDF(*result.columns)
+    with successor_of(result.sparkSession, output_dir, join("results", name)) as path:
+        flat.write.options(**CSV_OPTIONS).csv(path)
+    return join(output_dir, "results", name)
+
+
+def _as_csv_value(column: StructField) -> str:
+    return _AS_TEXT.get(column.dataType.typeName(), "{}").format(column.name)
 
 
 def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    """A result with ``schema`` as it was exported, so with nested and binary values as text."""
+    saved = StructType()
+    for place, column in enumerate(schema):
+        is_text = column.dataType.typeName() in _AS_TEXT
+        saved.add(f"_{place}", "string" if is_text else column.dataType)
+    reader = spark.read.schema(saved).options(**CSV_OPTIONS, multiLine=True)
+    return reader.csv(path).toDF(*schema.names)

@@ -1,61 +1,60 @@
 """Reading a data folder.
 
 Each dataset is either a folder of header CSV files, ``<dataset>/``, or a Parquet archive of such
-files, ``<dataset>.parquet``, with the landing time of each row's file in ``uploaded_at``. The
-archive is used where both exist.
+files, ``<dataset>.parquet``, with the landing time of each row's file in ``uploaded_at``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from fleetledger.datasets import DATASETS, Dataset, require_columns
+from fleetledger.datasets import DATASETS, Dataset, InputError, MissingColumnsError, require_columns
+from fleetledger.plans.files import file_faults, usable_records
+from fleetledger.sources.csv_files import LANDING_TIME, inspect_files
 from fleetledger.sources.storage import Folder, join
 
-# RFC 4180 quoting, and white space that is kept as it is, for reading and writing alike.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timeZone": "UTC",
-}
-
-_LANDING_TIME = "_metadata.file_modification_time"
 _FILE_ARCHIVE = "raw_files.parquet"
 
 
-def _csv_folder(folder: Folder, dataset: Dataset) -> str:
-    """The first of a dataset's folder names that exists, or else its usual one."""
-    return next(filter(folder.has, (dataset.name, *dataset.other_folders)), dataset.name)
+class AmbiguousInputError(InputError):
+    """A data folder has several sources for the same rows, which may or may not be copies."""
+
+    def __init__(self, folder: str, names: Sequence[str]):
+        super().__init__(f"{folder} holds both {' and '.join(names)}; keep only one of them there")
+
+
+def find_source(spark: SparkSession, data_dir: str, dataset: Dataset) -> str | None:
+    """The name of the one archive or folder that holds a dataset, if there is any."""
+    folder = Folder(spark, data_dir)
+    found = list(filter(folder.has, (dataset.archive, *dataset.folders)))
+    if len(found) > 1:
+        raise AmbiguousInputError(data_dir, found)
+    return found[0] if found else None
 
 
 def read_uploads(
-    spark: SparkSession,
-    data_dir: str,
-    dataset: Dataset,
-    required: Iterable[str] | None = None,
-    multiline: bool = False,
+    spark: SparkSession, data_dir: str, dataset: Dataset, required: Sequence[str] | None = None
 ) -> DataFrame:
     """All rows of a dataset as text, with ``uploaded_at``; see ``Dataset.conform``.
 
-    A CSV file whose header disagrees with the others fails the read, where Spark by default
-    would take its fields by position.
-
-    ``multiline`` allows line breaks inside quoted fields; in a file with CRLF line ends, Spark
-    reads them as LF. It also parses much faster. But each file is then one task, and a quote that
-    is never closed swallows the lines after it.
+    Every CSV file is checked at once, and one that lacks a required column or has unbalanced
+    quotes is named in an error. Columns are taken by name, so files may order them differently or
+    add others. A quoted line break is kept, but in a file with CRLF line ends it is read as LF.
     """
-    folder = Folder(spark, data_dir)
-    if folder.has(dataset.archive):
-        return dataset.conform(_read_archive(spark, join(data_dir, dataset.archive)), required)
-    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False, multiLine=multiline)
-    rows = reader.csv(join(data_dir, _csv_folder(folder, dataset)))
-    return dataset.conform(rows.withColumn("uploaded_at", F.col(_LANDING_TIME)), required)
+    source = find_source(spark, data_dir, dataset) or dataset.name
+    if source == dataset.archive:
+        return dataset.conform(_read_archive(spark, join(data_dir, source)), required)
+    names = [*dataset.columns, *dataset.aliases]
+    tables = [
+        dataset.conform(group.read(spark, names), required, origin=group.paths[0])
+        for group in inspect_files(spark, join(data_dir, source))
+    ]
+    if not tables:
+        raise MissingColumnsError(dataset.name, required or dataset.required)
+    return reduce(DataFrame.union, tables)
 
 
 def _read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -68,43 +67,57 @@ def _read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_uploads(
-    spark: SparkSession, data_dir: str, dataset: Dataset, multiline: bool = False
+    spark: SparkSession, data_dir: str, dataset: Dataset, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The rows of a dataset as its files land. Each batch takes all files that are waiting.
+    """The rows of a dataset as its files land.
 
-    The schema is declared, so CSV files must have the dataset's columns in their usual order.
+    A batch takes all files that are waiting, or as many whole ones as fit in ``max_batch_bytes``.
+
+    A CSV file is judged as a whole, so it must fit in a task's memory. One that lacks a required
+    column or has unbalanced quotes is set aside: none of its rows pass, the batch's progress names
+    it in the metric ``rejected_<dataset>``, and ``rejected_uploads`` lists it.
     """
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    folder = Folder(spark, data_dir)
-    if folder.has(dataset.archive):
-        reader = reader.schema(dataset.upload_schema)
-        return dataset.conform(reader.parquet(join(data_dir, dataset.archive)))
-    reader = reader.options(**CSV_OPTIONS, enforceSchema=False, multiLine=multiline)
-    rows = reader.schema(dataset.text_schema).csv(join(data_dir, _csv_folder(folder, dataset)))
-    return dataset.conform(rows.withColumn("uploaded_at", F.col(_LANDING_TIME)))
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    source = find_source(spark, data_dir, dataset) or dataset.name
+    if source == dataset.archive:
+        return dataset.conform(reader.schema(dataset.upload_schema).parquet(join(data_dir, source)))
+    files = file_faults(_whole_files(reader, join(data_dir, source), dataset))
+    rejected = F.collect_list(F.concat("file_path", F.lit(": "), "fault")).alias("files")
+    return usable_records(files.observe(f"rejected_{dataset.name}", rejected), dataset)
+
+
+def rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files that streams set aside, each with its ``fault``."""
+    files = file_faults(read_whole_files(spark, data_dir))
+    return files.select("file_path", "dataset", "fault").dropna(subset=["fault"])
 
 
 def read_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small CSV files, one per row, as ``file_path``, ``dataset``, ``csv_text`` and upload time.
 
-    They come from the archive ``raw_files.parquet`` or else from the dataset folders.
+    They come either from the archive ``raw_files.parquet`` or from all dataset folders.
     """
     columns = ("file_path", "dataset", "csv_text", "uploaded_at")
     folder = Folder(spark, data_dir)
+    found = {name: dataset for dataset in DATASETS for name in dataset.folders if folder.has(name)}
     if folder.has(_FILE_ARCHIVE):
+        if found:
+            raise AmbiguousInputError(data_dir, [_FILE_ARCHIVE, *found])
         files = _read_archive(spark, join(data_dir, _FILE_ARCHIVE))
         return require_columns(files, columns, _FILE_ARCHIVE).select(*columns)
-    tables = [
-        spark.read.text(join(data_dir, name), wholetext=True).select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.lit(dataset.name).alias("dataset"),
-            F.col("value").alias("csv_text"),
-            F.col(_LANDING_TIME).alias("uploaded_at"),
-        )
-        for dataset in DATASETS
-        if folder.has(name := _csv_folder(folder, dataset))
-    ]
-    if not tables:
+    if not found:
         raise FileNotFoundError(f"{data_dir} holds no uploaded files")
+    tables = (_whole_files(spark.read, join(data_dir, name), found[name]) for name in found)
     return reduce(DataFrame.union, tables)
+
+
+def _whole_files(reader, path: str, dataset: Dataset) -> DataFrame:
+    return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.lit(dataset.name).alias("dataset"),
+        F.ltrim("value", F.lit("\ufeff")).alias("csv_text"),
+        F.col(LANDING_TIME).alias("uploaded_at"),
+    )

@@ -9,6 +9,7 @@ from fleetledger.datasets import RENTALS, Dataset
 from fleetledger.sources.merge_table import Batch
 from fleetledger.sources.storage import join
 from fleetledger.sources.uploads import stream_uploads
+from fleetledger.sources.workspace import staged
 
 
 class StreamJob(ABC):
@@ -16,24 +17,28 @@ class StreamJob(ABC):
 
     That folder also holds the checkpoint, so starting the job again resumes it. The checkpoint
     and the tables beside it must be kept, moved or discarded together. Reading the ``result``
-    needs no ``input_dir``.
+    needs no ``input_dir``. ``max_batch_bytes`` divides a backlog into batches of whole files.
     """
 
     name: str
 
     def __init__(
-        self, spark: SparkSession, input_dir: str | None, output_dir: str, multiline: bool = False
+        self,
+        spark: SparkSession,
+        input_dir: str | None,
+        output_dir: str,
+        max_batch_bytes: int | None = None,
     ):
         self.spark = spark
         self.input_dir = input_dir
         self.output_dir = output_dir
-        self.multiline = multiline
+        self.max_batch_bytes = max_batch_bytes
 
     def path(self, name: str) -> str:
         return join(self.output_dir, self.name, name)
 
     def uploads(self, dataset: Dataset = RENTALS) -> DataFrame:
-        return stream_uploads(self.spark, self.input_dir, dataset, self.multiline)
+        return stream_uploads(self.spark, self.input_dir, dataset, self.max_batch_bytes)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take the files that have landed and stop, or keep looking ``every`` so often."""
@@ -54,9 +59,12 @@ class MergingStreamJob(StreamJob):
     """A stream into merge tables, which ignore the batch that Spark replays after a stop."""
 
     def writer(self) -> DataStreamWriter:
-        return self.stream().writeStream.foreachBatch(
-            lambda rows, number: self.merge(Batch("stream", number), rows)
-        )
+        return self.stream().writeStream.foreachBatch(self._take)
+
+    def _take(self, rows: DataFrame, number: int) -> None:
+        """Stage the batch, so that its files are parsed once however often ``merge`` reads it."""
+        with staged(rows) as arrived:
+            self.merge(Batch("stream", number), arrived)
 
     @abstractmethod
     def stream(self) -> DataFrame:

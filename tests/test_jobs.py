@@ -1,12 +1,13 @@
 """What the batch jobs store, and how they behave on reruns and failures."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
 from fleetledger.datasets import DATASETS, MissingColumnsError
-from fleetledger.jobs import marts, publish, refresh, reports
+from fleetledger.jobs import crawl, marts, publish, refresh, reports
 from fleetledger.plans.definitions import plan_sql
 from fleetledger.queries.tables import unread_daily_metrics
 from fleetledger.sources.tables import StoredTable
@@ -14,7 +15,7 @@ from fleetledger.sources.uploads import read_uploads
 from tests.by_hand import read_rentals
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.example import FILES, SUMMARY, saved_lines, write_example
-from tests.tables import ODD, write_csv
+from tests.tables import ODD, write_archives, write_csv
 
 CORE_TABLES = {
     "vlm_vehicle_location_metrics",
@@ -110,19 +111,50 @@ def test_user_job_needs_no_vehicle_or_location(spark, tmp_path, output):
     assert marts.DAILY_MART.table.read(spark, str(output)).count() == 5
 
 
-def test_unreadable_input_leaves_the_stored_mart(spark, tmp_path, example, output):
-    before = rows_of(marts.daily_job(spark, example, str(output)))
-    reordered = ",".join(reversed(FILES["rental_transactions"].splitlines()[0].split(",")))
-    (tmp_path / "input/rental_transactions/reordered.csv").write_text(f"{reordered}\n1,2,3,4,5,6,7")
-    with pytest.raises(Exception, match="reordered.csv"):
-        marts.daily_job(spark, example, str(output))
-    assert_rows(marts.DAILY_MART.table.read(spark, str(output)), before)
+@pytest.mark.parametrize("job", [marts.daily_job, publish.normalize_rentals])
+def test_one_file_without_a_column_leaves_the_stored_table(spark, tmp_path, example, output, job):
+    stored = job(spark, example, str(output))
+    before = rows_of(stored)
+    short = FILES["rental_transactions"].replace(",total_amount", "")
+    (tmp_path / "input/rental_transactions/without.csv").write_text(short)
+    with pytest.raises(MissingColumnsError, match="total_amount .*without.csv"):
+        job(spark, example, str(output))
+    assert_rows(stored, before)
+
+
+def test_a_table_is_replaced_only_by_a_complete_successor(spark, output):
+    table = StoredTable("numbers", "id bigint")
+    table.write(spark.range(2), str(output))
+    with pytest.raises(Exception, match="halfway"):
+        table.write(spark.range(9).where("assert_true(id < 8, 'halfway') IS NULL"), str(output))
+    assert table.read(spark, str(output)).count() == 2
+
+    table.write(spark.range(3), str(output))
+    [replaced] = (output / "_replaced/numbers").iterdir()
+    assert table.read(spark, str(output)).count() == 3
+    assert spark.read.parquet(str(replaced)).count() == 2
+    assert {path.name for path in output.iterdir()} == {"numbers", "_replaced"}
+
+
+def test_any_city_comes_back_from_a_subfolder_of_its_own(spark, catalog, tmp_path, output):
+    cities = ["x" * 300, "x" * 301, "a\x00b", "__HIVE_DEFAULT_PARTITION__", "..", "007", "7", None]
+    at = datetime(2024, 1, 1)
+    uploads = {
+        "rental_transactions": [("T1", "U1", "V1", "1", "1", str(at), str(at), "5", at)],
+        "vehicles": [("V1", "Van", None, None, None, None, at)],
+        "locations": [("1", "Depot", city, "AA", None, None, at) for city in cities],
+    }
+    stored = marts.city_job(spark, write_archives(tmp_path / "input", uploads), str(output))
+    marts.CITY_MART.table.register(spark, str(output))
+    for rows in (stored, spark.table("vehicle_location_metrics")):
+        assert_rows(rows.select("city"), [(city,) for city in cities])
+    assert len(list((output / "city_vehicle_metrics").glob("city_folder=*"))) == len(cities)
 
 
 def test_city_job_never_replaces_its_folder(spark, example, output):
     marts.city_job(spark, example, str(output))
-    cities = {path.name for path in (output / "city_vehicle_metrics").glob("city=*")}
-    assert cities == {"city=Springfield", "city=Portland"}
+    cities = {path.name for path in (output / "city_vehicle_metrics").glob("city_folder=*")}
+    assert cities == {"city_folder=Springfield", "city_folder=Portland"}
     with pytest.raises(AnalysisException, match="already exists"):
         marts.city_job(spark, example, str(output))
 
@@ -152,6 +184,66 @@ def test_analysts_may_only_query(spark, catalog, output):
         reports.run_sql(spark, "SELECT 1", str(output), "..")
 
 
+def test_statements_end_only_outside_comments_and_quotes():
+    first, second = "SELECT ';', 'it\\'s;', r'\\' AS `a;b` /* ; /* ; */ ; */", 'SELECT "--;" -- x;'
+    script = f"-- it's a title; really\n\n{first};;\n/* none; */;{second}"
+    assert reports.split_statements(script) == [first, second]
+    assert reports.split_statements("SELECT 1; -- note") == ["SELECT 1"]
+
+
+def test_a_sql_file_saves_each_result_and_names_a_failing_statement(spark, tmp_path, output):
+    script = tmp_path / "saved.sql"
+    script.write_text(
+        "-- Nested values.\nSELECT array(1, 2) a, named_struct('b', 1) a, x'ff', NULL;\n"
+        "-- In order.\nSELECT id FROM range(3) ORDER BY id DESC;\nSELECT missing FROM range(1)"
+    )
+    with pytest.raises(reports.StatementError, match="statement 3 failed: SELECT missing"):
+        reports.run_sql_file(spark, str(script), str(output), "saved")
+    assert saved_lines(output, "saved-1") == ['"[1,2]","{""b"":1}",FF,']
+    assert saved_lines(output, "saved-2") == ["2", "1", "0"]
+
+
+def test_a_later_crawl_finds_new_folders_subfolders_and_columns(spark, catalog, output):
+    folders = {"events": str(output / "events"), "later": str(output / "later")}
+    first = spark.sql("SELECT 'a' AS `the name`, 2023 AS year")
+    first.write.partitionBy("year").parquet(folders["events"])
+    assert crawl.crawl(spark, folders) == ["events"]
+
+    more = spark.sql("SELECT 'b' AS `the name`, 1.5D AS size, 2024 AS year")
+    more.write.partitionBy("year").parquet(folders["events"], "append")
+    spark.range(3).write.parquet(folders["later"])
+    files = set(output.rglob("*"))
+    expected = [
+        ("events", "the name", "string", False, 2, 0),
+        ("events", "size", "double", False, 2, 1),
+        ("events", "year", "int", True, 2, 0),
+        ("later", "id", "bigint", False, 3, 0),
+    ]
+    for _ in range(2):
+        assert_rows(crawl.describe_tables(spark, crawl.crawl(spark, folders)), expected)
+    assert set(output.rglob("*")) == files
+
+
+def test_repaired_rentals_feed_the_marts_and_need_no_second_repair(spark, tmp_path, output):
+    rentals = FILES["rental_transactions"].splitlines()[0] + (
+        '\nT1, u1 ,v1,LOC-1,2024-03-01T09:30:00Z,03/01/2024 11:00,"$5,20"'
+        '\nT2,ab,V9,loc-1,02/30/2024 09:30, 03/01/2024 11:00,"1,234,56"'
+    )
+    users = FILES["users"] + "AB,,,\nAb,,,\nU1,,,\n"
+    folder = write_example(tmp_path / "input", rental_transactions=rentals, users=users)
+    mended = ("T1", "U1", "V1", "1", None, "2024-03-01 09:30:00", "2024-03-01 11:00:00", "5.20")
+    changed = "user_id,vehicle_id,pickup_location,rental_start_time,rental_end_time,total_amount"
+    left = ("T2", "ab", "V9", "loc-1", None, "02/30/2024 09:30", " 03/01/2024 11:00", "1,234,56")
+
+    repaired = publish.repair_rentals(spark, folder, str(output))
+    assert_rows(repaired, [(*mended, changed), (*left, None)])
+    again = publish.repair_rentals(spark, str(output), str(tmp_path / "again"))
+    assert_rows(again, [(*mended, None), (*left, None)])
+    assert marts.location_job(spark, str(output), str(tmp_path / "marts")).count() == 2
+    with pytest.raises(ValueError, match="another folder"):
+        publish.repair_rentals(spark, folder, f"{folder}/")
+
+
 def test_quarantined_and_accepted_rows_make_up_the_input(spark, odd_dir, output):
     quarantined = publish.quarantine_rentals(spark, odd_dir, str(output)).drop("reasons")
     accepted = spark.read.parquet(str(output / "validated_rentals/status=accepted")).drop("reasons")

@@ -1,12 +1,14 @@
 """The models' accuracy on held-out rentals, which must never influence a prediction."""
 
-from datetime import date, datetime
+from collections import Counter
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
 from fleetledger.queries import analyses, predictions
-from tests.by_hand import read_rentals
+from tests.by_hand import grouped, read_rentals, revenue
+from tests.compare import assert_rows
 from tests.tables import ODD, write_archives
 
 PREDICTED = {
@@ -15,6 +17,10 @@ PREDICTED = {
     predictions.rental_amount_model: "predicted_amount",
     predictions.user_return_model: "return_probability",
 }
+OTHER_MODELS = (analyses.user_segments, predictions.vehicle_type_recommendations)
+DATED = [row for row in read_rentals(ODD["rental_transactions"]) if row.start]
+CUTOFF = date(2024, 12, 4)
+HORIZON = [CUTOFF + timedelta(days) for days in range(28)]
 
 
 @pytest.fixture
@@ -58,6 +64,14 @@ def test_return_model_ranks_returning_users_higher(run):
     assert area_under_curve >= 0.8
 
 
+def test_recommendations_beat_the_most_rented_type(run):
+    users = run(predictions.vehicle_type_recommendations).dropna()
+    hits, baseline_hits = (
+        (users[f"{kind}_type"] == users["next_type"]).sum() for kind in ("recommended", "baseline")
+    )
+    assert hits >= 1.25 * baseline_hits
+
+
 def test_segments_are_compact_and_settled(run):
     users = run(analyses.user_segments)
     logs = np.log(users[["rentals", "avg_amount", "avg_hours"]].to_numpy())
@@ -92,10 +106,84 @@ def test_later_rentals_never_change_a_prediction(spark, tmp_path, odd_dir, query
 
 
 @pytest.mark.parametrize("start", ["2024-09-30", "2024-12-10"], ids=["history", "no_history"])
-@pytest.mark.parametrize("query", [*PREDICTED, analyses.user_segments])
+@pytest.mark.parametrize("query", [*PREDICTED, *OTHER_MODELS])
 def test_a_single_rental_is_enough(spark, tmp_path, query, start):
     times = f"{start} 08:00:00", f"{start} 10:00:00"
     rental = ("T1", "U1", "V1", "1", "1", *times, "20", datetime(2025, 1, 1))
     folder = write_archives(tmp_path, {"rental_transactions": [rental], "vehicles": []})
     numbers = query(spark, folder).toArrow().to_pandas().select_dtypes("number")
     assert np.isfinite(numbers.to_numpy(float)).all()
+
+
+def test_every_day_counts_in_the_forecast_but_none_steers_it(spark, tmp_path):
+    def forecast(name: str, changes: dict[int, int]) -> np.ndarray:
+        amounts = {age: 100 + 40 * (age % 7 == 0) + age % 5 for age in range(1, 301)} | changes
+        rows = [
+            (None, None, None, None, None, f"{CUTOFF - timedelta(age)} 08:00:00", None, str(amount))
+            for age, amount in amounts.items()
+        ]
+        uploads = {"rental_transactions": [(*row, datetime(2025, 1, 1)) for row in rows]}
+        days = predictions.daily_revenue_forecast(spark, write_archives(tmp_path / name, uploads))
+        return np.array(days.orderBy("forecast_date").toArrow()["forecast_revenue"])
+
+    plain = forecast("plain", {})
+    assert plain[:2] == pytest.approx([142, 102], rel=0.03)
+    assert np.abs(forecast("first_day", {300: 110}) - plain).max() > 1e-3
+    mistyped = forecast("mistyped", {3: 10**9, 4: -(10**9), 9000: 100})
+    assert mistyped == pytest.approx(plain, rel=0.05)
+
+
+def _is_recent(row) -> bool:
+    return CUTOFF - timedelta(28) <= row.date < CUTOFF
+
+
+def test_actual_and_baseline_revenue(spark, odd_dir):
+    by_date = grouped(DATED, lambda row: row.date)
+    baseline = revenue(filter(_is_recent, DATED)) / 28
+    expected = [(day, revenue(by_date.get(day, [])) or 0.0, baseline) for day in HORIZON]
+    days = predictions.daily_revenue_forecast(spark, odd_dir)
+    assert_rows(days.drop("forecast_revenue"), expected)
+
+
+def test_actual_and_baseline_demand(spark, odd_dir):
+    expected = [
+        (site, day, sum(row.date == day for row in rows), sum(map(_is_recent, rows)) / 28)
+        for site, rows in grouped(DATED, lambda row: row.pickup).items()
+        if site is not None and any(row.date < CUTOFF for row in rows)
+        for day in HORIZON
+    ]
+    days = predictions.location_demand_forecast(spark, odd_dir)
+    assert_rows(days.drop("forecast_rentals"), expected)
+
+
+def test_actual_amounts(spark, odd_dir):
+    later = [row for row in DATED if row.date >= CUTOFF and row.is_timed and (row.amount or 0) > 0]
+    priced = predictions.rental_amount_model(spark, odd_dir, CUTOFF)
+    expected = [(row.transaction_id, float(row.amount)) for row in later]
+    assert_rows(priced.select("transaction_id", "actual_amount"), expected)
+
+
+def test_past_and_later_rentals_of_the_return_model(spark, odd_dir):
+    expected = []
+    for user_id, rows in grouped(DATED, lambda row: row.user_id).items():
+        ages = [(CUTOFF - row.date).days for row in rows]
+        if user_id and (past := [age for age in ages if age > 0]):
+            expected.append((user_id, len(past), min(past), any(-92 < age <= 0 for age in ages)))
+    users = predictions.user_return_model(spark, odd_dir, CUTOFF)
+    assert_rows(users.select("user_id", "past_rentals", "recency_days", "rented_again"), expected)
+
+
+def test_past_next_and_baseline_types(spark, odd_dir):
+    listings = sorted(ODD["vehicles"], key=lambda row: (row[-1], [v or "" for v in row[1:-1]]))
+    types = {row[0]: row[1] for row in listings if row[0]}
+    used = [row for row in DATED if row.user_id and types.get(row.vehicle_id)]
+    history = Counter(types[row.vehicle_id] for row in used if row.date < CUTOFF)
+    baseline, expected = max(sorted(history), key=history.get), []
+    for user_id, rows in grouped(used, lambda row: row.user_id).items():
+        later = [(row.start, types[row.vehicle_id]) for row in rows if row.date >= CUTOFF]
+        if len(rows) > len(later):
+            _, next_type = min(later, default=(None, None))
+            expected.append((user_id, len(rows) - len(later), next_type, baseline))
+    users = predictions.vehicle_type_recommendations(spark, odd_dir, CUTOFF)
+    assert_rows(users.drop("recommended_type"), expected)
+    assert {row.recommended_type for row in users.collect()} <= history.keys()

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetledger.datasets import RENTALS, USERS, VEHICLES
 from fleetledger.sources import workspace
+from fleetledger.sources.csv_files import UnbalancedQuotesError
 from fleetledger.sources.merge_table import PERIOD_S, Batch, MergeTable, by_span
 from fleetledger.sources.storage import Folder
 from fleetledger.sources.tables import export_result, read_result
-from fleetledger.sources.uploads import read_uploads
+from fleetledger.sources.uploads import AmbiguousInputError, read_uploads
 from tests.compare import assert_rows, rows_of
 from tests.tables import ODD, write_csv
 
@@ -37,13 +38,13 @@ def test_archive_keeps_upload_times_in_utc_to_the_microsecond(spark, odd_dir):
 
 
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
-@pytest.mark.parametrize(("texts", "multiline"), [(AWKWARD, False), (AWKWARD + LINE_BREAKS, True)])
-def test_csv_text_is_kept_but_for_the_files_own_line_end(spark, tmp_path, texts, multiline, end):
+@pytest.mark.parametrize("texts", [AWKWARD, AWKWARD + LINE_BREAKS])
+def test_csv_text_is_kept_but_for_the_files_own_line_end(spark, tmp_path, texts, end):
     def rows(values):
         return [(text, None, text, text, None, text) for text in values]
 
     folder = write_csv(tmp_path, "users", rows(texts), end=end)
-    uploads = read_uploads(spark, folder, USERS, multiline=multiline)
+    uploads = read_uploads(spark, folder, USERS)
     assert_rows(uploads.drop("uploaded_at"), rows(text.replace(end, "\n") for text in texts))
 
 
@@ -60,6 +61,38 @@ def test_other_folder_and_header_names_and_absent_optional_columns(spark, tmp_pa
     assert rows_of(uploads) == [(None, "U1", "V1", "7", None, "a", "b", None)]
 
 
+def test_each_csv_file_is_read_by_its_own_header_and_in_full(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
+    files = {
+        "plain.csv": "vehicle_id,vehicle_type\n" + 'V1,17" rims\n' * 1000,
+        "extra [1] 5%.csv": "\ufeffnote,vehicle_type,vehicle_id,vehicle_id\nx,Van,V2,y",
+        "nested/broken.csv": '\nvehicle_id,vehicle_type\nV3,"two\n""quoted""\nlines"\nV4,SUV\n',
+        "empty.csv": "",
+    }
+    (tmp_path / "vehicles/nested").mkdir(parents=True)
+    for name, text in files.items():
+        (tmp_path / "vehicles" / name).write_text(text)
+    others = [("V2", "Van"), ("V3", 'two\n"quoted"\nlines'), ("V4", "SUV")]
+    uploads = read_uploads(spark, str(tmp_path), VEHICLES).select(*VEHICLES.required)
+    assert_rows(uploads, [("V1", '17" rims')] * 1000 + others)
+
+
+@pytest.mark.parametrize("rows", ['V1,"Van\nV2,SUV\n', 'V1,"Van\nV2,SUV\nV3,"Van\n'])
+def test_an_unclosed_quote_fails_the_read_by_name(spark, tmp_path, rows):
+    folder = write_csv(tmp_path, "vehicles", ODD["vehicles"])
+    (tmp_path / "vehicles/torn.csv").write_text(f"vehicle_id,vehicle_type\n{rows}")
+    with pytest.raises(UnbalancedQuotesError, match="torn.csv"):
+        read_uploads(spark, folder, VEHICLES)
+
+
+@pytest.mark.parametrize("other", ["transactions", RENTALS.archive])
+def test_two_sources_of_one_dataset_fail_the_read_by_name(spark, tmp_path, other):
+    folder = write_csv(tmp_path, RENTALS.name, [])
+    (tmp_path / other).mkdir()
+    with pytest.raises(AmbiguousInputError, match=other):
+        read_uploads(spark, folder, RENTALS)
+
+
 def test_typed_keys_become_text(spark):
     vehicles = spark.createDataFrame([(7, "Van")], "vehicle_id int, vehicle_type string")
     assert VEHICLES.conform(vehicles).first()["vehicle_id"] == "7"
@@ -92,9 +125,10 @@ def test_side_by_side_finishes_all_actions_before_it_fails(spark):
     assert finished.is_set()
 
 
-@pytest.mark.parametrize("max_layers", [1, 2])
+@pytest.mark.parametrize("max_layers", [1, 2, 8])
 def test_merge_takes_each_batch_once(spark, tmp_path, counts, max_layers):
-    table = MergeTable(spark, str(tmp_path), "key int, n bigint", "key div 10", _adding, max_layers)
+    layout = "key div 10", _adding, ["key"], max_layers
+    table = MergeTable(spark, str(tmp_path), "key int, n bigint", *layout)
     assert table.read().isEmpty()
     for number in (0, 0, 1, 2, 1):
         table.merge(Batch("nightly", number), counts((1, 1), (None, 2), (20 + number, 3)))
@@ -102,7 +136,7 @@ def test_merge_takes_each_batch_once(spark, tmp_path, counts, max_layers):
 
 
 def test_merge_leaves_untouched_partitions_as_stored(spark, tmp_path, counts):
-    table = MergeTable(spark, str(tmp_path), "key int, n bigint", "key div 10", _adding)
+    table = MergeTable(spark, str(tmp_path), "key int, n bigint", "key div 10", _adding, (), 1)
     table.merge(Batch("first"), counts((1, 1), (11, 1)))
     untouched, [replaced] = table.read({0}).inputFiles(), table.read({1}).inputFiles()
     table.merge(Batch("second"), counts((11, 1)))
@@ -113,7 +147,7 @@ def test_merge_leaves_untouched_partitions_as_stored(spark, tmp_path, counts):
 
 
 def test_batch_stopped_before_its_commit_is_invisible(spark, tmp_path, counts, monkeypatch):
-    table = MergeTable(spark, str(tmp_path), "key int, n bigint", combine=_adding)
+    table = MergeTable(spark, str(tmp_path), "key int, n bigint", combine=_adding, max_layers=1)
     table.merge(Batch("first"), counts((1, 1)))
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
         stopped.setattr(Folder, "move", lambda *_: 1 / 0)

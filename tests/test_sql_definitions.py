@@ -6,6 +6,7 @@ import pytest
 
 from fleetledger.datasets import RENTALS, USERS
 from fleetledger.jobs.marts import ALL_MARTS
+from fleetledger.jobs.reports import REPORTS
 from fleetledger.operators.skew import find_hot_keys
 from fleetledger.plans.definitions import plan_sql, query_sql
 from fleetledger.queries import analyses, compute_mart, drilldowns, reports, tables
@@ -79,3 +80,13 @@ def test_rows_come_back_from_storage_unchanged(spark, odd_dir, query, statement)
 
 def test_sql_over_marts(spark, odd_dir):
     assert_matches_sql(reports.sql_over_marts(spark, odd_dir), query_sql("mart_overview"), odd_dir)
+
+
+def test_the_standard_sql_file_gives_the_standard_reports(spark, mixed_dir):
+    names = """top_revenue_locations top_vehicle_type_per_location most_active_users
+    top_spending_users daily_trend peak_revenue_day top_rental_hours""".split()
+    stacked = reports.standard_reports(spark, mixed_dir)
+    for number, name in enumerate(names, 1):
+        columns = REPORTS[name].plan(spark.table(REPORTS[name].table)).columns
+        own = stacked.where(f"statement_number = {number}").select(*columns)
+        assert_matches_sql(own, plan_sql(name), mixed_dir)

@@ -10,6 +10,7 @@ from fleetledger.datasets import RENTALS, USERS, VEHICLES
 from fleetledger.jobs.marts import LOCATION_MART
 from fleetledger.queries import compute_mart
 from fleetledger.sources.storage import Folder
+from fleetledger.sources.uploads import rejected_uploads
 from fleetledger.streaming import alerts, ingest, metrics, renters
 from tests.by_hand import grouped, read_rentals, read_time, revenue
 from tests.compare import assert_rows
@@ -58,6 +59,24 @@ def test_ingest_takes_each_csv_file_once(spark, tmp_path):
     assert_rows(job.result(), expected)
 
 
+def test_a_csv_stream_takes_columns_by_name_and_gets_past_unusable_files(spark, tmp_path):
+    inbox, header = tmp_path / "inbox", ",".join(RENTALS.columns)
+    rental = ("T1", 'two\n"lines"', "V1", "1", "1", None, None, "5")
+    write_csv(inbox, RENTALS.name, [("x", *rental[::-1])], ("note", *RENTALS.columns[::-1]))
+    (inbox / RENTALS.name / "short.csv").write_text(header.removesuffix(",total_amount") + "\nT2")
+    (inbox / RENTALS.name / "torn.csv").write_text(f'{header}\nT3,"U1\nT4,U1\n')
+    (inbox / RENTALS.name / "later.csv").write_text(f"\ufeff{header}\n\nT5,U1,V1,1,1,,,5")
+
+    job = ingest.RentalIngest(spark, str(inbox), str(tmp_path / "output"), max_batch_bytes=1)
+    query = job.start()
+    query.awaitTermination()
+    assert_rows(job.result().select("transaction_id", "user_id"), [rental[:2], ("T5", "U1")])
+    assert len(query.recentProgress) == 4
+    assert "torn.csv: open quote" in str([batch.observedMetrics for batch in query.recentProgress])
+    faults = rejected_uploads(spark, str(inbox)).select("fault")
+    assert_rows(faults, [("missing columns: total_amount",), ("open quote",)])
+
+
 def test_resend_filter(replay):
     copies = grouped(ROWS, lambda row: row.text)
     expected = [(*text, min(row.uploaded_at for row in rows)) for text, rows in copies.items()]
