@@ -194,7 +194,8 @@ class Layout:
         if not style or container.tag == "article":
             return {container}
         kind = (container.tag, container.depth, style)
-        return {e for e in self._page.elements if (e.tag, e.depth, e.attributes.get("class")) == kind}
+        elements = self._page.elements
+        return {e for e in elements if (e.tag, e.depth, e.attributes.get("class")) == kind}
 
 
 def log_odds(page: Page, weights: Evidence) -> list[float]:

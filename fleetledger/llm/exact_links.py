@@ -35,7 +35,7 @@ def exact_links(members: DataFrame, threshold: float, block_sets: int = 512) ->
     sized = members.select("group", "node", "copies", (load / block_sets).alias("load"))
     shingles = members.select("node", "shingles")
     in_core = F.col("in_core")
-    marked = sized.join(_core(sized, shingles, threshold), "node", "left").fillna({"in_core": False})
+    marked = sized.join(_core(sized, shingles, threshold), "node", "left").fillna(False)
     layout = materialize(
         with_totals(
             materialize(marked),
@@ -80,7 +80,7 @@ def _core(sized: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
         .groupBy("group", "blocks")
         .agg(F.collect_list("shingles").alias("sets"))
         .select("group", "blocks", map_values(_majority, F.col("sets"), "binary").alias("centre"))
-        .select("group", "centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
     is_close = partial(_is_within, (1 - threshold) / 2)
     in_core = map_values(is_close, F.array("shingles", "centre"), "boolean")
@@ -124,4 +124,4 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     linked |= linked.T
     np.fill_diagonal(linked, False)
     links, others = linked @ copies, nodes[components(linked)]
-    return pa.table({"node": nodes[links > 0], "other": others[links > 0], "links": links[links > 0]})
+    return pa.table({"node": nodes, "other": others, "links": links}).filter(links > 0)

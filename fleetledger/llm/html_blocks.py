@@ -96,7 +96,7 @@ class Page:
         self._current = self.elements[0]
         self._open: Counter[str] = Counter()
         self._start_block()
-        self._read(html.removeprefix("﻿"))
+        self._read(html.removeprefix("\ufeff"))
 
     def _read(self, html: str) -> None:
         at = 0
@@ -110,7 +110,8 @@ class Page:
             if closing:
                 self._end(tag)
             elif tag in _RAW_TEXT:
-                end = at if attributes.endswith("/") else _RAW_TEXT_END[tag].search(html, at).start()
+                is_empty = attributes.endswith("/")
+                end = at if is_empty else _RAW_TEXT_END[tag].search(html, at).start()
                 if tag == "title" and not self.title:
                     self.title = " ".join(_decode(html[at:end]).split())
                 at = end
@@ -132,7 +133,8 @@ class Page:
         if self._current.depth == _MAX_DEPTH:
             self._close({self._current.tag})
         pairs = reversed(_ATTRIBUTE.findall(markup))
-        attributes, parent = {name.lower(): value.strip("\"'") for name, value in pairs}, self._current
+        attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
+        parent = self._current
         hidden = parent.hidden or tag in _NOT_PROSE or _is_hidden(attributes)
         in_link = parent.in_link or tag == "a" and "href" in attributes
         self._current = Element(tag, attributes, parent, parent.depth + 1, hidden, in_link)

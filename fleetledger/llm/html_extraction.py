@@ -30,7 +30,8 @@ def extract_main_text(
     joined by line feeds. A page that is null, empty or has no content gives an empty text.
     ``smoothness`` is what it costs, in log odds, to label two neighbouring siblings differently.
     """
-    text = map_values(partial(main_text, weights=weights, smoothness=smoothness), text_of(html), "string")
+    extract = partial(main_text, weights=weights, smoothness=smoothness)
+    text = map_values(extract, text_of(html), "string")
     return with_fields(pages, F.struct(text.alias("text")))
 
 
@@ -43,7 +44,7 @@ def main_text(html: str, weights: Evidence = WEIGHTS, smoothness: float = 1.0) -
 
 
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
-    """Edges to the block before, weaker the further off it is in the tree, and to the last sibling."""
+    """Edges to the last sibling, and to the block before, the weaker the further off that is."""
     boxes = [block.box for block in blocks]
     last_child = {}
     for number, box in enumerate(boxes):

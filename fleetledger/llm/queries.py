@@ -118,7 +118,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, whether it is too short or repetitive, and whether all rules keep it."""
+    """Each document's counts, whether it is too short or repetitive, and the cascade's verdict."""
     docs = read_table(spark, data_dir, "documents")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     words = F.col("n_words")
@@ -130,4 +130,5 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)

@@ -70,7 +70,8 @@ def _level(children: list[list[dict]]) -> Column:
 def _best_draw(hashed: Column, children: Column) -> Column:
     def draw(child: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(hashed, child["name"]), 11) + 1) / 2.0**53
-        return F.struct((F.log(uniform) / child["weight"]).alias("draw"), child["index"].alias("of"))
+        drawn = F.log(uniform) / child["weight"]
+        return F.struct(drawn.alias("draw"), child["index"].alias("of"))
 
     return F.array_max(F.transform(children, draw))["of"]
 

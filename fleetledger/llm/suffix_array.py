@@ -108,7 +108,8 @@ def _compare(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
     """
     alignment = ["sequence", "other", "shift"]
     start, end = F.col("offset") + F.col("at_least"), F.col("offset") + F.col("at_most")
-    earlier = Window.partitionBy(*alignment).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    by_start = Window.partitionBy(*alignment).orderBy(start)
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     probes = (
         pairs.where(start < end)
         .withColumn("start", F.greatest(start, F.max(end).over(earlier)))

@@ -50,10 +50,10 @@ class Vocabulary:
     def __init__(self, content: bytes):
         definition = json.loads(content)
         if not _is_plain_byte_level(definition):
-            raise ValueError("only byte-level BPE without a normalizer or word markers is supported")
+            raise ValueError("expected byte-level BPE without a normalizer or word markers")
         ids, alphabet = definition["model"]["vocab"], _byte_alphabet()
         self.special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self._special = regex.compile(r"(\L<tokens>)", tokens=self.special) if self.special else None
+        self._special = self.special and regex.compile(r"(\L<tokens>)", tokens=self.special)
 
         spellings = {number: token.encode() for token, number in self.special.items()}
         for token, number in ids.items():

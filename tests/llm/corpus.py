@@ -11,7 +11,7 @@ ODD_TEXTS = [
     " \t\n\n \r\n",
     "word",
     "It's  a\ttest,\r\nisn't it?  \n\n  I'LL say 12,345.6 times\x0b\x0c\x1c\x85 no more ",
-    "ΟΔΟΣ İstanbul é ́x ſecret 汉字 \U0001f697\U0001f697 \x00 ﻿ a՘b 1\U00011de02",
+    "ΟΔΟΣ İstanbul é \u0301x ſecret 汉字 \U0001f697\U0001f697 \x00 \ufeff a\u0558b 1\U00011de02",
     "<|endoftext|> and<|endoftext|><|startoftext|>again <|endoftext",
     "a" * 3001 + " " + "ab" * 700,
 ]

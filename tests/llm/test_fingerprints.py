@@ -22,13 +22,15 @@ def _chunks_by_hand(content: bytes, target: int) -> list[bytes]:
 
 @pytest.mark.parametrize("target", [32, 256])
 def test_chunks_match_the_rolling_hash(target):
-    for content in (b"", b"ab", b"a" * 5000, prose(1, 900).encode(), random.Random(1).randbytes(9000)):
+    noise = random.Random(1).randbytes(9000)
+    for content in (b"", b"ab", b"a" * 5000, prose(1, 900).encode(), noise):
         assert list(split_chunks(content, target)) == _chunks_by_hand(content, target)
 
 
 def test_containment_follows_shared_length_wherever_it_lies(spark):
     text = prose(1, 600)
-    others = [text, f"{prose(2, 77)} {text} {prose(3, 50)}", text[len(text) // 2 :], prose(4, 600), None]
+    embedded = f"{prose(2, 77)} {text} {prose(3, 50)}"
+    others = [text, embedded, text[len(text) // 2 :], prose(4, 600), None]
     docs = documents(spark, enumerate(others))
     prints = add_fingerprints(docs, own=F.lit(text), other="text").orderBy("doc_id")
     found = [share for (share,) in prints.select(containment("own", "other")).collect()]
@@ -37,7 +39,8 @@ def test_containment_follows_shared_length_wherever_it_lies(spark):
 
 def test_odd_rows(spark):
     prints = add_fingerprints(documents(spark, odd_rows(), "fingerprint"))
-    rows = prints.select("text", as_text("fingerprint"), containment("fingerprint", "fingerprint")).collect()
+    in_itself = containment("fingerprint", "fingerprint")
+    rows = prints.select("text", as_text("fingerprint"), in_itself).collect()
     assert len(rows) == len(odd_rows())
     assert all(share == 1 and bool(digits) == bool(text) for text, digits, share in rows)
     assert len({digits for _, digits, _ in rows}) == len({text or "" for text, _, _ in rows})

@@ -13,7 +13,7 @@ from fleetledger.llm.min_cut import source_side
 from tests.llm.corpus import documents, prose
 
 HEADLINE = "A made-up headline"
-PARAGRAPHS = [prose(1, 60) + ".", "Yes.", prose(2, 40) + ".", "Copyright 2024. All rights reserved."]
+PARAGRAPHS = [f"{prose(1, 60)}.", "Yes.", f"{prose(2, 40)}.", "© 2024. All rights reserved."]
 BODY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 STORY = f"<h1>{HEADLINE}</h1>{BODY}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 4)}' for n in range(5)) + "</ul>"
@@ -27,7 +27,8 @@ LAYOUTS = {
     "class names": f'<div class="page has-sidebar"><div class="cookieBanner">{NOTE}</div>'
     f'<div class="post-body">{STORY}<div class="share-bar">{NOTE}</div></div>'
     f'<div class="comment-list">{COMMENTS * 4}</div></div>',
-    "no names": f"<div>{LINKS}</div><div>{NOTE}</div><div><div>{STORY}</div><div>{COMMENTS}</div></div>"
+    "no names": f"<div>{LINKS}</div><div>{NOTE}</div>"
+    f"<div><div>{STORY}</div><div>{COMMENTS}</div></div>"
     f"<div>{NOTE}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{NOTE}<tr><td>{prose(4, 12)}</table>",
     "form around all": f"<form><div>{LINKS}</div><div>{STORY}</div><button>Send</button></form>",
@@ -35,7 +36,8 @@ LAYOUTS = {
     f"<div>{LINKS}</div><form>{NOTE}</form><p hidden>x</p><footer>{NOTE}</footer></article>",
     "divided by an advert": f'<div class="x"><h1>{HEADLINE}</h1><p>{PARAGRAPHS[0]}</div>'
     f'<div class="y">{NOTE}</div><div class="x"><p>' + "<p>".join(PARAGRAPHS[1:]) + "</div>",
-    "divs as paragraphs": f"<div>{LINKS}</div><div><h2>{HEADLINE}</h2>{BODY.replace('p>', 'div>')}</div>"
+    "divs as paragraphs": f"<div>{LINKS}</div>"
+    f"<div><h2>{HEADLINE}</h2>{BODY.replace('p>', 'div>')}</div>"
     f"<div>{prose(4, 12)}</div>",
     "unclosed menu": f"<nav>{LINKS}<article>{STORY}</article>",
     "unmarked comments in main": f"<main><div>{STORY}</div><div>{COMMENTS}</div></main>",
@@ -58,7 +60,8 @@ def test_cut_is_the_best_labelling():
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_kept(layout):
-    head = f"<title>{HEADLINE} | Site</title><script>let a = '<p>x</p>';</script><style>p {{}}</style>"
+    code = "<script>let a = '<p>x</p>';</script><style>p {}</style>"
+    head = f"<title>{HEADLINE} | Site</title>{code}"
     page = f"<!DOCTYPE html><html><head>{head}</head><body><!-- <p>x --> {LAYOUTS[layout]}</body>"
     assert main_text(page) == "\n".join([HEADLINE, *PARAGRAPHS])
 
@@ -70,7 +73,8 @@ def test_neighbours_keep_a_link_that_would_be_dropped_alone():
 
 
 def test_references_white_space_and_inline_markup():
-    page = '<article><P title="a>b"> 1 &lt; 2 &amp;amp;\n<b>bo</b>ld&nbsp;&#233;<br>3 < 4<br><br>Next'
+    page = '<article><P title="a>b"> 1 &lt; 2 &amp;amp;\n'
+    page += "<b>bo</b>ld&nbsp;&#233;<br>3 < 4<br><br>Next"
     assert main_text(page) == "1 < 2 &amp; bold é 3 < 4\nNext"
 
 

@@ -13,10 +13,12 @@ from tests.llm.corpus import documents
 
 def _by_hand(texts: list[str], min_lines: int, min_chars: int) -> list[tuple]:
     lines = [[(n, s.strip()) for n, s in enumerate(t.split("\n")) if s.strip()] for t in texts]
-    suffixes = {(d, i): [s for _, s in own[i:]] for d, own in enumerate(lines) for i in range(len(own))}
+    places = [(d, i) for d, own in enumerate(lines) for i in range(len(own))]
+    suffixes = {(d, i): [s for _, s in lines[d][i:]] for d, i in places}
 
     def longest(place: tuple, others) -> int:
-        run = max((commonprefix([suffixes[place], suffixes[o]]) for o in others), key=len, default=[])
+        shared = (commonprefix([suffixes[place], suffixes[other]]) for other in others)
+        run = max(shared, key=len, default=[])
         return len(run) if len(run) >= min_lines or sum(map(len, run)) >= min_chars else 0
 
     results = []
@@ -54,7 +56,8 @@ def test_suffix_array_and_common_prefixes(spark):
 
 def test_random_corpus_matches_brute_force(spark):
     pick = random.Random(2)
-    pool = ["a", "b", " a\r", "c", "", "  ", "half of enough", "the other half", "a line that is long enough"]
+    short = ["a", "b", " a\r", "c", "", "  "]
+    pool = [*short, "half of enough", "the other half", "a line that is long enough"]
 
     def line() -> str:
         return pick.choice(pool) if pick.random() < 0.85 else f"unique {pick.random()}"

@@ -1,4 +1,4 @@
-"""The corpus pipeline, stage by stage. The junk and the credential here are made up for the test."""
+"""The corpus pipeline, stage by stage. The junk and the credential are made up for the test."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -60,9 +60,11 @@ def _counts_by_hand(text: str) -> list[int]:
     places = {}
     for at in range(len(words) - 2):
         places.setdefault(tuple(words[at : at + 3]), []).append(at)
-    repeated = {at + k for found in places.values() if len(found) > 1 for at in found for k in range(3)}
+    starts = [at for found in places.values() if len(found) > 1 for at in found]
+    repeated = {at + k for at in starts for k in range(3)}
     duplicates = sum(line in lines[:at] for at, line in enumerate(lines))
-    return [len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), duplicates, len(repeated)]
+    symbols = re.findall("[#*$%&|<>]", text)
+    return [len(words), len("".join(words)), len(symbols), duplicates, len(repeated)]
 
 
 def test_counts_match_plain_counting(spark):
@@ -88,7 +90,8 @@ def test_each_rule_rejects_its_kind_of_junk_in_any_order(spark):
         "shouting": " ".join(words).upper(),
     }
     docs = documents(spark, enumerate(texts.values()))
-    assert [row.rejected_by for row in apply_rules(docs, PROSE_RULES).sort("doc_id").collect()] == [*texts]
+    judged = apply_rules(docs, PROSE_RULES).sort("doc_id").collect()
+    assert [row.rejected_by for row in judged] == [*texts]
     ordered = order_rules(docs)
     assert sorted(rule.name for rule in ordered) == sorted(rule.name for rule in PROSE_RULES)
     assert apply_rules(docs, ordered).where("kept").select("doc_id").collect() == [(0,)]

@@ -13,7 +13,8 @@ def _placements(spark, *layouts) -> list[tuple]:
 
 
 def test_rows_follow_the_weights(spark):
-    layout = [Shard(5, "a", "x", 1), Shard(6, "a", "y", 3), Shard(7, "b", "x", 4), Shard(8, "c", "x", 0)]
+    leaves = [(5, "a", "x", 1), (6, "a", "y", 3), (7, "b", "x", 4), (8, "c", "x", 0)]
+    layout = [Shard(*leaf) for leaf in leaves]
     shares = {shard: n / 2500 for (shard,), n in Counter(_placements(spark, layout)).items()}
     assert shares == pytest.approx({5: 1, 6: 3, 7: 4}, rel=0.06)
 
@@ -42,7 +43,8 @@ def test_slots_have_no_gaps_and_survive_writing(spark, tmp_path):
     stored, slots = spark.read.parquet(str(tmp_path / "shards")).collect(), defaultdict(list)
     for row in stored:
         slots[row.shard].append(row.slot)
-    assert Counter((row.doc_id, row.text, row.row) for row in stored) == Counter((*r, "row") for r in rows)
+    assert Counter((row.doc_id, row.text) for row in stored) == Counter(rows)
+    assert {row.row for row in stored} == {"row"}
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
     assert len({row.shard for row in stored if row.doc_id == 1}) == 1
 
