@@ -2,11 +2,13 @@
 
 A text is compressed in short windows, because in a long one its own history would replace the
 dictionary. The bytes that the good dictionary saves over the bad one, per byte of text, become a
-probability by Platt scaling.
+probability by logistic regression.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import pairwise
 from math import ceil, log, tanh
 
 import numpy as np
@@ -23,11 +25,16 @@ _LEVEL = 3
 _MIN_DICTIONARY_BYTES, _MAX_DICTIONARY_BYTES = 4096, 112_640
 # A text counts as if this many typical bytes were added, since very short ones say little.
 _TYPICAL_BYTES = 40
+_RIDGE = 0.02
+_LINE_END_BYTES = 24
+
+Example = tuple[int, list[bytes]]
 
 
 def _windows(content: bytes) -> list[bytes]:
     count = ceil(len(content) / _WINDOW_BYTES)
-    return [content[len(content) * n // count : len(content) * (n + 1) // count] for n in range(count)]
+    cuts = [len(content) * n // count for n in range(count + 1)]
+    return [content[start:end] for start, end in pairwise(cuts)]
 
 
 @dataclass(frozen=True)
@@ -41,7 +48,7 @@ class DictionaryPair:
     def train(cls, bad: list[bytes], good: list[bytes]) -> "DictionaryPair":
         """Both get the same size, so that the larger class has no advantage."""
         material = min(sum(map(len, windows)) for windows in (bad, good))
-        size = min(max(material // 2, _MIN_DICTIONARY_BYTES), _MAX_DICTIONARY_BYTES)
+        size = min(max(material, _MIN_DICTIONARY_BYTES), _MAX_DICTIONARY_BYTES)
         return cls(_dictionary(bad, size), _dictionary(good, size))
 
     def saving(self, windows: list[bytes]) -> int:
@@ -60,7 +67,7 @@ class DictionaryPair:
 
 def _dictionary(windows: list[bytes], size: int) -> bytes:
     try:
-        return zstandard.train_dictionary(size, windows, k=200, d=8, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, windows, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
         # With too little text to choose from, the text itself is the dictionary.
         return b"".join(windows)[-size:]
@@ -76,18 +83,17 @@ class Calibration:
 
     @classmethod
     def fit(cls, savings: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> "Calibration":
-        """Logistic regression on Platt's softened labels, which keep the slope finite."""
+        """Logistic regression, with a ridge penalty that keeps the slope finite."""
         typical = float(np.median(savings / sizes))
         values = cls(typical).log_odds(savings, sizes)
         centre, spread = values.mean(), values.std() + 1e-9
         features = np.column_stack([(values - centre) / spread, np.ones(len(values))])
-        good = labels.sum()
-        targets = np.where(labels, (good + 1) / (good + 2), 1 / (len(labels) - good + 2))
-        # Steps under this bound on the curvature can never overshoot.
-        step = np.linalg.pinv(features.T @ features / 4)
         weights = np.zeros(2)
-        for _ in range(2000):
-            weights += step @ (features.T @ (targets - (1 + np.tanh(features @ weights / 2)) / 2))
+        for _ in range(50):
+            good = (1 + np.tanh(features @ weights / 2)) / 2
+            curvature = features.T * (good * (1 - good)) @ features + _RIDGE * np.identity(2)
+            step = np.linalg.solve(curvature, features.T @ (labels - good) - _RIDGE * weights)
+            weights += step / max(1, np.abs(step).max())
         slope = float(weights[0] / spread)
         return cls(typical, slope, float(weights[1] - slope * centre))
 
@@ -124,9 +130,11 @@ class CompressionClassifier:
         counts. With too few examples of a class, every text scores the smoothed share of good ones.
         """
         with staged(_labelled_sample(docs, labels, label, sample_rows)) as sample:
-            windows = map_values(partial(_spread, windows_per_row), F.col("content"), "array<binary>")
-            examples = sorted(sample.select("label", "draw", windows).collect())
-            marks = np.array([mark for mark, _, _ in examples], int)
+            spread = partial(_spread, windows_per_row)
+            windows = map_values(spread, F.col("content"), "array<binary>")
+            rows = sorted(sample.select("label", "draw", windows).collect())
+            examples = _without_stock_lines(rows)
+            marks = np.array([mark for mark, _ in examples], int)
             prior = log((marks.sum() + 1) / (len(marks) - marks.sum() + 1))
             folds = min(folds, *np.bincount(marks, minlength=2))
             if folds < 2:
@@ -186,9 +194,28 @@ def _spread(most: int, content: bytes) -> list[bytes]:
     return windows[:: ceil(len(windows) / most)]
 
 
-def _train_without(fold: int, folds: int, examples: list) -> DictionaryPair:
+def _without_stock_lines(rows: list) -> list[Example]:
+    """Each row's label and windows, less the lines that begin or end as in another row.
+
+    Such a line would decide about any text that quotes it, merely by which dictionary happened to
+    take it in. Ends are compared because a window may cut a line.
+    """
+
+    def ends(window: bytes) -> set[bytes]:
+        lines = window.split(b"\n")
+        return {end for line in lines for end in (line[:_LINE_END_BYTES], line[-_LINE_END_BYTES:])}
+
+    def own_lines(window: bytes) -> bytes:
+        return b"\n".join(line for line in window.split(b"\n") if stock.isdisjoint(ends(line)))
+
+    holders = Counter(end for _, _, windows in rows for end in ends(b"\n".join(windows)))
+    stock = {end for end, count in holders.items() if count > 1}
+    return [(mark, list(filter(None, map(own_lines, windows)))) for mark, _, windows in rows]
+
+
+def _train_without(fold: int, folds: int, examples: list[Example]) -> DictionaryPair:
     classes: tuple[list[bytes], list[bytes]] = ([], [])
-    for number, (mark, _, windows) in enumerate(examples):
+    for number, (mark, windows) in enumerate(examples):
         if number % folds != fold:
             classes[mark].extend(windows)
     return DictionaryPair.train(*classes)
