@@ -1,9 +1,9 @@
 """The log odds that a block of a page is content, from its text, its markup and its position."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import lru_cache
-from itertools import islice
+from itertools import takewhile
 from math import log2
 from operator import mul
 from typing import NamedTuple
@@ -20,6 +20,7 @@ class Evidence(NamedTuple):
     link_share: float
     stock_phrase: float
     in_boilerplate: float
+    in_post_list: float
     in_landmark: float
     in_main_container: float
     beside_main_container: float
@@ -33,6 +34,7 @@ WEIGHTS = Evidence(
     link_share=-7.0,
     stock_phrase=-3.0,
     in_boilerplate=-20.0,
+    in_post_list=-10.0,
     in_landmark=1.5,
     in_main_container=3.0,
     beside_main_container=-4.0,
@@ -61,6 +63,8 @@ _STOCK_PHRASE = re.compile(
     "|^(?:advertisement|sponsored|share this|read more|related|leave a (?:comment|reply))"
 )
 _SHORT_CHARS = 200
+_SIGNATURE_CHARS = 50
+_SENTENCE_ENDS = '.!?…。"”'
 _BOILERPLATE, _NEUTRAL, _CONTENT = -1, 0, 1
 
 
@@ -98,8 +102,10 @@ class Layout:
         self._landmarks = self._within({e for e in page.elements if meanings[e] == _CONTENT})
         marked = {e for e in page.elements if meanings[e] == _BOILERPLATE} - self._wrappers()
         self._boilerplate = self._within(marked)
-        self._prose = [block for block in page.blocks if block.element not in self._boilerplate]
         self._headline = self._find_headline(marked)
+        self._posts = self._within(self._find_posts())
+        aside = self._boilerplate | self._posts
+        self._prose = [b for b in page.blocks if b.element not in aside or b is self._headline]
         container = self._find_container()
         self._has_container = container is not self._root
         self._main = self._within(self._parts_like(container)) if self._has_container else set()
@@ -109,10 +115,11 @@ class Layout:
         return Evidence(
             constant=1,
             length=min(log2(1 + _prose_chars(block) / 40), 3),
-            sentence_end=text[-1] in ".!?…。\"”",
+            sentence_end=text[-1] in _SENTENCE_ENDS,
             link_share=block.link_share**2,
             stock_phrase=len(text) < _SHORT_CHARS and bool(_STOCK_PHRASE.search(text.lower())),
             in_boilerplate=block.element in self._boilerplate and not is_headline,
+            in_post_list=block.element in self._posts,
             in_landmark=block.element in self._landmarks and block.element in self._main,
             in_main_container=block.element in self._main,
             beside_main_container=self._has_container and block.element not in self._main,
@@ -138,16 +145,37 @@ class Layout:
 
     def _wrappers(self) -> set[Element]:
         """Elements around the whole article, such as a form, whose own marking is misleading."""
-        held, wrappers = self._prose_in(self._page.blocks), set()
+        held = self._prose_in(self._page.blocks)
+        large = {e for e in self._page.elements if held[e] > 0.6 * held[self._root]}
+        wrappers = {e for e in large if e.tag == "form" and held[e] > 2 * _SHORT_CHARS}
         for element in self._page.elements:
             if element.tag == "main":
                 wrappers.update(element.lineage())
             elif element.tag == "h1":
-                large = (e for e in element.lineage() if held[e] > 0.6 * held[self._root])
+                around = large.intersection(element.lineage())
                 is_article = element in self._landmarks
-                wrappers.update(e for e in large if is_article or e.tag == "form")
+                wrappers.update(e for e in around if is_article or held[e] > _SHORT_CHARS)
         return wrappers
 
+    def _find_posts(self) -> set[Element]:
+        """Like siblings that each begin with a name or date and go on in prose, as comments do."""
+        openings: dict[Element, list[Block]] = defaultdict(list)
+        for block in self._page.blocks:
+            for element in takewhile(lambda e: len(openings[e]) < 2, block.element.lineage()):
+                openings[element].append(block)
+
+        def is_signed(first: Block, *others: Block) -> bool:
+            is_label = len(first.text) <= _SIGNATURE_CHARS and first.text[-1] not in _SENTENCE_ENDS
+            return is_label and bool(others) and first.box.tag not in ("h1", "h2", "h3")
+
+        article = set(self._headline.element.lineage()) if self._headline else set()
+        kinds = defaultdict(list)
+        for element in openings:
+            if element.tag in ("article", "div", "li"):
+                kinds[element.parent, element.tag, element.attributes.get("class")].append(element)
+        lists = (like for like in kinds.values() if len(like) > 1 and article.isdisjoint(like))
+        return {e for like in lists if all(is_signed(*openings[e]) for e in like) for e in like}
+
     def _find_headline(self, marked: set[Element]) -> Block | None:
         """The heading that best matches the title. It may sit in the article's own header."""
 
@@ -179,15 +207,22 @@ class Layout:
                 scores[element] += share * _prose_chars(block)
         for element in scores.keys() & self._landmarks:
             scores[element] *= 3
-        if self._headline:
-            held = self._prose_in([block for block in self._prose if block is not self._headline])
-            enough = min(_SHORT_CHARS, 0.15 * held[self._root])
-            around = islice(self._headline.box.lineage(), 1, None)
-            home = next(e for e in around if held[e] >= enough or e.tag == "article")
-            scores[home] = 4 * scores[home] + 1 if home is not self._root else scores[home]
+        for element in self._below_headline() - {self._root}:
+            scores[element] *= 4
         best = max(scores, key=scores.get)
         return next((element for element in best.lineage() if element.tag == "article"), best)
 
+    def _below_headline(self) -> set[Element]:
+        """The headline's parent, and the elements around the paragraph that follows it closely."""
+        if not self._headline:
+            return set()
+        headline, place = self._headline.box, self._prose.index(self._headline)
+        for block in self._prose[place + 1 : place + 4]:
+            if _prose_chars(block) > _SIGNATURE_CHARS or block.text[-1] in _SENTENCE_ENDS:
+                depth = headline.common_ancestor(block.box).depth
+                return {headline.parent, *(e for e in block.box.lineage() if e.depth >= depth)}
+        return {headline.parent}
+
     def _parts_like(self, container: Element) -> set[Element]:
         """The container, and those of the same class into which an article was divided."""
         style = container.attributes.get("class")

@@ -39,6 +39,9 @@ LAYOUTS = {
     "divs as paragraphs": f"<div>{LINKS}</div>"
     f"<div><h2>{HEADLINE}</h2>{BODY.replace('p>', 'div>')}</div>"
     f"<div>{prose(4, 12)}</div>",
+    "unmarked comments in the article": f"<div>{LINKS}</div><div>{STORY}{COMMENTS * 3}</div>",
+    "misleading wrapper": f'<div class="content-sidebar-wrap"><div>{STORY}</div>{LINKS}</div>',
+    "headline apart": f"<div><div><h1>{HEADLINE}</h1></div><div><div>{BODY}</div></div></div>{NOTE}",
     "unclosed menu": f"<nav>{LINKS}<article>{STORY}</article>",
     "unmarked comments in main": f"<main><div>{STORY}</div><div>{COMMENTS}</div></main>",
 }
