@@ -7,15 +7,15 @@ needs a token for every one or two characters of a random string.
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 from pathlib import Path
 
 import tiktoken
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.documents import text_of, with_fields
+from fleetledger.llm.documents import spare_name, text_of, with_fields
 from fleetledger.llm.tasks import map_values, share_file
 from fleetledger.llm.vocabulary import WORD_PATTERN
 
@@ -52,7 +52,11 @@ _NAME_SEPARATOR = re.compile("[-_/+=]")
 
 
 def find_secrets(
-    docs: DataFrame, ranks_file: str, min_chars: int = 20, max_chars_per_token: float = 1.9
+    docs: DataFrame,
+    ranks_file: str,
+    min_chars: int = 20,
+    max_chars_per_token: float = 1.9,
+    mask: str | None = None,
 ) -> DataFrame:
     """Add ``secrets``: spans with ``kind``, ``start``, ``end`` and ``value_start``, by start.
 
@@ -66,25 +70,25 @@ def find_secrets(
       ``max_chars_per_token`` under the tiktoken vocabulary in ``ranks_file``, unless it is a
       known kind of digest or identifier.
 
-    A null or empty text has no spans.
+    A null or empty text has no spans. With a ``mask``, each stretch of secret values in ``text``
+    is also replaced by it. Spans still refer to the original, and a text without any is unchanged.
     """
     ranks = share_file(docs.sparkSession, Path(ranks_file).read_bytes(), ".tiktoken")
     candidate = re.compile(f"[A-Za-z0-9+/_-]{{{min_chars},}}={{0,2}}")
-    scan = partial(_scan, ranks, candidate, max_chars_per_token)
-    return with_fields(docs, F.struct(map_values(scan, text_of(), _SPANS).alias("secrets")))
 
+    def inspect(text: str) -> tuple[list[Span], str | None]:
+        spans = _scan(ranks, candidate, max_chars_per_token, text)
+        return spans, _redact(text, spans, mask) if spans and mask is not None else None
 
-def redacted_text(mask: str = "[SECRET]") -> Column:
-    """The ``text`` of ``find_secrets`` with one ``mask`` for each stretch of secret values."""
-    affected = F.when(F.size("secrets") > 0, F.struct(text_of().alias("text"), "secrets"))
-    return F.coalesce(map_values(partial(_redact, mask), affected, "string"), "text")
+    masked = spare_name()
+    kind = f"struct<secrets: {_SPANS}, {masked}: string>"
+    scanned = with_fields(docs, map_values(inspect, text_of(), kind))
+    return scanned.withColumn("text", F.coalesce(masked, "text")).drop(masked)
 
 
-def _redact(mask: str, document: dict | None) -> str | None:
-    if document is None:
-        return None
-    text, parts, done = document["text"], [], 0
-    for start, end in sorted((span["value_start"], span["end"]) for span in document["secrets"]):
+def _redact(text: str, spans: list[Span], mask: str) -> str:
+    parts, done = [], 0
+    for start, end in sorted((value_start, end) for _, _, end, value_start in spans):
         if start >= done:
             parts += [text[done:start], mask]
         done = max(done, end)
