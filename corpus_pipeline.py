@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from fleetledger.llm.documents import read_table, tokenizer_file
 from fleetledger.llm.jaccard_join import drop_near_duplicates
 from fleetledger.llm.line_dedup import remove_repeated_lines
-from fleetledger.llm.queries import SECRET_RANKS, packing_plan, score_quality
-from fleetledger.llm.secret_scan import find_secrets, redacted_text
+from fleetledger.llm.packing import cut_into_pieces, pack_pieces
+from fleetledger.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SECRET_RANKS, score_quality
+from fleetledger.llm.secret_scan import find_secrets
 from fleetledger.operators.projection import select_once
 from fleetledger.sources.workspace import materialize
 
@@ -41,13 +42,14 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a mask. Every document stays, and a null text stays null."""
-    scanned = find_secrets(_wrap(docs), tokenizer_file(SECRET_RANKS))
-    return _unwrap(scanned.withColumn("text", redacted_text()), changed=F.size("secrets") > 0)
+    scanned = find_secrets(_wrap(docs), tokenizer_file(SECRET_RANKS), mask="[SECRET]")
+    return _unwrap(scanned, changed=F.size("secrets") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of at most 4096 tokens."""
-    return packing_plan(docs)
+    """One row per piece of a document, with its ``ids`` and its place in a 4096-token sequence."""
+    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    return pack_pieces(pieces, pool_pieces=5000).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES: list[tuple[str, Stage]] = [
