@@ -12,11 +12,11 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fleetledger.llm.bin_packing import pack
 from fleetledger.llm.documents import text_of
-from fleetledger.llm.tasks import MEGABYTE, join_parts, map_batches, share_file, ship_library
+from fleetledger.llm.tasks import MEGABYTE, map_batches, share_file, ship_library
+from fleetledger.llm.wordwise import WordwiseEncoder
 from fleetledger.operators.skew import find_hot_keys
 from fleetledger.sources.workspace import materialize
 
@@ -99,55 +99,14 @@ def _place(pool: pa.Table, capacity: int) -> pa.Table:
     return pool.append_column("sequence_id", [sequences]).append_column("offset", [offsets])
 
 
-def _cut(tokenizer: str, end: bytes, piece_bytes: int, texts: pa.Array) -> pa.Array:
+def _cut(tokenizer: str, end: bytes, size: int, texts: pa.Array) -> pa.Array:
     documents = (ids + end for ids in _encoder(tokenizer).encode(texts))
-    return pa.array(
-        [[ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)] for ids in documents],
-        pa.list_(pa.binary()),
-    )
-
-
-class _Encoder:
-    """A tokenizer that encodes each different word only once, if it ignores white space."""
-
-    _PROBE = " It's a\tprobe,  of\n\n12 words\x0b.\x0c\r\n"
-    _REMEMBERED_WORDS = 300_000
-
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, *words = self._encode_each([self._PROBE, *self._PROBE.split()])
-        self._ignores_white_space = whole == b"".join(words)
-        self._remembered: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._ignores_white_space:
-            return self._encode_each(texts.to_pylist(), step=16)
-        split = pc.ascii_split_whitespace(texts)
-        occurrences = split.flatten().dictionary_encode()
-        words = occurrences.dictionary.to_pylist()
-        encoded = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        repeated = (np.bincount(occurrences.indices.to_numpy()) > 1).tolist()
-        for place, ids in zip(new, self._encode_each([words[place] for place in new])):
-            encoded[place] = ids
-            if repeated[place] and len(ids) < 64 and len(self._remembered) < self._REMEMBERED_WORDS:
-                self._remembered[words[place]] = ids
-        in_order = pa.array(encoded, pa.binary()).take(occurrences.indices)
-        return join_parts(in_order, split.value_lengths().to_numpy()).to_pylist()
-
-    def _encode_each(self, texts: list[str], step: int = 1024) -> list[bytes]:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        return [
-            np.array(encoding.ids, "<u4").tobytes()
-            for at in range(0, len(texts), step)
-            for encoding in encode(texts[at : at + step])
-        ]
+    pieces = [[ids[at : at + size] for at in range(0, len(ids), size)] for ids in documents]
+    return pa.array(pieces, pa.list_(pa.binary()))
 
 
 @lru_cache(maxsize=1)
-def _encoder(name: str) -> _Encoder:
+def _encoder(name: str) -> WordwiseEncoder:
     # Spark runs one task per core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(SparkFiles.get(name))
+    return WordwiseEncoder(SparkFiles.get(name))
