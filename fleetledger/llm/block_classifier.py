@@ -207,26 +207,27 @@ class Layout:
                 scores[element] += share * _prose_chars(block)
         for element in scores.keys() & self._landmarks:
             scores[element] *= 3
-        for element in self._below_headline() - {self._root}:
-            scores[element] *= 4
-        best = max(scores, key=scores.get)
+        home = self._home_of_headline()
+        below = self._within({home}) if home else set()
+        best = max(scores, key=lambda element: scores[element] * (4 if element in below else 1))
+        best = home if best in below else best
         return next((element for element in best.lineage() if element.tag == "article"), best)
 
-    def _below_headline(self) -> set[Element]:
-        """The headline's parent, and the elements around the paragraph that follows it closely."""
+    def _home_of_headline(self) -> Element | None:
+        """The element that holds the headline together with the paragraph close behind it."""
         if not self._headline:
-            return set()
-        headline, place = self._headline.box, self._prose.index(self._headline)
+            return None
+        place = self._prose.index(self._headline)
         for block in self._prose[place + 1 : place + 4]:
             if _prose_chars(block) > _SIGNATURE_CHARS or block.text[-1] in _SENTENCE_ENDS:
-                depth = headline.common_ancestor(block.box).depth
-                return {headline.parent, *(e for e in block.box.lineage() if e.depth >= depth)}
-        return {headline.parent}
+                home = self._headline.box.common_ancestor(block.box)
+                return home if home is not self._root or block.box.parent is home else None
+        return None
 
     def _parts_like(self, container: Element) -> set[Element]:
-        """The container, and those of the same class into which an article was divided."""
+        """The container, and those of the same kind into which an article was divided."""
         style = container.attributes.get("class")
-        if not style or container.tag == "article":
+        if container.tag == "article" or not (style or container.tag == "section"):
             return {container}
         kind = (container.tag, container.depth, style)
         elements = self._page.elements

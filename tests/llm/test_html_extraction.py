@@ -41,7 +41,10 @@ LAYOUTS = {
     f"<div>{prose(4, 12)}</div>",
     "unmarked comments in the article": f"<div>{LINKS}</div><div>{STORY}{COMMENTS * 3}</div>",
     "misleading wrapper": f'<div class="content-sidebar-wrap"><div>{STORY}</div>{LINKS}</div>',
-    "headline apart": f"<div><div><h1>{HEADLINE}</h1></div><div><div>{BODY}</div></div></div>{NOTE}",
+    "headline apart": f"<div><div><h1>{HEADLINE}</h1></div>"
+    f"<div><div>{BODY}</div></div></div>{NOTE}",
+    "sections": f"<div>{NOTE}</div><div><h1>{HEADLINE}</h1>"
+    + "".join(f"<div><div><p>{text}</p></div></div>" for text in PARAGRAPHS),
     "unclosed menu": f"<nav>{LINKS}<article>{STORY}</article>",
     "unmarked comments in main": f"<main><div>{STORY}</div><div>{COMMENTS}</div></main>",
 }
@@ -69,6 +72,10 @@ def test_only_the_article_is_kept(layout):
     assert main_text(page) == "\n".join([HEADLINE, *PARAGRAPHS])
 
 
+def test_without_a_container_a_closing_copyright_line_is_a_footer():
+    assert main_text(LINKS + STORY) == "\n".join([HEADLINE, *PARAGRAPHS[:-1]])
+
+
 def test_neighbours_keep_a_link_that_would_be_dropped_alone():
     page = f'<article>{STORY}<p><a href="/">Source</a></p>{BODY}</article>'
     assert "Source" in main_text(page)
