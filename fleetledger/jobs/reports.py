@@ -93,13 +93,12 @@ def _query(spark: SparkSession, statement: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, statement: str, output_dir: str, name: str) -> DataFrame:
-    """Answer one query over the registered tables and save it as ``results/<name>``."""
+    """Answer one query over the registered tables, and return it as saved in ``results/<name>``."""
     statements = split_statements(statement)
     if len(statements) != 1:
         raise StatementError(f"expected one statement, but found {len(statements)}")
     result = _query(spark, statements[0])
-    export_result(result, output_dir, name)
-    return result
+    return read_result(spark, export_result(result, output_dir, name), result.schema)
 
 
 def run_sql_script(spark: SparkSession, text: str, output_dir: str, name: str) -> list[DataFrame]:

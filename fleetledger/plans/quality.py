@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.datasets import RENTALS, Dataset
@@ -157,36 +157,39 @@ def late_upload_report(rentals: DataFrame, late_after_hours: int = 48) -> DataFr
     """Per upload day: late and resent rentals, and how far back they change the daily figures."""
     upload_date = utc_date(F.unix_seconds("uploaded_at")).alias("upload_date")
     is_late = F.col("uploaded_at") > F.timestamp_seconds(F.col("end_s") + late_after_hours * HOUR)
-    details = is_late.alias("is_late"), "amount", "transaction_id", "rental_date"
-    days = (
+    details = is_late.alias("is_late"), "amount", "transaction_id", "rental_date", "uploaded_at"
+    per_date, per_report = ["upload_date", "rental_date"], ["transaction_id", "uploaded_at"]
+    # One scan serves both the figures of each day and the search for each id's first upload.
+    groups = (
         select_once(rentals, upload_date, *details)
-        .groupBy("upload_date")
+        .groupingSets([per_date, per_report], *per_date, *per_report)
         .agg(
-            F.count("*").alias("rows_uploaded"),
+            F.count("*").alias("rows"),
             F.count_if("is_late").alias("late_rows"),
             F.sum(F.when(F.col("is_late"), F.col("amount"))).alias("late_revenue"),
-            F.count("transaction_id").alias("identified_rows"),
-            F.count_distinct("rental_date").alias("dates_touched"),
-            F.min("rental_date").alias("oldest_rental_date"),
+            F.count("transaction_id").alias("identified"),
+        )
+        .groupBy("upload_date", "transaction_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("rows", "late_rows", "late_revenue")),
+            F.sum("identified").alias("identified"),
+            F.count("rental_date").alias("dates"),
+            F.min("rental_date").alias("oldest"),
+            F.min("uploaded_at").alias("uploaded_at"),
+            F.min_by("identified", "uploaded_at").alias("originals"),
         )
     )
+
+    def of_day(name: str) -> Column:
+        return F.when(F.isnotnull("upload_date"), F.col(name))
+
     # A row with an id is resent unless it came with that id's first upload.
-    originals = (
-        rentals.dropna(subset=["transaction_id"])
-        .groupBy("transaction_id", "uploaded_at")
-        .count()
-        .groupBy("transaction_id")
-        .agg(F.min("uploaded_at").alias("first_at"), F.min_by("count", "uploaded_at").alias("rows"))
-        .withColumnRenamed("first_at", "uploaded_at")
-        .groupBy(upload_date)
-        .agg(F.sum("rows").alias("original_rows"))
-    )
-    return days.join(originals, "upload_date", "left").select(
-        "upload_date",
-        "rows_uploaded",
-        "late_rows",
-        or_zero("late_revenue").cast("double").alias("late_revenue"),
-        (F.col("identified_rows") - or_zero("original_rows")).alias("resent_rows"),
-        "dates_touched",
-        "oldest_rental_date",
+    resent = F.sum(F.coalesce(of_day("identified"), -F.col("originals")))
+    return groups.groupBy(F.coalesce("upload_date", upload_date).alias("upload_date")).agg(
+        F.sum(of_day("rows")).alias("rows_uploaded"),
+        F.sum(of_day("late_rows")).alias("late_rows"),
+        or_zero(F.sum(of_day("late_revenue"))).cast("double").alias("late_revenue"),
+        resent.alias("resent_rows"),
+        F.sum(of_day("dates")).alias("dates_touched"),
+        F.min("oldest").alias("oldest_rental_date"),
     )

@@ -68,8 +68,8 @@ class _Commit:
     applied: dict[str, int] = field(default_factory=dict)
     layers: dict[str, list[str]] = field(default_factory=dict)
 
-    def includes(self, batch: Batch | None) -> bool:
-        return batch is not None and self.applied.get(batch.source, -1) >= batch.number
+    def includes(self, batch: Batch) -> bool:
+        return self.applied.get(batch.source, -1) >= batch.number
 
     def part_of_row(self) -> Column:
         return F.coalesce(F.expr(self.partition), F.lit(_UNPLACED)).alias("part")
@@ -150,11 +150,8 @@ class MergeTable:
         changed, unchanged = split_by_keys(scan(first), self._scan(later).select(*self._keys))
         return unchanged.union(scan(settled)).unionByName(self._combine(changed.union(scan(later))))
 
-    def merge(self, batch: Batch | None, rows: DataFrame) -> None:
-        """Merge rows with distinct keys, unless the table includes ``batch`` already.
-
-        A batch of ``None`` is always merged, which suits a ``combine`` that ignores repeats.
-        """
+    def merge(self, batch: Batch, rows: DataFrame) -> None:
+        """Merge rows with distinct keys, unless the table includes ``batch`` already."""
         commit = self._latest()
         if commit.includes(batch):
             return
@@ -165,17 +162,12 @@ class MergeTable:
             with staged(rows) as arrived:
                 self._rewrite(batch, full & self.partitions_of(arrived), arrived)
 
-    def _rewrite(self, batch: Batch | None, partitions: set[int], rows: DataFrame) -> None:
+    def _rewrite(self, batch: Batch, partitions: set[int], rows: DataFrame) -> None:
+        """Add ``rows`` and compact ``partitions`` in one commit."""
         if partitions:
             rows = self.read(partitions).unionByName(rows)
             rows = self._combine(rows) if self._combine else rows
-        self.replace(batch, partitions, rows)
-
-    def replace(self, batch: Batch | None, partitions: Container[int], rows: DataFrame) -> None:
-        """Drop ``partitions`` and add ``rows`` in one commit, unless ``batch`` is included."""
         commit = self._latest()
-        if commit.includes(batch):
-            return
         write = f"data/{commit.version + 1:08d}-{uuid4().hex[:12]}"
         placed = even_files(rows.to(self._schema).select("*", commit.part_of_row()), "part")
         placed.write.partitionBy("part").parquet(join(self._folder.path, write))
@@ -183,8 +175,7 @@ class MergeTable:
         commit.layers = {p: kept for p, kept in commit.layers.items() if int(p) not in partitions}
         for name in self._part_folders(write):
             commit.layers.setdefault(name.removeprefix("part="), []).append(join(write, name))
-        if batch is not None:
-            commit.applied[batch.source] = batch.number
+        commit.applied[batch.source] = batch.number
         commit.version += 1
         self._folder.publish_text(
             _commit_file(commit.version), json.dumps(asdict(commit)), join(write, "_commit")

@@ -17,6 +17,10 @@ from fleetledger.sources.storage import Folder, ScratchFolder, join
 REPLACED = "_replaced"
 
 _WRITE_LANES = 16
+_RESULT_OPTIONS = CSV_OPTIONS | {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 # How the types that CSV lacks are written.
 _AS_TEXT = {
     **dict.fromkeys(["array", "map", "struct", "variant"], "to_json({}, map('timeZone', 'UTC'))"),
@@ -158,8 +162,10 @@ def export_result(result: DataFrame, output_dir: str, name: str) -> str:
         raise ValueError(f"a result needs a plain folder name, not {name!r}")
     numbered = result.toDF(*(f"_{place}" for place in range(len(result.columns))))
     flat = numbered.selectExpr(*map(_as_csv_value, numbered.schema)).toDF(*result.columns)
+    # A lone null would be an empty line, which is no row.
+    null = '""' if len(flat.columns) == 1 else ""
     with successor_of(result.sparkSession, output_dir, join("results", name)) as path:
-        flat.write.options(**CSV_OPTIONS).csv(path)
+        flat.write.options(**_RESULT_OPTIONS, nullValue=null).csv(path)
     return join(output_dir, "results", name)
 
 
@@ -173,5 +179,5 @@ def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     for place, column in enumerate(schema):
         is_text = column.dataType.typeName() in _AS_TEXT
         saved.add(f"_{place}", "string" if is_text else column.dataType)
-    reader = spark.read.schema(saved).options(**CSV_OPTIONS, multiLine=True)
+    reader = spark.read.schema(saved).options(**_RESULT_OPTIONS, multiLine=True)
     return reader.csv(path).toDF(*schema.names)

@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_output_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for a run that was given no output folder."""
-    return join(shared_folder(spark), f"fleetledger-output-{uuid4().hex}")
+    """A folder for a run that was given no output folder. It lasts as long as the application."""
+    return ScratchFolder(spark, shared_folder(spark)).path
 
 
 def _store(rows: DataFrame, scratch: ScratchFolder) -> DataFrame:

@@ -51,8 +51,7 @@ class LiveDailyMetrics(MergingStreamJob):
             return super().start(every)
 
     def merge(self, batch: Batch, rows: DataFrame) -> None:
-        # A replayed batch must run again for Spark to save its state, and does no harm here.
-        self.days.merge(None, rows)
+        self.days.merge(batch, rows)
 
     def result(self) -> DataFrame:
         return marts.daily_figures(self.days.read())

@@ -43,8 +43,11 @@ def test_marts_scan_rentals_once_and_stay_in_the_jvm(spark, odd_dir, explain, ma
     [
         analyses.double_bookings,
         analyses.fleet_utilization,
+        analyses.late_upload_report,
+        analyses.net_daily_metrics,
         analyses.peak_concurrent_rentals,
         analyses.rate_realization,
+        analyses.revenue_restatements,
         analyses.revenue_rollup,
         analyses.user_rental_frequency,
         analyses.vehicle_turnaround,

@@ -54,6 +54,12 @@ def test_exported_text_comes_back_unchanged(spark, tmp_path):
     assert_rows(read_result(spark, path, result.schema), result)
 
 
+def test_exported_nulls_and_microseconds_come_back(spark, tmp_path):
+    result = spark.sql("SELECT explode(array(timestamp'2024-03-10 07:30:00.000001Z', NULL))")
+    path = export_result(result, str(tmp_path), "times")
+    assert_rows(read_result(spark, path, result.schema), result)
+
+
 def test_other_folder_and_header_names_and_absent_optional_columns(spark, tmp_path):
     header = "end_time start_time pickup_location_id total_amount vehicle_id user_id".split()
     folder = write_csv(tmp_path, "transactions", [("b", "a", "7", "", "V1", "U1")], header)
