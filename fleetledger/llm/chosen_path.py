@@ -106,7 +106,8 @@ class ChosenPath:
 
         chance = F.pmod(F.xxhash64("bucket"), F.lit(1000)) / 1000
         draws = F.sequence(F.lit(1), F.floor(1 / self.threshold + chance))
-        return members.select(F.explode(F.transform(draws, child)).alias("bucket"), "node", "sketch")
+        children = F.explode(F.transform(draws, child)).alias("bucket")
+        return members.select(children, "node", "sketch")
 
     def _measure(self, members: DataFrame) -> DataFrame:
         """Add the bucket's number of ``sets``, and its lowest node as ``hub`` if it is dense.
@@ -132,8 +133,7 @@ class ChosenPath:
 
     def _brute_force(self, members: DataFrame) -> DataFrame:
         listed = F.sort_array(F.collect_list(F.struct("node", "sketch"))).alias("members")
-        # Many runs end in the same bucket, which is compared only once.
-        buckets = members.groupBy("bucket").agg(listed).select("members").distinct()
+        buckets = members.groupBy("bucket").agg(listed)
         kind = "array<struct<node: long, other: long>>"
         return buckets.select(F.inline(map_values(self._connect, F.col("members"), kind)))
 

@@ -34,6 +34,11 @@ def document_key() -> Column:
     return F.struct(number.alias("id"), F.xxhash64("text").alias("version"))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each document's key as ``doc``, and its columns as ``row``, where no name can clash."""
+    return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+
+
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid4().hex}"

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.chosen_path import ChosenPath
-from fleetledger.llm.documents import MISSING_ID, document_key, spare_name, text_of, with_fields
+from fleetledger.llm.documents import MISSING_ID, document_key, keyed, text_of, with_fields
 from fleetledger.llm.exact_links import exact_links
 from fleetledger.llm.shingles import SUMMARY, shingle_set, summarise
 from fleetledger.llm.tasks import map_values
 from fleetledger.operators.graph import connected_components
 from fleetledger.operators.groups import LANE, in_lanes, lane_totals, with_totals
+from fleetledger.operators.key_filter import possible_matches, split_by_keys
 from fleetledger.sources.workspace import materialize
 
 
@@ -40,13 +41,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class of ``similarity_classes``: one with the lowest ``doc_id``.
 
-    Null ids come last, and a hash of the text decides between rows with the same id.
+    Null ids come last, and a hash of the text decides between rows with the same id. Documents
+    without a duplicate are not shuffled.
     """
-    key = spare_name()
-    classes = _classes(docs, width, search, block_sets)
-    firsts = classes.where(F.col("doc") == F.col("first")).select(F.col("doc").alias(key))
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(firsts.distinct(), key, "left_semi").drop(key)
+    verdicts = materialize(
+        _classes(docs, width, search, block_sets)
+        .groupBy("doc", (F.col("doc") != F.col("first")).alias("goes"))
+        .count()
+        .where(F.col("goes") | (F.col("count") > 1))
+    )
+    doubtful, unique = split_by_keys(keyed(docs), verdicts.select("doc"))
+    firsts = doubtful.dropDuplicates(["doc"]).join(verdicts.where("goes"), "doc", "left_anti")
+    return unique.unionByName(firsts).select("row.*")
 
 
 def _classes(docs: DataFrame, width: int, search: ChosenPath, block_sets: int) -> DataFrame:
@@ -58,9 +64,10 @@ def _classes(docs: DataFrame, width: int, search: ChosenPath, block_sets: int) -
     sets = materialize(_distinct_sets(worded))
 
     groups = _members(connected_components(search.candidates(sets), "node", "other"))
-    wanted = sets.select("node", "doc", "copies", "size").join(groups, "node")
+    wanted = materialize(sets.select("node", "doc", "copies", "size").join(groups, "node"))
     shingles = map_values(lambda text: shingle_set(width, text).tobytes(), F.col("text"), "binary")
-    members = texts.join(materialize(wanted), "doc").dropDuplicates(["node"])
+    fetched = possible_matches(texts, wanted.select("doc")).dropDuplicates(["doc"])
+    members = fetched.join(wanted, "doc")
     members = materialize(members.select(*wanted.columns, shingles.alias("shingles")))
     links = materialize(exact_links(members, search.threshold, block_sets))
 
@@ -85,7 +92,8 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 def _members(components: DataFrame) -> DataFrame:
     """Every ``node`` of the components, roots included, with the root as its ``group``."""
     roots = components.select("root").distinct()
-    return components.select("node", "root").union(roots.select("root", "root")).toDF("node", "group")
+    members = components.select("node", "root").union(roots.select("root", "root"))
+    return members.toDF("node", "group")
 
 
 def _spread_to_copies(rows: DataFrame, classes: DataFrame) -> DataFrame:
