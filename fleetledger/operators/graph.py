@@ -32,7 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge down to that end's own lowest neighbour."""
     both_ways = edges.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("hub", "node"))
     return (
-        with_totals(both_ways, ["hub"], "node", lowest=(F.min, "node"))
+        with_totals(both_ways, ["hub"], "node", lowest=F.min("node"))
         .where(F.col("node") > F.col("hub"))
         .select("node", F.least("hub", "lowest").alias("root"))
     )
@@ -41,7 +41,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and its other lower neighbours, to its lowest neighbour."""
     attached = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return with_totals(edges, ["node"], "root", lowest=(F.min, "root")).select(
+    return with_totals(edges, ["node"], "root", lowest=F.min("root")).select(
         attached.alias("node"), F.col("lowest").alias("root")
     )
 
@@ -66,7 +66,7 @@ def page_rank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    shares = with_totals(edges, ["source"], "target", outflow=(F.sum, "weight")).select(
+    shares = with_totals(edges, ["source"], "target", outflow=F.sum("weight")).select(
         "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
     # A loop without a share carries a node's earlier scores through a step.

@@ -1,12 +1,12 @@
 """Giving every row a total of its group, when one group may hold most of the rows.
 
 A window or a plain join would bring a whole group into one task. Here a group is dealt over lanes.
-Only the lanes' subtotals meet, and each lane then joins its own copy of the total.
+Only each task's subtotal is shuffled, and each lane in use then joins its own copy of the total.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions import ColumnOrName
@@ -14,31 +14,28 @@ from fleetledger.functions import ColumnOrName
 LANE = "_lane"
 LANES = 1024
 
-Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
-
 
 def in_lanes(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
     """Add ``LANE`` from a value that differs between the rows of a group."""
     return rows.withColumn(LANE, F.pmod(F.xxhash64(spread_by), F.lit(LANES)).cast("int"))
 
 
-def lane_totals(laned: DataFrame, keys: Sequence[str], **totals: Total) -> DataFrame:
-    """One row per group and lane in use, with the totals of the whole group.
+def group_totals(laned: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """One row per group, with its aggregates and the lanes that it uses."""
+    named = (total.alias(name) for name, total in totals.items())
+    return laned.groupBy(*keys).agg(F.collect_set(LANE).alias(LANE), *named)
+
 
-    A total is a pair of ``F.sum``, ``F.min`` or ``F.max`` and a value.
-    """
-    subtotals = laned.groupBy(*keys, LANE).agg(
-        *(aggregate(value).alias(name) for name, (aggregate, value) in totals.items())
-    )
-    group = Window.partitionBy(*keys)
-    return subtotals.withColumns(
-        {name: aggregate(name).over(group) for name, (aggregate, _) in totals.items()}
-    )
+def join_by_lane(
+    laned: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to what was derived from their ``group_totals``."""
+    return laned.join(groups.withColumn(LANE, F.explode(LANE)), [*keys, LANE], how).drop(LANE)
 
 
 def with_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, **totals: Total
+    rows: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, **totals: Column
 ) -> DataFrame:
-    """Add the totals of its group to each row whose keys are not null. ``rows`` are read twice."""
+    """Add its group's aggregates to each row whose keys are not null. ``rows`` are read twice."""
     laned = in_lanes(rows, spread_by)
-    return laned.join(lane_totals(laned, keys, **totals), [*keys, LANE]).drop(LANE)
+    return join_by_lane(laned, group_totals(laned, keys, **totals), keys)

@@ -47,7 +47,7 @@ def linked_user_accounts(rentals: DataFrame, users: DataFrame) -> DataFrame:
     accounts = users.dropna(subset=["user_id"])
     addresses = select_once(accounts, "user_id", loose_text("email").alias("address"))
     holders = addresses.where("address != ''").distinct()
-    links = with_totals(holders, ["address"], "user_id", first_id=(F.min, "user_id"))
+    links = with_totals(holders, ["address"], "user_id", first_id=F.min("user_id"))
     roots = connected_components(links, "user_id", "first_id").withColumnRenamed("node", "user_id")
 
     members = select_once(
@@ -60,7 +60,7 @@ def linked_user_accounts(rentals: DataFrame, users: DataFrame) -> DataFrame:
         "rentals",
         "revenue",
     )
-    totals = {"size": (F.sum, F.lit(1)), "rented": (F.sum, "rentals"), "spent": (F.sum, "revenue")}
+    totals = {"size": F.count("*"), "rented": F.sum("rentals"), "spent": F.sum("revenue")}
     return with_totals(members, ["group_id"], "user_id", **totals).select(
         "user_id",
         "group_id",

@@ -225,6 +225,7 @@ def test_a_later_crawl_finds_new_folders_subfolders_and_columns(spark, catalog,
 
 
 def test_repaired_rentals_feed_the_marts_and_need_no_second_repair(spark, tmp_path, output):
+    # Made-up faults: the first row's can all be mended, and the second row's cannot.
     rentals = FILES["rental_transactions"].splitlines()[0] + (
         '\nT1, u1 ,v1,LOC-1,2024-03-01T09:30:00Z,03/01/2024 11:00,"$5,20"'
         '\nT2,ab,V9,loc-1,02/30/2024 09:30, 03/01/2024 11:00,"1,234,56"'

@@ -161,7 +161,7 @@ def test_as_of_join(spark, hot):
 def test_group_totals(spans):
     groups = grouped(SPANS, lambda span: span[0])
     expected = [(*span, len(groups[span[0]]), min(groups[span[0]])[1]) for span in SPANS]
-    totals = {"spans": (F.sum, F.lit(1)), "first_s": (F.min, "start_s")}
+    totals = {"spans": F.count("*"), "first_s": F.min("start_s")}
     assert_rows(with_totals(spans, ["key"], "start_s", **totals), expected)
 
 

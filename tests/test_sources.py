@@ -83,6 +83,7 @@ def test_each_csv_file_is_read_by_its_own_header_and_in_full(spark, tmp_path, co
     assert_rows(uploads, [("V1", '17" rims')] * 1000 + others)
 
 
+# Rows with quotes that were broken on purpose.
 @pytest.mark.parametrize("rows", ['V1,"Van\nV2,SUV\n', 'V1,"Van\nV2,SUV\nV3,"Van\n'])
 def test_an_unclosed_quote_fails_the_read_by_name(spark, tmp_path, rows):
     folder = write_csv(tmp_path, "vehicles", ODD["vehicles"])

@@ -63,6 +63,7 @@ def test_a_csv_stream_takes_columns_by_name_and_gets_past_unusable_files(spark,
     inbox, header = tmp_path / "inbox", ",".join(RENTALS.columns)
     rental = ("T1", 'two\n"lines"', "V1", "1", "1", None, None, "5")
     write_csv(inbox, RENTALS.name, [("x", *rental[::-1])], ("note", *RENTALS.columns[::-1]))
+    # Two files with made-up faults, and a sound one.
     (inbox / RENTALS.name / "short.csv").write_text(header.removesuffix(",total_amount") + "\nT2")
     (inbox / RENTALS.name / "torn.csv").write_text(f'{header}\nT3,"U1\nT4,U1\n')
     (inbox / RENTALS.name / "later.csv").write_text(f"\ufeff{header}\n\nT5,U1,V1,1,1,,,5")
