@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.shingles import ROOT_TOKENS, SKETCH_TOKENS, agreements, components
 from fleetledger.llm.tasks import map_values
-from fleetledger.operators.groups import LANE, in_lanes, lane_totals, with_totals
+from fleetledger.operators.groups import group_totals, in_lanes, join_by_lane, with_totals
 from fleetledger.sources.workspace import materialize
 
 _EXPECTED_DEPTH = 6
@@ -88,7 +88,7 @@ class ChosenPath:
         roots = sets.select("node", F.explode(paths).alias("bucket"))
         # Most sets are alone in their first bucket, so sketches are fetched only for the others.
         first = (
-            with_totals(roots, ["bucket"], "node", sets=(F.sum, F.lit(1)))
+            with_totals(roots, ["bucket"], "node", sets=F.count("*"))
             .where(F.col("sets") > 1)
             .join(sets.select("node", "sketch"), "node")
             .withColumn("hub", F.lit(None).cast("long"))
@@ -117,19 +117,15 @@ class ChosenPath:
         """
         laned = in_lanes(members, "node")
         witnesses = {
-            f"witness_{n}": (F.min, F.struct(F.xxhash64("bucket", "sketch", F.lit(n)), "sketch"))
+            f"witness_{n}": F.min_by("sketch", F.xxhash64("bucket", "sketch", F.lit(n)))
             for n in range(2 * _WITNESS_PAIRS)
         }
-        totals = lane_totals(
-            laned, ["bucket"], sets=(F.sum, F.lit(1)), hub=(F.min, "node"), **witnesses
-        )
-        sketches = [F.col(name)["sketch"] for name in witnesses]
+        totals = group_totals(laned, ["bucket"], sets=F.count("*"), hub=F.min("node"), **witnesses)
+        sketches = list(map(F.col, witnesses))
         agreement = sum(map(_agreement, sketches[::2], sketches[1::2])) / _WITNESS_PAIRS
         is_dense = (F.col("sets") > self.bucket_sets) & (agreement >= self._min_agreement)
-        verdicts = totals.where(F.col("sets") > 1).select(
-            "bucket", LANE, "sets", F.when(is_dense, F.col("hub")).alias("hub")
-        )
-        return laned.join(verdicts, ["bucket", LANE]).drop(LANE)
+        verdicts = totals.withColumn("hub", F.when(is_dense, F.col("hub"))).drop(*witnesses)
+        return join_by_lane(laned, verdicts.where(F.col("sets") > 1), ["bucket"])
 
     def _brute_force(self, members: DataFrame) -> DataFrame:
         listed = F.sort_array(F.collect_list(F.struct("node", "sketch"))).alias("members")

@@ -23,68 +23,65 @@ from fleetledger.sources.workspace import materialize
 _SHINGLES_PER_SET = 512
 
 
-def exact_links(members: DataFrame, threshold: float, block_sets: int = 512) -> DataFrame:
+def exact_links(
+    candidates: DataFrame, shingles: DataFrame, threshold: float, block_sets: int
+) -> DataFrame:
     """Rows of ``node``, ``other`` and ``links`` for the sets that reach ``threshold`` in a group.
 
-    ``members`` have a unique ``node``, a ``group``, their ``shingles`` and ``size``, and stand for
-    ``copies`` documents. The ``links`` of a node add up to the documents of its similar sets, and
-    the edges from ``node`` to ``other`` have the same components as all similar pairs. A block
-    holds about ``block_sets`` sets, or fewer if they are long.
+    ``candidates`` have a unique ``node``, a ``group`` and a ``size``, and stand for ``copies``
+    documents. ``shingles`` holds the set of each node. The ``links`` of a node add up to the
+    documents of its similar sets, and the edges from ``node`` to ``other`` have the same components
+    as all similar pairs. A block holds about ``block_sets`` sets, or fewer if they are long.
     """
-    load = F.greatest(F.col("size") / _SHINGLES_PER_SET, F.lit(1.0)).cast("decimal(20, 3)")
-    sized = members.select("group", "node", "copies", (load / block_sets).alias("load"))
-    shingles = members.select("node", "shingles")
-    in_core = F.col("in_core")
-    marked = sized.join(_core(sized, shingles, threshold), "node", "left").fillna(False)
-    layout = materialize(
-        with_totals(
-            materialize(marked),
-            ["group"],
-            "node",
-            rim_load=(F.sum, F.when(~in_core, F.col("load")).otherwise(0)),
-            core_load=(F.sum, F.when(in_core, F.col("load")).otherwise(0)),
-            core_copies=(F.sum, F.when(in_core, F.col("copies"))),
-            core_node=(F.min, F.when(in_core, F.col("node"))),
-        )
+    load, in_core = F.greatest("size", F.lit(_SHINGLES_PER_SET)), F.col("in_core")
+
+    def blocks_for(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, load).otherwise(0)) / (block_sets * _SHINGLES_PER_SET))
+
+    sized = with_totals(candidates, ["group"], "node", blocks=blocks_for(F.lit(True)))
+    members = materialize(sized.join(shingles, "node"))
+    layout = with_totals(
+        materialize(_mark_core(members, threshold)),
+        ["group"],
+        "node",
+        rim_blocks=blocks_for(~in_core),
+        core_blocks=blocks_for(in_core),
+        core_copies=F.sum(F.when(in_core, F.col("copies"))),
+        core_node=F.min(F.when(in_core, F.col("node"))),
     )
-    within_core = layout.where(in_core).select(
-        "node", "core_node", F.col("core_copies") - F.col("copies")
+    within_core = layout.where(in_core).selectExpr(
+        "node", "core_node AS other", "core_copies - copies AS links"
     )
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, threshold)
 
-    tiles = _tiles(layout.where(F.col("rim_load") > 0).join(shingles, "node"))
-    compared = tiles.groupBy("group", "left", "right")
-    return compared.applyInArrow(compare, "node long, other long, links long").union(within_core)
+    tiles = _tiles(layout.where(F.col("rim_blocks") > 0)).groupBy("group", "left", "right")
+    return tiles.applyInArrow(compare, within_core.schema).union(within_core)
 
 
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _core(sized: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """Whether each set of a group of several blocks is ``in_core``.
+def _mark_core(members: DataFrame, threshold: float) -> DataFrame:
+    """Add ``in_core``, which is false in groups of one block.
 
     Any centre gives right results. The shingles that most sets of one block hold are a good one.
     """
-    large = (
-        with_totals(sized, ["group"], "node", total=(F.sum, "load"))
-        .select("group", "node", F.ceil("total").cast("long").alias("blocks"))
-        .where(F.col("blocks") > 1)
-        .withColumn("block", _block(F.col("blocks")))
-    )
-    placed = materialize(large).join(shingles, "node")
+    blocks = F.col("blocks")
+    large = members.where(blocks > 1).withColumn("block", _block(blocks))
     centres = (
-        placed.where(F.col("block") == 0)
+        large.where(F.col("block") == 0)
         .groupBy("group", "blocks")
         .agg(F.collect_list("shingles").alias("sets"))
-        .select("group", "blocks", map_values(_majority, F.col("sets"), "binary").alias("centre"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("centre", map_values(_majority, F.col("sets"), "binary"))
+        .select("group", "centre", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
     )
     is_close = partial(_is_within, (1 - threshold) / 2)
-    in_core = map_values(is_close, F.array("shingles", "centre"), "boolean")
-    return placed.join(centres, ["group", "block"]).select("node", in_core.alias("in_core"))
+    in_core = map_values(is_close, F.array("shingles", "centre"), "boolean").alias("in_core")
+    marked = large.join(centres, ["group", "block"]).select(*members.columns, in_core)
+    return marked.union(members.where(blocks == 1).select("*", F.lit(False)))
 
 
 def _as_sets(values: list[bytes]) -> list[np.ndarray]:
@@ -104,7 +101,7 @@ def _is_within(distance: float, pair: list[bytes]) -> bool:
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Send each set to every pair of blocks that it is in. The rim's blocks are numbered first."""
-    rim, core = (F.ceil(load).cast("long") for load in ("rim_load", "core_load"))
+    rim, core = F.col("rim_blocks"), F.col("core_blocks")
     block = F.when(F.col("in_core"), rim + _block(core)).otherwise(_block(rim))
     partners = F.when(F.col("in_core"), rim).otherwise(rim + core)
     return (
@@ -116,12 +113,12 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    nodes, copies, blocks = tile["node"], tile["copies"].to_numpy(), tile["block"].to_numpy()
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
     linked = np.zeros((len(nodes), len(nodes)), bool)
     sets = _as_sets(tile["shingles"].to_pylist())
     linked[np.ix_(left, right)] = similarities(sets, left, right) >= threshold
     linked |= linked.T
     np.fill_diagonal(linked, False)
-    links, others = linked @ copies, nodes[components(linked)]
+    links, others = linked @ copies, nodes.take(components(linked))
     return pa.table({"node": nodes, "other": others, "links": links}).filter(links > 0)

@@ -7,13 +7,14 @@ that are likely to be similar, and an exact check within those groups leaves no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions.exact import or_zero
 from fleetledger.llm.chosen_path import ChosenPath
 from fleetledger.llm.documents import MISSING_ID, document_key, keyed, text_of, with_fields
 from fleetledger.llm.exact_links import exact_links
 from fleetledger.llm.shingles import SUMMARY, shingle_set, summarise
 from fleetledger.llm.tasks import map_values
 from fleetledger.operators.graph import connected_components
-from fleetledger.operators.groups import LANE, in_lanes, lane_totals, with_totals
+from fleetledger.operators.groups import group_totals, in_lanes, join_by_lane
 from fleetledger.operators.key_filter import possible_matches, split_by_keys
 from fleetledger.sources.workspace import materialize
 
@@ -64,19 +65,18 @@ def _classes(docs: DataFrame, width: int, search: ChosenPath, block_sets: int) -
     sets = materialize(_distinct_sets(worded))
 
     groups = _members(connected_components(search.candidates(sets), "node", "other"))
-    wanted = materialize(sets.select("node", "doc", "copies", "size").join(groups, "node"))
-    shingles = map_values(lambda text: shingle_set(width, text).tobytes(), F.col("text"), "binary")
-    fetched = possible_matches(texts, wanted.select("doc")).dropDuplicates(["doc"])
-    members = fetched.join(wanted, "doc")
-    members = materialize(members.select(*wanted.columns, shingles.alias("shingles")))
-    links = materialize(exact_links(members, search.threshold, block_sets))
-
-    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = _members(connected_components(links, "node", "other")).join(counts, "node")
-    linked = materialize(linked.join(sets.select("node", "doc"), "node"))
-    classes = with_totals(linked, ["group"], "node", first=(F.min, "doc"))
+    # From here on a set goes by its first document, so the root of a component is its class.
+    named = sets.join(groups, "node").select("group", F.col("doc").alias("node"), "copies", "size")
+    candidates = materialize(named)
+    fetched = possible_matches(texts.withColumnRenamed("doc", "node"), candidates.select("node"))
+    hashed = map_values(lambda text: shingle_set(width, text).tobytes(), F.col("text"), "binary")
+    shingles = fetched.select("node", hashed.alias("shingles")).dropDuplicates(["node"])
+    links = materialize(exact_links(candidates, shingles, search.threshold, block_sets))
+
+    roots = connected_components(links, "node", "other").toDF("doc", "first")
+    findings = roots.unionByName(links.selectExpr("node AS doc", "links"), allowMissingColumns=True)
     wordless = rows.where(F.col("size") == 0).select("doc_id", "doc", "doc", F.lit(0))
-    return _spread_to_copies(worded, classes.select("doc", "first", "links")).union(wordless)
+    return _spread_to_copies(worded, findings).union(wordless)
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
@@ -96,18 +96,19 @@ def _members(components: DataFrame) -> DataFrame:
     return members.toDF("node", "group")
 
 
-def _spread_to_copies(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pass what is known of each set's first document on to all rows with that set."""
-    laned = in_lanes(rows.select("doc_id", "doc", "digest"), "doc")
-    documents = laned.groupBy("digest", LANE, "doc").count().join(classes, "doc", "left")
-    totals = lane_totals(
-        documents,
-        ["digest"],
-        copies=(F.sum, "count"),
-        first=(F.min, F.coalesce("first", "doc")),
-        links=(F.max, F.coalesce("links", F.lit(0))),
-    )
-    n_links = F.col("copies") - 1 + F.col("links")
-    return laned.join(totals, ["digest", LANE]).select(
-        "doc_id", "doc", "first", n_links.alias("n_links")
+def _spread_to_copies(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Pass what was found for each set's first document on to all rows with that set."""
+    copies = rows.select("doc_id", "doc", "digest")
+    documents = (
+        copies.unionByName(findings, allowMissingColumns=True)
+        .groupBy("doc")
+        .agg(
+            F.max("digest").alias("digest"),
+            F.min("first").alias("first"),
+            (F.count("digest") + or_zero(F.sum("links"))).alias("alike"),
+        )
     )
+    first, n_links = F.min(F.coalesce("first", "doc")), F.sum("alike") - 1
+    sets = group_totals(in_lanes(documents, "doc"), ["digest"], first=first, n_links=n_links)
+    joined = join_by_lane(in_lanes(copies, "doc"), sets, ["digest"])
+    return joined.select("doc_id", "doc", "first", "n_links")

@@ -68,7 +68,7 @@ def _numbered_lines(docs: DataFrame) -> DataFrame:
 
 def _repeated_stretches(lines: DataFrame) -> DataFrame:
     """The lines that occur more than once, as suffixes of the unbroken stretches they form."""
-    counted = with_totals(lines, ["symbol"], "doc", occurrences=(F.sum, F.lit(1)))
+    counted = with_totals(lines, ["symbol"], "doc", occurrences=F.count("*"))
     repeated = counted.where(F.col("occurrences") > 1).drop("occurrences").distinct()
     skipped = F.col("offset") - F.row_number().over(Window.partitionBy("doc").orderBy("offset"))
     last = F.max("offset").over(Window.partitionBy("doc", "stretch"))
@@ -91,7 +91,7 @@ def _longest_matches(suffixes: DataFrame, entries: DataFrame, min_lines: int) ->
     opening = through(F.max, F.when(F.col("lcp") < F.col("depth"), F.col("rank")))
     intervals = running_in_slices(members, ["depth"], "rank", rank_slice("rank"), interval=opening)
     preceded = (
-        with_totals(materialize(intervals), ["depth", "interval"], "rank", origin=(F.min, "first"))
+        with_totals(materialize(intervals), ["depth", "interval"], "rank", origin=F.min("first"))
         .where(F.col("origin") < F.col("first"))
         .groupBy("rank")
         .agg(F.max("depth").alias("depth"))

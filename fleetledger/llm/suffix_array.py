@@ -10,9 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.operators.groups import LANE, in_lanes
+from fleetledger.functions.exact import or_zero
+from fleetledger.operators.groups import group_totals, in_lanes, join_by_lane
 from fleetledger.operators.projection import select_once
-from fleetledger.operators.running import running_in_slices, through, tied
+from fleetledger.operators.running import before, running_in_slices
 from fleetledger.sources.workspace import materialize
 
 
@@ -24,11 +25,11 @@ def rank_slice(rank: str) -> Column:
 def sort_suffixes(suffixes: DataFrame) -> DataFrame:
     """Add ``rank``, the number of smaller suffixes, by prefix doubling (Manber and Myers, 1993).
 
-    A round orders the suffixes that agree on their first ``known`` symbols by the rank of what
+    A pass orders the suffixes that agree on their first ``known`` symbols by the rank of what
     follows those, which doubles ``known``. Sequences whose suffixes are all in place leave the
-    loop. Each round is stored, so a lost executor costs one round at most.
+    loop. Each pass is stored, so a lost executor costs one pass at most.
 
-    ``parted_at`` is the ``known`` of the round that parted a suffix from the next smaller one.
+    ``parted_at`` is the ``known`` of the pass that parted a suffix from the next smaller one.
     Their common prefix is at least that long, and less than twice as long.
     """
     unsorted = suffixes.withColumns(
@@ -44,23 +45,22 @@ def sort_suffixes(suffixes: DataFrame) -> DataFrame:
 
 
 def _split_groups(suffixes: DataFrame, known: int, slices: Column) -> DataFrame:
-    """Order each open group of equal ``rank`` by ``key``, and find the keys of the next round."""
+    """Order each open group of equal ``rank`` by ``key``, and find the keys of the next pass."""
     laned, doubled = in_lanes(suffixes, "sequence"), 2 * known or 1
-    counts = laned.where("open").groupBy("rank", "key", LANE).count()
-    sums = {"through": through(F.sum, "count"), "equal": tied(F.sum, "count")}
-    standings = running_in_slices(select_once(counts, "*"), ["rank"], "key", slices, **sums)
-
-    smaller = F.coalesce(F.col("through") - F.col("equal"), F.lit(0))
-    moved = laned.join(standings.drop("count"), ["rank", "key", LANE], "left").withColumns(
+    counts = group_totals(laned.where("open"), ["rank", "key"], equal=F.count("*"))
+    standings = running_in_slices(
+        select_once(counts, "*"), ["rank"], "key", slices, smaller=before(F.sum, "equal")
+    )
+    moved = join_by_lane(laned, standings, ["rank", "key"], "left").withColumns(
         {
-            "rank": F.col("rank") + smaller,
-            "parted_at": F.when(smaller > 0, known).otherwise(F.col("parted_at")),
+            "rank": F.col("rank") + or_zero("smaller"),
+            "parted_at": F.when(F.col("smaller") > 0, known).otherwise(F.col("parted_at")),
             "open": ((F.col("equal") > 1) & (F.col("length") >= doubled)).eqNullSafe(True),
         }
     )
     along = Window.partitionBy("sequence").orderBy("offset")
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return moved.drop(LANE, *sums).withColumns(
+    return moved.drop("equal", "smaller").withColumns(
         {"key": F.lead("rank", doubled, -1).over(along), "busy": F.max("open").over(whole)}
     )
 

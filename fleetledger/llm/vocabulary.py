@@ -80,7 +80,7 @@ class Vocabulary:
     def merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode non-empty words. Returns the word that each id belongs to, and the ids.
 
-        All words advance together: in a round, each merges its pair of lowest rank wherever that
+        All words advance together: in a pass, each merges its pair of lowest rank wherever that
         occurs. Words are returned as they finish, each with its ids in order.
         """
         content, offsets = word_bytes(words)
