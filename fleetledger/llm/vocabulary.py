@@ -68,6 +68,9 @@ class Vocabulary:
         pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges] + [2**63 - 1])
         self._ranks = np.argsort(pairs).astype(np.int32)
         self._pairs = pairs[self._ranks]
+        self._can_join = np.zeros((256, 256), bool)
+        for left, right in merges:
+            self._can_join[alphabet[left[-1]], alphabet[right[0]]] = True
 
     def split(self, text: str) -> list[str]:
         """The words of a text, which add up to it. A special token is one word."""
@@ -80,12 +83,23 @@ class Vocabulary:
     def merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode non-empty words. Returns the word that each id belongs to, and the ids.
 
-        All words advance together: in a pass, each merges its pair of lowest rank wherever that
-        occurs. Words are returned as they finish, each with its ids in order.
+        Words are first cut between bytes that no merge joins, so that very long ones stay cheap.
         """
         content, offsets = word_bytes(words)
-        ids = self._byte_ids[content]
-        owners = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
+        opens = np.ones(len(content), bool)
+        opens[1:] = ~self._can_join[content[:-1], content[1:]]
+        opens[offsets[:-1]] = True
+        numbers = np.cumsum(opens, dtype=np.int32) - 1
+        parts, ids = self._merge_parts(numbers, self._byte_ids[content])
+        owners = np.repeat(np.arange(len(words)), np.diff(offsets))[opens]
+        order = np.argsort(parts, kind="stable")
+        return owners[parts[order]], ids[order]
+
+    def _merge_parts(self, owners: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the ids of each owner, and return owners and ids in the order that they finish.
+
+        All advance together: in a pass, each merges its pair of lowest rank wherever that occurs.
+        """
         ranks = self._ranks_at(np.arange(len(ids)), ids, owners)
         finished = [(owners[:0], ids[:0])]
         while len(ids):
@@ -108,7 +122,7 @@ class Vocabulary:
         return tuple(map(np.concatenate, zip(*finished)))
 
     def _ranks_at(self, at: np.ndarray, ids: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """The rank of the merge of each id at ``at`` with the next one of its word."""
+        """The rank of the merge of each id at ``at`` with the next one of its owner."""
         after = np.minimum(at + 1, len(ids) - 1)
         pairs = ids[at] << 32 | ids[after]
         found = np.searchsorted(self._pairs, pairs)
