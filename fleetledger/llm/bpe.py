@@ -4,8 +4,10 @@ Token ids are stored as one binary value of little-endian unsigned 32-bit intege
 which training jobs read them.
 """
 
+from bisect import bisect_right
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +20,10 @@ from fleetledger.llm.documents import text_of, with_fields
 from fleetledger.llm.tasks import MEGABYTE, join_parts, map_batches, offsets_of, share_file
 from fleetledger.llm.transducer import Transducer, compile_transducer
 from fleetledger.llm.vocabulary import WORD_PATTERN, Vocabulary, word_bytes
-from fleetledger.operators.ranking import top_k
+from fleetledger.sources.workspace import staged
 
 _MAX_LEXICON_WORD_BYTES = 64
+_SLICE_BYTES = 5 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class BpeCodec:
     def compile(
         cls, docs: DataFrame, tokenizer_file: str, lexicon_words: int = 100_000
     ) -> "BpeCodec":
-        """Count the words of all ``docs``, and compile the ``lexicon_words`` most frequent ones.
+        """Count the words of all ``docs``, and compile up to ``lexicon_words`` frequent ones.
 
         The lexicon only saves work. Any other word is merged exactly, so the codec gives the same
         ids for every text, whichever corpus it was compiled from, even an empty one.
@@ -59,9 +62,8 @@ class BpeCodec:
         No special token is added, but one that is spelled out in a text becomes its id. A null or
         empty text has no ids.
         """
-        ids = map_batches(self._encode, text_of(), "binary", 5 * MEGABYTE)
-        encoded = with_fields(docs, F.struct(ids.alias("ids")))
-        return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+        ids = map_batches(self._encode, text_of(), "binary", _SLICE_BYTES)
+        return _with_token_counts(with_fields(docs, F.struct(ids.alias("ids"))))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the text that ``ids`` spell, with special tokens written out.
@@ -71,6 +73,17 @@ class BpeCodec:
         decoded = map_batches(self._decode, F.coalesce("ids", F.lit(b"")), "string")
         return with_fields(rows, F.struct(decoded.alias("decoded")))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode`` and then ``decode`` in one worker, to audit that no text is changed."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self._encode(texts)
+            return pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
+
+        kind = "struct<ids: binary, decoded: string>"
+        both = map_batches(there_and_back, text_of(), kind, _SLICE_BYTES)
+        return _with_token_counts(with_fields(docs, both))
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(self.vocabulary)
         split = [pa.array(vocabulary.split(text), pa.string()) for text in texts.to_pylist()]
@@ -92,7 +105,12 @@ class BpeCodec:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
+def _with_token_counts(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+
+
 def _frequent_words(docs: DataFrame, most: int) -> list[str]:
+    """The repeated words from the lowest count on that leaves no more than ``most`` of them."""
     words = F.regexp_extract_all(text_of(), F.lit(WORD_PATTERN), 0)
     counts = (
         docs.select(F.explode_outer(words).alias("word"))
@@ -100,8 +118,13 @@ def _frequent_words(docs: DataFrame, most: int) -> list[str]:
         .groupBy("word")
         .count()
     )
-    frequent = top_k(counts.where(F.col("count") > 1), most, "count", ["word"])
-    return frequent.toArrow()["word"].to_pylist()
+    with staged(counts.where(F.col("count") > 1)) as repeated:
+        histogram = repeated.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(most)
+        fitting = bisect_right(list(accumulate(size for _, size in histogram)), most)
+        if not fitting:
+            return []
+        frequent = repeated.where(F.col("count") >= histogram[fitting - 1][0])
+        return frequent.toArrow()["word"].to_pylist()
 
 
 def _ids_by_word(words: int, owners: np.ndarray, ids: np.ndarray) -> pa.Array:

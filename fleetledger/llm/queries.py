@@ -93,7 +93,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     docs = read_table(spark, data_dir, "documents")
     codec = BpeCodec.compile(docs, tokenizer_file(BYTE_TOKENIZER))
-    return codec.decode(codec.encode(docs)).select(
+    return codec.round_trip(docs).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
