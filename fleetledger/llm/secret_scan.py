@@ -44,11 +44,24 @@ _PUBLIC = re.compile(
     """,
     re.IGNORECASE | re.VERBOSE,
 )
+# What introduces a digest, an identifier or an embedded file, whatever it looks like.
+_PUBLIC_LABEL = re.compile(
+    r"""
+    ( (?<![a-z]) (md5 | sha-?\d+ | checksum | digest | commit | etag | [gu]uid) (sum)?
+    | (request | trace | span | order | build) [-_\x20]? id
+    | ;base64
+    ) [\x20"':=,]{1,4} \Z
+    """,
+    re.IGNORECASE | re.VERBOSE,
+)
+_LABEL_CHARS = 20
 # One part of a name or path: a word or a camelCase phrase, a number or date, or a serial number.
 _NAME_PART = re.compile(
     r"([A-Z]++|[A-Z]?[a-z]*+([A-Z]{1,5}[a-z]{2,}+)*+)\d*+|\d++(T\d++)?[A-Za-z]{0,2}"
 )
 _NAME_SEPARATOR = re.compile("[-_/+=]")
+# So many letters of one case are enough for their tokens to tell a word from a key.
+_LONG_LETTER_RUN = re.compile("[a-z]{32}|[A-Z]{32}")
 
 
 def find_secrets(
@@ -67,8 +80,8 @@ def find_secrets(
     - ``access``: a cloud access key id.
     - ``hex``: 16 or more lower-case hexadecimal digits.
     - ``random``: any other string of ``min_chars`` or more Base64 characters with at most
-      ``max_chars_per_token`` under the tiktoken vocabulary in ``ranks_file``, unless it is a
-      known kind of digest or identifier.
+      ``max_chars_per_token`` under the tiktoken vocabulary in ``ranks_file``, unless its form or
+      the label before it, such as ``sha256:``, shows it to be a digest or an identifier.
 
     A null or empty text has no spans. With a ``mask``, each stretch of secret values in ``text``
     is also replaced by it. Spans still refer to the original, and a text without any is unchanged.
@@ -99,7 +112,7 @@ def _scan(ranks: str, candidate: re.Pattern, max_chars_per_token: float, text: s
     spans = list(_pattern_spans(text))
     found = {(value_start, end) for _, _, end, value_start in spans}
     for match in candidate.finditer(text):
-        if match.span() in found or _is_known(match[0]):
+        if match.span() in found or _is_known(match):
             continue
         if len(match[0]) <= max_chars_per_token * _count_tokens(ranks, match[0]):
             spans.append((RANDOM_KIND, *match.span(), match.start()))
@@ -115,9 +128,14 @@ def _pattern_spans(text: str) -> Iterator[Span]:
             yield kind, *match.span(), match.start()
 
 
-def _is_known(string: str) -> bool:
+def _is_known(match: re.Match) -> bool:
+    label = _PUBLIC_LABEL.search(match.string, max(match.start() - _LABEL_CHARS, 0), match.start())
+    return bool(label or _PUBLIC.fullmatch(match[0])) or _is_name(match[0])
+
+
+def _is_name(string: str) -> bool:
     parts = _NAME_SEPARATOR.split(string)
-    return all(map(_NAME_PART.fullmatch, parts)) or bool(_PUBLIC.fullmatch(string))
+    return all(map(_NAME_PART.fullmatch, parts)) and not _LONG_LETTER_RUN.search(string)
 
 
 def _count_tokens(ranks: str, string: str, step: int = 1024) -> int:
