@@ -27,7 +27,8 @@ class Evidence(NamedTuple):
     headline: float
 
 
-WEIGHTS = Evidence(
+# What holds for most sites, and where training starts.
+PRIOR_WEIGHTS = Evidence(
     constant=-1.0,
     length=1.0,
     sentence_end=1.0,
@@ -234,7 +235,19 @@ class Layout:
         return {e for e in elements if (e.tag, e.depth, e.attributes.get("class")) == kind}
 
 
-def log_odds(page: Page, weights: Evidence) -> list[float]:
-    """One number for each block of the page, positive if it is more likely content than not."""
-    layout = Layout(page)
-    return [sum(map(mul, weights, layout.evidence(block))) for block in page.blocks]
+def describe(page: Page) -> list[Evidence]:
+    """The features of each block of the page."""
+    return list(map(Layout(page).evidence, page.blocks))
+
+
+def log_odds(evidence: Evidence, weights: Evidence) -> float:
+    """Positive if the block is more likely content than not."""
+    return sum(map(mul, weights, evidence))
+
+
+def forget_markings(page: Page) -> None:
+    """Take from a page the tags and names that say what its parts are for."""
+    for element in page.elements:
+        element.attributes = {}
+        if element.tag in _BOILERPLATE_TAGS or element.tag in _CONTENT_TAGS:
+            element.tag = "div"

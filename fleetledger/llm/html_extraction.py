@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.block_classifier import WEIGHTS, Evidence, log_odds
+from fleetledger.llm.block_classifier import PRIOR_WEIGHTS, Evidence, describe, log_odds
 from fleetledger.llm.documents import text_of, with_fields
 from fleetledger.llm.html_blocks import Block, Page
 from fleetledger.llm.min_cut import source_side
@@ -22,12 +22,13 @@ _UNITS = 20
 
 
 def extract_main_text(
-    pages: DataFrame, html: str = "html", weights: Evidence = WEIGHTS, smoothness: float = 1.0
+    pages: DataFrame, html: str = "html", weights: Evidence = PRIOR_WEIGHTS, smoothness: float = 1.0
 ) -> DataFrame:
     """Add ``text``: the article without menus, headers, footers, adverts, forms and comments.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. A page that is null, empty or has no content gives an empty text.
+    ``weights`` are the classifier's, as ``block_training.train_weights`` learns them.
     ``smoothness`` is what it costs, in log odds, to label two neighbouring siblings differently.
     """
     extract = partial(main_text, weights=weights, smoothness=smoothness)
@@ -35,12 +36,20 @@ def extract_main_text(
     return with_fields(pages, F.struct(text.alias("text")))
 
 
-def main_text(html: str, weights: Evidence = WEIGHTS, smoothness: float = 1.0) -> str:
+def main_text(html: str, weights: Evidence = PRIOR_WEIGHTS, smoothness: float = 1.0) -> str:
     """The main text of one page."""
     page = Page(html)
-    gains = [round(_UNITS * odds) for odds in log_odds(page, weights)]
+    content = content_blocks(page, describe(page), weights, smoothness)
+    return "\n".join(page.blocks[number].text for number in sorted(content))
+
+
+def content_blocks(
+    page: Page, features: list[Evidence], weights: Evidence = PRIOR_WEIGHTS, smoothness: float = 1.0
+) -> set[int]:
+    """The numbers of the blocks that the minimum cut labels as content."""
+    gains = [round(_UNITS * log_odds(evidence, weights)) for evidence in features]
     edges = [(a, b, round(_UNITS * smoothness * tie)) for a, b, tie in _ties(page.blocks)]
-    return "\n".join(page.blocks[number].text for number in sorted(source_side(gains, edges)))
+    return source_side(gains, edges)
 
 
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.documents import text_of, with_fields
+from fleetledger.llm.logistic import fit_logistic
 from fleetledger.llm.tasks import map_values
 from fleetledger.sources.workspace import staged
 
@@ -88,12 +89,7 @@ class Calibration:
         values = cls(typical).log_odds(savings, sizes)
         centre, spread = values.mean(), values.std() + 1e-9
         features = np.column_stack([(values - centre) / spread, np.ones(len(values))])
-        weights = np.zeros(2)
-        for _ in range(50):
-            good = (1 + np.tanh(features @ weights / 2)) / 2
-            curvature = features.T * (good * (1 - good)) @ features + _RIDGE * np.identity(2)
-            step = np.linalg.solve(curvature, features.T @ (labels - good) - _RIDGE * weights)
-            weights += step / max(1, np.abs(step).max())
+        weights = fit_logistic(features, labels, np.zeros(2), _RIDGE)
         slope = float(weights[0] / spread)
         return cls(typical, slope, float(weights[1] - slope * centre))
 

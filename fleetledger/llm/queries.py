@@ -7,6 +7,7 @@ A folder holds ``documents.parquet`` (``doc_id``, ``text``), ``labels.parquet``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.llm.block_training import train_weights
 from fleetledger.llm.bpe import BpeCodec
 from fleetledger.llm.documents import read_table, text_of, tokenizer_file
 from fleetledger.llm.html_extraction import extract_main_text
@@ -128,7 +129,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    """The main text of every page, by a classifier that is trained on the marked-up ones."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, weights=train_weights(pages))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars)

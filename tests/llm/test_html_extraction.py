@@ -7,6 +7,8 @@ from itertools import combinations
 
 import pytest
 
+from fleetledger.llm.block_classifier import PRIOR_WEIGHTS
+from fleetledger.llm.block_training import train_weights
 from fleetledger.llm.documents import read_table
 from fleetledger.llm.html_extraction import extract_main_text, main_text
 from fleetledger.llm.min_cut import source_side
@@ -64,12 +66,46 @@ def test_cut_is_the_best_labelling():
         assert source_side(gains, edges) == max(subsets, key=merit)
 
 
+@pytest.fixture(scope="module")
+def sample_pages(spark, test_data):
+    return read_table(spark, str(test_data / "sf0.01"), "pages")
+
+
+@pytest.fixture(scope="module", params=["prior", "trained"])
+def weights(request, sample_pages):
+    return train_weights(sample_pages) if request.param == "trained" else PRIOR_WEIGHTS
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_only_the_article_is_kept(layout):
+def test_only_the_article_is_kept(layout, weights):
     code = "<script>let a = '<p>x</p>';</script><style>p {}</style>"
     head = f"<title>{HEADLINE} | Site</title>{code}"
     page = f"<!DOCTYPE html><html><head>{head}</head><body><!-- <p>x --> {LAYOUTS[layout]}</body>"
-    assert main_text(page) == "\n".join([HEADLINE, *PARAGRAPHS])
+    assert main_text(page, weights) == "\n".join([HEADLINE, *PARAGRAPHS])
+
+
+def _reading_list(seed: int, tag: str) -> tuple[str, str]:
+    """A page whose article is mostly links, and that article's text."""
+    items = [(prose(seed + n, 30)[:77] + "x", prose(seed - n, 30)[:21] + "x.") for n in range(8)]
+    body = "".join(f'<p><a href="/">{title}</a> {remark}</p>' for title, remark in items)
+    page = f"<div>{LINKS}</div><{tag}><h1>{HEADLINE}</h1>{body}</{tag}><div>{NOTE}</div>"
+    return page, "\n".join([HEADLINE, *map(" ".join, items)])
+
+
+def test_marked_pages_teach_how_to_read_unmarked_ones(spark):
+    marked = [(n, _reading_list(20 * n, "article")[0]) for n in range(30)]
+    trained = train_weights(documents(spark, marked), "text", sample_pages=20)
+    for page, article in (_reading_list(20 * n, "div") for n in range(100, 120)):
+        assert main_text(page) != article
+        assert main_text(page, trained) == article
+    with_copies = documents(spark, marked + marked[:3] * 20).repartition(5)
+    assert train_weights(with_copies, "text", sample_pages=20) == trained
+
+
+def test_pages_without_markings_teach_nothing(spark):
+    unmarked = [(1, None), (2, ""), (None, LAYOUTS["no names"])]
+    for rows in ([], unmarked):
+        assert train_weights(documents(spark, rows, "html", "draw"), "text") == PRIOR_WEIGHTS
 
 
 def test_without_a_container_a_closing_copyright_line_is_a_footer():
@@ -108,8 +144,8 @@ def test_odd_and_very_long_pages(spark):
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
-def test_sample_pages_give_their_article_element(spark, test_data):
-    for page in extract_main_text(read_table(spark, str(test_data / "sf0.01"), "pages")).collect():
+def test_sample_pages_give_their_article_element(sample_pages, weights):
+    for page in extract_main_text(sample_pages, weights=weights).collect():
         article = re.search("(?s)<article>(.*)</article>", page.html)[1]
         blocks = (" ".join(unescape(part).split()) for part in re.split("<[^>]*>", article))
         assert page.text == "\n".join(filter(None, blocks))
