@@ -17,7 +17,7 @@ from fleetledger.llm.packing import cut_into_pieces, pack_pieces
 from fleetledger.llm.quality_classifier import CompressionClassifier
 from fleetledger.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS, apply_rules, order_rules
 from fleetledger.llm.secret_scan import PATTERN_KINDS, RANDOM_KIND, find_secrets
-from fleetledger.llm.sharding import Shard, assign_shards, regular_layout, shard_of
+from fleetledger.llm.sharding import assign_shards, regular_layout, shard_of
 from fleetledger.sources.workspace import materialize
 
 SECRET_RANKS = "byte_bpe_50k.tiktoken"
@@ -25,6 +25,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 RECORD_HEADER_BYTES = 16
+SHARDS = 40
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +76,11 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_table(spark, data_dir, "documents"))
 
 
-def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
-    """Each document's shard and slot, and its shard after one is added in a region of its own."""
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot, and its shard in a layout with one more.
+
+    The shards fill whole regions, so the next one opens a region and takes rows only into itself.
+    """
     content = text_of().cast("binary")
     records = read_table(spark, data_dir, "documents").select(
         "doc_id",
@@ -84,10 +88,8 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 40) -> Data
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    layout = regular_layout(shards)
-    grown = [*layout, Shard(shards, "new-region", "new-rack")]
-    placed = assign_shards(materialize(records), layout, ties=["text_crc32"])
-    return placed.withColumn("grown_shard", shard_of("doc_id", grown))
+    placed = assign_shards(materialize(records), regular_layout(SHARDS), ties=["text_crc32"])
+    return placed.withColumn("grown_shard", shard_of("doc_id", regular_layout(SHARDS + 1)))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
