@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.shingles import components, similarities
-from fleetledger.llm.tasks import map_values
+from fleetledger.llm.tasks import map_groups, map_values
 from fleetledger.operators.groups import with_totals
 from fleetledger.sources.workspace import materialize
 
@@ -52,12 +52,8 @@ def exact_links(
     within_core = layout.where(in_core).selectExpr(
         "node", "core_node AS other", "core_copies - copies AS links"
     )
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, threshold)
-
     tiles = _tiles(layout.where(F.col("rim_blocks") > 0)).groupBy("group", "left", "right")
-    return tiles.applyInArrow(compare, within_core.schema).union(within_core)
+    return map_groups(partial(_compare, threshold), tiles, within_core.schema).union(within_core)
 
 
 def _block(blocks: Column) -> Column:
@@ -112,7 +108,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _compare(tile: pa.Table, threshold: float) -> pa.Table:
+def _compare(threshold: float, tile: pa.Table) -> pa.Table:
     nodes, copies, blocks = tile["node"], tile["copies"].to_numpy(), tile["block"].to_numpy()
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
     linked = np.zeros((len(nodes), len(nodes)), bool)

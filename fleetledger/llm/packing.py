@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.bin_packing import pack
 from fleetledger.llm.documents import text_of
-from fleetledger.llm.tasks import MEGABYTE, map_batches, share_file, ship_library
+from fleetledger.llm.tasks import MEGABYTE, map_batches, map_groups, share_file
 from fleetledger.llm.wordwise import WordwiseEncoder
 from fleetledger.operators.skew import find_hot_keys
 from fleetledger.sources.workspace import materialize
@@ -35,7 +35,7 @@ def cut_into_pieces(
     """
     tokenizer = share_file(docs.sparkSession, Path(tokenizer_file).read_bytes(), ".json")
     cut = partial(_cut, tokenizer, end_id.to_bytes(_ID_BYTES, "little"), capacity * _ID_BYTES)
-    pieces = map_batches(cut, text_of(), "array<binary>", 10 * MEGABYTE)
+    pieces = map_batches(cut, text_of(), "array<binary>", 5 * MEGABYTE)
     return docs.select("doc_id", F.posexplode_outer(pieces).alias("piece", "ids")).select(
         "doc_id",
         "piece",
@@ -55,20 +55,14 @@ def pack_pieces(
     In a pool, provably optimal sequences are fixed first and the rest is packed by best fit; ties
     go by ``doc_id`` and ``piece``. Of further columns, only ``payload`` is kept.
     """
-    ship_library(pieces.sparkSession)
     kept = pieces.select(*_PIECE, payload)
     stored = materialize(kept.withColumn("_row", F.monotonically_increasing_id()))
     pools = ceil(stored.count() / pool_pieces) or 1
     crowded = find_hot_keys(stored, "doc_id").is_hot() | F.isnull("doc_id")
     draw = F.xxhash64("doc_id", "piece", F.when(crowded, F.col("_row")))
     placed = kept.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(0).cast("long")))
-
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        return _place(pool, capacity).select(placed_columns)
-
-    placed_columns = placed.columns
     dealt = stored.withColumn("_pool", F.pmod(draw, F.lit(pools)))
-    return dealt.groupBy("_pool").applyInArrow(pack_pool, placed.schema)
+    return map_groups(partial(_place, capacity), dealt.groupBy("_pool"), placed.schema)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -84,7 +78,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _place(pool: pa.Table, capacity: int) -> pa.Table:
+def _place(capacity: int, pool: pa.Table) -> pa.Table:
     lengths = pool["length"].to_pylist()
     waiting = defaultdict(list)
     for row in pc.sort_indices(pool, [("doc_id", "descending"), ("piece", "descending")]).tolist():

@@ -1,8 +1,10 @@
 """Running Python on the executors: Arrow batches of bounded size, and the files that they need."""
 
+import ctypes
 import hashlib
 import io
 import os
+import platform
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
@@ -12,10 +14,10 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 import fleetledger
 from fleetledger.sources.storage import ScratchFolder, join
@@ -23,6 +25,7 @@ from fleetledger.sources.workspace import shared_folder
 
 MEGABYTE = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * MEGABYTE
 _SHARING = threading.Lock()
 
 
@@ -53,10 +56,23 @@ def _library_archive() -> bytes:
     return content.getvalue()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library, unless it was submitted as an archive already."""
+def _prepare(spark: SparkSession) -> None:
+    """Send this library unless it was submitted as an archive, and bound the Arrow batches.
+
+    An executor holds several copies of each running task's batch outside its heap, and Spark's
+    default lets one grow to 64 MB. A bound that the session has set itself is kept.
+    """
     if os.path.isfile(fleetledger.__file__):
         share_file(spark, _library_archive(), ".zip")
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, since a worker lives on and would keep the peak of every stage."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def _slices(values: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
@@ -76,9 +92,9 @@ def map_batches(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, _slices(batch, max_bytes))
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(apply, kind)(values)
 
 
@@ -92,6 +108,21 @@ def map_values(function: Callable[[Any], Any], values: Column, kind: str) -> Col
     return map_batches(apply, values, kind)
 
 
+def map_groups(
+    function: Callable[[pa.Table], pa.Table], groups: GroupedData, schema: StructType
+) -> DataFrame:
+    """Apply ``function`` to each of ``groups``, whose size the caller has bounded."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = function(group).select(schema.names)
+        if group.nbytes > MEGABYTE:
+            _release_memory()
+        return result
+
+    _prepare(SparkSession.active())
+    return groups.applyInArrow(apply, schema)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive parts of the given lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
