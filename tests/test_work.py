@@ -14,6 +14,7 @@ from fleetledger.operators.intervals import count_known_overlaps
 from fleetledger.operators.skew import HotKeys
 from fleetledger.plans import accounts, fleet, marts
 from fleetledger.plans.facts import typed_rentals
+from fleetledger.sources.merge_table import Batch, MergeTable
 from fleetledger.sources.uploads import read_uploads
 from fleetledger.streaming import alerts, ingest, metrics, renters
 from fleetledger.streaming.base import StreamJob
@@ -122,6 +123,16 @@ def test_daily_mart_shuffles_only_the_rentals_of_repeated_users(spark, table):
     assert days.first().daily_transaction_count == ROWS + 50
 
 
+def test_copies_that_land_in_one_partition_are_written_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "64"})
+    stored = MergeTable(spark, str(tmp_path), "key bigint", "key")
+    copies = spark.range(ROWS, numPartitions=16).selectExpr("bigint(NULL) AS key")
+    work = _measure(spark, lambda: stored.merge(Batch("night"), copies))
+    assert work.written == ROWS
+    assert 0 < work.largest_task < ROWS / 4
+
+
 def _placeholder_email(table) -> DataFrame:
     users = table(USERS, user_id="id", email="if(id % 3 = 0, 0, id)")
     return accounts.linked_user_accounts(table(RENTALS, 1), users)
