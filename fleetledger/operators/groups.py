@@ -6,10 +6,11 @@ Only each task's subtotal is shuffled, and each lane in use then joins its own c
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions import ColumnOrName
+from fleetledger.operators.skew import HotKeys
 
 LANE = "_lane"
 LANES = 1024
@@ -39,3 +40,22 @@ def with_totals(
     """Add its group's aggregates to each row whose keys are not null. ``rows`` are read twice."""
     laned = in_lanes(rows, spread_by)
     return join_by_lane(laned, group_totals(laned, keys, **totals), keys)
+
+
+def with_earliest(rows: DataFrame, time: str, hot: HotKeys) -> DataFrame:
+    """Add ``earliest``, the least ``time`` of the row's key ``hot.column``; null for a null key.
+
+    This suits keys of which most have a single row, so that subtotals would save nothing. Rows are
+    shuffled once. Only hot and null keys are dealt over lanes, and the few hot ones totalled apart.
+    """
+    key = F.col(hot.column)
+    lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), LANES)
+    laned = rows.withColumn(LANE, F.when(hot.is_hot() | key.isNull(), lane))
+    in_lane = F.when(key.isNotNull(), F.min(time).over(Window.partitionBy(key, LANE)))
+    marked = hot.partition(laned, hot.column, LANE).withColumn("earliest", in_lane).drop(LANE)
+    if not hot:
+        return marked
+    overall = rows.where(hot.is_hot()).groupBy(key).agg(F.min(time).alias("_overall"))
+    return marked.join(F.broadcast(overall), hot.column, "left").select(
+        *rows.columns, F.coalesce("_overall", "earliest").alias("earliest")
+    )

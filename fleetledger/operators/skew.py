@@ -1,7 +1,10 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.times import HOUR, period_number
 
 _COUNTED_SHARE = 0.01
+_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -16,11 +20,13 @@ class HotKeys:
     """The values of a key column whose rows are to be spread over many tasks.
 
     They only decide where rows are processed. An operator takes every row, and gives the same
-    result, whether or not a key was found to be hot.
+    result, whether or not a key was found to be hot. The same holds for ``table_rows``, the
+    estimated size of the table in which they were sought.
     """
 
     column: str
     values: tuple = ()
+    table_rows: int = field(default=0, compare=False)
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -28,6 +34,17 @@ class HotKeys:
     def is_hot(self) -> Column:
         return F.col(self.column).isin(*self.values) if self else F.lit(False)
 
+    def partition(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Partition rows by ``columns``, into more tasks the larger their table is.
+
+        Spark's own choice never exceeds the session's setting, and it merges partitions by their
+        compressed size, which leaves millions of short rows in one task's memory.
+        """
+        if self.table_rows <= _ROWS_PER_TASK:
+            return rows.repartition(*columns)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(cores * ceil(self.table_rows / _ROWS_PER_TASK / cores), *columns)
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition rows by the key if none is hot, so that all later steps share one shuffle."""
         return rows if self else rows.repartition(self.column)
@@ -50,13 +67,18 @@ def find_all_hot_keys(
 ) -> dict[str, HotKeys]:
     """Like ``find_hot_keys``, for several columns in one scan."""
     most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = rows.select(*columns).sample(_COUNTED_SHARE, seed=0).dropna("all")
-    counts = counted.groupingSets([[], *([name] for name in columns)], *columns).count()
-    crowded = counts.where(F.col("count") >= min_rows * _COUNTED_SHARE)
+    counted = rows.select(*columns).sample(_COUNTED_SHARE, seed=0)
+    counts = (
+        counted.withColumn("_has_key", reduce(or_, map(F.isnotnull, columns)))
+        .groupingSets([[], *([name] for name in columns)], *columns)
+        .agg(F.count_if("_has_key").alias("_keyed"), F.count("*").alias("_rows"))
+    )
+    crowded = counts.where(F.col("_rows") >= min_rows * _COUNTED_SHARE)
     # The largest count is that of all rows.
-    largest = crowded.orderBy(F.desc("count")).take(len(columns) * most + 1)
-    hot = [row for row in largest if row["count"] * most >= largest[0]["count"]]
+    largest = crowded.orderBy(F.desc("_keyed"), F.desc("_rows")).take(len(columns) * most + 1)
+    hot = [row for row in largest if row["_keyed"] * most >= largest[0]["_keyed"]]
+    table_rows = round(largest[0]["_rows"] / _COUNTED_SHARE) if largest else 0
     return {
-        name: HotKeys(name, tuple(row[name] for row in hot if row[name] is not None))
+        name: HotKeys(name, tuple(row[name] for row in hot if row[name] is not None), table_rows)
         for name in columns
     }

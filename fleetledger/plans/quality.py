@@ -15,9 +15,10 @@ from fleetledger.functions.parsing import (
     parse_location_key,
 )
 from fleetledger.functions.times import HOUR, utc_date
+from fleetledger.operators.groups import with_earliest
 from fleetledger.operators.joins import lookup
 from fleetledger.operators.projection import select_once
-from fleetledger.operators.skew import find_all_hot_keys
+from fleetledger.operators.skew import find_all_hot_keys, find_hot_keys
 from fleetledger.plans.facts import keyed_locations, typed_rentals
 
 _PARSERS = {
@@ -157,39 +158,18 @@ def late_upload_report(rentals: DataFrame, late_after_hours: int = 48) -> DataFr
     """Per upload day: late and resent rentals, and how far back they change the daily figures."""
     upload_date = utc_date(F.unix_seconds("uploaded_at")).alias("upload_date")
     is_late = F.col("uploaded_at") > F.timestamp_seconds(F.col("end_s") + late_after_hours * HOUR)
-    details = is_late.alias("is_late"), "amount", "transaction_id", "rental_date", "uploaded_at"
-    per_date, per_report = ["upload_date", "rental_date"], ["transaction_id", "uploaded_at"]
-    # One scan serves both the figures of each day and the search for each id's first upload.
-    groups = (
-        select_once(rentals, upload_date, *details)
-        .groupingSets([per_date, per_report], *per_date, *per_report)
+    reports = select_once(
+        rentals, "transaction_id", "uploaded_at", "rental_date", is_late.alias("is_late"), "amount"
+    ).withColumn("amount", F.when(F.col("is_late"), F.col("amount")))
+    return (
+        with_earliest(reports, "uploaded_at", find_hot_keys(rentals, "transaction_id"))
+        .groupBy(upload_date)
         .agg(
-            F.count("*").alias("rows"),
+            F.count("*").alias("rows_uploaded"),
             F.count_if("is_late").alias("late_rows"),
-            F.sum(F.when(F.col("is_late"), F.col("amount"))).alias("late_revenue"),
-            F.count("transaction_id").alias("identified"),
-        )
-        .groupBy("upload_date", "transaction_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("rows", "late_rows", "late_revenue")),
-            F.sum("identified").alias("identified"),
-            F.count("rental_date").alias("dates"),
-            F.min("rental_date").alias("oldest"),
-            F.min("uploaded_at").alias("uploaded_at"),
-            F.min_by("identified", "uploaded_at").alias("originals"),
+            or_zero(F.sum("amount")).cast("double").alias("late_revenue"),
+            F.count_if(F.col("uploaded_at") > F.col("earliest")).alias("resent_rows"),
+            F.count_distinct("rental_date").alias("dates_touched"),
+            F.min("rental_date").alias("oldest_rental_date"),
         )
     )
-
-    def of_day(name: str) -> Column:
-        return F.when(F.isnotnull("upload_date"), F.col(name))
-
-    # A row with an id is resent unless it came with that id's first upload.
-    resent = F.sum(F.coalesce(of_day("identified"), -F.col("originals")))
-    return groups.groupBy(F.coalesce("upload_date", upload_date).alias("upload_date")).agg(
-        F.sum(of_day("rows")).alias("rows_uploaded"),
-        F.sum(of_day("late_rows")).alias("late_rows"),
-        or_zero(F.sum(of_day("late_revenue"))).cast("double").alias("late_revenue"),
-        resent.alias("resent_rows"),
-        F.sum(of_day("dates")).alias("dates_touched"),
-        F.min("oldest").alias("oldest_rental_date"),
-    )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger.operators import intervals
-from fleetledger.operators.groups import with_totals
+from fleetledger.operators.groups import with_earliest, with_totals
 from fleetledger.operators.joins import fan_out
 from fleetledger.operators.key_filter import possible_matches
 from fleetledger.operators.ranking import top_k, value_standings
@@ -57,6 +57,21 @@ def test_hot_keys_are_those_with_many_rows(spark):
     assert not find_hot_keys(rows, "key", min_rows=100_000)
 
 
+def test_the_estimated_table_size_includes_rows_without_a_key(spark):
+    found = find_hot_keys(spark.range(150_000).selectExpr("string(NULL) AS key"), "key")
+    assert not found
+    assert found.table_rows == pytest.approx(150_000, rel=0.1)
+
+
+def test_every_row_gets_the_earliest_time_of_its_key(spans, hot):
+    rows = spans.select(F.nullif("key", F.lit("b")).alias("key"), "start_s")
+    expected = [
+        (key, start, min(span[1] for span in SPANS if span[0] == key) if key else None)
+        for key, start in rows_of(rows)
+    ]
+    assert_rows(with_earliest(rows, "start_s", hot), expected)
+
+
 def test_salting_leaves_a_left_join_as_it_is(spark, spans, hot):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), ("unlisted",), (None,)], "key string")
     assert_rows(fan_out(rows, spans, hot), rows.join(spans, "key", "left"))

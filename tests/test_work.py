@@ -12,7 +12,7 @@ from fleetledger.datasets import LOCATIONS, RENTALS, USERS, VEHICLES
 from fleetledger.jobs.incremental import LatestRentals, UserMetrics
 from fleetledger.operators.intervals import count_known_overlaps
 from fleetledger.operators.skew import HotKeys
-from fleetledger.plans import accounts, fleet, marts
+from fleetledger.plans import accounts, fleet, marts, quality
 from fleetledger.plans.facts import typed_rentals
 from fleetledger.sources.merge_table import Batch, MergeTable
 from fleetledger.sources.uploads import read_uploads
@@ -21,6 +21,7 @@ from fleetledger.streaming.base import StreamJob
 from tests.tables import write_archives
 
 ROWS = 90_000
+MANY_ROWS = 1_200_000
 
 
 class Work(NamedTuple):
@@ -153,6 +154,14 @@ def _repeated_location(table) -> DataFrame:
     return marts.with_location_labels(table(RENTALS, 9, pickup_location="id"), locations)
 
 
+def _copied_transaction(table) -> DataFrame:
+    return quality.late_upload_report(table(RENTALS, transaction_id="if(id % 3 = 0, 0, id)"))
+
+
+def _unidentified_transactions(table) -> DataFrame:
+    return quality.late_upload_report(table(RENTALS, transaction_id="if(id % 3 = 0, NULL, id)"))
+
+
 def _placeholder_vehicle(table) -> DataFrame:
     number = "bigint(vehicle_id)"
     bookings = table(VEHICLES, ROWS // 3, vehicle_id="id").selectExpr(
@@ -171,8 +180,20 @@ def _placeholder_vehicle(table) -> DataFrame:
         _idle_vehicles,
         _repeated_vehicle,
         _repeated_location,
+        _copied_transaction,
+        _unidentified_transactions,
         _placeholder_vehicle,
     ],
 )
 def test_no_task_reads_all_rows_of_a_hot_key(spark, table, plan):
     assert 0 < _measure(spark, lambda: _compute(plan(table))).largest_task < ROWS / 4
+
+
+def test_late_uploads_take_more_tasks_for_more_rentals(spark, table, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    rentals = table(
+        RENTALS, MANY_ROWS, transaction_id="id div 2", uploaded_at="timestamp_seconds(id % 2)"
+    )
+    report, days = quality.late_upload_report(rentals), []
+    assert 0 < _measure(spark, lambda: days.extend(report.collect())).largest_task < MANY_ROWS / 2
+    assert [(day.rows_uploaded, day.resent_rows) for day in days] == [(MANY_ROWS, MANY_ROWS / 2)]
