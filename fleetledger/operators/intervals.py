@@ -41,16 +41,22 @@ def split_by_month(spans: DataFrame) -> DataFrame:
     return pieces.withColumns(clipped).drop("_step")
 
 
-def covered_seconds_by_month(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+def covered_seconds_by_month(spans: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Per key and ``month_start``, the time ``covered_s`` that lies in at least one span.
 
-    Only the longest span of each start matters, so a task sorts at most a month's seconds.
+    Only the longest span of each start matters, so a hot key's month is first reduced to at most
+    one span per second. Other keys have too few spans for that to pay.
     """
     group = [*keys, "month_start"]
-    longest = split_by_month(spans).groupBy(*group, "start_s").agg(F.max("end_s").alias("end_s"))
+    pieces = split_by_month(spans).select(*group, "start_s", "end_s")
+    if hot:
+        starts = pieces.where(hot.is_hot()).groupBy(*group, "start_s")
+        others = pieces.where(~hot.is_hot().eqNullSafe(True))
+        pieces = others.union(starts.agg(F.max("end_s")))
     covered_until = reached(Window.partitionBy(*group).orderBy("start_s"))
     added = F.greatest(F.col("end_s") - F.greatest("start_s", covered_until), F.lit(0))
-    return longest.withColumn("added", added).groupBy(*group).agg(F.sum("added").alias("covered_s"))
+    swept = hot.partition(pieces, *group).withColumn("added", added)
+    return swept.groupBy(*group).agg(F.sum("added").alias("covered_s"))
 
 
 def peak_concurrency(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -47,7 +47,7 @@ class HotKeys:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition rows by the key if none is hot, so that all later steps share one shuffle."""
-        return rows if self else rows.repartition(self.column)
+        return rows if self else self.partition(rows, self.column)
 
     def hour_slice(self, time: str) -> Column:
         """The hour of a timestamp or epoch second for a hot key, and null for any other."""

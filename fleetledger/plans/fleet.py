@@ -76,8 +76,8 @@ def fleet_on_hand(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def fleet_utilization(rentals: DataFrame) -> DataFrame:
     """The share of each month that each vehicle was out; overlapping rentals count once."""
-    trips = find_hot_keys(rentals, "vehicle_id").gather(timed_rentals(rentals, "vehicle_id"))
-    covered = covered_seconds_by_month(trips, ["vehicle_id"])
+    hot = find_hot_keys(rentals, "vehicle_id")
+    covered = covered_seconds_by_month(timed_rentals(rentals, "vehicle_id"), ["vehicle_id"], hot)
     month_hours = F.dayofmonth(F.last_day("month_start")) * 24
     return covered.select(
         "vehicle_id",

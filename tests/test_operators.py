@@ -1,6 +1,7 @@
 """The operators against brute-force versions, with and without a key that is split."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -72,6 +73,18 @@ def test_every_row_gets_the_earliest_time_of_its_key(spans, hot):
     assert_rows(with_earliest(rows, "start_s", hot), expected)
 
 
+def test_time_in_several_spans_is_covered_once(spans, hot):
+    short = spans.where(F.col("end_s") < 300 * HALF_HOUR)
+    slots = {
+        (key, (datetime(1970, 1, 1) + timedelta(seconds=at)).date().replace(day=1), at)
+        for key, start, end, _ in rows_of(short)
+        for at in range(start, end, HALF_HOUR)
+    }
+    months = Counter(slot[:2] for slot in slots)
+    expected = [(*month, count * HALF_HOUR) for month, count in months.items()]
+    assert_rows(intervals.covered_seconds_by_month(short.union(short), ["key"], hot), expected)
+
+
 def test_salting_leaves_a_left_join_as_it_is(spark, spans, hot):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), ("unlisted",), (None,)], "key string")
     assert_rows(fan_out(rows, spans, hot), rows.join(spans, "key", "left"))

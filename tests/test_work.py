@@ -162,6 +162,12 @@ def _unidentified_transactions(table) -> DataFrame:
     return quality.late_upload_report(table(RENTALS, transaction_id="if(id % 3 = 0, NULL, id)"))
 
 
+def _copied_trip(table) -> DataFrame:
+    times = {"start_s": F.lit(0), "end_s": F.lit(60)}
+    rentals = table(RENTALS, vehicle_id="if(id % 3 = 0, 0, id)").withColumns(times)
+    return fleet.fleet_utilization(rentals)
+
+
 def _placeholder_vehicle(table) -> DataFrame:
     number = "bigint(vehicle_id)"
     bookings = table(VEHICLES, ROWS // 3, vehicle_id="id").selectExpr(
@@ -182,6 +188,7 @@ def _placeholder_vehicle(table) -> DataFrame:
         _repeated_location,
         _copied_transaction,
         _unidentified_transactions,
+        _copied_trip,
         _placeholder_vehicle,
     ],
 )
@@ -197,3 +204,14 @@ def test_late_uploads_take_more_tasks_for_more_rentals(spark, table, configure):
     report, days = quality.late_upload_report(rentals), []
     assert 0 < _measure(spark, lambda: days.extend(report.collect())).largest_task < MANY_ROWS / 2
     assert [(day.rows_uploaded, day.resent_rows) for day in days] == [(MANY_ROWS, MANY_ROWS / 2)]
+
+
+@pytest.mark.parametrize(
+    "plan", [fleet.fleet_utilization, fleet.double_bookings, fleet.vehicle_turnaround]
+)
+def test_vehicle_timelines_take_more_tasks_for_more_rentals(spark, table, configure, plan):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    start = F.col("transaction_id").cast("long")
+    rentals = table(RENTALS, MANY_ROWS, transaction_id="id", vehicle_id="id % 1000")
+    timed = rentals.withColumns({"start_s": start, "end_s": start + 60})
+    assert 0 < _measure(spark, lambda: _compute(plan(timed))).largest_task < MANY_ROWS / 2
