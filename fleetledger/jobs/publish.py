@@ -12,7 +12,7 @@ from fleetledger.plans import accounts, estimates, facts, files, quality, repair
 from fleetledger.sources.storage import Folder
 from fleetledger.sources.tables import StoredTable, even_files
 from fleetledger.sources.uploads import find_source, read_uploads, read_whole_files
-from fleetledger.sources.workspace import side_by_side
+from fleetledger.sources.workspace import session_setting, side_by_side
 
 _IDS = "transaction_id string, user_id string, vehicle_id string"
 
@@ -129,7 +129,9 @@ def quarantine_rentals(spark: SparkSession, input_dir: str, output_dir: str) ->
     uploads = read_uploads(spark, input_dir, RENTALS)
     checked = quality.rental_faults(uploads, *_dimensions(spark, input_dir))
     status = F.when(F.isnull("reasons"), "accepted").otherwise("quarantined")
-    VALIDATED_RENTALS.write(checked.withColumn("status", status), output_dir)
+    # Unless a task may open more files than there are folders, Spark sorts all rows by folder.
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        VALIDATED_RENTALS.write(checked.withColumn("status", status), output_dir)
     stored = VALIDATED_RENTALS.read(spark, output_dir)
     return stored.where(F.col("status") == "quarantined").drop("status")
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.operators.key_filter import MAY_MATCH, mark_possible_matches
 from fleetledger.operators.projection import select_once
-from fleetledger.operators.skew import HotKeys
+from fleetledger.operators.skew import HotKeys, find_all_hot_keys
 
 _SALTS = 1024
 
@@ -51,6 +52,30 @@ def lookup(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def mark_listed(rows: DataFrame, **listings: DataFrame) -> DataFrame:
+    """Add one column per listing: whether it holds the row's key. A null key is never listed.
+
+    A listing has a single column, with the name and type of its key in ``rows``. The unlisted keys
+    are found from that column alone. Only rows that may have one are then joined, so the others
+    are never shuffled, however large the listings are. Each of the two parts scans ``rows``.
+    """
+    keys = {name: listing.columns[0] for name, listing in listings.items()}
+    screened = rows.withColumn("_doubtful", F.lit(False))
+    for name, key in keys.items():
+        unlisted = rows.select(key).distinct().join(listings[name].distinct(), key, "left_anti")
+        screened = (
+            mark_possible_matches(screened, unlisted)
+            .withColumn("_doubtful", F.col("_doubtful") | F.col(MAY_MATCH))
+            .drop(MAY_MATCH)
+        )
+    checked, hot = screened.where("_doubtful"), find_all_hot_keys(rows, list(keys.values()))
+    for name, key in keys.items():
+        listed = listings[name].distinct().withColumn(name, F.lit(True))
+        checked = lookup(checked, listed, [key], hot=hot[key])
+    certain = screened.where(~F.col("_doubtful")).withColumns(dict.fromkeys(keys, F.lit(True)))
+    return certain.unionByName(checked.fillna(False, list(keys))).drop("_doubtful")
+
+
 def fan_out(rows: DataFrame, dimension: DataFrame, hot: HotKeys) -> DataFrame:
     """A left join on ``hot.column`` to a dimension in which the hot keys have very many rows.
 

@@ -16,7 +16,7 @@ from fleetledger.functions.parsing import (
 )
 from fleetledger.functions.times import HOUR, utc_date
 from fleetledger.operators.groups import with_earliest
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import mark_listed
 from fleetledger.operators.projection import select_once
 from fleetledger.operators.skew import find_all_hot_keys, find_hot_keys
 from fleetledger.plans.facts import keyed_locations, typed_rentals
@@ -37,23 +37,21 @@ def rental_faults(
     uploads: DataFrame, vehicles: DataFrame, users: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """Every rental's text with ``reasons``, its faults joined by commas; null if it has none."""
-    rows = rentals = typed_rentals(uploads, F.struct(*RENTALS.columns).alias("text"))
-    listed_keys = {
-        "user": users.select("user_id"),
-        "vehicle": vehicles.select("vehicle_id"),
-        "location": keyed_locations(locations).select("location_id").toDF("pickup_location"),
-    }
+    marked = mark_listed(
+        uploads.withColumn("location_id", parse_location_key("pickup_location")),
+        has_user=users.select("user_id"),
+        has_vehicle=vehicles.select("vehicle_id"),
+        has_location=keyed_locations(locations).select("location_id"),
+    )
+    marks = {reason: F.col(f"has_{reason}") for reason in ("user", "vehicle", "location")}
+    rows = typed_rentals(marked, F.struct(*RENTALS.columns).alias("text"), *marks.values())
     faults = {
         "amount": F.isnull("amount"),
         "start": F.isnull("start_s"),
         "end": F.isnull("end_s"),
         "order": F.col("duration_s") < 0,
+        **{reason: ~is_listed for reason, is_listed in marks.items()},
     }
-    hot = find_all_hot_keys(rentals, [keys.columns[0] for keys in listed_keys.values()])
-    for reason, keys in listed_keys.items():
-        listed = keys.distinct().withColumn(f"has_{reason}", F.lit(True))
-        rows = lookup(rows, listed, keys.columns, hot=hot[keys.columns[0]])
-        faults[reason] = F.isnull(f"has_{reason}")
     reasons = F.concat_ws(",", *(F.when(found, reason) for reason, found in faults.items()))
     return rows.select("text.*", F.nullif(reasons, F.lit("")).alias("reasons"))
 

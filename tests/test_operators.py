@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.operators import intervals
 from fleetledger.operators.groups import with_earliest, with_totals
-from fleetledger.operators.joins import fan_out
+from fleetledger.operators.joins import fan_out, mark_listed
 from fleetledger.operators.key_filter import possible_matches
 from fleetledger.operators.ranking import top_k, value_standings
 from fleetledger.operators.running import after, before, running, through
@@ -85,6 +85,20 @@ def test_time_in_several_spans_is_covered_once(spans, hot):
     assert_rows(intervals.covered_seconds_by_month(short.union(short), ["key"], hot), expected)
 
 
+def test_listed_keys_are_marked_exactly_when_half_are_unlisted(spark):
+    rows = spark.range(200_000).selectExpr("string(id) AS word", "nullif(id % 5, 4) AS number")
+    words = spark.range(0, 200_000, 2).selectExpr("string(id) AS word")
+    numbers = spark.createDataFrame([(0,), (0,), (1,), (2,), (None,)], "number bigint")
+    marked = mark_listed(rows.union(rows), has_word=words, has_number=numbers)
+    counts = marked.groupBy(F.expr("int(word) % 2"), "number", "has_word", "has_number").count()
+    expected = [
+        (odd, number, not odd, number in (0, 1, 2), 40_000)
+        for odd in (0, 1)
+        for number in (0, 1, 2, 3, None)
+    ]
+    assert_rows(counts, expected)
+
+
 def test_salting_leaves_a_left_join_as_it_is(spark, spans, hot):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), ("unlisted",), (None,)], "key string")
     assert_rows(fan_out(rows, spans, hot), rows.join(spans, "key", "left"))

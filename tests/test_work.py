@@ -1,5 +1,6 @@
 """How many rows the jobs shuffle and write, and how evenly, by Spark's own task metrics."""
 
+import re
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.datasets import LOCATIONS, RENTALS, USERS, VEHICLES
+from fleetledger.jobs import publish
 from fleetledger.jobs.incremental import LatestRentals, UserMetrics
 from fleetledger.operators.intervals import count_known_overlaps
 from fleetledger.operators.skew import HotKeys
@@ -124,6 +126,29 @@ def test_daily_mart_shuffles_only_the_rentals_of_repeated_users(spark, table):
     assert days.first().daily_transaction_count == ROWS + 50
 
 
+def test_validation_shuffles_only_the_rentals_with_unlisted_keys(spark, table):
+    rentals = table(RENTALS, transaction_id="id").selectExpr(
+        "bigint(transaction_id) % 101 AS user_id", "0 AS vehicle_id", "0 AS pickup_location"
+    )
+    checked = quality.rental_faults(
+        RENTALS.conform(rentals, ()),
+        table(VEHICLES, 1, vehicle_id="id"),
+        table(USERS, 100, user_id="id"),
+        table(LOCATIONS, 1, location_id="id"),
+    )
+    assert _measure(spark, lambda: _compute(checked)).shuffled < ROWS / 10
+    assert checked.where(F.col("reasons").endswith("user")).count() == ROWS // 101
+
+
+def test_quarantine_fills_both_folders_without_sorting_by_them(spark, odd_dir, tmp_path):
+    publish.quarantine_rentals(spark, odd_dir, str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = runs.last().physicalPlanDescription()
+    assert "WriteFiles" in plan
+    assert not re.search(r"status#\d+ ASC", plan)
+
+
 def test_copies_that_land_in_one_partition_are_written_by_many_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     configure({"spark.sql.shuffle.partitions": "64"})
